@@ -31,6 +31,7 @@ from starmart.schemas.warehouse import (
     UNLINKED_REVIEWS,
 )
 from starmart.scratch import materialize, materialize_measured
+from starmart.session import run_together
 from starmart.sources.parquet_store import ParquetStore
 from starmart.sources.store import TableStore
 
@@ -42,6 +43,15 @@ def extend_key_map(ids: DataFrame, key_map: Table, store: TableStore) -> None:
     store.append(key_map, new_keys(ids.select(natural_key).distinct(), natural_key, key, stored))
 
 
+def merge_updates(businesses: DataFrame, users: DataFrame, reviews: DataFrame, store: ParquetStore) -> DataFrame:
+    """Merge the three kinds of update, dimensions first. Returns ``table_name``, ``record_id`` and ``status``."""
+    business_changes, user_changes = run_together(
+        store.spark, lambda: merge_businesses(businesses, store), lambda: merge_users(users, store)
+    )
+    changes = {DIM_BUSINESS: business_changes, DIM_USER: user_changes, FACT_REVIEW: merge_reviews(reviews, store)}
+    return stack_labelled({t.name: rows.toDF("record_id", "status") for t, rows in changes.items()}, "table_name")
+
+
 def merge_businesses(updates: DataFrame, store: ParquetStore) -> DataFrame:
     """Upsert ``dim_location`` and ``dim_business``. Returns the ids that were ``inserted`` or ``updated``."""
     fresh = _unapplied(updates, "business_id", DIM_BUSINESS, store)

@@ -155,7 +155,7 @@ def warehouse_selected_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse under its constraints, and list the rows that were refused."""
     store = ParquetStore.temporary(spark)
-    load.load_validated(WarehouseSources.from_export(Export(spark, data_dir)), store)
+    load.load_warehouse(WarehouseSources.from_export(Export(spark, data_dir)), store, validate=True)
     return store.read(warehouse.REFUSED_ROWS).drop("record")
 
 
@@ -195,13 +195,11 @@ def fact_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark, lambda: tables.load_reviews(reviews, store), lambda: tables.hold_unlinked_reviews(reviews, store)
     )
-    run_together(
-        spark,
-        lambda: merge.merge_businesses(export.business_updates, store),
-        lambda: merge.merge_users(export.user_updates, store),
+    changes = merge.merge_updates(export.business_updates, export.user_updates, export.review_updates, store)
+    statuses = changes.where(F.col("table_name") == warehouse.FACT_REVIEW.name)
+    merged = resolved_fact(store, warehouse.FACT_REVIEW).join(
+        statuses.withColumnRenamed("record_id", "review_id"), "review_id", "left"
     )
-    changes = merge.merge_reviews(export.review_updates, store)
-    merged = resolved_fact(store, warehouse.FACT_REVIEW).join(changes, "review_id", "left")
     return merged.select(*_REVIEW_COLUMNS, "status").fillna({"status": "kept"})
 
 

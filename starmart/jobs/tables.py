@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, missing_from
 from starmart.operators.keys import assign_keys
 from starmart.operators.reshape import stack_labelled
 from starmart.plans import dimensions, facts
@@ -27,6 +27,7 @@ from starmart.schemas.warehouse import (
 )
 from starmart.scratch import materialize
 from starmart.session import run_together
+from starmart.sources.parquet_store import ParquetStore
 from starmart.sources.store import TableStore
 
 
@@ -60,10 +61,15 @@ def load_reviews(reviews: DataFrame, store: TableStore) -> None:
     _load_fact(FACT_REVIEW, rows, store)
 
 
-def hold_unlinked_reviews(reviews: DataFrame, store: TableStore) -> None:
-    """Keep the staged reviews that lack their business or user, so that a later merge can admit them."""
-    businesses, users = store.read(DIM_BUSINESS), store.read(DIM_USER)
-    looked_up = facts.with_keys(facts.review_measures(reviews), businesses, users, "left")
+def hold_unlinked_reviews(reviews: DataFrame, store: ParquetStore, keep_waiting: bool = False) -> None:
+    """Keep the staged reviews that lack their business or user, so that a later merge can admit them.
+
+    They replace the reviews that were waiting so far, unless ``keep_waiting`` is set.
+    """
+    candidates = facts.review_measures(reviews)
+    if keep_waiting:
+        candidates = candidates.unionByName(missing_from(store.read_or_empty(UNLINKED_REVIEWS), reviews, "review_id"))
+    looked_up = facts.with_keys(candidates, store.read(DIM_BUSINESS), store.read(DIM_USER), "left")
     store.replace(UNLINKED_REVIEWS, looked_up.where(~facts.is_linked()))
 
 

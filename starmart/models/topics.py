@@ -35,11 +35,14 @@ BUSINESS_TOPICS = record(
 )
 
 # A subject word is used at several businesses, its counts vary among them this many times more than chance
-# would have it, and its reviews are rated within this many stars of the business's other reviews.
+# would have it, and its reviews are not shown to lie more than this many stars from their businesses' means.
 _MIN_BUSINESSES = 3
 _MIN_DISPERSION = 1.5
 _MAX_STAR_SHIFT = 0.15
 
+# The largest standard deviation that ratings from 1 to 5 can have.
+_STAR_DEVIATION = 2.0
+
 _WORDS_PER_NAME = 6
 
 
@@ -61,7 +64,7 @@ def business_topics(
     if not vocabulary:
         return empty_frame(reviews.sparkSession, BUSINESS_TOPICS)
     weights = _fit_topics(usage, vocabulary, topics)
-    names = [", ".join(vocabulary[i] for i in np.argsort(-column)[:_WORDS_PER_NAME]) for column in weights.T]
+    names = [_topic_name(vocabulary, column) for column in weights.T]
 
     share = F.col("review_count") / F.sum("review_count").over(Window.partitionBy("business_id"))
     totals = _main_topics(mentions, vocabulary, weights).groupBy("business_id", "topic").agg(*rating_totals())
@@ -82,10 +85,11 @@ def _subject_words(usage: DataFrame, all_mentions: int, size: int) -> list[str]:
     count = F.col("review_count").cast("double")
     chi_squared = F.sum(count * count / F.col("share")) / F.sum(count) - F.sum(count)
     star_shift = F.try_divide(F.sum(F.col("star_sum") - F.col("rated_count") * F.col("mean")), F.sum("rated_count"))
+    sampling_error = F.try_divide(F.lit(2 * _STAR_DEVIATION), F.sqrt(F.sum("rated_count")))
     is_subject = (
         (F.count("*") >= _MIN_BUSINESSES)
         & (chi_squared > _MIN_DISPERSION * (found["businesses"] - 1))
-        & (F.abs(F.coalesce(star_shift, F.lit(0.0))) < _MAX_STAR_SHIFT)
+        & F.coalesce(F.abs(star_shift) - sampling_error < _MAX_STAR_SHIFT, F.lit(True))
     )
     judged = lookup(usage, sizes, "business_id").groupBy("word")
     subjects = judged.agg(F.count("*").alias("businesses"), is_subject.alias("is_subject")).where("is_subject")
@@ -103,6 +107,12 @@ def _fit_topics(usage: DataFrame, vocabulary: list[str], topics: int) -> np.ndar
     return model.topicsMatrix().toArray()
 
 
+def _topic_name(vocabulary: list[str], weights: np.ndarray) -> str:
+    """The topic's heaviest words, leaving out any with under a tenth of the first one's weight."""
+    heaviest = np.argsort(-weights)[:_WORDS_PER_NAME]
+    return ", ".join(vocabulary[index] for index in heaviest if weights[index] >= weights.max() / 10)
+
+
 def _main_topics(mentions: DataFrame, vocabulary: list[str], weights: np.ndarray) -> DataFrame:
     """Each review's ``topic``: the one that its subject words point to most."""
     votes = _word_table(mentions, vocabulary, votes=list(weights / weights.sum(axis=1, keepdims=True)))

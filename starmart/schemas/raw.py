@@ -72,6 +72,7 @@ CHECKIN = record(business_id=STRING, date=STRING)
 # The five positional columns of a tip file.
 TIP = record(business_id=STRING, compliment_count=STRING, date=STRING, text=STRING, user_id=STRING)
 
+TEXT_LINE = record(line=STRING)
 JSON_LINE = record(line_id=BIGINT, source=STRING, line=STRING)
 CSV_RECORD = record(record_id=BIGINT, record=STRING)
 

@@ -62,9 +62,7 @@ class DatabaseStore(TableStore):
         return False
 
     def read(self, table: Table) -> DataFrame:
-        name = self._qualified(table)
-        is_sliced = SLICE_COLUMN in self.spark.read.jdbc(self.url, name, properties=self._options()).columns
-        return self.read_split(table, SLICE_COLUMN if is_sliced else table.key[0])
+        return self.read_split(table, SLICE_COLUMN if self._is_sliced(table) else table.key[0])
 
     def read_split(self, table: Table, column: str) -> DataFrame:
         """Read every row once, with one connection per range of the whole-number ``column``."""
@@ -76,9 +74,7 @@ class DatabaseStore(TableStore):
         return conform(rows, table.schema)
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
-        name = self._qualified(table)
-        read_slice = F.pmod(F.hash(*table.columns), F.lit(_SLICES))
-        sliced = conform(rows, table.schema).withColumn(SLICE_COLUMN, read_slice)
+        name, sliced = self._qualified(table), _with_slice(conform(rows, table.schema))
         row_count = sliced.count()
         for _ in range(self.attempts):
             self._send(table, sliced, "overwrite")
@@ -90,9 +86,14 @@ class DatabaseStore(TableStore):
         raise RuntimeError(f"{table.name} does not hold the rows that were sent to it")
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
-        if not self.exists(table):
+        rows = conform(rows, table.schema)
+        if self.exists(table):
+            self._send(table, _with_slice(rows) if self._is_sliced(table) else rows, "append")
+        elif table.key:
             self._execute(self.create_statement(table))
-        self._send(table, conform(rows, table.schema), "append")
+            self._send(table, rows, "append")
+        else:
+            self.replace(table, rows)
 
     def append_missing(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         for attempt in range(1, self.attempts + 1):
@@ -111,8 +112,7 @@ class DatabaseStore(TableStore):
             + (" NOT NULL" if column.name in table.key else "")
             for column in table.schema
         ]
-        if table.key:
-            parts.append(f"PRIMARY KEY ({', '.join(map(_quoted, table.key))})")
+        parts.append(f"PRIMARY KEY ({', '.join(map(_quoted, table.key))})")
         for column, parent in table.parents.items():
             parts.append(f"FOREIGN KEY ({_quoted(column)}) REFERENCES {self._qualified(parent)}")
         return f"CREATE TABLE {self._qualified(table)} ({', '.join(parts)})"
@@ -121,6 +121,10 @@ class DatabaseStore(TableStore):
     def _text_is_clob(self) -> bool:
         return self.url.startswith(("jdbc:derby:", "jdbc:db2:"))
 
+    def _is_sliced(self, table: Table) -> bool:
+        stored = self.spark.read.jdbc(self.url, self._qualified(table), properties=self._options())
+        return SLICE_COLUMN in stored.columns
+
     def _options(self) -> dict[str, str]:
         return {
             "fetchsize": str(self.batch_rows),
@@ -157,5 +161,9 @@ class DatabaseStore(TableStore):
             yield connection
 
 
+def _with_slice(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SLICE_COLUMN, F.pmod(F.hash(*rows.columns), F.lit(_SLICES)))
+
+
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'

@@ -3,11 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.catalog import Query
+from starmart.expected import expected_sql
+
+# Columns that SQL cannot state. The tests of the sketches, graphs and models check their values.
+_ESTIMATED = {
+    "business_id",
+    "community_id",
+    "elite_score",
+    "estimate",
+    "forecast_visits",
+    "positive_score",
+    "predicted_stars",
+    "reviewer_estimate",
+    "score",
+}
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -32,11 +50,39 @@ def run_sql(sql: str, data_dir: str) -> tuple[dict[str, str], list[tuple]]:
         return types, result.fetchall()
 
 
+def check_query(spark: SparkSession, query: Query, data_dir: str) -> None:
+    """The query runs, agrees with its statement if it has one, and has only its open columns beyond it."""
+    result = query(spark.newSession(), data_dir)
+    if sql := expected_sql(query):
+        assert_matches_sql(result, sql, data_dir)
+    else:
+        result.collect()
+
+
+def run_selected(request: pytest.FixtureRequest, check: Callable[[str, str], None]) -> Iterator[dict]:
+    """Start ``check(name, export)`` for the module's selected tests, several at once, and yield the futures.
+
+    One query on so little data leaves most cores idle.
+    """
+    cases = [getattr(item, "callspec", None) for item in request.session.items if item.module is request.module]
+    selected = [(case.params["name"], case.params["export"]) for case in cases if case and "export" in case.params]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(check, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The columns that the statement returns have the same types and rows in the result."""
     types, expected = run_sql(sql, data_dir)
     assert {name: dict(result.dtypes).get(name) for name in types} == types
-    assert_same_rows(([row[name] for name in types] for row in result.collect()), expected)
+    rows = result.collect()
+    assert_same_rows(([row[name] for name in types] for row in rows), expected)
+    assert all(name.endswith("_key") or name in _ESTIMATED for name in result.columns if name not in types)
+
+
+def assert_rows(result: DataFrame, expected: Iterable[Iterable]) -> None:
+    """The frame holds exactly these rows, in any order."""
+    assert_same_rows(result.collect(), expected)
 
 
 def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -> None:

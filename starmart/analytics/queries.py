@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.analytics import competitors, geography, marts, reviews, sketches, users, visits
+from starmart.analytics import competitors, geography, marts, reviews, sketches, users, visits, word_of_mouth
 from starmart.jobs.tables import load_dimensions, load_reviews
 from starmart.plans.staging import staged_reviews, staged_tips
 from starmart.sources.export import Export
@@ -108,7 +108,7 @@ def elite_review_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_preceded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each review, the writer's friends who had already reviewed the business, and their mean stars."""
     export = Export(spark, data_dir)
-    return users.friends_before(export.users, export.businesses, staged_reviews(export.reviews))
+    return word_of_mouth.friends_before(export.users, export.businesses, staged_reviews(export.reviews))
 
 
 def mart_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

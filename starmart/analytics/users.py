@@ -1,18 +1,15 @@
-"""How users behave: by the year they joined, by elite status, and in the wake of their friends."""
+"""How users behave: by the year they joined, and by elite status."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.analytics.reviews import known_activity
 from starmart.functions.dates import day_of
-from starmart.functions.numbers import count_or_zero, listed_years, whole_number
+from starmart.functions.numbers import listed_years, whole_number
 from starmart.functions.ratings import mean_stars, rating_totals, summed_totals
 from starmart.operators.joins import count_by, found_in, lookup
 from starmart.operators.reshape import union_all
-from starmart.plans.staging import friend_edges
-from starmart.scratch import materialize
 
 
 def cohort_retention(users: DataFrame, businesses: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
@@ -53,53 +50,3 @@ def elite_comparison(users: DataFrame, businesses: DataFrame, reviews: DataFrame
     return totals.select(
         "year", "was_elite", "review_count", "reviewer_count", mean_stars().alias("avg_stars"), "avg_useful"
     )
-
-
-def friends_before(users: DataFrame, businesses: DataFrame, reviews: DataFrame) -> DataFrame:
-    """For each review, how many of the writer's friends reviewed the business on an earlier day, and how.
-
-    Everything is computed per writer, business and day, so repeated reviews never multiply each other.
-    """
-    visit = ["user_id", "business_id"]
-    dated = reviews.select("review_id", *visit, "date", "stars").where(F.isnotnull("date"))
-    taken = materialize(known_activity(dated, businesses, users))
-    days = Window.partitionBy(*visit).orderBy("date")
-    daily = materialize(
-        taken.groupBy(*visit, "date").agg(*rating_totals()).withColumn("is_first", F.row_number().over(days) == 1)
-    )
-
-    shared = _businesses_in_common(friend_edges(users), daily.where("is_first").select(*visit))
-    heard = lookup(shared, daily.withColumnRenamed("user_id", "friend_id"), ["friend_id", "business_id"])
-    timeline = (
-        union_all([heard, daily.select(*visit, "date", F.lit(True).alias("is_own"))], fill_missing=True)
-        .groupBy(*visit, "date")
-        .agg(*summed_totals(), F.count_if("is_first").alias("earlier_friends"), F.bool_or("is_own").alias("is_own"))
-    )
-    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
-    known = timeline.withColumns(
-        {name: F.sum(name).over(earlier) for name in ("earlier_friends", "rated_count", "star_sum")}
-    ).where(F.col("is_own") & (F.col("earlier_friends") > 0))
-    return lookup(taken, known, [*visit, "date"], "left").select(
-        "review_id", count_or_zero("earlier_friends").alias("earlier_friends"), mean_stars().alias("friend_avg_stars")
-    )
-
-
-def _businesses_in_common(edges: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """Each friend edge with every business that both of its ends have reviewed.
-
-    An edge is expanded from the end with fewer businesses, so a prolific user with many followers costs
-    only as much as those followers have written.
-    """
-    sizes = count_by(reviewed, "user_id", "user_size")
-    friendships = edges.where(F.col("user_id") != F.col("friend_id")).distinct()
-    sized = lookup(lookup(friendships, sizes, "user_id"), sizes.toDF("friend_id", "friend_size"), "friend_id")
-    user, friend, user_has_fewer = F.col("user_id"), F.col("friend_id"), F.col("user_size") <= F.col("friend_size")
-    oriented = sized.select(
-        user,
-        friend,
-        F.when(user_has_fewer, user).otherwise(friend).alias("fewer"),
-        F.when(user_has_fewer, friend).otherwise(user).alias("more"),
-    )
-    expanded = lookup(oriented, reviewed.toDF("fewer", "business_id"), "fewer")
-    shared = found_in(expanded, reviewed.toDF("more", "business_id"), "more", "business_id")
-    return shared.select("user_id", "friend_id", "business_id")

@@ -12,12 +12,12 @@ _TIME = _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2} *\z"
 
 def day_of(text: Column | str) -> Column:
     """The real date that a time text starts with, else null."""
-    return F.regexp_substr(text, F.lit(_DAY)).try_cast("date")
+    return F.when(F.rlike(text, F.lit(_DAY)), F.substring(F.ltrim(text), 1, 10)).try_cast("date")
 
 
 def time_of(text: Column | str) -> Column:
     """A complete, real time text as a zone-less timestamp, else null."""
-    return F.regexp_substr(text, F.lit(_TIME)).try_cast("timestamp_ntz")
+    return F.when(F.rlike(text, F.lit(_TIME)), F.trim(text)).try_cast("timestamp_ntz")
 
 
 def date_key(day: Column | str) -> Column:

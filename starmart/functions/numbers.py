@@ -15,7 +15,7 @@ _WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
 
 def whole_number(text: Column | str, data_type: str = "bigint") -> Column:
     """Digits with an optional sign and padding as ``data_type``; null if malformed or out of range."""
-    return F.regexp_substr(text, F.lit(_WHOLE_NUMBER)).try_cast(data_type)
+    return F.when(F.rlike(text, F.lit(_WHOLE_NUMBER)), F.trim(text)).try_cast(data_type)
 
 
 def listed_years(packed: Column | str) -> Column:

@@ -18,8 +18,7 @@ def is_item(text: Column) -> Column:
 
 def list_items(packed: Column | str) -> Column:
     """The space-trimmed items of a comma-separated list, in order and with repeats; empty for null."""
-    pieces = F.split(F.coalesce(packed, F.lit("")), LIST_SEPARATOR)
-    return F.filter(F.transform(pieces, lambda piece: F.trim(piece)), is_item)
+    return F.filter(F.transform(_pieces(packed), lambda piece: F.trim(piece)), is_item)
 
 
 def distinct_items(packed: Column | str) -> Column:
@@ -29,7 +28,7 @@ def distinct_items(packed: Column | str) -> Column:
 
 def item_count(packed: Column | str) -> Column:
     """The number of items in a comma-separated list, repeats included; 0 for null."""
-    return F.size(list_items(packed)).cast("bigint")
+    return F.size(F.filter(_pieces(packed), lambda piece: is_item(F.trim(piece)))).cast("bigint")
 
 
 def normalized(text: Column | str) -> Column:
@@ -40,3 +39,7 @@ def normalized(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """All the runs of letters in a text, in lower case and in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
+def _pieces(packed: Column | str) -> Column:
+    return F.split(F.coalesce(packed, F.lit("")), LIST_SEPARATOR)

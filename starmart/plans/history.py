@@ -68,7 +68,7 @@ def business_as_of(review_updates: DataFrame, businesses: DataFrame, business_up
     versions = latest_updates(business_updates, "business_id", "delivered_at").select(
         "business_id", "delivered_at", values.alias("values")
     )
-    updated = as_of_join(reviews, versions, "business_id", "written_at", "delivered_at", "update")
+    updated = as_of_join(reviews, versions, ["business_id"], "written_at", "delivered_at", "update")
     matched = lookup(updated, businesses.select("business_id", values.alias("export")), "business_id", "left")
     exported = F.when(F.isnotnull("written_at"), F.col("export"))
     origin = F.when(F.isnotnull("update"), "update").when(exported.isNotNull(), "export").otherwise("none")

@@ -64,12 +64,11 @@ class ParquetStore(TableStore):
         reader = self.spark.read.option("basePath", f"{self.root}/{table.name}").schema(
             StructType([*table.schema, *record(_removed=BOOLEAN, write=STRING)])
         )
-        last_upserts = (
-            reader.parquet(*(write.folder for write in upserts))
-            .groupBy(*table.key)
-            .agg(F.max("write").alias("_last_upsert"))
-        )
-        rows = lookup(reader.parquet(*(write.folder for write in writes)), last_upserts, table.key, "left")
+        # As a struct the key matches nulls, and a caller's join on its columns gets a shuffle that can be split.
+        key = F.struct(*table.key).alias("_key")
+        upserted = reader.parquet(*(write.folder for write in upserts))
+        last_upserts = upserted.groupBy(key).agg(F.max("write").alias("_last_upsert"))
+        rows = reader.parquet(*(write.folder for write in writes)).select("*", key).join(last_upserts, "_key", "left")
         is_current = F.isnull("_last_upsert") | (F.col("write") >= F.col("_last_upsert"))
         return rows.where(is_current & F.isnull("_removed")).select(*table.columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import day_of
 from starmart.functions.numbers import listed_years, whole_number
 from starmart.functions.ratings import mean_stars, rating_totals, summed_totals
-from starmart.operators.joins import count_by, found_in, lookup
+from starmart.operators.joins import count_by, found_in
 from starmart.operators.reshape import union_all
 
 

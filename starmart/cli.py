@@ -25,9 +25,10 @@ from starmart.sources.export import Export
 from starmart.sources.json_lines import read_json, read_lines
 from starmart.sources.parquet_store import ParquetStore
 from starmart.sources.store import TableStore
-from starmart.streaming.batches import read_arrivals
-from starmart.streaming.visits import follow_visits
+from starmart.streaming import matching, reviews, visits
+from starmart.streaming.inbox import Inbox
 
+_EXPORT = "the folder of the Parquet export and its deliveries"
 _STORE = "a folder or a JDBC URL"
 
 
@@ -81,9 +82,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge delivered business, user and review updates into the warehouse."""
-    delivered, target = Export(spark, args.deliveries), ParquetStore(spark, args.target)
+    delivered, target = Export(spark, args.data), ParquetStore(spark, args.target)
     if args.staging:
         merge.merge_friend_edges(delivered.user_updates, ParquetStore(spark, args.staging))
+    if args.history:
+        tables.load_business_history(delivered.businesses, delivered.business_updates, target)
     changes = merge.merge_updates(delivered.business_updates, delivered.user_updates, delivered.review_updates, target)
     return changes.groupBy("table_name", "status").count()
 
@@ -94,11 +97,22 @@ def _merge_visits(spark: SparkSession, args: Namespace) -> None:
     merge.merge_visits(delivery, ParquetStore(spark, args.target), args.label)
 
 
-def _follow_visits(spark: SparkSession, args: Namespace) -> None:
-    """Add check-in lines to the daily fact as their files arrive."""
-    lines = read_arrivals(spark, args.inbox, raw.TEXT_LINE, "text")
-    checkins = ingest.accepted_records(lines, "checkin")
-    follow_visits(checkins, ParquetStore(spark, args.target), args.interval).awaitTermination()
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current while files arrive."""
+    inbox, export = Inbox(spark, args.inbox), Export(spark, args.data)
+    target, interval = ParquetStore(spark, args.target), args.interval
+    if args.stream == "visits":
+        stream = visits.follow_visits(inbox.checkins, target, interval)
+    elif args.stream == "reviews":
+        stream = reviews.follow_current_reviews(inbox.review_updates, export.businesses, target, interval)
+    elif args.stream == "city-windows":
+        stream = reviews.follow_city_windows(inbox.reviews, export.businesses, export.users, target, interval)
+    elif args.stream == "ratings":
+        reviews.seed_business_ratings(export.reviews, target)
+        stream = reviews.follow_business_ratings(inbox.review_updates, target, interval)
+    else:
+        stream = matching.follow_tip_matches(inbox.tips, inbox.reviews, target, interval)
+    stream.awaitTermination()
 
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
@@ -154,15 +168,18 @@ def _parser() -> ArgumentParser:
         options.add_argument("--quote", default=CsvDialect.quote, help="the CSV quote character")
         options.add_argument("--escape", default=CsvDialect.escape, help="what escapes a quote within a field")
 
-    merging = command("merge", _merge, deliveries="the folder of the *_updates datasets", target="a folder")
+    merging = command("merge", _merge, data=_EXPORT, target="a folder")
     merging.add_argument("--staging", help="a staging folder whose friend edges are to be updated too")
+    merging.add_argument("--history", action="store_true", help="rebuild dim_business_history too")
     command("merge-visits", _merge_visits, files="check-in JSON lines", label="the delivery's name", target="a folder")
-    following = command("follow-visits", _follow_visits, inbox="where check-in JSON lines arrive", target="a folder")
+
+    following = command("follow", _follow, inbox="where the files arrive", data=_EXPORT, target="a folder")
+    following.add_argument("stream", choices=("visits", "reviews", "city-windows", "ratings", "tip-matches"))
     following.add_argument("--interval", help='keep running with a batch every so often, such as "5 minutes"')
 
     command("verify", _verify, warehouse=_STORE)
     command("sql", _sql, warehouse=_STORE).add_argument("statement")
-    querying = command("query", _query, data="the folder of the export")
+    querying = command("query", _query, data=_EXPORT)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     return parser
 

@@ -10,23 +10,23 @@ from pyspark.sql import functions as F
 from starmart.graph.network import FriendGraph, both_ways, compose, named_groups, relabelled, sender, undirected
 from starmart.operators.joins import count_by
 from starmart.operators.reshape import union_all
-from starmart.scratch import materialize, materialize_measured
+from starmart.scratch import materialize
 
 
 def connected_components(graph: FriendGraph) -> DataFrame:
     """Each user's component, named by its least user id, and the component's size.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node takes the label of the node
-    with the least hash among itself and its neighbours, and equal labels are merged. The graph shrinks by a
-    constant factor per step, so even a long chain takes a logarithmic number of ever cheaper steps.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node picks the one with the least
+    hash among itself and its neighbours, and nodes whose picks picked the same are merged. The graph shrinks
+    by a constant factor per step, so even a long chain takes a logarithmic number of ever cheaper steps.
     """
     steps = []
-    links, found = materialize_measured(graph.links, links=F.count("*"))
-    while found["links"]:
+    links = materialize(graph.links)
+    while not links.isEmpty():
         choices = both_ways(links).select("node", F.explode(F.array("node", "neighbour")).alias("label"))
-        choice = F.min_by("label", F.xxhash64("label", F.lit(len(steps))))
-        steps.append(materialize(choices.groupBy("node").agg(choice.alias("label"))))
-        links, found = materialize_measured(undirected(relabelled(links, steps[-1])), links=F.count("*"))
+        picks = choices.groupBy("node").agg(F.min_by("label", F.xxhash64("label", F.lit(len(steps)))).alias("label"))
+        steps.append(materialize(compose(picks, picks)))
+        links = materialize(undirected(relabelled(links, steps[-1])))
 
     labels = reduce(lambda later, step: compose(step, later), reversed(steps), links.toDF("node", "label"))
     components = named_groups(graph.users, labels).select("user_id", "group_id", "group_size")
@@ -44,12 +44,11 @@ def distance_to(graph: FriendGraph, targets: DataFrame) -> DataFrame:
     starts = graph.users.join(targets, "user_id", "left_semi").select("node", F.col("user_id").alias("target_id"))
     layers = []
     with sender(links, degrees) as send:
-        layer, found = materialize_measured(starts, users=F.count("*"))
-        while found["users"]:
+        layer = materialize(starts)
+        while not layer.isEmpty():
             layers.append(layer)
             reached = send(layer.join(degrees, "node")).groupBy("node").agg(F.min("target_id").alias("target_id"))
-            unseen = reached.join(union_all(layers[-2:]), "node", "left_anti")
-            layer, found = materialize_measured(unseen, users=F.count("*"))
+            layer = materialize(reached.join(union_all(layers[-2:]), "node", "left_anti"))
 
     distances = union_all(rows.withColumn("hops", F.lit(hops)) for hops, rows in enumerate([*layers, layer]))
     return graph.users.join(distances, "node", "left").select("user_id", "hops", "target_id")

@@ -28,7 +28,7 @@ def page_rank(graph: FriendGraph, damping: float = 0.85, tolerance: float = 0.01
     nodes, found = materialize_measured(
         with_child_counts(graph.users, "node", degree=arcs, in_degree=incoming),
         users=F.count("*"),
-        undirected_score=F.count_if(F.col("degree") == 0),
+        dangling_score=F.count_if(F.col("degree") == 0),
     )
     users = found["users"]
     state = nodes.select("node", "degree", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
@@ -39,13 +39,13 @@ def page_rank(graph: FriendGraph, damping: float = 0.85, tolerance: float = 0.01
         while users:
             is_shrinking = all(later < earlier for earlier, later in zip(total_errors, total_errors[2:]))
             weight = best_weight if total_errors and is_shrinking else 1.0
-            base = 1 - damping + damping * (found["undirected_score"] or 0) / users
+            base = 1 - damping + damping * (found["dangling_score"] or 0) / users
             shares = send(state.select("node", "degree", F.try_divide("score", "degree").alias("received")))
             state, found = materialize_measured(
                 _step(state, shares, base, damping, weight),
                 worst_error=F.max("error"),
                 total_error=F.sum("error"),
-                undirected_score=F.sum(F.when(F.col("degree") == 0, F.col("score"))),
+                dangling_score=F.sum(F.when(F.col("degree") == 0, F.col("score"))),
             )
             total_errors.append(found["total_error"])
             if found["worst_error"] <= tolerance * (1 - damping):

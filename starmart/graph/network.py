@@ -84,14 +84,13 @@ def sender(edges: DataFrame, degrees: DataFrame) -> Iterator[Callable[[DataFrame
 
     The edges are packed into lists, partitioned and cached once, so an iteration shuffles only its values.
     A node with many neighbours gets several lists, which land in different tasks. A lost block of the cache
-    is rebuilt from ``edges``.
+    is rebuilt from ``edges``, which should come straight from stored files.
     """
-    spark = edges.sparkSession
     piece = F.pmod(F.xxhash64("neighbour"), _piece_count())
     lists = (
         lookup(edges, degrees.select("node", "degree"), "node")
         .withColumn("piece", piece)
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node", "piece")
+        .repartition(max(edges.rdd.getNumPartitions(), 1), "node", "piece")
         .groupBy("node", "piece")
         .agg(F.collect_list(F.struct(*(name for name in edges.columns if name != "node"))).alias("edges"))
         .persist()

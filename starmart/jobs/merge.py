@@ -66,7 +66,7 @@ def merge_businesses(updates: DataFrame, store: ParquetStore) -> DataFrame:
     )
     store.upsert(DIM_LOCATION, compared)
     store.upsert(DIM_BUSINESS, compared)
-    store.append(_applied_updates(DIM_BUSINESS, "business_id"), fresh)
+    store.append(_applied_updates(DIM_BUSINESS, "business_id", store), fresh)
     return compared.select("business_id", "status")
 
 
@@ -75,7 +75,7 @@ def merge_users(updates: DataFrame, store: ParquetStore) -> DataFrame:
     fresh = _unapplied(dimensions.user_profiles(updates), "user_id", DIM_USER, store)
     changes = materialize(assign_keys(fresh, "user_id", "user_key", store.read(DIM_USER), mark_new="is_new"))
     store.upsert(DIM_USER, changes)
-    store.append(_applied_updates(DIM_USER, "user_id"), changes)
+    store.append(_applied_updates(DIM_USER, "user_id", store), changes)
     return changes.select("user_id", F.when(F.col("is_new"), "inserted").otherwise("replaced").alias("status"))
 
 
@@ -96,7 +96,7 @@ def merge_reviews(updates: DataFrame, store: ParquetStore) -> DataFrame:
     extend_calendar(admitted, store)
     store.upsert(FACT_REVIEW, admitted, removed=unlinked.where(~F.col("is_new")))
     store.replace(UNLINKED_REVIEWS, unlinked)
-    store.append(_applied_updates(FACT_REVIEW, "review_id"), delivered)
+    store.append(_applied_updates(FACT_REVIEW, "review_id", store), delivered)
 
     seen = delivered.join(waiting.select("review_id", F.lit(True).alias("was_waiting")), "review_id", "left")
     status = F.when(F.col("is_new") & F.isnull("was_waiting"), "inserted").otherwise("replaced")
@@ -134,7 +134,7 @@ def merge_friend_edges(updates: DataFrame, store: ParquetStore) -> DataFrame:
     )
     sides = {"removed": found_in(store.read(FRIEND), fresh, "user_id"), "added": friend_edges(fresh)}
     store.upsert(FRIEND, sides["added"], removed=fresh)
-    store.append(_applied_updates(FRIEND, "user_id"), fresh)
+    store.append(_applied_updates(FRIEND, "user_id", store), fresh)
 
     is_added = F.col("side") == "added"
     compared = (
@@ -146,8 +146,10 @@ def merge_friend_edges(updates: DataFrame, store: ParquetStore) -> DataFrame:
 
 
 def _unapplied(updates: DataFrame, id_column: str, table: Table, store: ParquetStore) -> DataFrame:
-    return newer_than(updates, store.read_or_empty(_applied_updates(table, id_column)), id_column)
+    return newer_than(updates, store.read_or_empty(_applied_updates(table, id_column, store)), id_column)
 
 
-def _applied_updates(table: Table, id_column: str) -> Table:
-    return Table(f"{table.name}_applied_updates", StructType([*record(**{id_column: STRING}), *DELIVERY_STAMP]))
+def _applied_updates(table: Table, id_column: str, store: ParquetStore) -> Table:
+    """The notes on a table. They start afresh when it is reloaded, since the export holds none of the updates."""
+    schema = StructType([*record(**{id_column: STRING}), *DELIVERY_STAMP])
+    return Table(f"{table.name}_applied_updates/{store.generation(table)}", schema)

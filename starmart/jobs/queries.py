@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.jobs import controls, ingest, load, merge, tables
 from starmart.jobs.staging import stage_attributes
 from starmart.plans import dimensions
-from starmart.plans.history import business_history
 from starmart.plans.staging import elite_years, friend_edges, staged_reviews, staged_tips, staged_users
 from starmart.plans.views import located_businesses, resolved_fact
 from starmart.plans.warehouse import WarehouseSources
@@ -96,8 +95,9 @@ def dim_elite_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_business_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every version of every business with its period of validity."""
-    export = Export(spark, data_dir)
-    return _stored(warehouse.DIM_BUSINESS_HISTORY, business_history(export.businesses, export.business_updates))
+    export, store = Export(spark, data_dir), ParquetStore.temporary(spark)
+    tables.load_business_history(export.businesses, export.business_updates, store)
+    return store.read(warehouse.DIM_BUSINESS_HISTORY)
 
 
 def bridge_business_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import lookup, missing_from
 from starmart.operators.keys import assign_keys
 from starmart.operators.reshape import stack_labelled
-from starmart.plans import dimensions, facts
+from starmart.plans import dimensions, facts, history
 from starmart.schemas.table import Table
 from starmart.schemas.warehouse import (
     BRIDGE_BUSINESS_CATEGORY,
     DIM_ATTRIBUTES,
     DIM_BUSINESS,
+    DIM_BUSINESS_HISTORY,
     DIM_CATEGORY,
     DIM_DATE,
     DIM_ELITE_YEAR,
@@ -97,6 +98,11 @@ def load_categories(businesses: DataFrame, store: TableStore) -> None:
     store.replace(BRIDGE_BUSINESS_CATEGORY, lookup(linked, store.read(DIM_CATEGORY), "category"))
 
 
+def load_business_history(businesses: DataFrame, updates: DataFrame, store: TableStore) -> None:
+    """Replace ``dim_business_history`` from the exported businesses and all their deliveries since."""
+    store.replace(DIM_BUSINESS_HISTORY, history.business_history(businesses, updates))
+
+
 def extend_warehouse(businesses: DataFrame, elite: DataFrame, tips: DataFrame, store: TableStore) -> DataFrame:
     """Add attributes, elite years and tips to a stored warehouse, and report the tables' sizes.
 

@@ -58,7 +58,8 @@ def segment_users(users: DataFrame, segments: int = 5, starts: int = 3) -> DataF
 
     centres = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in ACTIVITY_COUNTERS))
     squared = reduce(operator.add, ((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in ACTIVITY_COUNTERS))
-    return assigned.join(F.broadcast(centres), "segment").select("user_id", "segment", F.sqrt(squared).alias("distance"))
+    centred = assigned.join(F.broadcast(centres), "segment")
+    return centred.select("user_id", "segment", F.sqrt(squared).alias("distance"))
 
 
 def _magnitude(counter: Column | str) -> Column:

@@ -45,6 +45,6 @@ def similar_texts(texts: DataFrame, within: Sequence[str], text: str, direct_lim
 def _delete_one_more(variants: DataFrame) -> DataFrame:
     """Each variant as it is (``cut`` 0), and without each one of the characters before its last cut."""
     cut = F.col("cut")
-    shortened = F.overlay("variant", F.lit(""), cut, F.lit(1))
+    shortened = F.when(cut > 0, F.overlay("variant", F.lit(""), cut, F.lit(1))).otherwise(F.col("variant"))
     cuts = F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0))))
-    return variants.withColumn("cut", cuts).withColumn("variant", F.when(cut > 0, shortened).otherwise(F.col("variant")))
+    return variants.withColumn("cut", cuts).withColumn("variant", shortened)

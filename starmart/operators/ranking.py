@@ -25,5 +25,5 @@ def first_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
     Spark skip nearly every row group of the wide columns.
     """
     last_key = rows.select(key).orderBy(key).limit(n).agg(F.max(key)).first()[0]
-    wanted = rows.where(F.col(key) <= F.lit(last_key))
+    wanted = rows.where(F.col(key) <= F.lit(last_key)).orderBy(key).limit(n)
     return wanted.select(F.row_number().over(Window.orderBy(key)).alias("position"), *rows.columns)

@@ -57,9 +57,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Before costly work on each row, give every core a share if the input has too few files to do so."""
+    """Before costly work on each row, give every core a share if the scan has too few splits to do so."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def _require(declared: Iterable[str], present: list[str]) -> None:

@@ -19,7 +19,7 @@ from starmart.schemas.raw import COMPLIMENTS, REACTIONS, WEEKDAYS
 BUSINESS_VALUES = ("name", "categories", "stars", "address", "postal_code", "city", "state")
 USER_RENAMES = {"name": "first_name", "member_since": "created_date", "fans": "follower_count"}
 
-_MINUTES_PER_DAY = 24 * 60
+MINUTES_PER_DAY = 24 * 60
 _CLOCK_TIME = "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]"
 
 
@@ -105,5 +105,5 @@ def opening_hours(businesses: DataFrame) -> DataFrame:
         (F.col("index") + 1).alias("weekday"),
         opens.alias("opens_minute"),
         closes.alias("closes_minute"),
-        (F.pmod(closes - opens - 1, F.lit(_MINUTES_PER_DAY)) + 1).alias("open_minutes"),
+        (F.pmod(closes - opens - 1, F.lit(MINUTES_PER_DAY)) + 1).alias("open_minutes"),
     )

@@ -1,19 +1 @@
-WITH days AS (
-    SELECT business_id, unnest([1, 2, 3, 4, 5, 6, 7]) AS weekday,
-           unnest([hours.Monday, hours.Tuesday, hours.Wednesday, hours.Thursday, hours.Friday,
-                   hours.Saturday, hours.Sunday]) AS text
-    FROM raw_business
-),
-parsed AS (
-    SELECT business_id, weekday,
-           TRY_CAST(regexp_split_to_array(text, '[:-]') AS INTEGER[]) AS n,
-           regexp_full_match(text, '\d\d?:\d\d?-\d\d?:\d\d?')
-               AND n[1] < 24 AND n[2] < 60 AND n[3] < 24 AND n[4] < 60 AS is_valid
-    FROM days
-    WHERE text IS NOT NULL
-)
-SELECT business_id, weekday,
-       CASE WHEN is_valid THEN n[1] * 60 + n[2] END AS opens_minute,
-       CASE WHEN is_valid THEN n[3] * 60 + n[4] END AS closes_minute,
-       closes_minute - opens_minute + CASE WHEN closes_minute <= opens_minute THEN 1440 ELSE 0 END AS open_minutes
-FROM parsed
+SELECT business_id, weekday, opens_minute, closes_minute, open_minutes FROM opening_hours

@@ -86,3 +86,19 @@ def rating_reconciliation(businesses: DataFrame, reviews: DataFrame, users: Data
         "loaded_stars",
         F.try_subtract("review_count", count_or_zero("loaded_count")).alias("count_gap"),
     )
+
+
+def link_outcomes(activity: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
+    """Count staged reviews or tips by what a load does with them, and how many of each lack a day."""
+    flagged = activity.select("business_id", "user_id", "date")
+    for key, parents in (("business_id", businesses), ("user_id", users)):
+        flagged = lookup(flagged, parents.select(key, F.lit(True).alias(f"has_{key}")), key, "left")
+    outcome = (
+        F.when(F.col("has_business_id") & F.col("has_user_id"), "loaded")
+        .when(F.col("has_business_id"), "unknown_user")
+        .when(F.col("has_user_id"), "unknown_business")
+        .otherwise("unknown_both")
+    )
+    return flagged.groupBy(outcome.alias("outcome")).agg(
+        F.count("*").alias("row_count"), F.count_if(F.isnull("date")).alias("undated_count")
+    )

@@ -9,9 +9,9 @@ from starmart.functions.attributes import raw_text
 from starmart.operators.ranking import first_rows
 from starmart.operators.reshape import stack_labelled, union_all
 from starmart.plans.dimensions import user_profiles
-from starmart.plans.staging import friend_edges
+from starmart.plans.staging import friend_edges, staged_reviews, staged_tips
 from starmart.plans.warehouse import WarehouseSources, build_warehouse
-from starmart.quality import consistency, constraints, profiling
+from starmart.quality import consistency, constraints, plausibility, profiling
 from starmart.schemas.attributes import ATTRIBUTES
 from starmart.schemas.warehouse import DIM_BUSINESS, DIM_LOCATION, DIM_USER
 from starmart.sources.export import Export
@@ -118,3 +118,38 @@ def place_name_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_business_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of business records that probably describe the same shop."""
     return consistency.duplicate_listings(Export(spark, data_dir).businesses)
+
+
+def load_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every review and tip: loaded, or dropped for an unknown business, user or both."""
+    export = Export(spark, data_dir)
+    sources = {"review": staged_reviews(export.reviews), "tip": staged_tips(export.tips)}
+    businesses, users = export.businesses, export.users
+    outcomes = {name: consistency.link_outcomes(rows, businesses, users) for name, rows in sources.items()}
+    return stack_labelled(outcomes, "source")
+
+
+def case_mismatched_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown ids in reviews and tips that are a known id in the wrong case, so could be repaired."""
+    export = Export(spark, data_dir)
+    written = union_all(rows.select("business_id", "user_id") for rows in (export.reviews, export.tips))
+    parents = {"business": export.businesses, "user": export.users}
+    repairs = {name: plausibility.case_repairs(written, f"{name}_id", rows) for name, rows in parents.items()}
+    return stack_labelled(repairs, "parent")
+
+
+def reviews_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that are older than their writer's account."""
+    export = Export(spark, data_dir)
+    return plausibility.written_before_joining(staged_reviews(export.reviews), export.users)
+
+
+def misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The businesses that lie far from the rest of their city, and whether a swap of coordinates explains it."""
+    return plausibility.misplaced_businesses(Export(spark, data_dir).businesses)
+
+
+def visits_outside_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each business's visits that fall when it says it is closed."""
+    export = Export(spark, data_dir)
+    return plausibility.visits_while_closed(export.businesses, export.checkins)

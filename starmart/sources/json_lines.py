@@ -16,10 +16,12 @@ MALFORMED = "malformed"
 BAD_TYPE = "bad_type"
 NO_ID = "no_id"
 
+# One string may hold a business's whole history of visits.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _STRICT = {
+    **_ANY_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "error",
 }
 _END = "_end_of_line"
@@ -29,7 +31,7 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read an export. A bad line stops the job. Without a schema, an extra pass infers one."""
-    return spark.read.json(path, schema=schema, mode="FAILFAST")
+    return spark.read.options(**_ANY_LENGTH).json(path, schema=schema, mode="FAILFAST")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

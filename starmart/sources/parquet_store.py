@@ -1,7 +1,7 @@
 """Tables as folders of Parquet files on any file system that Spark can reach.
 
 Every write goes to a new folder, ``<root>/<table>/write=<number>.<mode>.<label>``, and counts once Spark
-has left its ``_SUCCESS`` marker there. A table is its last complete ``replace`` plus the complete writes
+has left its ``_SUCCESS`` marker there. A table is its last complete full write plus the complete writes
 after it. So readers never see half a write, a job can read the table that it is changing, and nothing is
 ever deleted. Only one job at a time may write to a table.
 """
@@ -9,6 +9,7 @@ ever deleted. Only one job at a time may write to a table.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,30 +17,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.joins import lookup
 from starmart.operators.reshape import conform
 from starmart.schemas.table import BOOLEAN, STRING, Table, record
 from starmart.scratch import hadoop_path, scratch_folder
 from starmart.sources.store import TableStore
 
-_REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
-_FOLDER_NAME = re.compile(r"write=(\d+)\.(replace|append|upsert)(?:\.([\w.-]+))?", re.ASCII)
+_REPLACE, _COMPACT, _APPEND, _UPSERT = "replace", "compact", "append", "upsert"
+_LABEL = r"[A-Za-z0-9_-]+"
+_FOLDER_NAME = re.compile(rf"write=([0-9]+)\.([a-z]+)(?:\.{_LABEL})?")
 
 
 class _Write(NamedTuple):
     folder: str
     number: int
     mode: str
-    label: str | None
 
 
 @dataclass(frozen=True)
 class ParquetStore(TableStore):
-    """The tables under ``root``. A write whose label the table already has is skipped."""
+    """The tables under ``root``.
+
+    A write is skipped if the table has had one with the same label since it was last replaced. A table is
+    compacted once it consists of more than ``max_upserts`` upserts or ``max_appends`` appends.
+    """
 
     spark: SparkSession
     root: str
     max_upserts: int = 32
+    max_appends: int = 512
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> ParquetStore:
@@ -47,28 +52,36 @@ class ParquetStore(TableStore):
         return cls(spark, scratch_folder(spark, "store"))
 
     def exists(self, table: Table) -> bool:
-        return bool(self._complete_writes(table))
+        return any(self._newest_first(table))
+
+    def generation(self, table: Table) -> int:
+        """A number that changes whenever the table is replaced."""
+        return next((write.number for write in self._newest_first(table, _REPLACE)), 0)
 
     def has_label(self, table: Table, label: str | None) -> bool:
-        return label is not None and any(write.label == label for write in self._complete_writes(table))
+        if label is None:
+            return False
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"A label consists of letters, digits, '_' and '-', unlike {label!r}")
+        labelled = next(self._newest_first(table, label=label), None)
+        return labelled is not None and labelled.number >= self.generation(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes don't change the returned frame."""
-        writes = self._current_writes(table)
+        writes = list(self._current_writes(table))
         if not writes:
             raise FileNotFoundError(f"No complete table {table.name} under {self.root}")
-        upserts = [write for write in writes if write.mode == _UPSERT]
-        if not upserts:
-            return self.spark.read.schema(table.schema).parquet(*(write.folder for write in writes))
+        folders = [write.folder for write in writes]
+        upsert_folders = [write.folder for write in writes if write.mode == _UPSERT]
+        if not upsert_folders:
+            return self.spark.read.schema(table.schema).parquet(*folders)
 
-        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}").schema(
-            StructType([*table.schema, *record(_removed=BOOLEAN, write=STRING)])
-        )
+        schema = StructType([*table.schema, *record(_removed=BOOLEAN, write=STRING)])
+        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}").schema(schema)
         # As a struct the key matches nulls, and a caller's join on its columns gets a shuffle that can be split.
         key = F.struct(*table.key).alias("_key")
-        upserted = reader.parquet(*(write.folder for write in upserts))
-        last_upserts = upserted.groupBy(key).agg(F.max("write").alias("_last_upsert"))
-        rows = reader.parquet(*(write.folder for write in writes)).select("*", key).join(last_upserts, "_key", "left")
+        last_upserts = reader.parquet(*upsert_folders).groupBy(key).agg(F.max("write").alias("_last_upsert"))
+        rows = reader.parquet(*folders).select("*", key).join(last_upserts, "_key", "left")
         is_current = F.isnull("_last_upsert") | (F.col("write") >= F.col("_last_upsert"))
         return rows.where(is_current & F.isnull("_removed")).select(*table.columns)
 
@@ -77,13 +90,12 @@ class ParquetStore(TableStore):
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         self._write(table, conform(rows, table.schema), _APPEND, label)
+        self._compact_beyond(table, _APPEND, self.max_appends)
 
-    def upsert(
-        self, table: Table, rows: DataFrame, removed: DataFrame | None = None, label: str | None = None
-    ) -> None:
+    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None, label: str | None = None) -> None:
         """Drop the stored rows whose key is in ``rows`` or in ``removed``, and add ``rows``.
 
-        Only the changes are written. Readers apply them, and after ``max_upserts`` they are folded in.
+        Only the changes are written; readers apply them until the table is compacted.
         """
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert by")
@@ -92,45 +104,45 @@ class ParquetStore(TableStore):
             markers = removed.select(*table.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._write(table, changes, _UPSERT, label)
-        if sum(write.mode == _UPSERT for write in self._current_writes(table)) > self.max_upserts:
-            self.compact(table)
+        self._compact_beyond(table, _UPSERT, self.max_upserts)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder."""
-        self.replace(table, self.read(table))
+        self._write(table, self.read(table), _COMPACT, None)
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders whose data files may be expired. Their ``_SUCCESS`` markers hold the labels and must stay."""
-        current = self._current_writes(table)
-        return [write.folder for write in self._complete_writes(table) if write not in current]
+        current = set(self._current_writes(table))
+        return [write.folder for write in self._newest_first(table) if write not in current]
 
     def save_files(self, table: Table, rows: DataFrame, folder: str) -> None:
         """Write the files of one new folder. Override this to set compression or file sizes."""
         (rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows).write.parquet(folder)
 
     def _write(self, table: Table, rows: DataFrame, mode: str, label: str | None) -> None:
-        if self.has_label(table, label):
-            return
-        number = max((write.number for write in self._list(table, "")), default=0) + 1
-        name = f"write={number:010d}.{mode}" + ("" if label is None else f".{label}")
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"A label consists of letters, digits, '_', '-' and '.', unlike {label!r}")
-        self.save_files(table, rows, f"{self.root}/{table.name}/{name}")
-
-    def _current_writes(self, table: Table) -> list[_Write]:
-        writes = self._complete_writes(table)
-        last_replace = max((write.number for write in writes if write.mode == _REPLACE), default=0)
-        return [write for write in writes if write.number >= last_replace]
-
-    def _complete_writes(self, table: Table) -> list[_Write]:
-        return self._list(table, "/_SUCCESS")
-
-    def _list(self, table: Table, suffix: str) -> list[_Write]:
-        file_system, pattern = hadoop_path(self.spark, f"{self.root}/{table.name}/write=*{suffix}")
-        found = file_system.globStatus(pattern) or []
-        names = (status.getPath().toString().removesuffix(suffix).rpartition("/")[2] for status in found)
-        return sorted(
-            _Write(f"{self.root}/{table.name}/{match[0]}", int(match[1]), match[2], match[3])
-            for match in map(_FOLDER_NAME.fullmatch, names)
-            if match
-        )
+        if not self.has_label(table, label):
+            number = next((write.number for write in self._newest_first(table, unfinished_too=True)), 0) + 1
+            name = f"write={number:010d}.{mode}" + ("" if label is None else f".{label}")
+            self.save_files(table, rows, f"{self.root}/{table.name}/{name}")
+
+    def _compact_beyond(self, table: Table, mode: str, limit: int) -> None:
+        if sum(write.mode == mode for write in self._current_writes(table)) > limit:
+            self.compact(table)
+
+    def _current_writes(self, table: Table) -> Iterator[_Write]:
+        for write in self._newest_first(table):
+            yield write
+            if write.mode in (_REPLACE, _COMPACT):
+                return
+
+    def _newest_first(
+        self, table: Table, mode: str = "", label: str | None = None, unfinished_too: bool = False
+    ) -> Iterator[_Write]:
+        """The table's writes, from one sorted listing. Markers are looked up only as far as the caller reads."""
+        wanted = f"write={'?' * 10}.{mode}*" + ("" if label is None else f".{label}")
+        file_system, pattern = hadoop_path(self.spark, f"{self.root}/{table.name}/{wanted}")
+        for status in reversed(file_system.globStatus(pattern) or []):
+            path = status.getPath()
+            name = _FOLDER_NAME.fullmatch(path.getName())
+            if name and (unfinished_too or file_system.exists(path.suffix("/_SUCCESS"))):
+                yield _Write(f"{self.root}/{table.name}/{name[0]}", int(name[1]), name[2])

@@ -16,10 +16,15 @@ from starmart.sources.parquet_store import ParquetStore
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    files_per_batch: int = 1000,
+    **options: str | bool,
 ) -> DataFrame:
-    """A stream of the files that appear in ``folder``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).format(file_format).load(folder)
+    """A stream of the files that appear in ``folder``. ``options`` go to Spark's reader for the format."""
+    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
 
 
 def start_batches(

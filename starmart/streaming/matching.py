@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,15 +63,12 @@ def follow_tip_matches(
 
 def _matches(tip_posts: DataFrame, review_posts: DataFrame) -> DataFrame:
     """Join tips and reviews by week, so that a tip meets only the reviews of its own week and the next."""
+    week = F.floor(F.unix_date("day") / MATCH_WITHIN.days)
     tips = tip_posts.where(F.isnull("review_id")).select(
-        *_WRITER_AND_BUSINESS, F.col("posted_at").alias("tip_at"), F.explode(F.array(_week(), _week() + 1)).alias("week")
+        *_WRITER_AND_BUSINESS, F.col("posted_at").alias("tip_at"), F.explode(F.array(week, week + 1)).alias("week")
     )
     reviews = review_posts.where(F.isnotnull("review_id")).select(
-        *_WRITER_AND_BUSINESS, "review_id", F.col("posted_at").alias("review_at"), _week().alias("week")
+        *_WRITER_AND_BUSINESS, "review_id", F.col("posted_at").alias("review_at"), week.alias("week")
     )
     follows = F.col("review_at").between(F.col("tip_at"), F.col("tip_at") + MATCH_WITHIN)
     return lookup(tips, reviews, [*_WRITER_AND_BUSINESS, "week"]).where(follows)
-
-
-def _week() -> Column:
-    return F.floor(F.unix_date("day") / MATCH_WITHIN.days)

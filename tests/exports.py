@@ -114,7 +114,9 @@ class _OddRecords(random.Random):
 
     def time(self) -> str | None:
         start = self.choice([datetime(2016, 12, 20), datetime(2020, 12, 20), datetime(2021, 12, 25)])
-        return self.choice(_ODD_TIMES) if self.random() < 0.25 else str(start + self.randrange(42) * timedelta(hours=12))
+        if self.random() < 0.25:
+            return self.choice(_ODD_TIMES)
+        return str(start + self.randrange(42) * timedelta(hours=12))
 
     def packed(self, items: list[str | None]) -> str | None:
         pieces = [item or "" for item in items] + self.sample(["", " ", "None"], self.randrange(2))
@@ -169,7 +171,10 @@ class _OddRecords(random.Random):
         }
 
     def checkin(self) -> dict:
-        return {"business_id": self.business_id(), "date": self.packed([self.time() for _ in range(self.randrange(15))])}
+        return {
+            "business_id": self.business_id(),
+            "date": self.packed([self.time() for _ in range(self.randrange(15))]),
+        }
 
     def tip(self) -> dict:
         values = (self.business_id(), self.choice(_WHOLE_NUMBERS), self.time(), self.choice(_TEXTS), self.user_id())

@@ -26,8 +26,8 @@ def test_businesses_without_usable_stars_tie_for_last(spark, make_export):
 
 
 def test_places_can_be_reported_at_any_level(make_export):
-    parking = {"BusinessParking": "{'lot': True}"}
-    rows = [{"business_id": "a", "state": "AA", "city": "x", "attributes": parking}, {"business_id": "b", "state": "AA"}]
+    lot = {"BusinessParking": "{'lot': True}"}
+    rows = [{"business_id": "a", "state": "AA", "city": "x", "attributes": lot}, {"business_id": "b", "state": "AA"}]
     counts = geography.parking_counts(make_export(raw_business=rows).businesses, level=["state"])
     assert_rows(counts, [(False, "AA", 2, 1), (True, None, 2, 1)])
 

@@ -6,6 +6,8 @@ import pytest
 
 from starmart.cli import main
 from starmart.sources.csv_files import CsvDialect
+from starmart.streaming.matching import TIP_REVIEW_MATCHES
+from starmart.streaming.reviews import CITY_REVIEW_WINDOWS, CURRENT_REVIEWS, STAR_COUNTS
 from tests.comparison import assert_rows
 from tests.exports import update
 
@@ -19,9 +21,10 @@ def export(make_export, tmp_path):
         raw_user=[{"user_id": "u", "elite": "2020", "friends": "v"}],
         raw_review=[review, {**review, "review_id": "waits", "user_id": "v", "stars": 2.0}],
         raw_checkin=[{"business_id": "b", "date": "2020-01-02 10:00:00"}],
-        raw_tip=[{"business_id": "b", "user_id": "u", "text": "two\nlines"}],
+        raw_tip=[{"business_id": "b", "user_id": "u", "text": "two\nlines", "date": "2020-01-01 09:00:00"}],
         business_updates=[update(1, business_id="b", city="New Town")],
         user_updates=[update(1, user_id="v")],
+        review_updates=[update(1, **review)],
     )
     for name in ("businesses", "users", "reviews", "checkins"):
         getattr(export, name).write.json(str(tmp_path / name))
@@ -41,16 +44,16 @@ def run(spark, tmp_path):
 
 
 def test_from_export_files_through_deliveries_to_sql(spark, export, run, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "lines").write_text(json.dumps({"business_id": "b", "date": "2020-01-02"}) + "\n{\n")
+    (tmp_path / "inbox/checkin").mkdir(parents=True)
+    (tmp_path / "inbox/checkin/lines").write_text(json.dumps({"business_id": "b", "date": "2020-01-02"}) + "\n{\n")
 
     run("stage", users="users", reviews="reviews", target="staging")
     run("load", businesses="businesses", checkins="checkins", staging="staging", target="warehouse")
     run("extend", businesses="businesses", tips="tips", staging="staging", target="warehouse")
-    run("merge", deliveries=export.folder, staging="staging", target="warehouse")
-    run("ingest", "checkin", files="inbox", target="staging")
-    run("merge-visits", "--label=monday", files="inbox", target="warehouse")
-    run("follow-visits", inbox="inbox", target="warehouse")
+    run("merge", "--history", data=export.folder, staging="staging", target="warehouse")
+    run("ingest", "checkin", files="inbox/checkin", target="staging")
+    run("merge-visits", "--label=monday", files="inbox/checkin", target="warehouse")
+    run("follow", "visits", inbox="inbox", data=export.folder, target="warehouse")
     run("verify", warehouse="warehouse")
     statement = """
         SELECT city, avg(stars) AS stars, (SELECT sum(visit_count) FROM fact_checkin) AS visits,
@@ -61,6 +64,23 @@ def test_from_export_files_through_deliveries_to_sql(spark, export, run, tmp_pat
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("New Town", 3.0, 3, "two\nlines", 2)])
 
 
+@pytest.mark.parametrize(
+    ("stream", "table", "rows"),
+    [
+        ("reviews", CURRENT_REVIEWS, 1),
+        ("city-windows", CITY_REVIEW_WINDOWS, 4),
+        ("ratings", STAR_COUNTS, 2),
+        ("tip-matches", TIP_REVIEW_MATCHES, 1),
+    ],
+)
+def test_each_stream_follows_its_files(export, run, store, tmp_path, stream, table, rows):
+    export.reviews.write.json(str(tmp_path / "inbox/review"))
+    export.review_updates.write.parquet(str(tmp_path / "inbox/review_updates"))
+    export.tips.write.options(**CsvDialect().options()).csv(str(tmp_path / "inbox/tip"))
+    run("follow", stream, inbox="inbox", data=export.folder, target=store.root)
+    assert store.read(table).count() == rows
+
+
 def test_staging_and_warehouse_in_a_database(export, run, database_url, capsys):
     run("stage", users="users", reviews="reviews", target=database_url)
     warehouse = f"{database_url}#mart"

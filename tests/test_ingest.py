@@ -67,7 +67,8 @@ def test_a_visit_list_of_several_megabytes_is_unpacked_whole(deliver, store):
 
 def test_labelled_deliveries_add_up_and_count_once(deliver, store):
     for label in ("monday", "tuesday", "monday"):
-        table = ingest_json(deliver(json.dumps({"user_id": label, "member_since": "2020-01-02 x"})), "user", store, label)
+        path = deliver(json.dumps({"user_id": label, "member_since": "2020-01-02 x"}))
+        table = ingest_json(path, "user", store, label)
     stored = store.read(table).select("user_id", "member_since")
     assert_rows(stored, [("monday", date(2020, 1, 2)), ("tuesday", date(2020, 1, 2))])
 

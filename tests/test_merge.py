@@ -45,7 +45,8 @@ def _load(export, store):
 
 def _contents(store):
     """The merged tables without their surrogate keys."""
-    frames = [located_businesses(store), resolved_fact(store, FACT_REVIEW), *map(store.read, (DIM_USER, UNLINKED_REVIEWS))]
+    frames = [located_businesses(store), resolved_fact(store, FACT_REVIEW)]
+    frames += [store.read(DIM_USER), store.read(UNLINKED_REVIEWS)]
     return [rows.drop(*(name for name in rows.columns if name.endswith("_key"))).collect() for rows in frames]
 
 
@@ -78,6 +79,14 @@ def test_a_merge_that_keeps_being_killed_ends_like_one_that_was_not(export, upda
         assert_same_rows(found, expected)
 
 
+def test_deliveries_apply_again_after_a_reload_from_the_export(make_export, store):
+    export = make_export(raw_user=[{"user_id": "u", "name": "old"}], user_updates=[update(1, user_id="u", name="new")])
+    for _ in range(2):
+        tables.load_users(export.users, store)
+        assert_rows(merge.merge_users(export.user_updates, store), [("u", "replaced")])
+        assert store.read(DIM_USER).first().first_name == "new"
+
+
 def test_a_review_waits_for_its_business(make_export, store):
     export = make_export(
         raw_user=[{"user_id": "u"}],
@@ -95,7 +104,8 @@ def test_a_review_waits_for_its_business(make_export, store):
 
 
 def test_a_visit_delivery_counts_once(spark, make_export, store):
-    export = make_export(raw_business=[{"business_id": "b"}], raw_checkin=[{"business_id": "b", "date": "2021-12-31, ?"}])
+    business = {"business_id": "b"}
+    export = make_export(raw_business=[business], raw_checkin=[{**business, "date": "2021-12-31, ?"}])
     tables.load_businesses(export.businesses, store)
     tables.load_checkins(export.checkins, store)
     delivery = spark.createDataFrame([("b", "2021-12-31, 2022-01-01, ?"), ("unknown", "2022-01-01")], raw.CHECKIN)

@@ -49,7 +49,8 @@ def test_elite_scores_separate_elite_users(spark, sample_dir):
 def test_held_out_stars_never_affect_a_prediction(spark, make_export, query):
     def predictions(stars):
         past = [_review("1", 2020, 5.0, "good", business_id="fine"), _review("2", 2020, 1.0, "not good")]
-        later = [_review("3", 2021, stars, "filler " * 2000 + "not good"), _review("4", 2021, stars, "good", "new", "fine")]
+        long_text = "filler " * 2000 + "not good"
+        later = [_review("3", 2021, stars, long_text), _review("4", 2021, stars, "good", "new", "fine")]
         return {row[0]: row[2] for row in query(spark, make_export(raw_review=past + later).folder).collect()}
 
     found = predictions(1.0)
@@ -73,9 +74,9 @@ def test_recommendations_beat_plain_popularity(spark, sample_dir, sample_rows):
 
 
 def test_a_user_who_has_been_nearly_everywhere_gets_what_is_left(spark, make_export):
-    businesses = make_export(raw_business=[{"business_id": f"b{n}", "is_open": int(n != 59)} for n in range(60)]).businesses
+    export = make_export(raw_business=[{"business_id": f"b{n}", "is_open": int(n != 59)} for n in range(60)])
     history = spark.createDataFrame([("u", f"b{n}") for n in range(57)], "user_id string, business_id string")
-    assert_rows(recommend(history, businesses), [("u", 1, "b57"), ("u", 2, "b58")])
+    assert_rows(recommend(history, export.businesses), [("u", 1, "b57"), ("u", 2, "b58")])
 
 
 def test_segments_are_tight_and_distances_are_to_their_means(spark, sample_dir, sample_rows):
@@ -91,11 +92,13 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, sample_dir,
 
 
 def test_a_forecast_follows_the_seasons_and_ignores_its_own_year(spark, make_export):
+    past = [f"{year}-{month:02}-01" for year in range(2015, 2021) for month in range(1, 13) for _ in range(10 * month)]
+
     def forecasts(visits_in_2021):
-        past = [f"{year}-{month:02}-01" for year in range(2015, 2021) for month in range(1, 13) for _ in range(10 * month)]
         checkin = {"business_id": "b", "date": ",".join(past + ["2021-03-01"] * visits_in_2021)}
         export = make_export(raw_business=[{"business_id": "b", "state": "AA"}], raw_checkin=[checkin])
-        return [row.forecast_visits for row in queries.forecast_state_visits(spark, export.folder).sort("month").collect()]
+        months = queries.forecast_state_visits(spark, export.folder).sort("month")
+        return [row.forecast_visits for row in months.collect()]
 
     assert forecasts(0) == forecasts(500) == pytest.approx([10 * month for month in range(1, 13)], rel=0.01)
 

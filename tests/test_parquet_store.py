@@ -47,6 +47,13 @@ def test_a_labelled_write_happens_once_even_after_compaction(store, scores):
     assert len(store.superseded_folders(SCORES)) == 2
 
 
+def test_replacing_a_table_forgets_its_labels(store, scores):
+    for _ in range(2):
+        store.replace(SCORES, scores(("a", 1)))
+        store.append(SCORES, scores(("b", 2)), label="replace")
+        assert store.read(SCORES).count() == 2
+
+
 def test_half_a_write_is_never_seen(store, scores):
     store.replace(SCORES, scores(("a", 1)))
     with pytest.raises(Killed):

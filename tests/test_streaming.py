@@ -93,7 +93,8 @@ def test_a_replaced_review_no_longer_counts_anywhere(make_export, store, feed):
     export = make_export(raw_review=[dict(zip(("review_id", "business_id", "stars"), row)) for row in exported])
     reviews.seed_business_ratings(export.reviews, store)
     moved = update(1, review_id="r", business_id="b", stars=2.0)
-    batches = [[[moved]], [[update(2, review_id="s", business_id="b", stars=5.0), update(3, review_id="new")]], [[moved]]]
+    edited = update(2, review_id="s", business_id="b", stars=5.0)
+    batches = [[[moved]], [[edited, update(3, review_id="new")]], [[moved]]]
     feed(reviews.follow_business_ratings, [raw.REVIEW_UPDATE], batches, killed_at=reviews.COUNTED_REVIEWS)
 
     reviews.seed_business_ratings(export.reviews, store)

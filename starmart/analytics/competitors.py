@@ -1,30 +1,38 @@
-"""Competitors within walking distance."""
+"""Competitors within walking distance, counted exactly and without listing pairs.
+
+Two businesses meet only under the commonest category that they share, so nothing has to be deduplicated. All
+that matters of a business there is its position and its commoner categories. Businesses that agree on those
+form one weighted site, however many a geocoder put on the same spot.
+
+Sites look for each other in a grid of cubes. A crowded cube is not searched: if it lies wholly within reach its
+total is taken, and if it straddles the edge of the reach, or may hold the nearest site, it is halved.
+"""
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.geo import AXES, arc_of_chord, cartesian, chord_of_arc
 from starmart.functions.numbers import count_or_zero
 from starmart.functions.text import distinct_items
-from starmart.operators.joins import count_by, lookup
+from starmart.operators.joins import count_by, found_in, lookup, missing_from
 from starmart.operators.pairs import tiled_join
+from starmart.operators.reshape import union_all
 from starmart.scratch import materialize
 
 _SITE = (*AXES, "category", "commoner")
-_CELL = tuple(f"cell_{axis}" for axis in AXES)
+_CUBE = ("category", *(f"cube_{axis}" for axis in AXES))
 
 
-def nearby_competitors(businesses: DataFrame, metres: float = 500.0) -> DataFrame:
+def nearby_competitors(businesses: DataFrame, metres: float = 500.0, sites_per_cube: int = 2048) -> DataFrame:
     """For each open business, the open businesses of a shared category within ``metres``, and the nearest.
 
-    Two businesses meet only under the commonest category that they share, so no list of pairs has to be
-    kept or deduplicated. All that matters of a business there is its position and its commoner categories.
-    Businesses that agree on those form one weighted site, however many a geocoder put on the same spot.
+    A cube with more than ``sites_per_cube`` sites counts as crowded. That affects speed, never the result.
     """
     located = businesses.where(
         (F.col("is_open") == 1) & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
@@ -32,14 +40,14 @@ def nearby_competitors(businesses: DataFrame, metres: float = 500.0) -> DataFram
     listings = materialize(_listings(located))
     sites = materialize(listings.groupBy(*_SITE).agg(F.count("*").alias("businesses")))
     totals = (
-        lookup(listings, _site_neighbours(sites, chord_of_arc(metres)), _SITE)
+        lookup(listings, _search(sites, chord_of_arc(metres), sites_per_cube), _SITE)
         .groupBy("business_id")
-        .agg(F.sum("competitors").alias("competitors"), F.min("nearest").alias("nearest"))
+        .agg(F.sum("businesses").alias("including_itself"), F.min("nearest").alias("nearest"))
     )
     return located.join(totals, "business_id", "left").select(
         "business_id",
-        count_or_zero("competitors").alias("competitor_count"),
-        arc_of_chord(F.sqrt("nearest")).alias("nearest_metres"),
+        count_or_zero(F.col("including_itself") - 1).alias("competitor_count"),
+        arc_of_chord(F.col("nearest")).alias("nearest_metres"),
     )
 
 
@@ -60,26 +68,79 @@ def _listings(located: DataFrame) -> DataFrame:
     )
 
 
-def _site_neighbours(sites: DataFrame, reach: float) -> DataFrame:
-    """Each site's ``competitors`` in its category, and the squared straight distance to the ``nearest``.
+def _search(sites: DataFrame, reach: float, sites_per_cube: int) -> DataFrame:
+    """A few rows per site, whose ``businesses`` add up to those in reach and whose least ``nearest`` is right."""
+    side = 2 * reach
+    reaches = {f"{end}_{axis}": F.col(axis) + step for axis in AXES for end, step in (("min", -reach), ("max", reach))}
+    seekers = _in_cubes(sites.withColumns({**reaches, "is_counted": F.lit(False)}), side)
+    others = sites.withColumnsRenamed({name: f"other_{name}" for name in (*AXES, "commoner")})
+    findings = []
+    while True:
+        others = others.withColumns({f"cube_{axis}": F.floor(F.col(f"other_{axis}") / side) for axis in AXES})
+        crowded = materialize(_bounding_boxes(others).where(F.col("sites") > sites_per_cube))
+        if crowded.isEmpty():
+            return union_all([*findings, _compare(seekers, others, reach)], fill_missing=True)
+        findings.append(_compare(seekers, missing_from(others, crowded, *_CUBE), reach))
 
-    Space is cut into cubes twice as wide as the reach, so a site has to look into two of them per axis.
-    """
-    seekers = sites.select(*_SITE)
-    for axis, cell in zip(AXES, _CELL):
-        lowest, highest = (F.floor((F.col(axis) + offset) / (2 * reach)) for offset in (-reach, reach))
-        seekers = seekers.withColumn(cell, F.explode(F.sequence(lowest, highest)))
-    others = sites.withColumns(
-        {cell: F.floor(F.col(axis) / (2 * reach)) for axis, cell in zip(AXES, _CELL)}
-    ).withColumnsRenamed({name: f"other_{name}" for name in (*AXES, "commoner")})
-
-    gaps = [F.col(axis) - F.col(f"other_{axis}") for axis in AXES]
-    squared = reduce(operator.add, (gap * gap for gap in gaps))
-    is_own_site = (squared == 0) & (F.col("commoner") == F.col("other_commoner"))
-    competitors = F.col("businesses") - is_own_site.cast("int")
+        others = materialize(found_in(others, crowded, *_CUBE))
+        met = materialize(_with_box_distances(lookup(seekers, crowded, _CUBE)).where(F.col("near") <= reach))
+        is_inside = F.col("far") <= reach
+        findings.append(_take_totals(met.where(is_inside & ~F.col("is_counted")), others))
+
+        side /= 2
+        undecided = met.where(~is_inside | (F.col("near") <= F.col("nearest_at_most")))
+        seekers = _in_cubes(undecided.withColumn("is_counted", is_inside), side)
+
+
+def _in_cubes(boxed: DataFrame, side: float) -> DataFrame:
+    """Each seeker once for every cube that its box, from ``min_<axis>`` to ``max_<axis>``, touches."""
+    for axis in AXES:
+        lowest, highest = (F.floor(F.col(f"{end}_{axis}") / side) for end in ("min", "max"))
+        boxed = boxed.withColumn(f"cube_{axis}", F.explode(F.sequence(lowest, highest)))
+    return boxed.select(*_CUBE, *AXES, "commoner", "is_counted")
+
+
+def _bounding_boxes(others: DataFrame) -> DataFrame:
+    return others.groupBy(*_CUBE).agg(
+        F.count("*").alias("sites"),
+        *(F.min(f"other_{axis}").alias(f"min_{axis}") for axis in AXES),
+        *(F.max(f"other_{axis}").alias(f"max_{axis}") for axis in AXES),
+    )
+
+
+def _with_box_distances(met: DataFrame) -> DataFrame:
+    """Add the distances to the ``near`` and ``far`` end of each box, and the least ``far`` of each seeker."""
+    gaps = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in AXES]
+    near = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps)
+    far = _length(F.least(below, above) for below, above in gaps)
+    return met.withColumns({"near": near, "far": far, "nearest_at_most": F.min(far).over(Window.partitionBy(*_SITE))})
+
+
+def _compare(seekers: DataFrame, others: DataFrame, reach: float) -> DataFrame:
+    """Measure from each seeker to every site in its cubes."""
+    distance = _length(F.col(axis) - F.col(f"other_{axis}") for axis in AXES)
+    is_only_itself = (distance == 0) & (F.col("businesses") == 1) & (F.col("commoner") == F.col("other_commoner"))
     return (
-        tiled_join(seekers, others, ["category", *_CELL])
-        .where((squared <= reach * reach) & ~F.arrays_overlap("commoner", "other_commoner") & (competitors > 0))
+        tiled_join(seekers, others, _CUBE)
+        .where((distance <= reach) & _meet_here())
         .groupBy(*_SITE)
-        .agg(F.sum(competitors).alias("competitors"), F.min(squared).alias("nearest"))
+        .agg(
+            F.sum(F.when(~F.col("is_counted"), F.col("businesses"))).alias("businesses"),
+            F.min(F.when(~is_only_itself, distance)).alias("nearest"),
+        )
     )
+
+
+def _take_totals(seekers: DataFrame, others: DataFrame) -> DataFrame:
+    """Credit each seeker with all the businesses in its cubes."""
+    total = F.sum("businesses").alias("businesses")
+    cubes = others.groupBy(*_CUBE, "other_commoner").agg(total)
+    return lookup(seekers, cubes, _CUBE).where(_meet_here()).groupBy(*_SITE).agg(total)
+
+
+def _meet_here() -> Column:
+    return ~F.arrays_overlap("commoner", "other_commoner")
+
+
+def _length(gaps: Iterable[Column]) -> Column:
+    return F.sqrt(reduce(operator.add, (gap * gap for gap in gaps)))

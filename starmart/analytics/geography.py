@@ -37,9 +37,13 @@ def top_businesses(
         .join(business_rating_totals(reviews, users), "business_id", "left")
         .withColumn("review_count", count_or_zero("review_count"))
     )
+    return best_per_place(reviewed, level, k).select(*level, "rank", "business_id", "name", "stars", "review_count")
+
+
+def best_per_place(reviewed: DataFrame, level: Sequence[str], k: int) -> DataFrame:
+    """Rank businesses that have a ``review_count``. Those whose stars are null or not a number come last."""
     order = [F.when(~F.isnan("stars"), F.col("stars")).desc_nulls_last(), F.desc("review_count"), "business_id"]
-    best = top_per_group(reviewed, level, order, k)
-    return best.select(*level, "rank", "business_id", "name", "stars", "review_count")
+    return top_per_group(reviewed, level, order, k)
 
 
 def parking_counts(businesses: DataFrame, level: Sequence[str] = PLACE) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.analytics import PLACE
+from starmart.analytics.geography import best_per_place
 from starmart.analytics.reviews import business_rating_totals
 from starmart.analytics.visits import visits_per_period
 from starmart.functions.numbers import count_or_zero
 from starmart.functions.ratings import mean_stars, summed_totals
-from starmart.operators.joins import found_in
+from starmart.operators.joins import found_in, lookup, with_child_counts
 from starmart.operators.reshape import union_all
-from starmart.plans.views import register_views
+from starmart.plans.views import located_businesses, register_views
 from starmart.schemas.table import BIGINT, DATE, DOUBLE, STRING, Table, record
+from starmart.schemas.warehouse import BRIDGE_BUSINESS_CATEGORY, DIM_ATTRIBUTES, FACT_CHECKIN, FACT_REVIEW
 from starmart.sources.store import TableStore
 
 MART_BUSINESS_MONTH = Table(
@@ -47,7 +52,7 @@ LEFT JOIN dim_date AS calendar USING (date_key)
 
 def publish_views(store: TableStore) -> None:
     """Make the stored tables, and the wide view ``mart_reviews`` over them, available to ``spark.sql``."""
-    if "fact_review" in register_views(store):
+    if FACT_REVIEW.name in register_views(store):
         store.spark.sql(REVIEW_MART_VIEW)
 
 
@@ -73,3 +78,31 @@ def business_months(
     )
     counts = [count_or_zero(name).alias(name) for name in ("visit_count", "review_count", "tip_count")]
     return monthly.select("business_id", "month_start", *counts, mean_stars().alias("avg_stars"))
+
+
+def place_summary(store: TableStore, level: Sequence[str] = PLACE) -> DataFrame:
+    """All the figures about each place in one row, from an extended warehouse with its deliveries merged.
+
+    They are its businesses, those with parking, distinct categories, visits, distinct review writers, and the
+    best business.
+    """
+    businesses, reviews = located_businesses(store), store.read(FACT_REVIEW)
+
+    def per_place(rows: DataFrame, **figure: Column) -> DataFrame:
+        placed = lookup(rows, businesses.select("business_key", *level), "business_key")
+        return placed.groupBy(*level).agg(*(value.alias(name) for name, value in figure.items()))
+
+    best = best_per_place(with_child_counts(businesses, "business_key", review_count=reviews), level, 1)
+    figures = [
+        businesses.groupBy(*level).agg(F.count("*").alias("business_count")),
+        per_place(store.read(DIM_ATTRIBUTES), parking_count=F.count_if(F.size("business_parking") > 0)),
+        per_place(store.read(BRIDGE_BUSINESS_CATEGORY), category_count=F.count_distinct("category_key")),
+        per_place(store.read(FACT_CHECKIN), visit_count=F.sum("visit_count")),
+        per_place(reviews, reviewer_count=F.count_distinct("user_key")),
+    ]
+    counts = [count_or_zero(F.max(rows.columns[-1])).alias(rows.columns[-1]) for rows in figures]
+    return (
+        union_all([*figures, best.select(*level, "business_id", "name")], fill_missing=True)
+        .groupBy(*level)
+        .agg(*counts, F.max("business_id").alias("best_business_id"), F.max("name").alias("best_business_name"))
+    )

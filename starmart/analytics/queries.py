@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import competitors, geography, marts, reviews, sketches, users, visits, word_of_mouth
-from starmart.jobs.tables import load_dimensions, load_reviews
+from starmart.jobs.load import load_warehouse
+from starmart.jobs.tables import load_attributes, load_categories, load_dimensions, load_reviews
 from starmart.plans.staging import staged_reviews, staged_tips
+from starmart.plans.warehouse import WarehouseSources
 from starmart.sources.export import Export
 from starmart.sources.parquet_store import ParquetStore
 
@@ -130,6 +132,15 @@ def mart_business_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(marts.MART_BUSINESS_MONTH)
 
 
+def mart_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, and answer all the questions about each city from its stored tables."""
+    export, store = Export(spark, data_dir), ParquetStore.temporary(spark)
+    load_warehouse(WarehouseSources.from_export(export), store)
+    load_attributes(export.businesses, store)
+    load_categories(export.businesses, store)
+    return marts.place_summary(store)
+
+
 def approx_reviewers_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each city's yearly audience, and estimate every coarser level from the sketches."""
     export, store = Export(spark, data_dir), ParquetStore.temporary(spark)

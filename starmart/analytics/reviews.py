@@ -13,14 +13,10 @@ from starmart.functions.ratings import mean_stars, rating_totals, summed_totals
 from starmart.operators.joins import found_in
 from starmart.operators.overlap import best_overlaps
 from starmart.operators.reshape import explode_columns
+from starmart.plans.facts import known_activity
 from starmart.schemas.attributes import ATTRIBUTES, Attribute, Kind
 
 
-def known_activity(activity: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
-    """The reviews or tips whose business and user exist."""
-    return found_in(found_in(activity, businesses, "business_id"), users, "user_id")
-
-
 def business_rating_totals(reviews: DataFrame, users: DataFrame, *by: Column) -> DataFrame:
     """Rating totals of the existing users' reviews, per business id and any further grouping."""
     return found_in(reviews, users, "user_id").groupBy("business_id", *by).agg(*rating_totals())

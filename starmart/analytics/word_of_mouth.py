@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.analytics.reviews import known_activity
 from starmart.functions.numbers import count_or_zero
 from starmart.functions.ratings import mean_stars, rating_totals
 from starmart.operators.joins import count_by, lookup
 from starmart.operators.ordered import as_of_join
 from starmart.operators.reshape import union_all
+from starmart.plans.facts import known_activity
 from starmart.plans.staging import friend_edges
 from starmart.scratch import materialize
 

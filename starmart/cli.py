@@ -10,7 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.analytics.marts import publish_views
+from starmart.analytics import PLACE_HIERARCHY
+from starmart.analytics.marts import place_summary, publish_views
 from starmart.catalog import all_queries
 from starmart.jobs import controls, ingest, load, merge, staging, tables
 from starmart.plans.staging import staged_tips
@@ -126,6 +127,11 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _places(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Summarize each state, city or postal code from an extended warehouse."""
+    return place_summary(_store(spark, args.warehouse, args), PLACE_HIERARCHY[: PLACE_HIERARCHY.index(args.level) + 1])
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on an export in Parquet."""
     return all_queries()[args.name](spark, args.data)
@@ -179,6 +185,7 @@ def _parser() -> ArgumentParser:
 
     command("verify", _verify, warehouse=_STORE)
     command("sql", _sql, warehouse=_STORE).add_argument("statement")
+    command("places", _places, warehouse=_STORE).add_argument("--level", choices=PLACE_HIERARCHY, default="city")
     querying = command("query", _query, data=_EXPORT)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     return parser

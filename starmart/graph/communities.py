@@ -18,17 +18,19 @@ from starmart.scratch import materialize, materialize_measured
 _RESTING_ONE_IN = 4
 
 
-def find_communities(graph: FriendGraph, levels: int = 2, sweeps: int = 5) -> DataFrame:
+def find_communities(graph: FriendGraph, sweeps: int = 5, few_communities: int = 1000) -> DataFrame:
     """Each user's ``degree`` and community, named by its least user id.
 
     In each of ``sweeps`` sweeps, nodes move to the neighbouring community that raises modularity most. Then
-    the communities become the nodes of the next level. More of either trades time for modularity.
+    the communities become the nodes of the next level. From the second level on, the search ends once there
+    are at most ``few_communities`` or a level fails to halve their number.
     """
     edges = both_ways(graph.links).withColumn("weight", F.lit(1).cast("bigint"))
-    steps = []
-    for _ in range(levels):
+    steps, counts = [], []
+    while len(counts) < 2 or few_communities < counts[-1] <= counts[-2] / 2:
         edges = materialize(edges)
         steps.append(_local_moves(edges, sweeps))
+        counts.append(steps[-1].select("label").distinct().count())
         edges = relabelled(edges, steps[-1]).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
 
     labels = reduce(lambda later, step: compose(step, later), reversed(steps))

@@ -86,11 +86,12 @@ def sender(edges: DataFrame, degrees: DataFrame) -> Iterator[Callable[[DataFrame
     A node with many neighbours gets several lists, which land in different tasks. A lost block of the cache
     is rebuilt from ``edges``, which should come straight from stored files.
     """
+    partitions = max(edges.rdd.getNumPartitions(), edges.sparkSession.sparkContext.defaultParallelism)
     piece = F.pmod(F.xxhash64("neighbour"), _piece_count())
     lists = (
         lookup(edges, degrees.select("node", "degree"), "node")
         .withColumn("piece", piece)
-        .repartition(max(edges.rdd.getNumPartitions(), 1), "node", "piece")
+        .repartition(partitions, "node", "piece")
         .groupBy("node", "piece")
         .agg(F.collect_list(F.struct(*(name for name in edges.columns if name != "node"))).alias("edges"))
         .persist()

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.reshape import union_all
 from starmart.plans.staging import dated_users, staged_reviews, staged_tips, visit_times
 from starmart.schemas import raw, staging
 from starmart.schemas.table import Table
 from starmart.scratch import materialize
 from starmart.session import run_together
 from starmart.sources.csv_files import REJECTED_RECORD, CsvDialect, read_csv_delivery
-from starmart.sources.json_lines import ACCEPTED, BLANK, MALFORMED, parse_lines, read_lines
+from starmart.sources.json_lines import ACCEPTED, BLANK, MALFORMED, line_outcome, parse_lines, read_lines
 from starmart.sources.store import TableStore
 
 UNKNOWN_SOURCE = "unknown_source"
@@ -70,10 +69,12 @@ def ingest_tips(
 
 def audit_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     """Quarantine the bad lines of a mixed delivery, and count all its lines by source and outcome."""
-    known = [_parsed(lines.where(F.col("source") == name), name).drop("record") for name in JSON_SOURCES]
-    is_known = F.coalesce(F.col("source").isin(*JSON_SOURCES), F.lit(False))
-    unknown = lines.where(~is_known).withColumn("outcome", F.lit(UNKNOWN_SOURCE))
-    outcomes = materialize(_without_accepted_text(union_all([*known, unknown])))
+    by_source = (
+        F.when(F.col("source") == name, line_outcome(F.col("line"), kind.schema, kind.id_field))
+        for name, kind in JSON_SOURCES.items()
+    )
+    judged = lines.withColumn("outcome", F.coalesce(*by_source, F.lit(UNKNOWN_SOURCE)))
+    outcomes = materialize(_without_accepted_text(judged))
     store.replace(staging.REJECTED_LINES, outcomes.where(F.col("outcome") != ACCEPTED))
     return outcomes.groupBy("source", "outcome").agg(F.count("*").alias("line_count"))
 

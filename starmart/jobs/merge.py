@@ -17,13 +17,17 @@ from starmart.operators.keys import assign_keys, new_keys
 from starmart.operators.reshape import empty_frame, stack_labelled, union_all
 from starmart.plans import dimensions, facts
 from starmart.plans.history import newer_than
-from starmart.plans.staging import friend_edges, staged_reviews
+from starmart.plans.staging import elite_years, friend_edges, staged_reviews
 from starmart.plans.views import located_businesses
 from starmart.schemas.raw import DELIVERY_STAMP
 from starmart.schemas.staging import FRIEND
 from starmart.schemas.table import STRING, Table, record
 from starmart.schemas.warehouse import (
+    BRIDGE_BUSINESS_CATEGORY,
+    DIM_ATTRIBUTES,
     DIM_BUSINESS,
+    DIM_CATEGORY,
+    DIM_ELITE_YEAR,
     DIM_LOCATION,
     DIM_USER,
     FACT_CHECKIN,
@@ -38,7 +42,8 @@ from starmart.sources.store import TableStore
 
 def extend_key_map(ids: DataFrame, key_map: Table, store: TableStore) -> None:
     """Append the ids that a stored two-column map lacks, numbered above all the keys that it has."""
-    natural_key, key = key_map.columns
+    (key,) = key_map.key
+    (natural_key,) = set(key_map.columns) - {key}
     stored = store.read_if_exists(key_map)
     store.append(key_map, new_keys(ids.select(natural_key).distinct(), natural_key, key, stored))
 
@@ -53,7 +58,10 @@ def merge_updates(businesses: DataFrame, users: DataFrame, reviews: DataFrame, s
 
 
 def merge_businesses(updates: DataFrame, store: ParquetStore) -> DataFrame:
-    """Upsert ``dim_location`` and ``dim_business``. Returns the ids that were ``inserted`` or ``updated``."""
+    """Upsert locations and businesses, and their attributes and categories if the warehouse has those.
+
+    Returns the ids whose business or location row was ``inserted`` or ``updated``.
+    """
     fresh = _unapplied(updates, "business_id", DIM_BUSINESS, store)
     values = F.struct(*dimensions.BUSINESS_VALUES)
     status = F.when(F.isnull("stored"), "inserted").when(values != F.col("stored"), "updated")
@@ -66,15 +74,34 @@ def merge_businesses(updates: DataFrame, store: ParquetStore) -> DataFrame:
     )
     store.upsert(DIM_LOCATION, compared)
     store.upsert(DIM_BUSINESS, compared)
+    if store.exists(DIM_ATTRIBUTES):
+        store.upsert(DIM_ATTRIBUTES, dimensions.attribute_rows(fresh, store.read(DIM_BUSINESS)))
+    if store.exists(BRIDGE_BUSINESS_CATEGORY):
+        _merge_categories(fresh, store)
     store.append(_applied_updates(DIM_BUSINESS, "business_id", store), fresh)
     return compared.select("business_id", "status")
 
 
+def _merge_categories(businesses: DataFrame, store: ParquetStore) -> None:
+    keys = found_in(store.read(DIM_BUSINESS), businesses, "business_id")
+    listed = dimensions.business_categories(businesses)
+    extend_key_map(listed, DIM_CATEGORY, store)
+    outdated = found_in(store.read(BRIDGE_BUSINESS_CATEGORY), keys, "business_key")
+    store.upsert(BRIDGE_BUSINESS_CATEGORY, dimensions.bridge_rows(listed, keys, store.read(DIM_CATEGORY)), outdated)
+
+
 def merge_users(updates: DataFrame, store: ParquetStore) -> DataFrame:
-    """Upsert ``dim_user`` with recomputed totals. Returns the ids that were ``inserted`` or ``replaced``."""
-    fresh = _unapplied(dimensions.user_profiles(updates), "user_id", DIM_USER, store)
-    changes = materialize(assign_keys(fresh, "user_id", "user_key", store.read(DIM_USER), mark_new="is_new"))
+    """Upsert users with recomputed totals, and their elite years if the warehouse has those.
+
+    Returns the ids that were ``inserted`` or ``replaced``.
+    """
+    fresh = _unapplied(updates, "user_id", DIM_USER, store)
+    profiles = dimensions.user_profiles(fresh)
+    changes = materialize(assign_keys(profiles, "user_id", "user_key", store.read(DIM_USER), mark_new="is_new"))
     store.upsert(DIM_USER, changes)
+    if store.exists(DIM_ELITE_YEAR):
+        outdated = found_in(store.read(DIM_ELITE_YEAR), changes, "user_key")
+        store.upsert(DIM_ELITE_YEAR, dimensions.elite_year_rows(elite_years(fresh), changes), outdated)
     store.append(_applied_updates(DIM_USER, "user_id", store), changes)
     return changes.select("user_id", F.when(F.col("is_new"), "inserted").otherwise("replaced").alias("status"))
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmart.jobs import controls, ingest, load, merge, tables
 from starmart.jobs.staging import stage_attributes
 from starmart.plans import dimensions
-from starmart.plans.staging import elite_years, friend_edges, staged_reviews, staged_tips, staged_users
+from starmart.plans.facts import known_activity
+from starmart.plans.staging import elite_years, friend_edges, staged_reviews, staged_tips, staged_users, visit_days
 from starmart.plans.views import located_businesses, resolved_fact
 from starmart.plans.warehouse import WarehouseSources
 from starmart.schemas import staging, warehouse
@@ -73,10 +74,9 @@ def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the calendar of the days that check-ins and reviews use."""
-    store = ParquetStore.temporary(spark)
-    sources = WarehouseSources.from_export(Export(spark, data_dir))
-    load.load_warehouse(sources, store, tables=[warehouse.DIM_DATE])
-    return store.read(warehouse.DIM_DATE)
+    export = Export(spark, data_dir)
+    reviews = known_activity(staged_reviews(export.reviews), export.businesses, export.users)
+    return _stored(warehouse.DIM_DATE, dimensions.calendar(visit_days(export.checkins), reviews))
 
 
 def dim_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

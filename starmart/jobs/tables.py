@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup, missing_from
+from starmart.operators.joins import missing_from
 from starmart.operators.keys import assign_keys
 from starmart.operators.reshape import stack_labelled
 from starmart.plans import dimensions, facts, history
@@ -94,8 +94,8 @@ def load_categories(businesses: DataFrame, store: TableStore) -> None:
     listed = dimensions.business_categories(businesses)
     names = listed.select("category").distinct()
     store.replace(DIM_CATEGORY, assign_keys(names, "category", "category_key", store.read_if_exists(DIM_CATEGORY)))
-    linked = lookup(listed, store.read(DIM_BUSINESS), "business_id")
-    store.replace(BRIDGE_BUSINESS_CATEGORY, lookup(linked, store.read(DIM_CATEGORY), "category"))
+    bridge = dimensions.bridge_rows(listed, store.read(DIM_BUSINESS), store.read(DIM_CATEGORY))
+    store.replace(BRIDGE_BUSINESS_CATEGORY, bridge)
 
 
 def load_business_history(businesses: DataFrame, updates: DataFrame, store: TableStore) -> None:

@@ -13,7 +13,7 @@ def probability(log_odds: Column) -> Column:
 
 def constant_score(training: DataFrame, label: str) -> float | None:
     """None if the boolean ``label`` takes both values. Otherwise its only value, or 0.5 without any rows."""
-    share = training.agg(F.avg(F.col(label).cast("double"))).first()[0]
-    if share is None:
-        return 0.5
-    return share if share in (0.0, 1.0) else None
+    has_yes, has_no = (not training.where(F.col(label) == value).isEmpty() for value in (True, False))
+    if has_yes == has_no:
+        return None if has_yes else 0.5
+    return float(has_yes)

@@ -53,7 +53,7 @@ def stack_labelled(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.range(0).limit(0).select().to(schema)
+    return spark.range(1).select().to(schema).limit(0)
 
 
 def spread(rows: DataFrame) -> DataFrame:

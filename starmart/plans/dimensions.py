@@ -87,6 +87,11 @@ def business_categories(businesses: DataFrame) -> DataFrame:
     return weighted.select("business_id", F.explode("categories").alias("category"), "weight")
 
 
+def bridge_rows(listed: DataFrame, business_keys: DataFrame, category_keys: DataFrame) -> DataFrame:
+    """The rows of ``bridge_business_category``, from those of ``business_categories``."""
+    return lookup(lookup(listed, business_keys, "business_id"), category_keys, "category")
+
+
 def opening_hours(businesses: DataFrame) -> DataFrame:
     """A row per business and weekday with hours, in minutes after midnight; null if they are unreadable.
 

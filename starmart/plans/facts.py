@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
 from starmart.functions.numbers import count_or_zero, whole_number
-from starmart.operators.joins import lookup
+from starmart.operators.joins import found_in, lookup
 from starmart.operators.keys import assign_keys, assign_keys_to_copies
 from starmart.plans.staging import visit_days
 
@@ -15,6 +15,11 @@ from starmart.plans.staging import visit_days
 _DAYS_PER_BUSINESS = 1 << 22
 
 
+def known_activity(activity: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
+    """The reviews or tips whose business and user exist, which are those that enter a fact."""
+    return found_in(found_in(activity, businesses, "business_id"), users, "user_id")
+
+
 def with_keys(rows: DataFrame, businesses: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``business_key`` and ``user_key``. Rows that lack either are dropped, unless ``how`` is "left"."""
     linked = lookup(rows, businesses.select("business_id", "business_key"), "business_id", how)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from starmart.schemas.table import STRING, record
 
@@ -39,24 +39,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
-def parse_lines(lines: DataFrame, schema: StructType, id_field: str) -> DataFrame:
-    """Add to each ``line`` its ``outcome`` and, meaningful if it was accepted, its typed ``record``.
+def line_outcome(line: Column, schema: StructType, id_field: str) -> Column:
+    """The first outcome that applies to a line. Only the lines that fail are parsed a second time.
 
-    The outcome is the first that applies: ``blank``; ``malformed`` unless the line is exactly one JSON
-    object; ``bad_type`` if a number or struct field holds anything else; ``no_id``; ``accepted``. Unknown
-    fields are ignored and absent ones are null. Only the lines that fail are parsed a second time.
+    ``blank``; ``malformed`` unless it is exactly one JSON object; ``bad_type`` if a number or struct field
+    holds anything else; ``no_id``; ``accepted``. Unknown fields are ignored and absent ones are null.
     """
-    line = F.col("line")
-    element = StructType([*schema, StructField(_END, STRING)])
-    parsed = _evaluated_once(lines, "_parsed", _parse_object(_quote_numbers_in_text(line, schema), element))
-    outcome = (
-        F.when(F.col("_parsed")[id_field].isNotNull(), ACCEPTED)
-        .when(F.isnotnull("_parsed"), NO_ID)
-        .when(F.trim(line) == "", BLANK)
-        .when(_parse_object(line, record(**{_END: STRING})).isNull(), MALFORMED)
-        .otherwise(BAD_TYPE)
-    )
-    return parsed.withColumns({"outcome": outcome, "record": F.col("_parsed").dropFields(_END)}).drop("_parsed")
+    return _with_value(_parse_object(line, schema), lambda parsed: _outcome(line, parsed, id_field))
+
+
+def parse_lines(lines: DataFrame, schema: StructType, id_field: str) -> DataFrame:
+    """Add to each ``line`` its ``outcome`` and, meaningful if it was accepted, its typed ``record``."""
+    line, parsed = F.col("line"), F.col("record")
+    rows = _evaluated_once(lines, "record", _parse_object(_quote_numbers_in_text(line, schema), schema))
+    return rows.withColumns({"outcome": _outcome(line, parsed, id_field), "record": parsed.dropFields(_END)})
 
 
 def field_kinds(lines: DataFrame) -> DataFrame:
@@ -64,8 +60,7 @@ def field_kinds(lines: DataFrame) -> DataFrame:
     # Read as text, "1" and 1 would look alike, so string values are emptied first.
     line = F.col("line")
     emptied = F.regexp_replace(line, rf'\G((?:[^"]++|{_JSON_STRING}(?=\s*+:))*+){_JSON_STRING}', '$1""')
-    is_object = _parse_object(line, record(**{_END: STRING})).isNotNull()
-    fields = F.when(is_object, F.from_json(emptied, MapType(STRING, STRING), _STRICT))
+    fields = F.when(_is_object(line), F.from_json(emptied, MapType(STRING, STRING), _STRICT))
     named = _evaluated_once(lines, "_fields", fields).withColumn(
         "field", F.explode(F.array_distinct(F.map_keys("_fields")))
     )
@@ -81,21 +76,35 @@ def field_kinds(lines: DataFrame) -> DataFrame:
     return named.withColumn("kind", kind).drop("line", "_fields")
 
 
-def _parse_object(line: Column, element: DataType) -> Column:
-    """The line as ``element``; null unless it is exactly one object of that type.
+def _outcome(line: Column, parsed: Column, id_field: str) -> Column:
+    return (
+        F.when(parsed[id_field].isNotNull(), ACCEPTED)
+        .when(parsed.isNotNull(), NO_ID)
+        .when(F.trim(line) == "", BLANK)
+        .when(_is_object(line), BAD_TYPE)
+        .otherwise(MALFORMED)
+    )
+
+
+def _is_object(line: Column) -> Column:
+    return _parse_object(line, StructType()).isNotNull()
+
+
+def _parse_object(line: Column, schema: StructType) -> Column:
+    """The line as a struct; null unless it is exactly one object that fits ``schema``.
 
     ``from_json`` stops after the first value and ignores the rest. So the line is put in an array before an
     end marker, which the parser reaches in second place only if the line holds nothing else.
     """
+    element = StructType([*schema, StructField(_END, STRING)])
     wrapped = F.concat(F.lit('{"values":['), line, F.lit(f',{{"{_END}":""}}]}}'))
-    document = F.from_json(wrapped, record(values=ArrayType(element), error=STRING), _STRICT)
 
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        is_whole = parsed["error"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
+    def only_value(document: Column) -> Column:
+        values = document["values"]
+        is_whole = document["error"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
         return F.when(is_whole, F.get(values, 0))
 
-    return F.transform(F.array(document), only_value)[0]
+    return _with_value(F.from_json(wrapped, record(values=ArrayType(element), error=STRING), _STRICT), only_value)
 
 
 def _quote_numbers_in_text(line: Column, schema: StructType) -> Column:
@@ -113,6 +122,11 @@ def _text_fields(schema: StructType) -> Iterator[str]:
             yield field.name
 
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly expression once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column through a generator, which keeps later filters from repeating its expression."""
     return rows.withColumn(name, F.explode_outer(F.array(value)))

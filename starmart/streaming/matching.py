@@ -45,7 +45,8 @@ def follow_tip_matches(
             last=F.unix_date(F.max("day")) + MATCH_WITHIN.days,
         )
         in_reach = F.col("day").between(*(F.date_from_unix_date(F.lit(span[end])) for end in ("first", "last")))
-        seen = materialize(found_in(store.read_or_empty(SEEN_POSTS).where(in_reach), arrived, *_WRITER_AND_BUSINESS))
+        pairs = arrived.select(*_WRITER_AND_BUSINESS).distinct()
+        seen = materialize(found_in(store.read_or_empty(SEEN_POSTS).where(in_reach), pairs, *_WRITER_AND_BUSINESS))
         new = missing_from(arrived, seen, *SEEN_POSTS.columns)
         matches = _matches(new, new.unionByName(seen)).unionByName(_matches(seen, new))
         # The matches go first: until the posts are written too, a replay still finds them new.

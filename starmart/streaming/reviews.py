@@ -110,7 +110,8 @@ def follow_business_ratings(updates: DataFrame, store: ParquetStore, interval: s
     """Count each newer record of a review, and take back the record that it replaces."""
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        counted = materialize(found_in(store.read_or_empty(COUNTED_REVIEWS), batch, "review_id"))
+        ids = batch.select("review_id").distinct()
+        counted = materialize(found_in(store.read_or_empty(COUNTED_REVIEWS), ids, "review_id"))
         fresh = newer_than(batch, counted, "review_id")
         replaced = found_in(counted, fresh, "review_id")
         changes = fresh.withColumn("change", F.lit(1)).unionByName(replaced.withColumn("change", F.lit(-1)))

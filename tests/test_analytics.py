@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.analytics import geography, queries, sketches
+from starmart.analytics import competitors, geography, queries, sketches
 from starmart.expected import expected_sql, with_common_tables
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
 
@@ -33,7 +33,8 @@ def test_places_can_be_reported_at_any_level(make_export):
 
 
 @pytest.mark.parametrize(("latitude", "longitude"), [(48.0, 2.0), (0.0, 180.0), (89.995, 0.0)])
-def test_competitors_in_a_crowded_district_match_brute_force(spark, make_export, latitude, longitude):
+@pytest.mark.parametrize("sites_per_cube", [40, 2048])
+def test_competitors_in_a_crowded_district_match_brute_force(make_export, latitude, longitude, sites_per_cube):
     draw = random.Random(2)
     businesses = []
     for number in range(900):
@@ -47,8 +48,9 @@ def test_competitors_in_a_crowded_district_match_brute_force(spark, make_export,
                 "categories": ",".join(draw.choices("abcdefg", weights=[20, 9, 5, 3, 2, 1, 1], k=draw.randrange(4))),
             }
         )
-    folder = make_export(raw_business=businesses).folder
-    assert_matches_sql(queries.nearby_competitors(spark, folder), expected_sql(queries.nearby_competitors), folder)
+    export = make_export(raw_business=businesses)
+    found = competitors.nearby_competitors(export.businesses, sites_per_cube=sites_per_cube)
+    assert_matches_sql(found, expected_sql(queries.nearby_competitors), export.folder)
 
 
 def test_audience_estimates_are_within_five_percent(spark, sample_dir):

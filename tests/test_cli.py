@@ -62,6 +62,8 @@ def test_from_export_files_through_deliveries_to_sql(spark, export, run, tmp_pat
     """
     run("sql", statement, warehouse="warehouse", output="result")
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("New Town", 3.0, 3, "two\nlines", 2)])
+    run("places", warehouse="warehouse", output="places")
+    assert_rows(spark.read.parquet(str(tmp_path / "places")), [(None, "New Town", 1, 0, 0, 3, 2, "b", None)])
 
 
 @pytest.mark.parametrize(

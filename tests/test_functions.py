@@ -79,6 +79,7 @@ def test_a_dictionary_must_be_whole_and_keeps_the_last_value(check):
     cases = {
         "{'lot': True, u'Lot' :False,'street': None}": {"lot": True, "Lot": False, "street": None},
         "{'lot': True, u'lot': None}": {"lot": None},
+        "{'a': True, ': True': False, 'a': None}": {"a": None, ": True": False},
         "{ }": {},
         "{'lot': True": None,
         "{'lot': True,}": None,

@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from starmart.jobs import merge, tables
 from starmart.jobs.load import verify_warehouse
-from starmart.plans.staging import friend_edges, staged_reviews
+from starmart.plans.staging import elite_years, friend_edges, staged_reviews
 from starmart.plans.views import located_businesses, resolved_fact
 from starmart.schemas import raw
 from starmart.schemas.staging import FRIEND
-from starmart.schemas.warehouse import DIM_BUSINESS, DIM_USER, FACT_CHECKIN, FACT_REVIEW, REVIEW_KEYS, UNLINKED_REVIEWS
+from starmart.schemas.warehouse import (
+    BRIDGE_BUSINESS_CATEGORY,
+    DIM_ATTRIBUTES,
+    DIM_BUSINESS,
+    DIM_ELITE_YEAR,
+    DIM_USER,
+    FACT_CHECKIN,
+    FACT_REVIEW,
+    REVIEW_KEYS,
+    UNLINKED_REVIEWS,
+)
 from starmart.sources.export import Export
 from starmart.sources.parquet_store import ParquetStore
 from tests.comparison import assert_rows, assert_same_rows
@@ -87,6 +97,27 @@ def test_deliveries_apply_again_after_a_reload_from_the_export(make_export, stor
         assert store.read(DIM_USER).first().first_name == "new"
 
 
+def test_attributes_categories_and_elite_years_follow_their_deliveries(make_export, store):
+    export = make_export(
+        raw_business=[{"business_id": business_id, "categories": "Old, Kept"} for business_id in "ab"],
+        raw_user=[{"user_id": user_id, "elite": "2019, 2020"} for user_id in "uv"],
+        business_updates=[update(1, business_id="a", categories="Kept, New", attributes={"WiFi": "u'free'"})],
+        user_updates=[update(1, user_id="u", elite="2020, 2021")],
+    )
+    _load(export, store)
+    tables.load_attributes(export.businesses, store)
+    tables.load_categories(export.businesses, store)
+    tables.load_elite_years(elite_years(export.users), store)
+    merge.merge_businesses(export.business_updates, store)
+    merge.merge_users(export.user_updates, store)
+
+    assert_rows(store.read(DIM_ATTRIBUTES).select("business_id", "wifi"), [("a", "free"), ("b", None)])
+    categories = resolved_fact(store, BRIDGE_BUSINESS_CATEGORY).select("business_id", "category")
+    assert_rows(categories, [("a", "Kept"), ("a", "New"), ("b", "Kept"), ("b", "Old")])
+    years = store.read(DIM_ELITE_YEAR).select("user_id", "year")
+    assert_rows(years, [("u", 2020), ("u", 2021), ("v", 2019), ("v", 2020)])
+
+
 def test_a_review_waits_for_its_business(make_export, store):
     export = make_export(
         raw_user=[{"user_id": "u"}],

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.analytics import queries as analytics
 from starmart.extracts import queries as extracts
-from starmart.operators.joins import count_by, lookup
+from starmart.operators.joins import count_by, lookup, missing_from
+from starmart.operators.reshape import empty_frame
 from starmart.plans.history import latest_updates
 from starmart.plans.warehouse import WarehouseSources, build_warehouse
 from starmart.quality import queries as quality
@@ -53,6 +54,11 @@ def test_the_warehouse_needs_no_single_task_no_python_and_no_review_text(cluster
         assert plan_of(built[table]).count("hashpartitioning") == 1
 
 
+def test_a_join_with_a_table_that_is_not_there_yet_disappears(cluster, plan_of):
+    rows = cluster.range(5).toDF("user_key")
+    assert "Join" not in plan_of(missing_from(rows, empty_frame(cluster, DIM_USER.schema), "user_key"))
+
+
 def test_rankings_are_cut_before_the_shuffle(cluster, sample_dir, plan_of):
     latest = latest_updates(Export(cluster, sample_dir).review_updates, "review_id")
     for rows in (latest, analytics.geo_top_businesses(cluster, sample_dir)):

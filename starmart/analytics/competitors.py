@@ -4,8 +4,9 @@ Two businesses meet only under the commonest category that they share, so nothin
 that matters of a business there is its position and its commoner categories. Businesses that agree on those
 form one weighted site, however many a geocoder put on the same spot.
 
-Sites look for each other in a grid of cubes. A crowded cube is not searched: if it lies wholly within reach its
-total is taken, and if it straddles the edge of the reach, or may hold the nearest site, it is halved.
+Sites look for each other in a grid of cubes. Two crowded cubes are not compared site by site: if they are
+wholly within reach of each other, one's total is credited to the other, and they are halved for as long as they
+straddle the edge of the reach or may hold a nearest site (a dual-tree search; Gray and Moore, 2000).
 """
 
 from __future__ import annotations
@@ -20,27 +21,29 @@ from pyspark.sql import functions as F
 from starmart.functions.geo import AXES, arc_of_chord, cartesian, chord_of_arc
 from starmart.functions.numbers import count_or_zero
 from starmart.functions.text import distinct_items
-from starmart.operators.joins import count_by, found_in, lookup, missing_from
+from starmart.operators.joins import count_by, found_in, lookup
 from starmart.operators.pairs import tiled_join
 from starmart.operators.reshape import union_all
 from starmart.scratch import materialize
 
 _SITE = (*AXES, "category", "commoner")
-_CUBE = ("category", *(f"cube_{axis}" for axis in AXES))
+_PAIR = ("category", "cube", "other_cube", "is_counted")
 
 
-def nearby_competitors(businesses: DataFrame, metres: float = 500.0, sites_per_cube: int = 2048) -> DataFrame:
+def nearby_competitors(businesses: DataFrame, metres: float = 500.0, sites_per_cube: int = 1024) -> DataFrame:
     """For each open business, the open businesses of a shared category within ``metres``, and the nearest.
 
-    A cube with more than ``sites_per_cube`` sites counts as crowded. That affects speed, never the result.
+    Cubes with more than ``sites_per_cube`` sites count as crowded. That affects speed, never the result.
     """
     located = businesses.where(
         (F.col("is_open") == 1) & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     )
     listings = materialize(_listings(located))
-    sites = materialize(listings.groupBy(*_SITE).agg(F.count("*").alias("businesses")))
+    weighted = listings.groupBy(*_SITE).agg(F.count("*").alias("businesses"))
+    sites = materialize(weighted.withColumn("site", F.monotonically_increasing_id()))
+    numbered = lookup(listings, sites, _SITE).select("business_id", "site")
     totals = (
-        lookup(listings, _search(sites, chord_of_arc(metres), sites_per_cube), _SITE)
+        lookup(numbered, _search(sites, chord_of_arc(metres), sites_per_cube), "site")
         .groupBy("business_id")
         .agg(F.sum("businesses").alias("including_itself"), F.min("nearest").alias("nearest"))
     )
@@ -70,72 +73,99 @@ def _listings(located: DataFrame) -> DataFrame:
 
 def _search(sites: DataFrame, reach: float, sites_per_cube: int) -> DataFrame:
     """A few rows per site, whose ``businesses`` add up to those in reach and whose least ``nearest`` is right."""
-    side = 2 * reach
-    reaches = {f"{end}_{axis}": F.col(axis) + step for axis in AXES for end, step in (("min", -reach), ("max", reach))}
-    seekers = _in_cubes(sites.withColumns({**reaches, "is_counted": F.lit(False)}), side)
-    others = sites.withColumnsRenamed({name: f"other_{name}" for name in (*AXES, "commoner")})
+    side = reach
+    placed = sites.withColumn("cube", _cube(side))
+    boxes = _boxes(placed, "cube")
+    pairs = _adjacent(boxes).join(_as_other(boxes), ["category", "other_cube"]).withColumn("is_counted", F.lit(False))
+    is_inside = F.col("far") <= reach
+    is_crowded = F.col("sites") * F.col("other_sites") > sites_per_cube**2
     findings = []
     while True:
-        others = others.withColumns({f"cube_{axis}": F.floor(F.col(f"other_{axis}") / side) for axis in AXES})
-        crowded = materialize(_bounding_boxes(others).where(F.col("sites") > sites_per_cube))
+        met = materialize(_with_box_distances(pairs).where(F.col("near") <= reach))
+        findings.append(_compare(met.where(~is_crowded), placed, reach))
+        crowded = met.where(is_crowded)
         if crowded.isEmpty():
-            return union_all([*findings, _compare(seekers, others, reach)], fill_missing=True)
-        findings.append(_compare(seekers, missing_from(others, crowded, *_CUBE), reach))
-
-        others = materialize(found_in(others, crowded, *_CUBE))
-        met = materialize(_with_box_distances(lookup(seekers, crowded, _CUBE)).where(F.col("near") <= reach))
-        is_inside = F.col("far") <= reach
-        findings.append(_take_totals(met.where(is_inside & ~F.col("is_counted")), others))
+            return union_all(findings, fill_missing=True)
+        findings.append(_take_totals(crowded.where(is_inside & ~F.col("is_counted")), placed))
 
         side /= 2
-        undecided = met.where(~is_inside | (F.col("near") <= F.col("nearest_at_most")))
-        seekers = _in_cubes(undecided.withColumn("is_counted", is_inside), side)
+        cubes = crowded.select("category", F.explode(F.array("cube", "other_cube")).alias("cube")).distinct()
+        halved = found_in(placed, cubes, "category", "cube").withColumns({"parent": F.col("cube"), "cube": _cube(side)})
+        placed = materialize(halved)
+        pairs = _child_pairs(crowded.withColumn("is_counted", is_inside), _boxes(placed, "parent", "cube"))
 
 
-def _in_cubes(boxed: DataFrame, side: float) -> DataFrame:
-    """Each seeker once for every cube that its box, from ``min_<axis>`` to ``max_<axis>``, touches."""
-    for axis in AXES:
-        lowest, highest = (F.floor(F.col(f"{end}_{axis}") / side) for end in ("min", "max"))
-        boxed = boxed.withColumn(f"cube_{axis}", F.explode(F.sequence(lowest, highest)))
-    return boxed.select(*_CUBE, *AXES, "commoner", "is_counted")
+def _cube(side: float) -> Column:
+    return F.array(*(F.floor(F.col(axis) / side) for axis in AXES))
 
 
-def _bounding_boxes(others: DataFrame) -> DataFrame:
-    return others.groupBy(*_CUBE).agg(
+def _boxes(placed: DataFrame, *by: str) -> DataFrame:
+    """The number of sites in each cube, and the box around them."""
+    return placed.groupBy("category", *by).agg(
         F.count("*").alias("sites"),
-        *(F.min(f"other_{axis}").alias(f"min_{axis}") for axis in AXES),
-        *(F.max(f"other_{axis}").alias(f"max_{axis}") for axis in AXES),
+        *(F.min(axis).alias(f"min_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"max_{axis}") for axis in AXES),
     )
 
 
-def _with_box_distances(met: DataFrame) -> DataFrame:
-    """Add the distances to the ``near`` and ``far`` end of each box, and the least ``far`` of each seeker."""
-    gaps = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in AXES]
-    near = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps)
-    far = _length(F.least(below, above) for below, above in gaps)
-    return met.withColumns({"near": near, "far": far, "nearest_at_most": F.min(far).over(Window.partitionBy(*_SITE))})
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != "category"})
+
+
+def _adjacent(boxes: DataFrame) -> DataFrame:
+    """Each cube with itself and the 26 around it as ``other_cube``."""
+    for axis in AXES:
+        boxes = boxes.withColumn(f"step_{axis}", F.explode(F.lit([-1, 0, 1])))
+    steps = F.array(*(f"step_{axis}" for axis in AXES))
+    return boxes.withColumn("other_cube", F.zip_with("cube", steps, lambda index, step: index + step))
 
 
-def _compare(seekers: DataFrame, others: DataFrame, reach: float) -> DataFrame:
-    """Measure from each seeker to every site in its cubes."""
+def _child_pairs(pairs: DataFrame, boxes: DataFrame) -> DataFrame:
+    parents = pairs.select(*_PAIR).withColumnsRenamed({"cube": "parent", "other_cube": "other_parent"})
+    return lookup(lookup(parents, boxes, ["category", "parent"]), _as_other(boxes), ["category", "other_parent"])
+
+
+def _with_box_distances(pairs: DataFrame) -> DataFrame:
+    """Add how ``near`` and how ``far`` sites of the two boxes can be, and drop the pairs that are settled.
+
+    A pair is settled once it is counted and another cube is sure to hold a nearer site.
+    """
+    gaps = [
+        (F.col(f"other_min_{axis}") - F.col(f"max_{axis}"), F.col(f"min_{axis}") - F.col(f"other_max_{axis}"))
+        for axis in AXES
+    ]
+    near = _length(F.greatest(above, below, F.lit(0.0)) for above, below in gaps)
+    far = _length(F.least(above, below) for above, below in gaps)
+    measured = pairs.select(*_PAIR, "sites", "other_sites", near.alias("near"), far.alias("far"))
+    nearest_at_most = F.min(F.when(F.col("other_sites") > 1, F.col("far"))).over(Window.partitionBy("category", "cube"))
+    is_settled = F.col("is_counted") & F.coalesce(F.col("near") > nearest_at_most, F.lit(False))
+    return measured.withColumn("is_settled", is_settled).where(~F.col("is_settled"))
+
+
+def _compare(pairs: DataFrame, placed: DataFrame, reach: float) -> DataFrame:
+    """Measure from each site of a pair's first cube to each site of its second."""
+    sites = placed.select("cube", "site", "businesses", *_SITE)
     distance = _length(F.col(axis) - F.col(f"other_{axis}") for axis in AXES)
-    is_only_itself = (distance == 0) & (F.col("businesses") == 1) & (F.col("commoner") == F.col("other_commoner"))
+    is_another = (F.col("site") != F.col("other_site")) | (F.col("businesses") > 1)
+    seekers = lookup(sites, pairs.select(*_PAIR), ["category", "cube"])
     return (
-        tiled_join(seekers, others, _CUBE)
+        tiled_join(seekers, _as_other(sites), ["category", "other_cube"])
         .where((distance <= reach) & _meet_here())
-        .groupBy(*_SITE)
+        .groupBy("site")
         .agg(
-            F.sum(F.when(~F.col("is_counted"), F.col("businesses"))).alias("businesses"),
-            F.min(F.when(~is_only_itself, distance)).alias("nearest"),
+            F.sum(F.when(~F.col("is_counted"), F.col("other_businesses"))).alias("businesses"),
+            F.min(F.when(is_another, distance)).alias("nearest"),
         )
     )
 
 
-def _take_totals(seekers: DataFrame, others: DataFrame) -> DataFrame:
-    """Credit each seeker with all the businesses in its cubes."""
-    total = F.sum("businesses").alias("businesses")
-    cubes = others.groupBy(*_CUBE, "other_commoner").agg(total)
-    return lookup(seekers, cubes, _CUBE).where(_meet_here()).groupBy(*_SITE).agg(total)
+def _take_totals(pairs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Credit each site of a pair's first cube with all the businesses of its second."""
+    kind = ["category", "cube", "commoner"]
+    kinds = placed.groupBy(*kind).agg(F.sum("businesses").alias("businesses"))
+    met = lookup(lookup(pairs, kinds, ["category", "cube"]), _as_other(kinds), ["category", "other_cube"])
+    totals = met.where(_meet_here()).groupBy(*kind).agg(F.sum("other_businesses").alias("businesses"))
+    return lookup(placed.select("site", *kind), totals, kind).select("site", "businesses")
 
 
 def _meet_here() -> Column:

@@ -20,8 +20,8 @@ def page_rank(graph: FriendGraph, damping: float = 0.85, tolerance: float = 0.01
 
     Once no equation is off by more than ``tolerance * (1 - damping)``, every score is provably within
     ``tolerance`` of the true one, relative to it; the iteration stops then and not before. Momentum halves
-    the number of steps where most friendships are mutual. It can diverge on one-way cycles, so it is
-    dropped as soon as the total error is no longer shrinking.
+    the number of steps where most friendships are mutual. It can stall or diverge on one-way cycles, so it
+    is dropped for good once it does worse than plain steps are sure to.
     """
     arcs = materialize(graph.arcs)
     incoming = arcs.select(F.col("neighbour").alias("node"))
@@ -37,8 +37,7 @@ def page_rank(graph: FriendGraph, damping: float = 0.85, tolerance: float = 0.01
 
     with sender(arcs, nodes) as send:
         while users:
-            is_shrinking = all(later < earlier for earlier, later in zip(total_errors, total_errors[2:]))
-            weight = best_weight if total_errors and is_shrinking else 1.0
+            weight = best_weight if total_errors and _keeps_pace(total_errors, damping) else 1.0
             base = 1 - damping + damping * (found["dangling_score"] or 0) / users
             shares = send(state.select("node", "degree", F.try_divide("score", "degree").alias("received")))
             state, found = materialize_measured(
@@ -55,6 +54,11 @@ def page_rank(graph: FriendGraph, damping: float = 0.85, tolerance: float = 0.01
     return nodes.join(state, "node").select("user_id", "in_degree", F.col("previous").alias("score"))
 
 
+def _keeps_pace(total_errors: list[float], damping: float, steps: int = 4) -> bool:
+    """Whether the error has always shrunk by ``damping`` per step, on average over a few ``steps``."""
+    return all(later <= earlier * damping**steps for earlier, later in zip(total_errors, total_errors[steps:]))
+
+
 def _step(state: DataFrame, shares: DataFrame, base: float, damping: float, weight: float) -> DataFrame:
     gathered = (
         union_all([state.select("node", *_STATE, F.lit(0.0).alias("received")), shares], fill_missing=True)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.dates import date_key
 from starmart.functions.numbers import count_or_zero
 from starmart.jobs.tables import extend_calendar
 from starmart.operators.joins import found_in, missing_from
-from starmart.operators.keys import assign_keys, new_keys
+from starmart.operators.keys import assign_keys_to_changes, new_keys
 from starmart.operators.reshape import empty_frame, stack_labelled, union_all
 from starmart.plans import dimensions, facts
 from starmart.plans.history import newer_than
@@ -97,7 +98,7 @@ def merge_users(updates: DataFrame, store: ParquetStore) -> DataFrame:
     """
     fresh = _unapplied(updates, "user_id", DIM_USER, store)
     profiles = dimensions.user_profiles(fresh)
-    changes = materialize(assign_keys(profiles, "user_id", "user_key", store.read(DIM_USER), mark_new="is_new"))
+    changes = materialize(assign_keys_to_changes(profiles, "user_id", "user_key", store.read(DIM_USER)))
     store.upsert(DIM_USER, changes)
     if store.exists(DIM_ELITE_YEAR):
         outdated = found_in(store.read(DIM_ELITE_YEAR), changes, "user_key")
@@ -115,8 +116,9 @@ def merge_reviews(updates: DataFrame, store: ParquetStore) -> DataFrame:
     fresh = _unapplied(facts.review_measures(staged_reviews(updates)), "review_id", FACT_REVIEW, store)
     waiting = store.read_or_empty(UNLINKED_REVIEWS)
     current = union_all([fresh, missing_from(waiting, fresh, "review_id")], fill_missing=True)
-    linked = facts.with_keys(current, store.read(DIM_BUSINESS), store.read(DIM_USER), "left")
-    changes = materialize(facts.keyed_reviews(linked, store.read(FACT_REVIEW), mark_new="is_new"))
+    keyed = assign_keys_to_changes(current, "review_id", "review_key", store.read(FACT_REVIEW))
+    linked = facts.with_keys(keyed, store.read(DIM_BUSINESS), store.read(DIM_USER), "left")
+    changes = materialize(linked.withColumn("date_key", date_key("date")))
     admitted, unlinked = changes.where(facts.is_linked()), changes.where(~facts.is_linked())
     delivered = changes.where(F.isnotnull("update_id"))
 
@@ -145,7 +147,7 @@ def merge_visits(checkins: DataFrame, store: ParquetStore, label: str) -> DataFr
         )
         # The fact's files are sorted by day, so this filter skips the years that the delivery doesn't touch.
         in_span = F.col("date_key").between(span["first"], span["last"]) | F.isnull("date_key")
-        stored = store.read_or_empty(FACT_CHECKIN).where(in_span)
+        stored = store.read_or_empty(FACT_CHECKIN).where(in_span).join(added, "checkin_key", "left_semi")
         raised = added.join(
             stored.select("checkin_key", F.col("visit_count").alias("stored_count")), "checkin_key", "left"
         ).withColumn("visit_count", F.col("visit_count") + count_or_zero("stored_count"))

@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 KEY_BUCKETS = 1 << 16
 
 
-def assign_keys(
-    rows: DataFrame, natural_key: str, name: str, stored: DataFrame | None = None, mark_new: str | None = None
-) -> DataFrame:
+def assign_keys(rows: DataFrame, natural_key: str, name: str, stored: DataFrame | None = None) -> DataFrame:
     """Add the unique, positive 64-bit key ``name`` to rows that are distinct in ``natural_key``.
 
-    Rows found in the map ``stored`` keep their key. The others are numbered above its highest key, and are
-    true in the extra column ``mark_new`` if one is named.
+    Rows found in the map ``stored`` keep their key, and the others are numbered above its highest one.
     """
     if stored is None:
-        is_new, key = F.lit(True), _numbered(natural_key)
-    else:
-        rows = rows.join(stored.select(natural_key, name), natural_key, "left")
-        is_new = F.isnull(name)
-        key = F.coalesce(name, _numbered(natural_key, is_new) + _highest(stored, name))
-    return rows.withColumns({name: key} | ({mark_new: is_new} if mark_new else {}))
+        return rows.withColumn(name, _numbered(natural_key))
+    return _keep_or_number(rows, natural_key, name, stored, _highest(stored, name)).drop("is_new")
+
+
+def assign_keys_to_changes(changes: DataFrame, natural_key: str, name: str, stored: DataFrame) -> DataFrame:
+    """``assign_keys`` for a small delivery to a large table, also telling whether each row ``is_new``.
+
+    The table is first filtered by the delivered ids, which spares it the shuffle while they can be broadcast.
+    """
+    touched = stored.join(changes.select(natural_key), natural_key, "left_semi")
+    return _keep_or_number(changes, natural_key, name, touched, _highest(stored, name))
 
 
 def new_keys(rows: DataFrame, natural_key: str, name: str, stored: DataFrame | None = None) -> DataFrame:
@@ -70,6 +72,12 @@ def assign_keys_to_copies(rows: DataFrame, name: str, copies_per_task: int = 100
     return copies.select(*columns, _key(F.col("_position"), F.col("_bucket")).alias(name))
 
 
+def _keep_or_number(rows: DataFrame, natural_key: str, name: str, stored: DataFrame, highest: int) -> DataFrame:
+    is_new = F.isnull(name)
+    matched = rows.join(stored.select(natural_key, name), natural_key, "left")
+    return matched.withColumns({name: F.coalesce(name, _numbered(natural_key, is_new) + highest), "is_new": is_new})
+
+
 def _highest(stored: DataFrame, name: str) -> int:
     return stored.agg(F.max(name)).first()[0] or 0
 

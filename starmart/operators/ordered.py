@@ -96,18 +96,19 @@ class OrderedGroups:
 
 
 def as_of_join(
-    events: DataFrame, versions: DataFrame, on: Sequence[str], event_time: str, version_time: str, name: str
+    events: DataFrame, versions: DataFrame, on: str | Sequence[str], event_time: str, version_time: str, name: str
 ) -> DataFrame:
     """Add to each event, as the struct ``name``, its key's latest version at or before the event's time.
 
     ``versions`` must be unique in key and time, both non-null. The two sides are merged into one timeline
     per key, so the work is their sum, where a range join would take their product.
     """
-    values = F.struct(*(column for column in versions.columns if column not in on))
-    timeline = versions.select(*on, F.col(version_time).alias("_time"), values.alias("_version")).unionByName(
+    keys = [on] if isinstance(on, str) else list(on)
+    values = F.struct(*(column for column in versions.columns if column not in keys))
+    timeline = versions.select(*keys, F.col(version_time).alias("_time"), values.alias("_version")).unionByName(
         events.withColumns({"_time": F.col(event_time), "_event": F.xxhash64(*events.columns)}),
         allowMissingColumns=True,
     )
     # A version's null ``_event`` sorts it before the events of the same instant.
-    ordered = OrderedGroups.of(timeline, on, ["_time", "_event"]).with_previous("_version", name)
+    ordered = OrderedGroups.of(timeline, keys, ["_time", "_event"]).with_previous("_version", name)
     return ordered.rows.where(F.isnotnull("_event")).select(*events.columns, name)

@@ -54,18 +54,12 @@ def review_measures(reviews: DataFrame) -> DataFrame:
     return reviews.drop("text").withColumn("useful", whole_number("useful"))
 
 
-def keyed_reviews(linked: DataFrame, stored: DataFrame | None, mark_new: str | None = None) -> DataFrame:
-    """Add ``review_key`` and ``date_key``. Reviews in ``stored`` keep their key."""
-    keyed = assign_keys(linked, "review_id", "review_key", stored, mark_new)
-    return keyed.withColumn("date_key", date_key("date"))
-
-
 def review_facts(
     reviews: DataFrame, businesses: DataFrame, users: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
     """The rows of ``fact_review``, with their ``date``: staged reviews whose business and user exist."""
-    linked = with_keys(review_measures(reviews), businesses, users)
-    return keyed_reviews(linked.drop("business_id", "user_id"), stored)
+    linked = with_keys(review_measures(reviews), businesses, users).drop("business_id", "user_id")
+    return assign_keys(linked, "review_id", "review_key", stored).withColumn("date_key", date_key("date"))
 
 
 def tip_facts(tips: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from starmart.schemas.table import Table
 INT32_RANGE = (-(2**31), 2**31 - 1)
 
 
-class BrokenReferenceError(RuntimeError):
+class MissingParentError(RuntimeError):
     """Rows point to parents that don't exist."""
 
 
@@ -39,7 +39,7 @@ def require_parents(violations: Mapping[str, DataFrame]) -> None:
     totals = stack_labelled(violations, "relation").groupBy("relation").agg(F.sum("row_count")).collect()
     if totals:
         details = ", ".join(f"{relation} ({rows} rows)" for relation, rows in sorted(totals))
-        raise BrokenReferenceError(f"Foreign keys without a parent: {details}")
+        raise MissingParentError(f"Foreign keys without a parent: {details}")
 
 
 def null_counts(rows: DataFrame, table: Table) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import KEY_BUCKETS, assign_keys, assign_keys_to_copies, new_keys
+from starmart.operators.keys import KEY_BUCKETS, assign_keys, assign_keys_to_changes, assign_keys_to_copies, new_keys
 
 
 def _ids(spark, start, end):
@@ -22,12 +22,13 @@ def test_keys_are_unique_and_independent_of_partitioning(spark):
 def test_stored_keys_stay_and_new_ones_come_above_them(spark):
     stored = assign_keys(_ids(spark, 0, 100), "id", "key")
     before = dict(stored.collect())
-    rows = assign_keys(_ids(spark, 50, 150), "id", "key", stored, mark_new="is_new").collect()
+    rows = assign_keys_to_changes(_ids(spark, 50, 150), "id", "key", stored).collect()
 
     assert all(row.key == before[row.id] for row in rows if not row.is_new)
     added = {row.id: row.key for row in rows if row.is_new}
     assert len(set(added.values())) == 50 and min(added.values()) > max(before.values())
     assert dict(new_keys(_ids(spark, 50, 150), "id", "key", stored).collect()) == added
+    assert dict(assign_keys(_ids(spark, 0, 150), "id", "key", stored).collect()) == before | added
 
 
 def test_equal_rows_each_get_a_key(spark):

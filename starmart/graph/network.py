@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import distinct_items
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, translate
 from starmart.operators.keys import assign_keys
 from starmart.scratch import materialize
 
@@ -58,10 +58,7 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 def relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges with both ends replaced by their ``label`` in ``labels``."""
-    for end in ("node", "neighbour"):
-        labelled = lookup(edges, labels.select(F.col("node").alias(end), "label"), end)
-        edges = labelled.drop(end).withColumnRenamed("label", end)
-    return edges
+    return translate(edges, ("node", "neighbour"), labels.select("node", "label"))
 
 
 def compose(labels: DataFrame, next_labels: DataFrame) -> DataFrame:

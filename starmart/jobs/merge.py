@@ -67,7 +67,7 @@ def merge_businesses(updates: DataFrame, store: ParquetStore) -> DataFrame:
     values = F.struct(*dimensions.BUSINESS_VALUES)
     status = F.when(F.isnull("stored"), "inserted").when(values != F.col("stored"), "updated")
     compared = materialize(
-        dimensions.keyed_businesses(fresh, store.read(DIM_BUSINESS))
+        dimensions.keyed_businesses(fresh, store.read(DIM_LOCATION))
         .join(located_businesses(store).select("business_id", values.alias("stored")), "business_id", "left")
         .withColumn("status", status)
         .drop("stored")

@@ -34,7 +34,7 @@ from starmart.sources.store import TableStore
 
 def load_businesses(businesses: DataFrame, store: TableStore) -> None:
     """Replace ``dim_location`` and ``dim_business``, which is also the facts' map from id to key."""
-    keyed = dimensions.keyed_businesses(businesses, store.read_if_exists(DIM_BUSINESS))
+    keyed = dimensions.keyed_businesses(businesses, store.read_if_exists(DIM_LOCATION))
     store.replace(DIM_LOCATION, keyed)
     store.replace(DIM_BUSINESS, keyed)
 

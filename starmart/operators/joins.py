@@ -33,6 +33,14 @@ def missing_from(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
     return lookup(rows, table.select(*on), on, "left_anti")
 
 
+def translate(rows: DataFrame, columns: Sequence[str], mapping: DataFrame) -> DataFrame:
+    """Replace the values of ``columns`` through a two-column ``mapping``, dropping rows that it doesn't cover."""
+    for column in columns:
+        found = lookup(rows, mapping.toDF(column, "_translated"), column)
+        rows = found.withColumn(column, F.col("_translated")).drop("_translated")
+    return rows
+
+
 def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The number of rows per ``key``, repeats included, in column ``name``."""
     return rows.groupBy(key).agg(F.count("*").alias(name))

@@ -42,27 +42,29 @@ def new_keys(rows: DataFrame, natural_key: str, name: str, stored: DataFrame | N
     return unseen.withColumn(name, _numbered(natural_key) + _highest(stored, name))
 
 
-def assign_keys_to_copies(rows: DataFrame, name: str, copies_per_task: int = 100_000) -> DataFrame:
-    """Key a table that has no natural key. Equal rows each get a key of their own.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``, so that equal rows cross later shuffles as one."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
-    Equal rows are counted before the shuffle and travel as one. A row with many copies is written out
-    again in runs of ``copies_per_task``, which are spread over the cluster.
+
+def assign_keys_to_copies(counted: DataFrame, name: str, copies_per_task: int = 100_000) -> DataFrame:
+    """Key a table that has no natural key: undo ``count_copies``, giving each copy a key of its own.
+
+    A row with many copies is written out in runs of ``copies_per_task``, which are spread over the cluster.
     """
-    columns = rows.columns
+    columns = [column for column in counted.columns if column != "copies"]
     earlier = Window.partitionBy("_bucket").orderBy(*columns).rowsBetween(Window.unboundedPreceding, 0)
     ranges = (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_bucket", _bucket(columns))
-        .withColumn("_last", F.sum("_copies").over(earlier) - 1)
-        .withColumn("_first", F.col("_last") - F.col("_copies") + 1)
+        counted.withColumn("_bucket", _bucket(columns))
+        .withColumn("_last", F.sum("copies").over(earlier) - 1)
+        .withColumn("_first", F.col("_last") - F.col("copies") + 1)
     )
-    is_long = F.col("_copies") > copies_per_task
+    is_long = F.col("copies") > copies_per_task
     runs = (
         ranges.where(is_long)
         .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(copies_per_task))))
         .withColumn("_last", F.least("_last", F.col("_first") + (copies_per_task - 1)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_bucket", "_first")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_bucket", "_first")
     )
     copies = (
         ranges.where(~is_long)

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import count_or_zero
-from starmart.operators.joins import count_by, lookup
+from starmart.operators.joins import count_by, lookup, translate
 from starmart.operators.ordered import OrderedGroups
 from starmart.operators.pairs import join_leading, tiled_join
 from starmart.operators.ranking import top_per_group
 from starmart.scratch import materialize
 
 _MAX_HUBS = 63
+_ENDS = ("item", "other")
 _AS_OTHER = {"item": "other", "size": "other_size", "hubs": "other_hubs"}
 
 
@@ -46,26 +47,33 @@ def best_overlaps(
     hubs = [row.group for row in large.orderBy(F.desc("members"), "group").take(_MAX_HUBS)]
     members = members.withColumn("hub", _hub_bit(hubs))
     profiles = members.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("hub").alias("hubs"))
-    members = materialize(lookup(members, profiles.where(F.col("size") >= min_shared), "item"))
+    # Pairs are the bulk of the work, so they travel as numbers, which are given out in the order of the items.
+    eligible = profiles.where(F.col("size") >= min_shared).orderBy("item")
+    profiles = materialize(eligible.withColumn("number", F.monotonically_increasing_id()))
+    members = materialize(lookup(members, profiles, "item").drop("item").withColumnRenamed("number", "item"))
+    if excluded is not None:
+        excluded = translate(excluded, _ENDS, profiles.select("item", "number"))
+
+    pairs = _candidate_pairs(members, bool(hubs), k, rank_by, excluded).where(F.col("shared") >= min_shared)
+    if excluded is not None:
+        pairs = pairs.join(excluded, list(_ENDS), "left_anti")
+    both_ways = F.array(F.struct(*_ENDS), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    scored = pairs.select(F.inline(both_ways), "shared", similarity.alias("similarity"))
+    best = top_per_group(scored, ["item"], [F.desc(rank_by), "other"], k)
+    return translate(best, _ENDS, profiles.select("number", "item"))
+
 
+def _candidate_pairs(members: DataFrame, has_hubs: bool, k: int, rank_by: str, excluded: DataFrame | None) -> DataFrame:
+    """Every pair that may be among the best of either item, with its ``shared`` groups and summed ``sizes``."""
     ordinary = members.where(F.col("hub") == 0).drop("hub")
     meetings = tiled_join(ordinary, ordinary.withColumnsRenamed(_AS_OTHER), ["group"])
     evidence = _pair_evidence(meetings.where(F.col("item") < F.col("other")), ordinary_groups=1)
-    if hubs:
+    if has_hubs:
         leaders = _hub_pairs(members.where(F.col("hub") != 0), k, rank_by, excluded)
         evidence = evidence.unionByName(_pair_evidence(leaders, ordinary_groups=0))
-
-    pairs = (
-        evidence.groupBy("item", "other")
-        .agg((F.sum("ordinary_groups") + F.max("shared_hubs")).alias("shared"), F.max("sizes").alias("sizes"))
-        .where(F.col("shared") >= min_shared)
-    )
-    if excluded is not None:
-        pairs = pairs.join(excluded, ["item", "other"], "left_anti")
-    both_ways = F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
-    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
-    scored = pairs.select(F.inline(both_ways), "shared", similarity.alias("similarity"))
-    return top_per_group(scored, ["item"], [F.desc(rank_by), "other"], k)
+    shared = F.sum("ordinary_groups") + F.max("shared_hubs")
+    return evidence.groupBy(*_ENDS).agg(shared.alias("shared"), F.max("sizes").alias("sizes"))
 
 
 def _hub_bit(hubs: list) -> Column:

@@ -23,13 +23,14 @@ MINUTES_PER_DAY = 24 * 60
 _CLOCK_TIME = "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]"
 
 
-def keyed_businesses(businesses: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The rows of ``dim_business`` and ``dim_location`` together. Businesses in ``stored`` keep their key.
+def keyed_businesses(businesses: DataFrame, locations: DataFrame | None = None) -> DataFrame:
+    """The rows of ``dim_business`` and ``dim_location`` together.
 
     Every business has a location row of its own, under the same key, even where several share an address.
+    Locations are written first, so it is the stored ``locations`` that know all the keys given out so far.
     """
-    values = businesses.select("business_id", *BUSINESS_VALUES)
-    keyed = assign_keys(values, "business_id", "business_key", stored)
+    stored = None if locations is None else locations.withColumnRenamed("location_key", "business_key")
+    keyed = assign_keys(businesses.select("business_id", *BUSINESS_VALUES), "business_id", "business_key", stored)
     return keyed.withColumn("location_key", F.col("business_key"))
 
 

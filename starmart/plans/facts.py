@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key
 from starmart.functions.numbers import count_or_zero, whole_number
 from starmart.operators.joins import found_in, lookup
-from starmart.operators.keys import assign_keys, assign_keys_to_copies
+from starmart.operators.keys import assign_keys, assign_keys_to_copies, count_copies
 from starmart.plans.staging import visit_days
 
 # More than the number of days in the years 1 to 9999.
@@ -64,6 +64,5 @@ def review_facts(
 
 def tip_facts(tips: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
     """The rows of ``fact_tip``, with their ``date``: staged tips whose business and user exist."""
-    linked = with_keys(tips, businesses, users)
-    values = linked.select("business_key", "user_key", "date", "compliment_count", "text")
-    return assign_keys_to_copies(values, "tip_key").withColumn("date_key", date_key("date"))
+    linked = with_keys(count_copies(tips), businesses, users).drop("business_id", "user_id")
+    return assign_keys_to_copies(linked, "tip_key").withColumn("date_key", date_key("date"))

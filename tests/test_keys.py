@@ -4,7 +4,14 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import KEY_BUCKETS, assign_keys, assign_keys_to_changes, assign_keys_to_copies, new_keys
+from starmart.operators.keys import (
+    KEY_BUCKETS,
+    assign_keys,
+    assign_keys_to_changes,
+    assign_keys_to_copies,
+    count_copies,
+    new_keys,
+)
 
 
 def _ids(spark, start, end):
@@ -34,8 +41,8 @@ def test_stored_keys_stay_and_new_ones_come_above_them(spark):
 def test_equal_rows_each_get_a_key(spark):
     values = [("hot", 1)] * 95 + [("a", None), (None, None), (None, None), ("b", 2)]
     rows = spark.createDataFrame(values, "text string, number int")
-    keyed = assign_keys_to_copies(rows, "key", copies_per_task=10).collect()
+    keyed = assign_keys_to_copies(count_copies(rows), "key", copies_per_task=10).collect()
 
     assert Counter((row.text, row.number) for row in keyed) == Counter(values)
     assert len({row.key for row in keyed}) == len(values)
-    assert set(keyed) == set(assign_keys_to_copies(rows.repartition(5), "key").collect())
+    assert set(keyed) == set(assign_keys_to_copies(count_copies(rows.repartition(5)), "key").collect())

@@ -72,13 +72,14 @@ def _listings(located: DataFrame) -> DataFrame:
 
 
 def _search(sites: DataFrame, reach: float, sites_per_cube: int) -> DataFrame:
-    """A few rows per site, whose ``businesses`` add up to those in reach and whose least ``nearest`` is right."""
+    """A few rows per site, each with some of the ``businesses`` in its reach and the ``nearest`` one measured."""
     side = reach
     placed = sites.withColumn("cube", _cube(side))
     boxes = _boxes(placed, "cube")
     pairs = _adjacent(boxes).join(_as_other(boxes), ["category", "other_cube"]).withColumn("is_counted", F.lit(False))
     is_inside = F.col("far") <= reach
-    is_crowded = F.col("sites") * F.col("other_sites") > sites_per_cube**2
+    # Halving cannot part sites that differ only in their categories, so two single points are never crowded.
+    is_crowded = (F.col("sites") * F.col("other_sites") > sites_per_cube**2) & (F.col("near") < F.col("far"))
     findings = []
     while True:
         met = materialize(_with_box_distances(pairs).where(F.col("near") <= reach))

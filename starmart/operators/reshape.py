@@ -22,6 +22,17 @@ def explode_items(rows: DataFrame, packed: str, item: str) -> DataFrame:
     return pieces.withColumn(item, F.trim(item)).where(is_item(F.col(item)))
 
 
+def cut_long_lists(rows: DataFrame, packed: str, piece_length: int = 1 << 20) -> DataFrame:
+    """Cut comma-separated lists into rows of about ``piece_length`` characters, and spread those over the cluster.
+
+    Every item stays whole. Shorter lists are not shuffled, and null lists, which have no items, are left out.
+    """
+    is_long = F.octet_length(packed) > piece_length
+    pieces = F.explode(F.regexp_extract_all(packed, F.lit(f"(?s).{{1,{piece_length}}}+[^{LIST_SEPARATOR}]*+"), 0))
+    cut = rows.where(is_long).withColumn(packed, pieces).repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.where(~is_long).unionByName(cut)
+
+
 def explode_columns(values: Mapping[str, Column], name: str, value: str) -> Column:
     """A generator of one row per entry: its label in column ``name``, its value (even null) in ``value``."""
     entries = (F.struct(F.lit(label).alias(name), column.alias(value)) for label, column in values.items())

@@ -1,4 +1,4 @@
-"""From raw records to staged rows. Every step works within a row, so none of them shuffles."""
+"""From raw records to staged rows. Every step works within a row, and only huge visit lists are shuffled."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of, time_of
 from starmart.functions.numbers import whole_number
-from starmart.operators.reshape import explode_items, flatten_struct
+from starmart.operators.reshape import cut_long_lists, explode_items, flatten_struct
 from starmart.schemas.attributes import ATTRIBUTES
 
 
@@ -44,12 +44,17 @@ def staged_tips(tips: DataFrame) -> DataFrame:
 
 def visit_days(checkins: DataFrame) -> DataFrame:
     """A row per listed visit, with its day in ``date``."""
-    return explode_items(checkins, "date", "date").withColumn("date", day_of("date"))
+    return _visits(checkins, "date").withColumn("date", day_of("date"))
 
 
 def visit_times(checkins: DataFrame) -> DataFrame:
     """A row per listed visit, with its time in ``visited_at``."""
-    return explode_items(checkins, "date", "visited_at").withColumn("visited_at", time_of("visited_at"))
+    return _visits(checkins, "visited_at").withColumn("visited_at", time_of("visited_at"))
+
+
+def _visits(checkins: DataFrame, name: str) -> DataFrame:
+    """One list may hold a business's whole history, which is too much for one task to unpack."""
+    return explode_items(cut_long_lists(checkins, "date"), "date", name)
 
 
 def flat_attributes(businesses: DataFrame, origin: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import defaultdict
@@ -53,6 +54,14 @@ def test_competitors_in_a_crowded_district_match_brute_force(make_export, latitu
     assert_matches_sql(found, expected_sql(queries.nearby_competitors), export.folder)
 
 
+def test_many_kinds_of_business_on_one_spot_are_all_counted(make_export):
+    mixes = itertools.combinations("abcdefg", 3)
+    spot = {"is_open": 1, "latitude": 48.0, "longitude": 2.0}
+    export = make_export(raw_business=[{**spot, "business_id": "".join(m), "categories": ",".join(m)} for m in mixes])
+    found = competitors.nearby_competitors(export.businesses, sites_per_cube=2)
+    assert_rows(found.drop("business_id"), [(30, 0.0)] * 35)
+
+
 def test_audience_estimates_are_within_five_percent(spark, sample_dir):
     sql = "SELECT state, city, year(date), user_id FROM known_reviews JOIN raw_business USING (business_id)"
     audiences = defaultdict(set)

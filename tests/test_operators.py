@@ -16,7 +16,7 @@ from starmart.operators.ordered import OrderedGroups, as_of_join
 from starmart.operators.overlap import best_overlaps
 from starmart.operators.pairs import join_leading, tiled_join
 from starmart.operators.ranking import first_rows
-from starmart.operators.reshape import conform, flatten_struct
+from starmart.operators.reshape import conform, cut_long_lists, explode_items, flatten_struct
 from starmart.schemas.table import BIGINT, STRING, record
 from tests.comparison import assert_rows
 
@@ -41,6 +41,14 @@ def test_an_input_that_lacks_a_declared_field_is_refused(spark):
         flatten_struct(rows, "nested", {"known": "a", "absent": "b"})
 
 
+def test_a_long_list_is_spread_over_tasks_with_every_item_whole(spark):
+    items = [f"🙂 {number}\n" + "x" * (number % 70) for number in range(300)]
+    rows = spark.createDataFrame([("long", " , ".join(items)), ("short", "a,None"), ("null", None)], ["id", "list"])
+    unpacked = explode_items(cut_long_lists(rows, "list", piece_length=50), "list", "item")
+    assert_rows(unpacked, [("short", "a"), *(("long", item) for item in items)])
+    assert unpacked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(items)
+
+
 def test_first_rows_go_by_code_point(spark):
     rows = spark.createDataFrame([("🙂",), ("ﬁ",), ("a",), ("B",)], "id string")
     assert_rows(first_rows(rows, "id", 3), [(1, "B"), (2, "a"), (3, "ﬁ")])

@@ -75,4 +75,6 @@ def test_a_preview_filters_in_the_scan(cluster, sample_dir, plan_of):
 
 def test_visits_are_counted_in_the_task_that_unpacks_them(cluster, sample_dir, plan_of):
     steps = re.findall(r"^\(\d+\) (\w+)", plan_of(extracts.visits_per_listed_business(cluster, sample_dir)), re.M)
-    assert steps.index("Generate") < steps.index("HashAggregate") < steps.index("Exchange")
+    spreading_long_lists, counting = ["Generate", "Exchange", "Union"], ["Generate", "HashAggregate", "Exchange"]
+    kept = {*spreading_long_lists, *counting}
+    assert [step for step in steps if step in kept] == [*spreading_long_lists, *counting, "HashAggregate"]

@@ -164,9 +164,9 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--validate", action="store_true", help="quarantine rows that break the constraints")
 
     extending = command(
-        "extend", _extend, businesses="business JSON lines", tips="tip CSV files", staging=_STORE, target=_STORE
+        "extend", _extend, businesses="business JSON lines", tips="tip CSV files", staging=_STORE, target="a folder"
     )
-    ingesting = command("ingest", _ingest, files="JSON lines, or CSV for tips", target=_STORE)
+    ingesting = command("ingest", _ingest, files="JSON lines, or CSV for tips", target="a folder")
     ingesting.add_argument("source", choices=[*ingest.JSON_SOURCES, "tip"])
     ingesting.add_argument("--label", help="append the delivery under this name instead of replacing the table")
     for options in (extending, ingesting):
@@ -185,7 +185,8 @@ def _parser() -> ArgumentParser:
 
     command("verify", _verify, warehouse=_STORE)
     command("sql", _sql, warehouse=_STORE).add_argument("statement")
-    command("places", _places, warehouse=_STORE).add_argument("--level", choices=PLACE_HIERARCHY, default="city")
+    summarizing = command("places", _places, warehouse="a folder")
+    summarizing.add_argument("--level", choices=PLACE_HIERARCHY, default="city")
     querying = command("query", _query, data=_EXPORT)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     return parser

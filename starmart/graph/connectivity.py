@@ -8,29 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.graph.network import FriendGraph, both_ways, compose, named_groups, relabelled, sender, undirected
-from starmart.operators.joins import count_by
+from starmart.operators.joins import count_by, lookup
 from starmart.operators.reshape import union_all
-from starmart.scratch import materialize
+from starmart.scratch import materialize, release
 
 
 def connected_components(graph: FriendGraph) -> DataFrame:
-    """Each user's component, named by its least user id, and the component's size.
+    """Each user's component, named by its least user id, and the component's size."""
+    components = named_groups(graph.users, component_labels(graph.links)).select("user_id", "group_id", "group_size")
+    return components.toDF("user_id", "component_id", "component_size")
+
+
+def least_reachable(links: DataFrame) -> DataFrame:
+    """Each ``node`` that has a link, with the least node that it can reach, itself included, as its ``label``."""
+    labels = component_labels(links)
+    least = labels.groupBy("label").agg(F.min("node").alias("least"))
+    return lookup(labels, least, "label").select("node", F.col("least").alias("label"))
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """Each ``node`` that has a link, with a ``label`` that it shares with exactly the nodes that it can reach.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node picks the one with the least
     hash among itself and its neighbours, and nodes whose picks picked the same are merged. The graph shrinks
     by a constant factor per step, so even a long chain takes a logarithmic number of ever cheaper steps.
     """
     steps = []
-    links = materialize(graph.links)
-    while not links.isEmpty():
-        choices = both_ways(links).select("node", F.explode(F.array("node", "neighbour")).alias("label"))
+    remaining = materialize(links)
+    while not remaining.isEmpty():
+        choices = both_ways(remaining).select("node", F.explode(F.array("node", "neighbour")).alias("label"))
         picks = choices.groupBy("node").agg(F.min_by("label", F.xxhash64("label", F.lit(len(steps)))).alias("label"))
         steps.append(materialize(compose(picks, picks)))
-        links = materialize(undirected(relabelled(links, steps[-1])))
+        contracted = materialize(undirected(relabelled(remaining, steps[-1])))
+        release(remaining)
+        remaining = contracted
 
-    labels = reduce(lambda later, step: compose(step, later), reversed(steps), links.toDF("node", "label"))
-    components = named_groups(graph.users, labels).select("user_id", "group_id", "group_size")
-    return components.toDF("user_id", "component_id", "component_size")
+    labels = reduce(lambda later, step: compose(step, later), reversed(steps or [remaining.toDF("node", "label")]))
+    if len(steps) > 1:
+        labels = materialize(labels)
+        release(*steps)
+    return labels
 
 
 def distance_to(graph: FriendGraph, targets: DataFrame) -> DataFrame:

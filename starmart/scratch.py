@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,9 +59,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_block.reset(token)
         for folder in made:
-            file_system, path = hadoop_path(spark, folder)
-            file_system.cancelDeleteOnExit(path)
-            file_system.delete(path, True)
+            _remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,12 +69,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     read only the columns that they need.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _step_folders[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize`` the rows, and evaluate named aggregates over the stored copy."""
     stored = materialize(rows)
     return stored, dict(zip(measures, stored.agg(*measures.values()).first()))
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again. Other frames are ignored."""
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            _remove(step.sparkSession, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.scratch import materialize, materialize_measured
+from starmart.scratch import materialize, materialize_measured, release
 
 MIN_STARS, MAX_STARS = 1.0, 5.0
 
@@ -22,10 +23,11 @@ class RatingModel:
     leniencies: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, shrinkage: float = 4.0, passes: int = 2) -> RatingModel:
+    def fit(cls, ratings: DataFrame, shrinkage: float = 4.0, tolerance: float = 0.01) -> RatingModel:
         """Fit the two effects in turn to rows of ``user_id``, ``business_id`` and ``stars``.
 
         ``shrinkage`` is the number of average ratings that every user and business is assumed to start with.
+        Fitting ends once a pass moves the qualities by less than ``tolerance`` stars on average.
         """
         columns = ratings.select("user_id", "business_id", "stars")
         ratings, found = materialize_measured(columns, mean=F.avg("stars"))
@@ -35,12 +37,17 @@ class RatingModel:
             effect = F.sum(F.col("stars") - mean - F.col(other)) / (F.count("*") + shrinkage)
             return materialize(rows.groupBy(key).agg(effect.alias(name)))
 
-        adjusted = ratings.withColumn("leniency", F.lit(0.0))
-        for _ in range(passes):
-            qualities = effects(adjusted, "business_id", "quality", "leniency")
+        qualities = effects(ratings.withColumn("leniency", F.lit(0.0)), "business_id", "quality", "leniency")
+        while True:
             leniencies = effects(lookup(ratings, qualities, "business_id"), "user_id", "leniency", "quality")
-            adjusted = lookup(ratings, leniencies, "user_id")
-        return cls(mean, qualities, leniencies)
+            refitted = effects(lookup(ratings, leniencies, "user_id"), "business_id", "quality", "leniency")
+            both = refitted.join(qualities.withColumnRenamed("quality", "before"), "business_id")
+            change = both.agg(F.avg(F.abs(F.col("quality") - F.col("before")))).first()[0] or 0.0
+            release(qualities)
+            if math.isnan(change) or change < tolerance:
+                return cls(mean, refitted, leniencies)
+            release(leniencies)
+            qualities = refitted
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_stars``. A user or business that the model has not seen counts as average."""

@@ -4,16 +4,18 @@ Left to itself, a topic model spends its topics on stock phrases and on praise a
 is first narrowed to the subject words: those whose use depends on the business more than chance allows, and
 not on the stars. Reviews are too short to show which words belong together, so the model learns from each
 business's reviews pooled into one bag of those words. Every review is then given its own main topic.
+
+All subject words count. They stay in a table, and the model sees them hashed into a fixed number of buckets.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starmart.functions.ratings import mean_stars, rating_totals, summed_totals
 from starmart.functions.text import words
@@ -44,14 +46,15 @@ _MAX_STAR_SHIFT = 0.15
 _STAR_DEVIATION = 2.0
 
 _WORDS_PER_NAME = 6
+NO_TOPIC = "no topic"
 
 
 def business_topics(
-    businesses: DataFrame, reviews: DataFrame, topics: int = 10, vocabulary_size: int = 500, k: int = 3
+    businesses: DataFrame, reviews: DataFrame, topics: int = 10, k: int = 3, buckets: int = 1 << 17, passes: int = 15
 ) -> DataFrame:
-    """Each business's ``k`` commonest topics, with their reviews' count, share and mean stars.
+    """Each business's ``k`` commonest topics, with their reviews' count, share of all its reviews and mean stars.
 
-    Shares are taken among the reviews that use any subject word.
+    Its reviews without any subject word come last, in one more row, whose ``topic`` is null.
     """
     mentions = spread(reviews.select("review_id", "business_id", "stars", "text")).select(
         "review_id", "business_id", "stars", F.explode(F.array_distinct(words("text"))).alias("word")
@@ -60,23 +63,31 @@ def business_topics(
         mentions.groupBy("business_id", "word").agg(*rating_totals()).join(businesses, "business_id", "left_semi"),
         mentions=F.sum("review_count"),
     )
-    vocabulary = _subject_words(usage, found["mentions"], vocabulary_size) if found["mentions"] else []
-    if not vocabulary:
-        return empty_frame(reviews.sparkSession, BUSINESS_TOPICS)
-    weights = _fit_topics(usage, vocabulary, topics)
-    names = [_topic_name(vocabulary, column) for column in weights.T]
-
-    share = F.col("review_count") / F.sum("review_count").over(Window.partitionBy("business_id"))
-    totals = _main_topics(mentions, vocabulary, weights).groupBy("business_id", "topic").agg(*rating_totals())
-    described = totals.withColumns(
-        {"review_share": share, "avg_stars": mean_stars(), "topic_words": F.lit(names)[F.col("topic")]}
+    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("string")
+    subjects = materialize(_subject_words(usage, found["mentions"] or 1).withColumn("bucket", bucket))
+    voters = materialize(subjects.join(F.broadcast(_bucket_votes(usage, subjects, topics, passes)), "bucket"))
+
+    judged = reviews.join(_main_topics(mentions, voters, topics), "review_id", "left")
+    by_business = Window.partitionBy("business_id")
+    ranked = judged.groupBy("business_id", "topic").agg(*rating_totals()).withColumns(
+        {
+            "rank": F.row_number().over(by_business.orderBy(F.isnull("topic"), F.desc("review_count"), "topic")),
+            "review_share": F.col("review_count") / F.sum("review_count").over(by_business),
+            "avg_stars": mean_stars(),
+        }
+    )
+    return (
+        ranked.where((F.col("rank") <= k) | F.isnull("topic"))
+        .withColumn("rank", F.least("rank", F.lit(k + 1)))
+        .join(F.broadcast(_topic_names(voters)), "topic", "left")
+        .fillna({"topic_words": NO_TOPIC})
+        .join(businesses.select("business_id", "name"), "business_id")
+        .select(*BUSINESS_TOPICS.names)
     )
-    best = top_per_group(described, ["business_id"], [F.desc("review_count"), "topic"], k)
-    return best.join(businesses.select("business_id", "name"), "business_id").select(*BUSINESS_TOPICS.names)
 
 
-def _subject_words(usage: DataFrame, all_mentions: int, size: int) -> list[str]:
-    """The ``size`` most widespread subject words, from the rating totals per business and word."""
+def _subject_words(usage: DataFrame, all_mentions: int) -> DataFrame:
+    """Every subject ``word`` with its ``weight`` in the bags, from the rating totals per business and word."""
     sizes = usage.groupBy("business_id").agg(*summed_totals())
     sizes, found = materialize_measured(
         sizes.select("business_id", (F.col("review_count") / all_mentions).alias("share"), mean_stars().alias("mean")),
@@ -92,36 +103,40 @@ def _subject_words(usage: DataFrame, all_mentions: int, size: int) -> list[str]:
         & F.coalesce(F.abs(star_shift) - sampling_error < _MAX_STAR_SHIFT, F.lit(True))
     )
     judged = lookup(usage, sizes, "business_id").groupBy("word")
-    subjects = judged.agg(F.count("*").alias("businesses"), is_subject.alias("is_subject")).where("is_subject")
-    return [row.word for row in subjects.orderBy(F.desc("businesses"), "word").take(size)]
+    return judged.agg(F.sum(_repeats()).alias("weight"), is_subject.alias("is_subject")).where("is_subject")
 
 
-def _fit_topics(usage: DataFrame, vocabulary: list[str], topics: int) -> np.ndarray:
-    """Latent Dirichlet allocation over the businesses. Returns the weight of each word (row) in each topic."""
-    # Counts enter by their logarithm, so that one busy business cannot take over a topic.
-    repeats = F.array_repeat("word", F.ceil(F.log2(F.col("review_count") + 1)).cast("int"))
-    subjects = usage.join(F.broadcast(_word_table(usage, vocabulary)), "word")
-    bags = subjects.groupBy("business_id").agg(F.flatten(F.collect_list(repeats)).alias("words"))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(materialize(bags))
-    model = LDA(k=topics, seed=1, subsamplingRate=1.0, learningOffset=1.0, maxIter=15).fit(vectors)
-    return model.topicsMatrix().toArray()
+def _repeats() -> Column:
+    """Counts enter a bag by their logarithm, so that one busy business cannot take over a topic."""
+    return F.ceil(F.log2(F.col("review_count") + 1)).cast("int")
 
 
-def _topic_name(vocabulary: list[str], weights: np.ndarray) -> str:
-    """The topic's heaviest words, leaving out any with under a tenth of the first one's weight."""
-    heaviest = np.argsort(-weights)[:_WORDS_PER_NAME]
-    return ", ".join(vocabulary[index] for index in heaviest if weights[index] >= weights.max() / 10)
+def _bucket_votes(usage: DataFrame, subjects: DataFrame, topics: int, passes: int) -> DataFrame:
+    """Latent Dirichlet allocation over the businesses. Returns each used ``bucket``'s ``votes`` for the topics."""
+    used = sorted(row.bucket for row in subjects.select("bucket").distinct().collect())
+    if not used:
+        return empty_frame(usage.sparkSession, record(bucket=STRING, votes=ArrayType(DOUBLE)))
+    bag = F.flatten(F.collect_list(F.array_repeat("bucket", _repeats()))).alias("buckets")
+    bags = materialize(lookup(usage, subjects, "word").groupBy("business_id").agg(bag))
+    vectors = CountVectorizerModel.from_vocabulary(used, "buckets", "features").transform(bags)
+    model = LDA(k=topics, seed=1, subsamplingRate=1.0, learningOffset=1.0, maxIter=passes).fit(vectors)
+    weights = model.topicsMatrix().toArray()
+    votes = list(weights / weights.sum(axis=1, keepdims=True))
+    return usage.sparkSession.createDataFrame(pa.table({"bucket": used, "votes": votes}))
 
 
-def _main_topics(mentions: DataFrame, vocabulary: list[str], weights: np.ndarray) -> DataFrame:
-    """Each review's ``topic``: the one that its subject words point to most."""
-    votes = _word_table(mentions, vocabulary, votes=list(weights / weights.sum(axis=1, keepdims=True)))
-    tallies = F.array(*(F.sum(F.col("votes")[topic]) for topic in range(weights.shape[1])))
-    winner = (F.array_position(tallies, F.array_max(tallies)) - 1).cast("int")
-    voted = mentions.join(F.broadcast(votes), "word")
-    return voted.groupBy("review_id", "business_id", "stars").agg(winner.alias("topic"))
+def _topic_names(voters: DataFrame) -> DataFrame:
+    """Each ``topic``'s heaviest words, leaving out any with under a tenth of the first one's weight."""
+    spent = voters.select("word", "weight", F.posexplode("votes").alias("topic", "vote"))
+    weighed = spent.withColumn("weight", F.col("weight") * F.col("vote"))
+    heaviest = top_per_group(weighed, ["topic"], [F.desc("weight"), "word"], _WORDS_PER_NAME)
+    is_heavy = F.col("weight") >= F.max("weight").over(Window.partitionBy("topic")) / 10
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], ", ")
+    return heaviest.withColumn("is_heavy", is_heavy).where("is_heavy").groupBy("topic").agg(name.alias("topic_words"))
 
 
-def _word_table(beside: DataFrame, vocabulary: list[str], **columns: list) -> DataFrame:
-    """A row per word. The vocabulary's size is a parameter, so the table is safe to broadcast."""
-    return beside.sparkSession.createDataFrame(pa.table({"word": vocabulary, **columns}))
+def _main_topics(mentions: DataFrame, voters: DataFrame, topics: int) -> DataFrame:
+    """The ``topic`` of each review with subject words: the one that they point to most."""
+    tallies = F.array(*(F.sum(F.col("votes")[topic]) for topic in range(topics)))
+    winner = (F.array_position(tallies, F.array_max(tallies)) - 1).cast("int")
+    return lookup(mentions, voters, "word").groupBy("review_id").agg(winner.alias("topic"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -120,3 +121,45 @@ def test_topics_separate_trades_and_ignore_stock_phrases_and_opinions(spark, mak
         named = row.topic_words.split(", ")
         assert set(named[:4]) == set(trades[row.business_id.split()[0]])
         assert not {"the", "superb", "awful"} & set(named) and 1 <= row.avg_stars <= 5
+
+
+def test_every_business_and_review_gets_a_topic_among_a_thousand_subject_words(spark, make_export):
+    def word(trade, number):
+        return "".join(chr(ord("a") + int(digit)) for digit in f"{trade:03}{number % 5}")
+
+    reviews = [
+        _review(f"{shop}/{n}", 2020, 3.0, f"{word(shop % 200, n)} {word(shop % 200, n + 1)}", business_id=str(shop))
+        for shop in range(1000)
+        for n in range(20)
+    ]
+    reviews += [_review(business, 2020, 3.0, None, business_id=business) for business in ("0", "silent")]
+    businesses = [{"business_id": str(shop)} for shop in [*range(1000), "silent"]]
+    rows = queries.review_topics(spark, make_export(raw_business=businesses, raw_review=reviews).folder).collect()
+
+    assert len({row.business_id for row in rows if row.topic is not None}) == 1000
+    assert sum(row.review_count for row in rows) == len(reviews)
+    unmatched = {(row.business_id, row.topic_words, row.review_count) for row in rows if row.topic is None}
+    assert unmatched == {("0", "no topic", 1), ("silent", "no topic", 1)}
+
+
+@pytest.mark.parametrize(("scale", "bound"), [("sf0.01", 1.1), ("sf0.1", 0.75)])
+def test_forecasts_hold_up_against_last_years_mean(spark, sample_dir, scale, bound):
+    folder = str(Path(sample_dir).with_name(scale))
+    monthly = "SELECT state, count(*) / 12 FROM visit_items JOIN raw_business USING (business_id)"
+    baseline = dict(run_sql(with_common_tables(f"{monthly} WHERE year(date) = 2020 GROUP BY ALL"), folder)[1])
+    rows = queries.forecast_state_visits(spark, folder).collect()
+    error = sum(abs(row.forecast_visits - row.actual_visits) for row in rows)
+    assert all(0 <= row.forecast_visits < np.inf for row in rows)
+    assert error <= bound * sum(abs(baseline.get(row.state, 0) - row.actual_visits) for row in rows)
+
+
+def test_scored_users_elite_lists_never_affect_a_score(spark, make_export):
+    old = [{"user_id": str(n), "member_since": "2015-01-01", "fans": n, "elite": "2020" * (n > 9)} for n in range(20)]
+
+    def scores(elite):
+        new = [{"user_id": f"new {n}", "member_since": "2018-01-01", "fans": n, "elite": elite} for n in (1, 18)]
+        rows = queries.predict_elite_users(spark, make_export(raw_user=old + new).folder).sort("user_id").collect()
+        return [row.elite_score for row in rows]
+
+    few_fans, many_fans = scores("")
+    assert few_fans < many_fans and scores("2019, 2020") == pytest.approx([few_fans, many_fans])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,26 +14,38 @@ from starmart.functions.numbers import count_or_zero
 from starmart.graph.network import FriendGraph, both_ways, compose, named_groups, relabelled, sender
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import union_all
-from starmart.scratch import materialize, materialize_measured
+from starmart.scratch import materialize, materialize_measured, release
 
-# One node in this many rests during a sweep. If all moved at once, pairs would swap places forever.
-_RESTING_ONE_IN = 4
+# If all nodes moved at once, pairs would swap places forever.
+_FIRST_MOVING_SHARE = 0.75
+_LOTS = 1 << 20
 
 
-def find_communities(graph: FriendGraph, sweeps: int = 5, few_communities: int = 1000) -> DataFrame:
+class _Division(NamedTuple):
+    """Nodes with their ``label`` and the one they ``wish`` for, its modularity, and what all wishes promise to add."""
+
+    nodes: DataFrame
+    modularity: float
+    promise: float
+
+
+def find_communities(graph: FriendGraph, tolerance: float = 0.002) -> DataFrame:
     """Each user's ``degree`` and community, named by its least user id.
 
-    In each of ``sweeps`` sweeps, nodes move to the neighbouring community that raises modularity most. Then
-    the communities become the nodes of the next level. From the second level on, the search ends once there
-    are at most ``few_communities`` or a level fails to halve their number.
+    In each sweep, nodes move to the neighbouring community that raises modularity most. Then the communities
+    become the nodes of the next level. Sweeps and levels both end once they gain less than ``tolerance``.
     """
-    edges = both_ways(graph.links).withColumn("weight", F.lit(1).cast("bigint"))
-    steps, counts = [], []
-    while len(counts) < 2 or few_communities < counts[-1] <= counts[-2] / 2:
-        edges = materialize(edges)
-        steps.append(_local_moves(edges, sweeps))
-        counts.append(steps[-1].select("label").distinct().count())
-        edges = relabelled(edges, steps[-1]).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+    edges = materialize(both_ways(graph.links).withColumn("weight", F.lit(1).cast("bigint")))
+    steps = []
+    while True:
+        nodes, gain = _local_moves(edges, tolerance)
+        steps.append(nodes)
+        if gain < tolerance:
+            break
+        merged = relabelled(edges, nodes).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        finer, edges = edges, materialize(merged)
+        release(finer)
+    release(edges)
 
     labels = reduce(lambda later, step: compose(step, later), reversed(steps))
     return named_groups(graph.users, labels).select(
@@ -39,17 +53,33 @@ def find_communities(graph: FriendGraph, sweeps: int = 5, few_communities: int =
     )
 
 
-def _local_moves(edges: DataFrame, sweeps: int) -> DataFrame:
-    """Each linked node with its ``degree``, its ``strength`` (total edge weight) and its final ``label``."""
+def _local_moves(edges: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """Each linked node with its ``degree`` and final ``label``, and the modularity that the moves gained.
+
+    Simultaneous moves can spoil each other. A sweep that loses is undone, and after one that gains too little only
+    half as many nodes move.
+    """
     alone = edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     nodes, found = materialize_measured(alone.withColumn("label", F.col("node")), strength=F.sum("strength"))
+    if not found["strength"]:
+        return nodes, 0.0
     with sender(edges.where(F.col("node") != F.col("neighbour")), nodes) as send:
-        for sweep in range(sweeps if found["strength"] else 0):
-            nodes = materialize(_sweep(nodes, send, found["strength"], sweep))
-    return nodes
+        start = best = _assess(nodes, send, found["strength"])
+        share, sweeps = _FIRST_MOVING_SHARE, count()
+        while share * best.promise >= tolerance:
+            moves = F.pmod(F.xxhash64("node", F.lit(next(sweeps))), F.lit(_LOTS)) < share * _LOTS
+            moved = best.nodes.withColumn("label", F.when(moves, F.col("wish")).otherwise(F.col("label")))
+            trial = _assess(moved.select(*nodes.columns), send, found["strength"])
+            if trial.modularity - best.modularity < tolerance:
+                share /= 2
+            worse, best = sorted([trial, best], key=lambda division: division.modularity)
+            release(worse.nodes)
+    release(nodes)
+    return best.nodes, best.modularity - start.modularity
 
 
-def _sweep(nodes: DataFrame, send: Callable[[DataFrame], DataFrame], total_strength: int, seed: int) -> DataFrame:
+def _assess(nodes: DataFrame, send: Callable[[DataFrame], DataFrame], total_strength: int) -> _Division:
+    """The modularity leaves out the links inside a node, which no move changes."""
     placed = lookup(nodes, nodes.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
     offers = send(placed.select("node", "degree", "label", "volume"))
     options = (
@@ -58,12 +88,16 @@ def _sweep(nodes: DataFrame, send: Callable[[DataFrame], DataFrame], total_stren
         .agg(F.sum("weight").alias("weight"))
     )
 
-    stays = F.col("option") == F.col("label")
-    others_volume = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    loss = F.col("strength") * (others_volume / total_strength) - F.col("weight")
-    may_move = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(_RESTING_ONE_IN)) != 0
-    return (
+    stays, pull = F.col("option") == F.col("label"), F.col("strength") / total_strength
+    benefit = F.col("weight") - pull * (F.col("volume") - F.when(stays, F.col("strength")).otherwise(0))
+    judged = (
         lookup(options, nodes, "node")
-        .groupBy("node", "degree", "strength")
-        .agg(F.min_by("option", F.when(stays | may_move, F.struct(loss, "option"))).alias("label"))
+        .groupBy(*nodes.columns)
+        .agg(
+            F.min_by("option", F.struct(-benefit, "option")).alias("wish"),
+            F.sum(F.when(stays, F.col("weight") - pull * F.col("volume"))).alias("fit"),
+            (F.max(benefit) - F.sum(F.when(stays, benefit))).alias("gain"),
+        )
     )
+    stored, totals = materialize_measured(judged, fit=F.sum("fit"), gain=F.sum("gain"))
+    return _Division(stored, totals["fit"] / total_strength, 2 * totals["gain"] / total_strength)

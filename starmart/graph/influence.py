@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.graph.network import FriendGraph, sender
 from starmart.operators.joins import with_child_counts
 from starmart.operators.reshape import union_all
-from starmart.scratch import materialize, materialize_measured
+from starmart.scratch import materialize, materialize_measured, release
 
 _STATE = ("degree", "score", "previous")
 
@@ -40,12 +40,14 @@ def page_rank(graph: FriendGraph, damping: float = 0.85, tolerance: float = 0.01
             weight = best_weight if total_errors and _keeps_pace(total_errors, damping) else 1.0
             base = 1 - damping + damping * (found["dangling_score"] or 0) / users
             shares = send(state.select("node", "degree", F.try_divide("score", "degree").alias("received")))
+            superseded = state
             state, found = materialize_measured(
                 _step(state, shares, base, damping, weight),
                 worst_error=F.max("error"),
                 total_error=F.sum("error"),
                 dangling_score=F.sum(F.when(F.col("degree") == 0, F.col("score"))),
             )
+            release(superseded)
             total_errors.append(found["total_error"])
             if found["worst_error"] <= tolerance * (1 - damping):
                 break

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -70,12 +71,14 @@ def test_cliques_joined_by_single_links_are_the_communities(spark):
     assert_rows(communities, [("z", "z"), *((user, clique[0]) for clique in cliques for user in clique)])
 
 
-def test_communities_of_the_sample_have_high_modularity(spark, sample_dir):
+@pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.6), ("sf0.1", 0.63)])
+def test_communities_of_the_sample_have_high_modularity(spark, sample_dir, scale, least):
+    sample_dir = str(Path(sample_dir).with_name(scale))
     community = {row.user_id: row.community_id for row in queries.friend_communities(spark, sample_dir).collect()}
     _, links = run_sql(with_common_tables("SELECT * FROM friend_links"), sample_dir)
     inside = sum(community[user] == community[friend] for user, friend in links) / len(links)
     volumes = Counter(community[user] for user, _ in links)
-    assert inside - sum((volume / len(links)) ** 2 for volume in volumes.values()) > 0.5
+    assert inside - sum((volume / len(links)) ** 2 for volume in volumes.values()) > least
 
     members = defaultdict(list)
     for user, name in community.items():

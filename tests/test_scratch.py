@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from starmart.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, shared_root, temporary_scratch
+from starmart.scratch import CHECKPOINT_SETTING, materialize, release, scratch_folder, shared_root, temporary_scratch
 
 
 def _cluster_session(settings: dict) -> SimpleNamespace:
@@ -33,3 +33,12 @@ def test_a_temporary_block_removes_only_its_own_folders(spark):
         inside = Path(scratch_folder(spark, "test").removeprefix("file:"))
         assert inside.exists()
     assert outside.exists() and not inside.exists()
+
+
+def test_releasing_removes_only_what_was_materialized(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    step = materialize(given)
+    step_files = [Path(path.removeprefix("file:")) for path in step.inputFiles()]
+    release(given, step)
+    assert given.count() == 5 and not any(path.exists() for path in step_files)

@@ -164,7 +164,7 @@ def _take_totals(pairs: DataFrame, placed: DataFrame) -> DataFrame:
     """Credit each site of a pair's first cube with all the businesses of its second."""
     kind = ["category", "cube", "commoner"]
     kinds = placed.groupBy(*kind).agg(F.sum("businesses").alias("businesses"))
-    met = lookup(lookup(pairs, kinds, ["category", "cube"]), _as_other(kinds), ["category", "other_cube"])
+    met = tiled_join(lookup(pairs, kinds, ["category", "cube"]), _as_other(kinds), ["category", "other_cube"])
     totals = met.where(_meet_here()).groupBy(*kind).agg(F.sum("other_businesses").alias("businesses"))
     return lookup(placed.select("site", *kind), totals, kind).select("site", "businesses")
 

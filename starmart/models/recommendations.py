@@ -10,7 +10,10 @@ from starmart.operators.joins import lookup, with_child_counts
 from starmart.operators.ordered import OrderedGroups
 from starmart.operators.pairs import join_leading
 from starmart.operators.ranking import top_per_group
-from starmart.scratch import materialize_measured
+from starmart.scratch import materialize, materialize_measured
+
+# Cities' charts are named in lower case.
+_OVERALL_CHART = "ALL"
 
 
 def recommend(history: DataFrame, businesses: DataFrame, k: int = 10, roaming: float = 2.0) -> DataFrame:
@@ -39,7 +42,7 @@ def recommend(history: DataFrame, businesses: DataFrame, k: int = 10, roaming: f
     )
 
     candidates = (
-        join_leading(requests, charts, ["chart"], "wanted", "position")
+        join_leading(materialize(requests), materialize(charts), ["chart"], "wanted", "position")
         .groupBy("user_id", "business_id")
         .agg(F.max(F.col("pull") * F.col("audience")).alias("score"))
         .join(reviewed, ["user_id", "business_id"], "left_anti")
@@ -49,5 +52,5 @@ def recommend(history: DataFrame, businesses: DataFrame, k: int = 10, roaming: f
 
 
 def _charts() -> Column:
-    """A row for the city's chart and one for the overall chart, whose name is null."""
-    return F.explode(F.array("city", F.lit(None))).alias("chart")
+    """A row for the city's chart and one for the overall chart."""
+    return F.explode(F.array("city", F.lit(_OVERALL_CHART))).alias("chart")

@@ -1,10 +1,13 @@
 """For each item, the other items with which it shares the most groups. The result is exact.
 
-Pairing the members of a group costs the square of its size, so the largest groups, the hubs, are never
-paired in full. Each item carries a bit mask of its hubs instead, and a pair's shared hubs are counted from
-the two masks. That leaves the pairs that share nothing but hubs. Take the smallest hub that such a pair
-shares: its members with the same larger hubs are interchangeable except for their place in the tie order,
-so only the first few of each such class can be anybody's best partner, and only those are paired.
+Pairing the members of a group costs the square of its size, so the large groups, the hubs, are left out at first.
+Each item carries the list of its hubs instead, from which a pair's shared hubs are counted. That leaves the pairs
+that share nothing but hubs. Such a pair is looked for only in the smallest hub that it shares, where its score
+follows from the two lists of larger hubs. Three things cut that search:
+
+- An item skips a hub if even all of its larger hubs could not match the partners that it has already.
+- Members with the same larger hubs differ only in the tie order, so only the first few of each such class are met.
+- The remaining meetings are tiled over tasks, each of which passes on only an item's best few.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from starmart.operators.pairs import join_leading, tiled_join
 from starmart.operators.ranking import top_per_group
 from starmart.scratch import materialize
 
-_MAX_HUBS = 63
+Measure = Literal["shared", "similarity"]
+
 _ENDS = ("item", "other")
 _AS_OTHER = {"item": "other", "size": "other_size", "hubs": "other_hubs"}
 
@@ -29,7 +33,7 @@ _AS_OTHER = {"item": "other", "size": "other_size", "hubs": "other_hubs"}
 def best_overlaps(
     members: DataFrame,
     k: int,
-    rank_by: Literal["shared", "similarity"],
+    rank_by: Measure,
     min_shared: int = 1,
     excluded: DataFrame | None = None,
     hub_size: int = 500,
@@ -44,66 +48,79 @@ def best_overlaps(
     """
     members = materialize(members)
     large = count_by(members, "group", "members").where(F.col("members") > hub_size)
-    hubs = [row.group for row in large.orderBy(F.desc("members"), "group").take(_MAX_HUBS)]
-    members = members.withColumn("hub", _hub_bit(hubs))
-    profiles = members.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("hub").alias("hubs"))
+    hubs = materialize(large.orderBy(F.desc("members"), "group").withColumn("hub", F.monotonically_increasing_id()))
+    members = lookup(members, hubs.drop("members"), "group", "left")
+    own_hubs = F.sort_array(F.collect_list("hub")).alias("hubs")
+    profiles = members.groupBy("item").agg(F.count("*").alias("size"), own_hubs).where(F.col("size") >= min_shared)
     # Pairs are the bulk of the work, so they travel as numbers, which are given out in the order of the items.
-    eligible = profiles.where(F.col("size") >= min_shared).orderBy("item")
-    profiles = materialize(eligible.withColumn("number", F.monotonically_increasing_id()))
-    members = materialize(lookup(members, profiles, "item").drop("item").withColumnRenamed("number", "item"))
-    if excluded is not None:
-        excluded = translate(excluded, _ENDS, profiles.select("item", "number"))
-
-    pairs = _candidate_pairs(members, bool(hubs), k, rank_by, excluded).where(F.col("shared") >= min_shared)
-    if excluded is not None:
-        pairs = pairs.join(excluded, list(_ENDS), "left_anti")
-    both_ways = F.array(F.struct(*_ENDS), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
-    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
-    scored = pairs.select(F.inline(both_ways), "shared", similarity.alias("similarity"))
-    best = top_per_group(scored, ["item"], [F.desc(rank_by), "other"], k)
-    return translate(best, _ENDS, profiles.select("number", "item"))
-
-
-def _candidate_pairs(members: DataFrame, has_hubs: bool, k: int, rank_by: str, excluded: DataFrame | None) -> DataFrame:
-    """Every pair that may be among the best of either item, with its ``shared`` groups and summed ``sizes``."""
-    ordinary = members.where(F.col("hub") == 0).drop("hub")
-    meetings = tiled_join(ordinary, ordinary.withColumnsRenamed(_AS_OTHER), ["group"])
-    evidence = _pair_evidence(meetings.where(F.col("item") < F.col("other")), ordinary_groups=1)
+    named = materialize(profiles.orderBy("item").withColumn("number", F.monotonically_increasing_id()))
+    profiles = named.select(F.col("number").alias("item"), "size", "hubs")
+    if excluded is None:
+        excluded = named.select("item", F.col("item").alias("other")).limit(0)
+    excluded = translate(excluded, _ENDS, named.select("item", "number"))
+
+    def best_of(pairs: DataFrame, *within: str) -> DataFrame:
+        similarity = _score("similarity", F.col("shared"), F.col("sizes"))
+        allowed = pairs.where(F.col("shared") >= min_shared).withColumn("similarity", similarity)
+        return top_per_group(allowed, ["item", *within], [F.desc(rank_by), "other"], k)
+
+    ordinary = lookup(members.where(F.isnull("hub")), named, "item").select("group", "number", "size")
+    pairs = _ordinary_pairs(materialize(ordinary.withColumnRenamed("number", "item")))
+    pairs = pairs.join(excluded, list(_ENDS), "left_anti")
+    has_hubs = not hubs.isEmpty()
+    best = best_of((_with_shared_hubs(pairs, profiles) if has_hubs else pairs).select(_both_ways(), "shared", "sizes"))
     if has_hubs:
-        leaders = _hub_pairs(members.where(F.col("hub") != 0), k, rank_by, excluded)
-        evidence = evidence.unionByName(_pair_evidence(leaders, ordinary_groups=0))
-    shared = F.sum("ordinary_groups") + F.max("shared_hubs")
-    return evidence.groupBy(*_ENDS).agg(shared.alias("shared"), F.max("sizes").alias("sizes"))
+        best, barred = materialize(best), excluded.select(_both_ways())
+        to_beat = best.where(F.col("rank") == k).select("item", F.col(rank_by).alias("to_beat"))
+        found = best_of(_hub_pairs(profiles, to_beat, barred, k, rank_by, min_shared), "hub").drop("hub")
+        # A pair met in a larger hub than its smallest is underrated there, so its best count is the true one.
+        counts = [F.max(name).alias(name) for name in ("shared", "sizes")]
+        best = best_of(best.unionByName(found).groupBy(*_ENDS).agg(*counts))
+    return translate(best.drop("sizes"), _ENDS, named.select("number", "item"))
+
+
+def _ordinary_pairs(members: DataFrame) -> DataFrame:
+    """Each pair once, with the ordinary groups that it has ``shared`` and its summed ``sizes``."""
+    meetings = tiled_join(members, members.withColumnsRenamed(_AS_OTHER), ["group"])
+    sizes = F.max(F.col("size") + F.col("other_size")).alias("sizes")
+    return meetings.where(F.col("item") < F.col("other")).groupBy(*_ENDS).agg(F.count("*").alias("shared"), sizes)
 
 
-def _hub_bit(hubs: list) -> Column:
-    """A group's bit, the lowest for the largest hub; 0 for an ordinary group."""
-    if not hubs:
-        return F.lit(0).cast("bigint")
-    index = F.array_position(F.lit(hubs), F.col("group")).cast("int")
-    return F.lit([0, *(1 << bit for bit in range(len(hubs)))]).cast("array<bigint>")[index]
+def _with_shared_hubs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    lists = profiles.where(F.size("hubs") > 0).drop("size")
+    listed = lookup(lookup(pairs, lists, "item", "left"), lists.withColumnsRenamed(_AS_OTHER), "other", "left")
+    shared_hubs = count_or_zero(F.array_size(F.array_intersect("hubs", "other_hubs")))
+    return listed.withColumn("shared", F.col("shared") + shared_hubs)
 
 
-def _hub_pairs(hub_members: DataFrame, k: int, rank_by: str, excluded: DataFrame | None) -> DataFrame:
-    """Pair each member of a hub with enough leaders of every class that ``k`` of them are eligible."""
-    classes = hub_members.withColumn("larger_hubs", F.col("hubs").bitwiseAND(F.col("hub") - 1))
+def _hub_pairs(
+    profiles: DataFrame, to_beat: DataFrame, barred: DataFrame, k: int, rank_by: Measure, min_shared: int
+) -> DataFrame:
+    """The pairs of each ``hub`` that may be among an item's best. Only that hub and larger ones count as shared."""
+    places = profiles.select("*", F.posexplode("hubs").alias("index", "hub"))
+    places = places.withColumn("hubs", F.slice("hubs", 1, F.col("index"))).drop("index")
     tie_order = ["size", "item"] if rank_by == "similarity" else ["item"]
-    ranked = OrderedGroups.of(classes, ["hub", "larger_hubs"], tie_order).with_position("position").rows
-    leaders = ranked.select("hub", "position", *_AS_OTHER).withColumnsRenamed(_AS_OTHER)
-
-    requests = hub_members.withColumn("wanted", F.lit(k + 1))
-    if excluded is not None:
-        ends = excluded.select(F.explode(F.array("item", "other")).alias("item"))
-        requests = lookup(requests, count_by(ends, "item", "exclusions"), "item", "left")
-        requests = requests.withColumn("wanted", F.col("wanted") + count_or_zero("exclusions"))
-    return join_leading(requests, leaders, ["hub"], "wanted", "position").where(F.col("item") != F.col("other"))
-
-
-def _pair_evidence(meetings: DataFrame, ordinary_groups: int) -> DataFrame:
-    return meetings.select(
-        F.least("item", "other").alias("item"),
-        F.greatest("item", "other").alias("other"),
-        F.lit(ordinary_groups).alias("ordinary_groups"),
-        F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs"))).alias("shared_hubs"),
-        (F.col("size") + F.col("other_size")).alias("sizes"),
-    )
+    leaders = OrderedGroups.of(places, ["hub", "hubs"], tie_order).with_position("position").materialized().rows
+
+    def is_promising(shared: Column, sizes: Column) -> Column:
+        return (shared >= min_shared) & F.coalesce(_score(rank_by, shared, sizes) >= F.col("to_beat"), F.lit(True))
+
+    at_most = F.size("hubs") + 1
+    hopeful = lookup(places, to_beat, "item", "left").where(is_promising(at_most, F.col("size") + at_most))
+    bars = barred.groupBy("item").agg(F.collect_list("other").alias("bars"))
+    requests = lookup(hopeful, bars, "item", "left").withColumn("bars", F.coalesce("bars", F.array()))
+    requests = materialize(requests.withColumn("wanted", F.size("bars") + k + 1))
+
+    met = join_leading(requests, leaders.withColumnsRenamed(_AS_OTHER), ["hub"], "wanted", "position")
+    shared, sizes = F.size(F.array_intersect("hubs", "other_hubs")) + 1, F.col("size") + F.col("other_size")
+    is_allowed = (F.col("item") != F.col("other")) & ~F.array_contains("bars", F.col("other"))
+    counted = met.where(is_allowed & is_promising(shared, sizes))
+    return counted.select("hub", *_ENDS, shared.cast("bigint").alias("shared"), sizes.alias("sizes"))
+
+
+def _score(measure: Measure, shared: Column, sizes: Column) -> Column:
+    return shared / (sizes - shared) if measure == "similarity" else shared
+
+
+def _both_ways() -> Column:
+    return F.inline(F.array(F.struct(*_ENDS), F.struct(F.col("other").alias("item"), F.col("item").alias("other"))))

@@ -46,11 +46,11 @@ def join_leading(requests: DataFrame, ranked: DataFrame, on: Sequence[str], want
     """Join each request to the rows of ``ranked`` whose ``position`` is at most its ``wanted``.
 
     Positions are grouped in tiers that double in size. A request meets only the tiers that it reaches into,
-    so its cost follows what it asks for, however long the ranking is.
+    so its cost follows what it asks for, however long the ranking is. The join is a ``tiled_join``.
     """
     tiers = F.explode(F.sequence(F.lit(0), _tier(F.col(wanted))))
     tiered = ranked.withColumn("_tier", _tier(F.col(position)))
-    joined = lookup(requests.withColumn("_tier", tiers), tiered, [*on, "_tier"])
+    joined = tiled_join(requests.withColumn("_tier", tiers), tiered, [*on, "_tier"])
     return joined.where(F.col(position) <= F.col(wanted)).drop("_tier")
 
 

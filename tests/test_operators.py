@@ -18,6 +18,7 @@ from starmart.operators.pairs import join_leading, tiled_join
 from starmart.operators.ranking import first_rows
 from starmart.operators.reshape import conform, cut_long_lists, explode_items, flatten_struct
 from starmart.schemas.table import BIGINT, STRING, record
+from starmart.scratch import materialize
 from tests.comparison import assert_rows
 
 
@@ -97,12 +98,20 @@ def test_each_request_gets_as_many_leading_rows_as_it_wants(spark):
     assert_rows(served, [(1, 1), (16, 16), (17, 17), (64, 64), (65, 65), (500, 200)])
 
 
-@pytest.mark.parametrize("hub_size", [2, 25, 1000])
+def test_many_requests_for_one_ranking_are_spread_over_tasks(spark):
+    requests = spark.range(6000).select("id", F.lit("a").alias("chart"), F.lit(1).alias("wanted"))
+    ranked = spark.range(3000).selectExpr("id AS leader", "'a' AS chart", "1 AS position")
+    tasks = join_leading(materialize(requests), materialize(ranked), ["chart"], "wanted", "position")
+    sizes = [row["count"] for row in tasks.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000 * 3000 > 3 * max(sizes)
+
+
+@pytest.mark.parametrize(("hub_size", "overlapping_hubs"), [(2, 0), (25, 0), (1000, 0), (25, 30), (25, 200)])
 @pytest.mark.parametrize(("rank_by", "min_shared"), [("shared", 1), ("similarity", 2)])
-def test_best_overlaps_are_exact_whatever_counts_as_a_hub(spark, hub_size, rank_by, min_shared):
+def test_best_overlaps_are_exact_whatever_counts_as_a_hub(spark, hub_size, overlapping_hubs, rank_by, min_shared):
     draw = random.Random(hub_size)
     items = [f"item {number}" for number in range(120)]
-    sizes = [110, 100, 60, 30] + [draw.randint(1, 6) for _ in range(110)]
+    sizes = [110, 100, 60, 30] + [draw.randint(1, 6) for _ in range(110)] + [26] * overlapping_hubs
     members = [(item, f"group {group}") for group, size in enumerate(sizes) for item in draw.sample(items, size)]
     pairs = list(itertools.combinations(sorted(items), 2))
     excluded = {*draw.sample(pairs, 300), *pairs[:100]}

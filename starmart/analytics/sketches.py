@@ -23,8 +23,8 @@ AUDIENCE_SKETCHES = Table(
 # 2^14 HyperLogLog registers take at most 16 KiB and have a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size keeps 64-bit values as they are, and a quantile's rank is off by about 0.02%.
+_QUANTILE_SKETCH_SIZE = 1 << 14
 
 _LEVEL_NAMES = ["city_year", "city", "state", "total"]
 
@@ -56,7 +56,8 @@ def user_quantiles(users: DataFrame, percentiles: Sequence[int] = (50, 90, 99))
         "follower_count": F.col("fans"),
         "review_count": F.col("review_count"),
     }
-    estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("value", _QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percentile / 100 for percentile in percentiles]))
     summaries = (
         users.withColumn("cohort_year", F.year(day_of("member_since")))
         .select("cohort_year", explode_columns(metrics, "metric", "value"))

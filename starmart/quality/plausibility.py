@@ -36,18 +36,20 @@ def misplaced_businesses(businesses: DataFrame, degrees: float = 2.0, min_busine
 
     A city is taken to be in the square of whole degrees that holds most of its businesses, at least
     ``min_businesses`` of them. Unlike a mean, that is not pulled away by the very errors that are sought.
+    Coordinates beyond 180 degrees take no part in that, and are never near.
     """
     city = ("state", "normal_city")
-    located = businesses.where((F.abs("latitude") <= 180) & (F.abs("longitude") <= 180) & F.isnotnull("city"))
+    is_possible = (F.abs("latitude") <= 180) & (F.abs("longitude") <= 180)
+    located = businesses.where(F.isnotnull("latitude") & F.isnotnull("longitude") & F.isnotnull("city"))
     located = located.withColumn("normal_city", normalized("city"))
-    squares = located.groupBy(
+    squares = located.where(is_possible).groupBy(
         *city, (F.floor("latitude") + 0.5).alias("north"), (F.floor("longitude") + 0.5).alias("east")
     ).count()
     centres = top_per_group(squares, city, [F.desc("count"), "north", "east"], 1)
 
     def is_near(latitude: str, longitude: str) -> Column:
         eastward = F.pmod(F.col(longitude) - F.col("east") + 180, F.lit(360)) - 180
-        return (F.abs(F.col(latitude) - F.col("north")) <= degrees) & (F.abs(eastward) <= degrees)
+        return is_possible & (F.abs(F.col(latitude) - F.col("north")) <= degrees) & (F.abs(eastward) <= degrees)
 
     placed = lookup(located, centres.where(F.col("count") >= min_businesses), city)
     return placed.where(~is_near("latitude", "longitude")).select(
@@ -58,24 +60,35 @@ def misplaced_businesses(businesses: DataFrame, degrees: float = 2.0, min_busine
 def visits_while_closed(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
     """For each business with readable hours, its timed visits and those outside the hours.
 
-    A large share suggests that the hours are out of date. A day without readable hours counts as closed.
+    A large share suggests that the hours are out of date. A day that is not listed counts as closed. Visits on a day
+    whose hours are unreadable are unknown, unless the evening before reaches them, and stay out of the share.
     """
-    opens = (F.col("weekday") - 1) * MINUTES_PER_DAY + F.col("opens_minute")
+    opens = (F.col("weekday") - 1) * MINUTES_PER_DAY + F.coalesce("opens_minute", F.lit(0))
+    span = F.struct(opens.alias("opens"), F.coalesce("open_minutes", F.lit(MINUTES_PER_DAY)).alias("minutes"))
     weeks = (
         opening_hours(businesses)
-        .where(F.isnotnull("open_minutes"))
         .groupBy("business_id")
-        .agg(F.collect_list(F.struct(opens.alias("opens"), "open_minutes")).alias("spans"))
+        .agg(
+            F.collect_list(F.when(F.isnotnull("open_minutes"), span)).alias("open"),
+            F.collect_list(F.when(F.isnull("open_minutes"), span)).alias("unreadable"),
+        )
+        .where(F.size("open") > 0)
     )
     visits = visit_times(lookup(checkins, weeks, "business_id")).where(F.isnotnull("visited_at"))
     minute = F.weekday("visited_at") * MINUTES_PER_DAY + F.hour("visited_at") * 60 + F.minute("visited_at")
 
     def covers(span: Column) -> Column:
-        return F.pmod(F.col("minute") - span["opens"], F.lit(7 * MINUTES_PER_DAY)) < span["open_minutes"]
+        return F.pmod(F.col("minute") - span["opens"], F.lit(7 * MINUTES_PER_DAY)) < span["minutes"]
 
+    is_open, is_unreadable = F.exists("open", covers), F.exists("unreadable", covers)
     counted = (
         visits.withColumn("minute", minute)
         .groupBy("business_id")
-        .agg(F.count("*").alias("visit_count"), F.count_if(~F.exists("spans", covers)).alias("closed_count"))
+        .agg(
+            F.count("*").alias("visit_count"),
+            F.count_if(~is_open & is_unreadable).alias("unknown_count"),
+            F.count_if(~is_open & ~is_unreadable).alias("closed_count"),
+        )
     )
-    return counted.withColumn("closed_share", F.col("closed_count") / F.col("visit_count"))
+    judged = F.col("visit_count") - F.col("unknown_count")
+    return counted.withColumn("closed_share", F.try_divide("closed_count", judged))

@@ -1,8 +1,10 @@
 WITH located AS (
     SELECT *, lower(regexp_replace(trim(city, ' '), ' +', ' ', 'g')) AS normal_city,
-           count(*) OVER (PARTITION BY state, normal_city, floor(latitude), floor(longitude)) AS in_square
+           abs(latitude) <= 180 AND abs(longitude) <= 180 AS is_possible,
+           count(*) FILTER (is_possible)
+               OVER (PARTITION BY state, normal_city, floor(latitude), floor(longitude)) AS in_square
     FROM raw_business
-    WHERE abs(latitude) <= 180 AND abs(longitude) <= 180 AND city IS NOT NULL
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND city IS NOT NULL
 ),
 placed AS (
     SELECT *, first_value(floor(latitude) + 0.5) OVER fullest AS north,
@@ -12,6 +14,7 @@ placed AS (
     QUALIFY first_value(in_square) OVER fullest >= 3
 )
 SELECT business_id, state, city, latitude, longitude,
-       abs(longitude - north) <= 2 AND least(abs(latitude - east), 360 - abs(latitude - east)) <= 2 AS is_swapped
+       is_possible AND abs(longitude - north) <= 2
+           AND least(abs(latitude - east), 360 - abs(latitude - east)) <= 2 AS is_swapped
 FROM placed
-WHERE abs(latitude - north) > 2 OR least(abs(longitude - east), 360 - abs(longitude - east)) > 2
+WHERE NOT is_possible OR abs(latitude - north) > 2 OR least(abs(longitude - east), 360 - abs(longitude - east)) > 2

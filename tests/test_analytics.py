@@ -87,3 +87,8 @@ def test_quantile_estimates_hold_their_rank_in_a_large_group(spark):
         assert estimates.pop(("friend_count", percentile)) == 2
         assert estimates.pop(("follower_count", percentile)) == pytest.approx(size * percentile / 100, abs=size / 1000)
     assert not estimates
+
+
+def test_a_quantile_estimate_is_a_real_value_beyond_what_doubles_hold(make_export):
+    estimates = sketches.user_quantiles(make_export(raw_user=[{"user_id": "u", "fans": 2**53 + 1}]).users)
+    assert_rows(estimates.where("metric = 'follower_count'").select("estimate"), [(2**53 + 1,)] * 3)

@@ -34,19 +34,21 @@ MART_BUSINESS_MONTH = Table(
     sort_by=("month_start",),
 )
 
+# The fact is shuffled at most twice: businesses get their place beforehand, and the day is read from its key.
 REVIEW_MART_VIEW = """
 CREATE OR REPLACE TEMPORARY VIEW mart_reviews AS
 SELECT review.review_id, business.business_id, writer.user_id,
        review.stars, review.cool, review.funny, review.useful,
        business.name AS business_name, business.stars AS business_stars, business.categories,
-       place.state, place.city, place.postal_code,
+       business.state, business.city, business.postal_code,
        writer.first_name, writer.follower_count, writer.friend_count,
-       calendar.date, calendar.year, calendar.month, calendar.week
+       make_date(date_key DIV 10000, date_key DIV 100 % 100, date_key % 100) AS date,
+       year(date) AS year, month(date) AS month, weekofyear(date) AS week
 FROM fact_review AS review
 JOIN dim_user AS writer USING (user_key)
-JOIN dim_business AS business USING (business_key)
-JOIN dim_location AS place USING (location_key)
-LEFT JOIN dim_date AS calendar USING (date_key)
+JOIN (
+    SELECT dim_business.*, state, city, postal_code FROM dim_business JOIN dim_location USING (location_key)
+) AS business USING (business_key)
 """
 
 

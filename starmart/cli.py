@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -14,23 +15,30 @@ from starmart.analytics import PLACE_HIERARCHY
 from starmart.analytics.marts import place_summary, publish_views
 from starmart.catalog import all_queries
 from starmart.jobs import controls, ingest, load, merge, staging, tables
+from starmart.jobs.changes import apply_deletions
+from starmart.jobs.duplicates import merge_duplicate_businesses
+from starmart.jobs.erasure import erase_users
+from starmart.jobs.visits import hold_unlinked_visits
 from starmart.plans.staging import staged_tips
 from starmart.plans.warehouse import WarehouseSources
 from starmart.schemas import raw
-from starmart.schemas.staging import ELITE
-from starmart.schemas.warehouse import FACT_REVIEW, LOAD_ORDER
+from starmart.schemas.staging import DELIVERED_VISIT, ELITE, quarantine_of
+from starmart.schemas.warehouse import FACT_CHECKIN, FACT_REVIEW, LOAD_ORDER
 from starmart.session import build_session
 from starmart.sources.csv_files import CsvDialect, read_csv
 from starmart.sources.database import DatabaseStore
 from starmart.sources.export import Export
-from starmart.sources.json_lines import read_json, read_lines
+from starmart.sources.foreign import SourceLayout
+from starmart.sources.json_lines import read_lines
 from starmart.sources.parquet_store import ParquetStore
 from starmart.sources.store import TableStore
 from starmart.streaming import matching, reviews, visits
+from starmart.streaming.batches import await_all
 from starmart.streaming.inbox import Inbox
 
 _EXPORT = "the folder of the Parquet export and its deliveries"
 _STORE = "a folder or a JDBC URL"
+_TEXT_SOURCES = {"visits": ["checkin"], "city-windows": ["review"], "tip-matches": ["tip", "review"]}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -49,27 +57,32 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the four staging tables from the user and review exports."""
     target = _store(spark, args.target, args)
-    staging.stage_files(args.users, args.reviews, target)
+    staging.stage_files(args.users, args.reviews, target, _layout(args))
     return staging.staging_report(target)
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the warehouse from the business and check-in exports and the staging tables."""
-    target = _store(spark, args.target, args)
-    sources = WarehouseSources.from_staging(args.businesses, args.checkins, _store(spark, args.staging, args))
+    target, staged = _store(spark, args.target, args), _store(spark, args.staging, args)
+    sources = WarehouseSources.from_staging(args.businesses, args.checkins, staged, _layout(args))
     chosen = [table for table in LOAD_ORDER if not args.tables or table.name in args.tables]
     load.load_warehouse(sources, target, args.mode, chosen, args.label, args.period, args.validate)
     if isinstance(target, ParquetStore) and FACT_REVIEW in chosen:
         tables.hold_unlinked_reviews(sources.reviews, target, keep_waiting=args.mode == "append")
+    pools_all_unknown = FACT_CHECKIN in chosen and args.mode == "replace" and not (args.period or args.validate)
+    if isinstance(target, ParquetStore) and pools_all_unknown:
+        hold_unlinked_visits(sources.checkins, target)
     return controls.table_totals(target)
 
 
 def _extend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add categories, attributes, elite years and tips to a loaded warehouse."""
-    target, businesses = _store(spark, args.target, args), read_json(spark, args.businesses, raw.BUSINESS)
+    target, layout = _store(spark, args.target, args), _layout(args)
+    businesses = layout.read_files(spark, "business", args.businesses, raw.BUSINESS)
+    elite = layout.read_table(_store(spark, args.staging, args), ELITE)
     tips = staged_tips(read_csv(spark, args.tips, raw.TIP, _dialect(args)))
     tables.load_categories(businesses, target)
-    return tables.extend_warehouse(businesses, _store(spark, args.staging, args).read(ELITE), tips, target)
+    return tables.extend_warehouse(businesses, elite, tips, target)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -89,17 +102,32 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.history:
         tables.load_business_history(delivered.businesses, delivered.business_updates, target)
     changes = merge.merge_updates(delivered.business_updates, delivered.user_updates, delivered.review_updates, target)
+    if args.deletions:
+        changes = changes.unionByName(apply_deletions(delivered.deletions, target))
     return changes.groupBy("table_name", "status").count()
 
 
+def _merge_duplicates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the duplicate listings of each shop, and list the merged ones with their survivors."""
+    return merge_duplicate_businesses(ParquetStore(spark, args.target)).where("business_id <> survivor_id")
+
+
+def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Erase the users whom the deletion notices name. Lists the old folders whose data files you must then delete."""
+    staged, target = ParquetStore(spark, args.staging), ParquetStore(spark, args.target)
+    folders = erase_users(Export(spark, args.data).deletions, staged, target)
+    return spark.createDataFrame([(folder,) for folder in folders], "folder_to_expire string")
+
+
 def _merge_visits(spark: SparkSession, args: Namespace) -> None:
-    """Add one delivery of check-in lines to the daily fact, once."""
-    delivery = ingest.accepted_records(read_lines(spark, args.files), "checkin")
-    merge.merge_visits(delivery, ParquetStore(spark, args.target), args.label)
+    """Add one delivery of check-in lines to the daily fact, once, and quarantine its bad lines."""
+    lines, target = read_lines(spark, args.files), ParquetStore(spark, args.target)
+    target.append(quarantine_of(DELIVERED_VISIT), ingest.rejected_lines(lines, "checkin"), args.label)
+    merge.merge_visits(ingest.accepted_records(lines, "checkin"), target, args.label)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current while files arrive."""
+    """Keep a table current while files arrive, and quarantine their bad records."""
     inbox, export = Inbox(spark, args.inbox), Export(spark, args.data)
     target, interval = ParquetStore(spark, args.target), args.interval
     if args.stream == "visits":
@@ -113,7 +141,8 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
         stream = reviews.follow_business_ratings(inbox.review_updates, target, interval)
     else:
         stream = matching.follow_tip_matches(inbox.tips, inbox.reviews, target, interval)
-    stream.awaitTermination()
+    rejects = [inbox.follow_rejects(source, target, interval) for source in _TEXT_SOURCES.get(args.stream, [])]
+    await_all([stream, *rejects])
 
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
@@ -150,6 +179,7 @@ def _parser() -> ArgumentParser:
         general.add_argument("--output", help="a new folder for the whole result as Parquet, instead of printing it")
         general.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
         general.add_argument("--jdbc-properties", type=Path, help="a file of name=value lines, such as the password")
+        general.add_argument("--layout", type=Path, help="a JSON file with your sources' field and table names")
         return options
 
     command("stage", _stage, users="user JSON lines", reviews="review JSON lines", target=_STORE)
@@ -164,7 +194,7 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--validate", action="store_true", help="quarantine rows that break the constraints")
 
     extending = command(
-        "extend", _extend, businesses="business JSON lines", tips="tip CSV files", staging=_STORE, target="a folder"
+        "extend", _extend, businesses="business JSON lines", tips="tip CSV files", staging=_STORE, target=_STORE
     )
     ingesting = command("ingest", _ingest, files="JSON lines, or CSV for tips", target="a folder")
     ingesting.add_argument("source", choices=[*ingest.JSON_SOURCES, "tip"])
@@ -177,6 +207,9 @@ def _parser() -> ArgumentParser:
     merging = command("merge", _merge, data=_EXPORT, target="a folder")
     merging.add_argument("--staging", help="a staging folder whose friend edges are to be updated too")
     merging.add_argument("--history", action="store_true", help="rebuild dim_business_history too")
+    merging.add_argument("--deletions", action="store_true", help="apply the deletion notices too")
+    command("merge-duplicates", _merge_duplicates, target="a folder")
+    command("erase", _erase, data=_EXPORT, staging="a folder", target="a folder")
     command("merge-visits", _merge_visits, files="check-in JSON lines", label="the delivery's name", target="a folder")
 
     following = command("follow", _follow, inbox="where the files arrive", data=_EXPORT, target="a folder")
@@ -201,5 +234,9 @@ def _store(spark: SparkSession, location: str, args: Namespace) -> TableStore:
     return DatabaseStore(spark, url, dict(line.split("=", 1) for line in lines if "=" in line), schema_name or None)
 
 
+def _layout(args: Namespace) -> SourceLayout:
+    return SourceLayout(**json.loads(args.layout.read_text(encoding="utf-8"))) if args.layout else SourceLayout()
+
+
 def _dialect(args: Namespace) -> CsvDialect:
     return CsvDialect(header=args.header, quote=args.quote, escape=args.escape)

@@ -22,10 +22,14 @@ def expected_sql(query: Callable) -> str | None:
 
 
 def with_common_tables(statement: str) -> str:
-    """Make a statement self-contained. The common definitions are paragraphs, each after those it uses."""
+    """Make a statement self-contained. The common definitions are paragraphs, each after those it uses.
+
+    Paragraphs before the statement itself are definitions that go first, to stand in for raw tables.
+    """
+    *stand_ins, statement = statement.split("\n\n")
     needed: list[str] = []
     for definition in reversed(_COMMON.read_text(encoding="utf-8").strip().split("\n\n")):
         name = re.search(r"^(\w+) AS", definition, re.MULTILINE)[1]
         if re.search(rf"\b{name}\b", "\n".join([statement, *needed])):
             needed.insert(0, definition)
-    return "WITH " + ",\n".join(needed) + f"\nSELECT * FROM (\n{statement})" if needed else statement
+    return "WITH " + ",\n".join(stand_ins + needed) + f"\nSELECT * FROM (\n{statement})" if needed else statement

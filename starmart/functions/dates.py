@@ -25,6 +25,12 @@ def date_key(day: Column | str) -> Column:
     return (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
 
 
+def day_of_key(key: Column | str) -> Column:
+    """The day that a ``date_key`` stands for."""
+    number = F.col(key) if isinstance(key, str) else key
+    return F.make_date(*(part.cast("int") for part in (number / 10_000, number / 100 % 100, number % 100)))
+
+
 def calendar_parts(day: Column | str) -> dict[str, Column]:
     """The columns of the date dimension. ``week`` is the ISO week and ``week_year`` the year that owns it."""
     return {

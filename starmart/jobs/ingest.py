@@ -46,6 +46,16 @@ def accepted_records(lines: DataFrame, source: str) -> DataFrame:
     return _parsed(lines, source).where(F.col("outcome") == ACCEPTED).select("record.*")
 
 
+def rejected_lines(lines: DataFrame, source: str) -> DataFrame:
+    """The ``outcome`` and ``line`` of what ``accepted_records`` leaves out, but for blank lines."""
+    return _parsed(lines, source).where(~F.col("outcome").isin(ACCEPTED, BLANK)).select("outcome", "line")
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The same for the records of a CSV delivery."""
+    return records.select(F.lit(MALFORMED).alias("outcome"), F.col(REJECTED_RECORD).alias("line")).dropna()
+
+
 def ingest_json(path: str, source: str, store: TableStore, label: str | None = None) -> Table:
     """Ingest the JSON-lines files of one source, and return the staging table. Blank lines are skipped."""
     kind = JSON_SOURCES[source]
@@ -60,10 +70,9 @@ def ingest_tips(
     path: str, store: TableStore, dialect: CsvDialect = CsvDialect(), label: str | None = None
 ) -> Table:
     """Ingest tip CSV files, and return the staging table. A record needs exactly five fields."""
-    records = materialize(read_csv_delivery(store.spark, path, raw.TIP, dialect))
+    records = materialize(read_csv_delivery(store.spark.read, path, raw.TIP, dialect))
     accepted = staged_tips(records.where(F.isnull(REJECTED_RECORD)))
-    rejected = records.select(F.lit(MALFORMED).alias("outcome"), F.col(REJECTED_RECORD).alias("line")).dropna()
-    _write(store, staging.DELIVERED_TIP, accepted, rejected, label)
+    _write(store, staging.DELIVERED_TIP, accepted, rejected_records(records), label)
     return staging.DELIVERED_TIP
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.dates import date_key
-from starmart.functions.numbers import count_or_zero
 from starmart.jobs.tables import extend_calendar
+from starmart.jobs.visits import add_visits, admit_visits, hold_unlinked_visits
 from starmart.operators.joins import found_in, missing_from
 from starmart.operators.keys import assign_keys_to_changes, new_keys
 from starmart.operators.reshape import empty_frame, stack_labelled, union_all
@@ -34,8 +34,9 @@ from starmart.schemas.warehouse import (
     FACT_CHECKIN,
     FACT_REVIEW,
     UNLINKED_REVIEWS,
+    UNLINKED_VISITS,
 )
-from starmart.scratch import materialize, materialize_measured
+from starmart.scratch import materialize
 from starmart.session import run_together
 from starmart.sources.parquet_store import ParquetStore
 from starmart.sources.store import TableStore
@@ -61,9 +62,10 @@ def merge_updates(businesses: DataFrame, users: DataFrame, reviews: DataFrame, s
 def merge_businesses(updates: DataFrame, store: ParquetStore) -> DataFrame:
     """Upsert locations and businesses, and their attributes and categories if the warehouse has those.
 
-    Returns the ids whose business or location row was ``inserted`` or ``updated``.
+    New businesses get the visits that were held for them. Returns the ids whose business or location row was
+    ``inserted`` or ``updated``.
     """
-    fresh = _unapplied(updates, "business_id", DIM_BUSINESS, store)
+    fresh = unapplied(updates, "business_id", DIM_BUSINESS, store)
     values = F.struct(*dimensions.BUSINESS_VALUES)
     status = F.when(F.isnull("stored"), "inserted").when(values != F.col("stored"), "updated")
     compared = materialize(
@@ -79,7 +81,8 @@ def merge_businesses(updates: DataFrame, store: ParquetStore) -> DataFrame:
         store.upsert(DIM_ATTRIBUTES, dimensions.attribute_rows(fresh, store.read(DIM_BUSINESS)))
     if store.exists(BRIDGE_BUSINESS_CATEGORY):
         _merge_categories(fresh, store)
-    store.append(_applied_updates(DIM_BUSINESS, "business_id", store), fresh)
+    admit_visits(store)
+    note_applied(fresh, "business_id", DIM_BUSINESS, store)
     return compared.select("business_id", "status")
 
 
@@ -96,14 +99,14 @@ def merge_users(updates: DataFrame, store: ParquetStore) -> DataFrame:
 
     Returns the ids that were ``inserted`` or ``replaced``.
     """
-    fresh = _unapplied(updates, "user_id", DIM_USER, store)
+    fresh = unapplied(updates, "user_id", DIM_USER, store)
     profiles = dimensions.user_profiles(fresh)
     changes = materialize(assign_keys_to_changes(profiles, "user_id", "user_key", store.read(DIM_USER)))
     store.upsert(DIM_USER, changes)
     if store.exists(DIM_ELITE_YEAR):
         outdated = found_in(store.read(DIM_ELITE_YEAR), changes, "user_key")
         store.upsert(DIM_ELITE_YEAR, dimensions.elite_year_rows(elite_years(fresh), changes), outdated)
-    store.append(_applied_updates(DIM_USER, "user_id", store), changes)
+    note_applied(changes, "user_id", DIM_USER, store)
     return changes.select("user_id", F.when(F.col("is_new"), "inserted").otherwise("replaced").alias("status"))
 
 
@@ -113,7 +116,7 @@ def merge_reviews(updates: DataFrame, store: ParquetStore) -> DataFrame:
     Merge businesses and users first. A review whose current record lacks either leaves the fact and waits
     in ``unlinked_reviews``, and every merge admits the waiting reviews that have become complete.
     """
-    fresh = _unapplied(facts.review_measures(staged_reviews(updates)), "review_id", FACT_REVIEW, store)
+    fresh = unapplied(facts.review_measures(staged_reviews(updates)), "review_id", FACT_REVIEW, store)
     waiting = store.read_or_empty(UNLINKED_REVIEWS)
     current = union_all([fresh, missing_from(waiting, fresh, "review_id")], fill_missing=True)
     keyed = assign_keys_to_changes(current, "review_id", "review_key", store.read(FACT_REVIEW))
@@ -125,7 +128,7 @@ def merge_reviews(updates: DataFrame, store: ParquetStore) -> DataFrame:
     extend_calendar(admitted, store)
     store.upsert(FACT_REVIEW, admitted, removed=unlinked.where(~F.col("is_new")))
     store.replace(UNLINKED_REVIEWS, unlinked)
-    store.append(_applied_updates(FACT_REVIEW, "review_id", store), delivered)
+    note_applied(delivered, "review_id", FACT_REVIEW, store)
 
     seen = delivered.join(waiting.select("review_id", F.lit(True).alias("was_waiting")), "review_id", "left")
     status = F.when(F.col("is_new") & F.isnull("was_waiting"), "inserted").otherwise("replaced")
@@ -140,30 +143,23 @@ def merge_visits(checkins: DataFrame, store: ParquetStore, label: str) -> DataFr
     if store.has_label(FACT_CHECKIN, label):
         added = empty_frame(store.spark, FACT_CHECKIN.schema)
     else:
-        added, span = materialize_measured(
-            facts.checkin_facts(checkins, store.read(DIM_BUSINESS)),
-            first=F.min("date_key"),
-            last=F.max("date_key"),
-        )
-        # The fact's files are sorted by day, so this filter skips the years that the delivery doesn't touch.
-        in_span = F.col("date_key").between(span["first"], span["last"]) | F.isnull("date_key")
-        stored = store.read_or_empty(FACT_CHECKIN).where(in_span).join(added, "checkin_key", "left_semi")
-        raised = added.join(
-            stored.select("checkin_key", F.col("visit_count").alias("stored_count")), "checkin_key", "left"
-        ).withColumn("visit_count", F.col("visit_count") + count_or_zero("stored_count"))
+        added = materialize(facts.checkin_facts(checkins, store.read(DIM_BUSINESS)))
         extend_calendar(added, store)
-        store.upsert(FACT_CHECKIN, raised, label=label)
+        if store.exists(UNLINKED_VISITS):
+            admit_visits(store)
+            hold_unlinked_visits(checkins, store, label)
+        add_visits(added, store, label)
     return added.select("checkin_key", F.col("visit_count").alias("added_count"))
 
 
 def merge_friend_edges(updates: DataFrame, store: ParquetStore) -> DataFrame:
     """Replace the delivered users' rows in the staged ``friend`` table. Returns the edges that changed."""
     fresh = materialize(
-        _unapplied(updates.select(*DELIVERY_STAMP.names, "user_id", "friends"), "user_id", FRIEND, store)
+        unapplied(updates.select(*DELIVERY_STAMP.names, "user_id", "friends"), "user_id", FRIEND, store)
     )
     sides = {"removed": found_in(store.read(FRIEND), fresh, "user_id"), "added": friend_edges(fresh)}
     store.upsert(FRIEND, sides["added"], removed=fresh)
-    store.append(_applied_updates(FRIEND, "user_id", store), fresh)
+    note_applied(fresh, "user_id", FRIEND, store)
 
     is_added = F.col("side") == "added"
     compared = (
@@ -174,10 +170,16 @@ def merge_friend_edges(updates: DataFrame, store: ParquetStore) -> DataFrame:
     return compared.where(F.isnotnull("change"))
 
 
-def _unapplied(updates: DataFrame, id_column: str, table: Table, store: ParquetStore) -> DataFrame:
+def unapplied(updates: DataFrame, id_column: str, table: Table, store: ParquetStore) -> DataFrame:
+    """Each record's latest update, unless that one or a later one is noted for the table."""
     return newer_than(updates, store.read_or_empty(_applied_updates(table, id_column, store)), id_column)
 
 
+def note_applied(updates: DataFrame, id_column: str, table: Table, store: ParquetStore) -> None:
+    """Note that these updates have been applied to the table."""
+    store.append(_applied_updates(table, id_column, store), updates)
+
+
 def _applied_updates(table: Table, id_column: str, store: ParquetStore) -> Table:
     """The notes on a table. They start afresh when it is reloaded, since the export holds none of the updates."""
     schema = StructType([*record(**{id_column: STRING}), *DELIVERY_STAMP])

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.jobs import controls, ingest, load, merge, tables
-from starmart.jobs.staging import stage_attributes
+from starmart.jobs.changes import apply_changes
+from starmart.jobs.duplicates import merge_duplicate_businesses
+from starmart.jobs.erasure import erase_users
+from starmart.jobs.staging import stage, stage_attributes
+from starmart.jobs.visits import hold_unlinked_visits
 from starmart.plans import dimensions
 from starmart.plans.facts import known_activity
 from starmart.plans.staging import elite_years, friend_edges, staged_reviews, staged_tips, staged_users, visit_days
@@ -14,6 +18,7 @@ from starmart.plans.views import located_businesses, resolved_fact
 from starmart.plans.warehouse import WarehouseSources
 from starmart.schemas import staging, warehouse
 from starmart.schemas.table import Table
+from starmart.scratch import materialize
 from starmart.session import run_together
 from starmart.sources.export import Export
 from starmart.sources.parquet_store import ParquetStore
@@ -156,7 +161,7 @@ def warehouse_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse under its constraints, and list the rows that were refused."""
     store = ParquetStore.temporary(spark)
     load.load_warehouse(WarehouseSources.from_export(Export(spark, data_dir)), store, validate=True)
-    return store.read(warehouse.REFUSED_ROWS).drop("record")
+    return store.read(warehouse.REFUSED_ROWS).drop("load", "record")
 
 
 def surrogate_key_extend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +226,64 @@ def friend_edge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_friend_edges(export.user_updates, store)
 
 
+def warehouse_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export, apply all updates and deletions, and show each business and user that is left."""
+    export, store = Export(spark, data_dir), ParquetStore.temporary(spark)
+    sources = WarehouseSources.from_export(export)
+    load.load_warehouse(sources, store)
+    run_together(
+        spark,
+        lambda: tables.hold_unlinked_reviews(sources.reviews, store),
+        lambda: hold_unlinked_visits(sources.checkins, store),
+    )
+    apply_changes(export.business_updates, export.user_updates, export.review_updates, export.deletions, store)
+    return controls.entity_totals(store)
+
+
+def dim_attributes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the businesses' attributes and categories, merge the deliveries, and show both for each business."""
+    export, store = Export(spark, data_dir), ParquetStore.temporary(spark)
+    tables.load_businesses(export.businesses, store)
+    run_together(
+        spark,
+        lambda: tables.load_attributes(export.businesses, store),
+        lambda: tables.load_categories(export.businesses, store),
+    )
+    merge.merge_businesses(export.business_updates, store)
+    categories = (
+        resolved_fact(store, warehouse.BRIDGE_BUSINESS_CATEGORY)
+        .groupBy("business_key")
+        .agg(F.sort_array(F.collect_list("category")).alias("categories"), F.max("weight").alias("category_weight"))
+    )
+    described = store.read(warehouse.DIM_ATTRIBUTES).join(categories, "business_key", "left")
+    return described.withColumn("categories", F.coalesce("categories", F.array())).drop("business_key")
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and load the export, erase the users who asked for it, and count what is left of every user."""
+    export, staged, store = Export(spark, data_dir), ParquetStore.temporary(spark), ParquetStore.temporary(spark)
+    run_together(spark, lambda: stage(export.users, export.reviews, staged), lambda: _load_activity(export, store))
+    tables.load_elite_years(staged.read(staging.ELITE), store)
+    previous = materialize(store.read(warehouse.DIM_USER).select("user_id", F.col("user_key").alias("previous_key")))
+    erase_users(export.deletions, staged, store)
+    return controls.rows_per_user(previous, staged, store)
+
+
+def duplicate_business_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export with its tips, merge duplicate listings, and show each listing with its whole shop's totals."""
+    export, store = Export(spark, data_dir), ParquetStore.temporary(spark)
+    _load_activity(export, store)
+    tables.load_checkins(export.checkins, store)
+    merge_duplicate_businesses(store)
+    return controls.shop_totals(store)
+
+
+def _load_activity(export: Export, store: ParquetStore) -> None:
+    tables.load_dimensions(export.businesses, export.users, store)
+    tables.load_reviews(staged_reviews(export.reviews), store)
+    tables.load_tips(staged_tips(export.tips), store)
+
+
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
     store = ParquetStore.temporary(rows.sparkSession)
     store.replace(table, rows)

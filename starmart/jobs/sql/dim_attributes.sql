@@ -1,49 +1 @@
-WITH cleaned AS (
-    SELECT business_id, attribute, value FROM attribute_values
-    UNION ALL BY NAME
-    SELECT business_id, attribute, coalesce(list(flag ORDER BY flag) FILTER (flag_value), []) AS keys
-    FROM whole_dictionaries LEFT JOIN dictionary_entries USING (business_id, attribute)
-    GROUP BY ALL
-)
-SELECT business_id,
-       any_value(value) FILTER (attribute = 'AcceptsInsurance')::BOOLEAN AS accepts_insurance,
-       any_value(value) FILTER (attribute = 'AgesAllowed') AS ages_allowed,
-       any_value(value) FILTER (attribute = 'Alcohol') AS alcohol,
-       any_value(keys) FILTER (attribute = 'Ambience') AS ambience,
-       any_value(value) FILTER (attribute = 'BYOB')::BOOLEAN AS byob,
-       any_value(value) FILTER (attribute = 'BYOBCorkage') AS byob_corkage,
-       any_value(keys) FILTER (attribute = 'BestNights') AS best_nights,
-       any_value(value) FILTER (attribute = 'BikeParking')::BOOLEAN AS bike_parking,
-       any_value(value) FILTER (attribute = 'BusinessAcceptsBitcoin')::BOOLEAN AS business_accepts_bitcoin,
-       any_value(value) FILTER (attribute = 'BusinessAcceptsCreditCards')::BOOLEAN AS business_accepts_credit_cards,
-       any_value(keys) FILTER (attribute = 'BusinessParking') AS business_parking,
-       any_value(value) FILTER (attribute = 'ByAppointmentOnly')::BOOLEAN AS by_appointment_only,
-       any_value(value) FILTER (attribute = 'Caters')::BOOLEAN AS caters,
-       any_value(value) FILTER (attribute = 'CoatCheck')::BOOLEAN AS coat_check,
-       any_value(value) FILTER (attribute = 'Corkage')::BOOLEAN AS corkage,
-       any_value(keys) FILTER (attribute = 'DietaryRestrictions') AS dietary_restrictions,
-       any_value(value) FILTER (attribute = 'DogsAllowed')::BOOLEAN AS dogs_allowed,
-       any_value(value) FILTER (attribute = 'DriveThru')::BOOLEAN AS drive_thru,
-       any_value(value) FILTER (attribute = 'GoodForDancing')::BOOLEAN AS good_for_dancing,
-       any_value(value) FILTER (attribute = 'GoodForKids')::BOOLEAN AS good_for_kids,
-       any_value(keys) FILTER (attribute = 'GoodForMeal') AS good_for_meal,
-       any_value(keys) FILTER (attribute = 'HairSpecializesIn') AS hair_specializes_in,
-       any_value(value) FILTER (attribute = 'HappyHour')::BOOLEAN AS happy_hour,
-       any_value(value) FILTER (attribute = 'HasTV')::BOOLEAN AS has_tv,
-       any_value(keys) FILTER (attribute = 'Music') AS music,
-       any_value(value) FILTER (attribute = 'NoiseLevel') AS noise_level,
-       any_value(value) FILTER (attribute = 'Open24Hours')::BOOLEAN AS open_24_hours,
-       any_value(value) FILTER (attribute = 'OutdoorSeating')::BOOLEAN AS outdoor_seating,
-       any_value(value) FILTER (attribute = 'RestaurantsAttire') AS restaurants_attire,
-       any_value(value) FILTER (attribute = 'RestaurantsCounterService')::BOOLEAN AS restaurants_counter_service,
-       any_value(value) FILTER (attribute = 'RestaurantsDelivery')::BOOLEAN AS restaurants_delivery,
-       any_value(value) FILTER (attribute = 'RestaurantsGoodForGroups')::BOOLEAN AS restaurants_good_for_groups,
-       any_value(value) FILTER (attribute = 'RestaurantsPriceRange2')::INTEGER AS restaurants_price_range2,
-       any_value(value) FILTER (attribute = 'RestaurantsReservations')::BOOLEAN AS restaurants_reservations,
-       any_value(value) FILTER (attribute = 'RestaurantsTableService')::BOOLEAN AS restaurants_table_service,
-       any_value(value) FILTER (attribute = 'RestaurantsTakeOut')::BOOLEAN AS restaurants_take_out,
-       any_value(value) FILTER (attribute = 'Smoking') AS smoking,
-       any_value(value) FILTER (attribute = 'WheelchairAccessible')::BOOLEAN AS wheelchair_accessible,
-       any_value(value) FILTER (attribute = 'WiFi') AS wifi
-FROM cleaned
-GROUP BY business_id
+SELECT * FROM typed_attributes

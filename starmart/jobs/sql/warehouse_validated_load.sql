@@ -1,49 +1 @@
-WITH locations AS (
-    SELECT *,
-           CASE
-               WHEN address IS NULL OR postal_code IS NULL OR city IS NULL OR state IS NULL THEN 'missing'
-               WHEN length(address) > 200 OR length(postal_code) > 20 OR length(city) > 50
-                   OR length(state) > 70 THEN 'too_long'
-           END AS location_reason
-    FROM raw_business
-),
-businesses AS (
-    SELECT business_id,
-           CASE
-               WHEN stars IS NULL THEN 'missing'
-               WHEN length(categories) > 128 THEN 'too_long'
-               WHEN location_reason IS NOT NULL THEN 'parent_refused'
-           END AS business_reason
-    FROM locations
-),
-users AS (
-    SELECT user_id,
-           CASE
-               WHEN first_name IS NULL OR created_date IS NULL OR average_stars IS NULL
-                   OR follower_count IS NULL OR compliment_count IS NULL OR reaction_count IS NULL THEN 'missing'
-               WHEN length(first_name) > 70 THEN 'too_long'
-           END AS user_reason
-    FROM user_profiles
-),
-judged (table_name, source_id, date, reason) AS (
-    SELECT 'dim_location', business_id, NULL::DATE, location_reason FROM locations
-    UNION ALL
-    SELECT 'dim_business', business_id, NULL, business_reason FROM businesses
-    UNION ALL
-    SELECT 'dim_user', user_id, NULL, user_reason FROM users
-    UNION ALL
-    SELECT 'fact_review', review_id, NULL,
-           CASE
-               WHEN stars IS NULL OR date IS NULL THEN 'missing'
-               WHEN business_reason IS NOT NULL OR user_reason IS NOT NULL THEN 'parent_refused'
-           END
-    FROM known_reviews JOIN businesses USING (business_id) JOIN users USING (user_id)
-    UNION ALL
-    SELECT DISTINCT 'fact_checkin', b.business_id, date,
-           CASE
-               WHEN b.business_id IS NULL OR date IS NULL THEN 'missing'
-               WHEN business_reason IS NOT NULL THEN 'parent_refused'
-           END
-    FROM visit_items v LEFT JOIN businesses b ON b.business_id = v.business_id
-)
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM judged_rows WHERE reason IS NOT NULL

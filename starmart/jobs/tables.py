@@ -26,7 +26,6 @@ from starmart.schemas.warehouse import (
     FACT_TIP,
     UNLINKED_REVIEWS,
 )
-from starmart.scratch import materialize
 from starmart.session import run_together
 from starmart.sources.parquet_store import ParquetStore
 from starmart.sources.store import TableStore
@@ -115,6 +114,7 @@ def extend_warehouse(businesses: DataFrame, elite: DataFrame, tips: DataFrame, s
         lambda: load_attributes(businesses, store),
         lambda: load_elite_years(elite, store),
         lambda: load_tips(tips, store),
+        at_once=None if store.writes_children_at_once else 1,
     )
     sizes = {
         table.name: store.read(table).agg(
@@ -131,6 +131,6 @@ def extend_calendar(dated: DataFrame, store: TableStore) -> None:
 
 
 def _load_fact(fact: Table, rows: DataFrame, store: TableStore) -> None:
-    rows = materialize(rows)
-    extend_calendar(rows, store)
-    store.replace(fact, rows)
+    replacement = store.prepare(fact, rows)
+    extend_calendar(dimensions.fact_days(replacement.rows), store)
+    replacement.commit()

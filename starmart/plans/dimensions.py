@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import attributes
-from starmart.functions.dates import calendar_parts
+from starmart.functions.dates import calendar_parts, day_of_key
 from starmart.functions.numbers import row_total
 from starmart.functions.text import distinct_items, item_count
 from starmart.operators.joins import lookup, with_child_counts
@@ -61,6 +61,11 @@ def calendar(*dated: DataFrame) -> DataFrame:
     return days.where(F.isnotnull("date")).withColumns(calendar_parts("date"))
 
 
+def fact_days(fact: DataFrame) -> DataFrame:
+    """The distinct days that a fact's date keys stand for, as the column ``date``."""
+    return fact.select("date_key").distinct().select(day_of_key("date_key").alias("date"))
+
+
 def elite_year_rows(elite: DataFrame, users: DataFrame) -> DataFrame:
     """The rows of ``dim_elite_year``: each readable elite year once, with the user's row of ``dim_user``."""
     return lookup(elite.where(F.isnotnull("year")).distinct(), users, "user_id")

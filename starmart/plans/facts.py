@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key
+from starmart.functions.dates import date_key, day_of
 from starmart.functions.numbers import count_or_zero, whole_number
 from starmart.operators.joins import found_in, lookup
 from starmart.operators.keys import assign_keys, assign_keys_to_copies, count_copies
-from starmart.plans.staging import visit_days
+from starmart.operators.reshape import cut_long_lists, explode_items
 
 # More than the number of days in the years 1 to 9999.
 _DAYS_PER_BUSINESS = 1 << 22
@@ -37,9 +37,15 @@ def checkin_facts(checkins: DataFrame, businesses: DataFrame) -> DataFrame:
     No visit is lost. Unknown businesses are pooled under a null key and unreadable times under a null day.
     Lists are linked while they are still packed, and counted in the task that unpacks them.
     """
-    linked = lookup(checkins, businesses.select("business_id", "business_key"), "business_id", "left")
-    visits = visit_days(linked.select("business_key", "date"))
-    daily = visits.groupBy("business_key", "date").agg(F.count("*").alias("visit_count"))
+    keys = businesses.select("business_id", "business_key")
+    linked = lookup(cut_long_lists(checkins, "date"), keys, "business_id", "left").select("business_key", "date")
+    visits = explode_items(linked, "date", "date").withColumn("date", day_of("date"))
+    return daily_visits(visits.withColumn("visit_count", F.lit(1)))
+
+
+def daily_visits(counts: DataFrame) -> DataFrame:
+    """Rows of ``fact_checkin`` that add up rows of ``business_key``, ``date`` and ``visit_count``."""
+    daily = counts.groupBy("business_key", "date").agg(F.sum("visit_count").alias("visit_count"))
     return daily.withColumns({"date_key": date_key("date"), "checkin_key": _checkin_key()})
 
 

@@ -35,11 +35,7 @@ def duplicate_listings(businesses: DataFrame) -> DataFrame:
 
     Names are compared once, however many listings carry them, and listings are paired only as results.
     """
-    cleaned = (F.nullif(normalized(name), F.lit("")).alias(name) for name in (*_ADDRESS, "name"))
-    listings = businesses.select("business_id", *cleaned).dropna()
-    shared = listings.groupBy(*_ADDRESS).count().where(F.col("count") > 1)
-    listings = materialize(found_in(listings, shared, *_ADDRESS))
-
+    listings = _at_shared_addresses(businesses)
     names = listings.select(*_ADDRESS, "name").distinct()
     equal = names.withColumns({"other_text": F.col("name"), "distance": F.lit(0)})
     close = similar_texts(names, _ADDRESS, "name").unionByName(equal)
@@ -53,6 +49,26 @@ def duplicate_listings(businesses: DataFrame) -> DataFrame:
     )
 
 
+def shop_links(businesses: DataFrame) -> DataFrame:
+    """Links between ids, as ``node`` and ``neighbour``, that connect what ``duplicate_listings`` would pair.
+
+    Listings of one name are linked to the least of them only, so a thousand copies take a thousand links.
+    """
+    listings, name = _at_shared_addresses(businesses), [*_ADDRESS, "name"]
+    firsts = materialize(listings.groupBy(*name).agg(F.min("business_id").alias("node")))
+    others = firsts.withColumnsRenamed({"name": "other_text", "node": "neighbour"})
+    close = lookup(similar_texts(firsts, _ADDRESS, "name"), others, [*_ADDRESS, "other_text"])
+    linked = close.select(*name, "neighbour").unionByName(listings.withColumnRenamed("business_id", "neighbour"))
+    return lookup(linked, firsts, name).select("node", "neighbour").where(F.col("node") != F.col("neighbour"))
+
+
+def _at_shared_addresses(businesses: DataFrame) -> DataFrame:
+    cleaned = (F.nullif(normalized(name), F.lit("")).alias(name) for name in (*_ADDRESS, "name"))
+    listings = businesses.select("business_id", *cleaned).dropna()
+    shared = listings.groupBy(*_ADDRESS).count().where(F.col("count") > 1)
+    return materialize(found_in(listings, shared, *_ADDRESS))
+
+
 def repeated_edges(edges: DataFrame) -> DataFrame:
     """The directed friend edges that occur more than once, with their ``copies``."""
     return edges.groupBy("user_id", "friend_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

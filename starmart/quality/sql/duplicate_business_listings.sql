@@ -1,21 +1 @@
-WITH listings AS (
-    SELECT business_id,
-           nullif(lower(regexp_replace(trim(COLUMNS('^(name|address|city|state)$'), ' '), ' +', ' ', 'g')), '')
-               AS "\1"
-    FROM raw_business
-),
-pairs AS (
-    SELECT a.business_id AS business_a, b.business_id AS business_b,
-           string_split(a.name, '') AS letters_a, string_split(b.name, '') AS letters_b,
-           list_sort(list_distinct(letters_a || letters_b)) AS alphabet
-    FROM listings a JOIN listings b USING (address, city, state)
-    WHERE a.business_id < b.business_id
-)
--- DuckDB counts edits in bytes, so each pair is first rewritten in a one-byte alphabet.
-SELECT business_a, business_b,
-       levenshtein(
-           array_to_string([chr(list_position(alphabet, x)) FOR x IN letters_a], ''),
-           array_to_string([chr(list_position(alphabet, x)) FOR x IN letters_b], '')
-       )::INTEGER AS name_distance
-FROM pairs
-WHERE name_distance <= 2
+SELECT * FROM duplicate_pairs

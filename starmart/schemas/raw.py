@@ -82,3 +82,6 @@ DELIVERY_STAMP = record(delivered_at=TIMESTAMP, update_id=BIGINT)
 BUSINESS_UPDATE = StructType([*DELIVERY_STAMP, *BUSINESS])
 USER_UPDATE = StructType([*DELIVERY_STAMP, *USER])
 REVIEW_UPDATE = StructType([*DELIVERY_STAMP, *REVIEW])
+
+# A notice that the "business", "user" or "review" with this id is to be removed.
+DELETION = StructType([*DELIVERY_STAMP, *record(entity=STRING, entity_id=STRING)])

@@ -16,7 +16,7 @@ def _staged(source: StructType, without: Collection[str] = (), **types: DataType
 
 
 USER = Table("user", _staged(raw.USER, without=("friends", "elite"), member_since=DATE))
-FRIEND = Table("friend", record(user_id=STRING, friend_id=STRING), key=("user_id",))
+FRIEND = Table("friend", record(user_id=STRING, friend_id=STRING), key=("user_id",), key_repeats=True)
 ELITE = Table("elite", record(user_id=STRING, year=INT))
 REVIEW = Table("review", _staged(raw.REVIEW, date=DATE))
 STAGING_TABLES = (USER, FRIEND, ELITE, REVIEW)

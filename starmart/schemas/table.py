@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
@@ -22,17 +24,36 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A split of a table into numbered parts, by an SQL ``expression`` over a ``column`` that a row's key fixes."""
+
+    column: str
+    expression: str
+
+    @classmethod
+    def by_hash(cls, column: str, parts: int = 256) -> Partitioning:
+        return cls(column, f"pmod(xxhash64({column}), {parts})")
+
+    @property
+    def part(self) -> Column:
+        """A row's part, which is 0 where the expression is null."""
+        return F.coalesce(F.expr(self.expression).cast("int"), F.lit(0))
+
+
 @dataclass(frozen=True, eq=False, repr=False)
 class Table:
     """A table's name, columns and constraints.
 
     Attributes:
         key: The columns by which an upsert replaces rows; the primary key of a warehouse table.
+        key_repeats: Whether the key may repeat or hold nulls, which makes it no primary key.
         parents: Foreign keys, from a column to the table whose key it holds.
         required: Columns in which a constrained target accepts no null.
         max_lengths: Text limits of a constrained target, in code points.
         narrow_integers: Columns that a constrained target keeps in 32 bits.
         sort_by: Order of the rows within each file, which lets range filters skip row groups.
+        partitioning: The parts of a table of which a batch of changes touches only some.
     """
 
     name: str
@@ -43,6 +64,12 @@ class Table:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     narrow_integers: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    key_repeats: bool = False
+    partitioning: Partitioning | None = None
+
+    @property
+    def primary_key(self) -> tuple[str, ...]:
+        return () if self.key_repeats else self.key
 
     @property
     def columns(self) -> list[str]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from starmart.schemas.attributes import ATTRIBUTES
-from starmart.schemas.table import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, Table, record
+from starmart.schemas.table import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, Partitioning, Table, record
 
 DIM_DATE = Table(
     "dim_date",
@@ -72,6 +72,7 @@ FACT_CHECKIN = Table(
     parents={"business_key": DIM_BUSINESS, "date_key": DIM_DATE},
     required=("business_key", "date_key"),
     sort_by=("date_key",),
+    partitioning=Partitioning("date_key", "date_key DIV 100"),
 )
 
 _REVIEW_MEASURES = {"stars": DOUBLE, "cool": BIGINT, "funny": BIGINT, "useful": BIGINT}
@@ -173,9 +174,12 @@ WAREHOUSE_TABLES = (
     DIM_BUSINESS_HISTORY,
 )
 
-# Rows that a constrained target would refuse; ``record`` is the whole row as JSON.
+# Rows that a constrained target would refuse, with the ``load`` that first met them and the whole ``record`` as JSON.
 REFUSED_ROWS = Table(
-    "refused_rows", record(table_name=STRING, source_id=STRING, date=DATE, reason=STRING, record=STRING)
+    "refused_rows",
+    record(table_name=STRING, source_id=STRING, date=DATE, reason=STRING, load=STRING, record=STRING),
+    key=("table_name", "source_id", "date"),
+    key_repeats=True,
 )
 
 # Reviews that wait for their business or their writer to be delivered.
@@ -184,4 +188,15 @@ UNLINKED_REVIEWS = Table(
     record(review_id=STRING, user_id=STRING, business_id=STRING, date=DATE, **_REVIEW_MEASURES),
 )
 
+# Visits that wait for their business to be delivered.
+UNLINKED_VISITS = Table(
+    "unlinked_visits",
+    record(business_id=STRING, date=DATE, visit_count=BIGINT),
+    key=("business_id", "date"),
+    key_repeats=True,
+)
+
+# Every listing with the business into which it was merged, or with itself.
+BUSINESS_SURVIVORS = Table("business_survivors", record(business_id=STRING, survivor_id=STRING))
+
 REVIEW_KEYS = Table("review_keys", record(review_id=STRING, review_key=BIGINT), key=("review_key",))

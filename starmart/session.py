@@ -31,11 +31,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *actions: Callable[[], T], at_once: int | None = None) -> list[T]:
     """Submit independent Spark actions at once, so one's last tasks don't leave the cluster idle.
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

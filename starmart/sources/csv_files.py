@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from starmart.schemas.table import STRING
@@ -16,6 +18,9 @@ REJECTED_RECORD = "rejected_record"
 class CsvDialect:
     """How a CSV file is written. By default a quote is escaped by doubling it and a backslash is ordinary.
 
+    With the default ``line_separator``, records may end in LF or CRLF, and line breaks inside quotes stay as they
+    are. A carriage return at the very end of a record's last field counts as part of the line end.
+
     A file whose quoted fields may hold line breaks cannot be split between tasks, so a large delivery
     should come as many files, or with ``multiline`` off.
     """
@@ -43,14 +48,23 @@ class CsvDialect:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """Read an export. An empty field is null, and a record with the wrong number of fields stops the job."""
-    return spark.read.options(**dialect.options()).csv(path, schema=schema, mode="FAILFAST")
+    failure = F.raise_error(F.concat(F.lit("Malformed CSV record: "), REJECTED_RECORD))
+    records = read_csv_delivery(spark.read, path, schema, dialect)
+    return records.where(F.when(F.isnotnull(REJECTED_RECORD), failure).otherwise(True)).drop(REJECTED_RECORD)
 
 
 def read_csv_delivery(
-    spark: SparkSession, path: str, schema: StructType, dialect: CsvDialect = CsvDialect()
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:
-    """Read a delivery. The extra column ``rejected_record`` holds the text of records that don't fit."""
+    """Read a delivery of text columns. The extra one, ``rejected_record``, holds the records that don't fit."""
     # Spark counts a record's fields only if it parses all of them.
-    reader = spark.read.options(**dialect.options(), columnPruning=False)
+    reader = reader.options(**dialect.options(), columnPruning=False)
     with_rejects = StructType([*schema, StructField(REJECTED_RECORD, STRING)])
-    return reader.csv(path, schema=with_rejects, mode="PERMISSIVE", columnNameOfCorruptRecord=REJECTED_RECORD)
+    records = reader.csv(path, schema=with_rejects, mode="PERMISSIVE", columnNameOfCorruptRecord=REJECTED_RECORD)
+    if dialect.line_separator != "\n":
+        return records
+    # Spark's own detection of line ends is misled by a quoted one, and then rewrites those inside quotes.
+    first, *_, last = schema.names
+    trimmed = records.withColumns({name: F.regexp_replace(name, r"\r\z", "") for name in (last, REJECTED_RECORD)})
+    is_blank = F.col(first).eqNullSafe("\r") & F.col(REJECTED_RECORD).eqNullSafe("")
+    return trimmed.where(~is_blank).withColumn(last, F.nullif(last, F.lit("")))

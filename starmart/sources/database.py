@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
+import string
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField
 
 from starmart.operators.reshape import conform
 from starmart.schemas.table import Table
@@ -27,21 +31,31 @@ _SQL_TYPES = {
     "double": "DOUBLE PRECISION",
     "int": "INTEGER",
 }
+_ID_CHARACTERS = string.digits + string.ascii_uppercase + string.ascii_lowercase
+
+# Derby measures text in UTF-16 units. Embedded in Spark, it can count code points by replacing each with one unit.
+_REPLACE_ALL = "replace_all"
+_REPLACE_ALL_DEFINITION = (
+    "(text VARCHAR(32672), pattern VARCHAR(20), replacement VARCHAR(20)) RETURNS VARCHAR(32672) "
+    "LANGUAGE JAVA PARAMETER STYLE JAVA DETERMINISTIC NO SQL RETURNS NULL ON NULL INPUT "
+    "EXTERNAL NAME 'org.apache.commons.lang3.RegExUtils.replaceAll'"
+)
 
 
 @dataclass(frozen=True)
 class DatabaseStore(TableStore):
     """A database that quotes names with double quotes, such as PostgreSQL or Derby.
 
-    ``replace`` makes an unconstrained staging table, and ``append`` a table with primary and foreign keys.
-    Both are read in parallel, by ranges of an indexed number column.
+    A table with a primary key is created with it and with its foreign keys, and is read in parallel by ranges of
+    that key. Any other table gets an indexed column ``read_slice`` for the purpose. Arrays are stored as JSON text.
 
     Attributes:
-        properties: JDBC properties, such as the user and password.
+        properties: JDBC properties, such as ``user``, ``password`` and ``driver``, the driver's class.
         schema_name: The existing schema that holds the tables, if not the connection's own.
         connections: The most connections that one read or write opens.
         attempts: How often a write is tried. A task that commits and is then lost with its executor runs
             again and sends its rows twice; the next attempt repairs that.
+        checks_values: Whether new tables also declare their required columns and length limits.
     """
 
     spark: SparkSession
@@ -51,36 +65,62 @@ class DatabaseStore(TableStore):
     connections: int = 8
     batch_rows: int = 10_000
     attempts: int = 3
+    checks_values: bool = False
+
+    # Declaring a foreign key locks its parent.
+    writes_children_at_once: ClassVar[bool] = False
+
+    def constrained(self) -> DatabaseStore:
+        return dataclasses.replace(self, checks_values=True)
 
     def exists(self, table: Table) -> bool:
-        with self._connection() as connection:
-            schema_name = self.schema_name or connection.getSchema()
-            with closing(connection.getMetaData().getTables(None, schema_name, table.name, None)) as found:
-                while found.next():
-                    if found.getString("TABLE_NAME") == table.name:
-                        return True
-        return False
+        return (table.name,) in self._catalog("getTables", (table.name, None), "TABLE_NAME")
 
     def read(self, table: Table) -> DataFrame:
-        return self.read_split(table, SLICE_COLUMN if self._is_sliced(table) else table.key[0])
-
-    def read_split(self, table: Table, column: str) -> DataFrame:
-        """Read every row once, with one connection per range of the whole-number ``column``."""
-        name, quoted = self._qualified(table), _quoted(column)
-        lowest, highest = self._numbers(f"SELECT MIN({quoted}), MAX({quoted}) FROM {name}")
-        rows = self.spark.read.jdbc(
-            self.url, name, column, lowest, highest + 1, self.connections, properties=self._options()
-        )
-        return conform(rows, table.schema)
+        column = SLICE_COLUMN if self._is_sliced(table) else next(iter(table.primary_key), None)
+        if column is None:
+            rows = self.read_foreign(table.name, table.columns[0])
+        else:
+            name, quoted = self._qualified(table.name), _quoted(column)
+            lowest, highest = self._numbers(f"SELECT MIN({quoted}), MAX({quoted}) FROM {name}")
+            rows = self.spark.read.jdbc(
+                self.url, name, column, lowest, highest + 1, self.connections, properties=self._options()
+            )
+        lists = {column.name: F.from_json(column.name, column.dataType) for column in _array_columns(table)}
+        return conform(rows.withColumns(lists), table.schema)
+
+    def read_foreign(self, name: str, split_column: str) -> DataFrame:
+        """Read any table as it is, in parallel and every row once, split by a whole-number or text column.
+
+        The column needs no index and may hold nulls. Numbers are split by their remainder, so their range doesn't
+        matter, and texts by their first character, which suits random ids.
+        """
+        types = {column.name: column.dataType for column in self._unsplit(name).schema}
+        column, count = _quoted(split_column), self.connections
+        if isinstance(types.get(split_column), IntegralType):
+            tests = [f"ABS(MOD({column}, {count})) = {number}" for number in range(1, count)]
+        elif isinstance(types.get(split_column), StringType):
+            bounds = (_ID_CHARACTERS[number * len(_ID_CHARACTERS) // count] for number in range(1, count))
+            tests = [f"CAST({column} AS VARCHAR(1)) < '{bound}'" for bound in bounds]
+        else:
+            raise ValueError(f"{name} has no whole-number or text column {split_column} to split by")
+        # A row goes to the first test that it passes, which holds under any collation.
+        chosen = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(tests, 1))
+        predicates = [f"CASE WHEN 1 = 0 THEN 0 {chosen} ELSE 0 END = {number}" for number in range(count)]
+        return self.spark.read.jdbc(self.url, self._qualified(name), predicates=predicates, properties=self._options())
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
-        name, sliced = self._qualified(table), _with_slice(conform(rows, table.schema))
+        """Foreign keys that point to the table are dropped with it, until ``relink`` declares them again."""
+        if table.primary_key:
+            self._drop(table)
+            return self.append_missing(table, rows)
+        name, sliced = self._qualified(table.name), _with_slice(conform(rows, table.schema))
         row_count = sliced.count()
         for _ in range(self.attempts):
             self._send(table, sliced, "overwrite")
             if self._numbers(f"SELECT COUNT(*) FROM {name}") == [row_count]:
                 index = _quoted(f"{table.name}_{SLICE_COLUMN}")
-                self._execute(f"CREATE INDEX {index} ON {name} ({_quoted(SLICE_COLUMN)})")
+                self.execute(f"CREATE INDEX {index} ON {name} ({_quoted(SLICE_COLUMN)})")
                 return
             log.warning("%s received some rows twice and is written again", table.name)
         raise RuntimeError(f"{table.name} does not hold the rows that were sent to it")
@@ -89,8 +129,8 @@ class DatabaseStore(TableStore):
         rows = conform(rows, table.schema)
         if self.exists(table):
             self._send(table, _with_slice(rows) if self._is_sliced(table) else rows, "append")
-        elif table.key:
-            self._execute(self.create_statement(table))
+        elif table.primary_key:
+            self._create(table)
             self._send(table, rows, "append")
         else:
             self.replace(table, rows)
@@ -104,46 +144,75 @@ class DatabaseStore(TableStore):
                     raise
                 log.warning("Appending to %s failed; sending the rows that it still lacks", table.name)
 
+    def relink(self, table: Table) -> None:
+        declared = self._catalog("getImportedKeys", (table.name,), "FKCOLUMN_NAME")
+        for column, parent in table.parents.items():
+            if (column,) not in declared:
+                self.execute(f"ALTER TABLE {self._qualified(table.name)} ADD {self._foreign_key(column, parent)}")
+
     def create_statement(self, table: Table) -> str:
         """``CREATE TABLE`` with the table's primary and foreign keys."""
-        types = {**_SQL_TYPES, "string": "CLOB" if self._text_is_clob else "TEXT"}
-        parts = [
-            f"{_quoted(column.name)} {types[column.dataType.simpleString()]}"
-            + (" NOT NULL" if column.name in table.key else "")
-            for column in table.schema
-        ]
+        parts = [self._column_definition(table, column) for column in table.schema]
         parts.append(f"PRIMARY KEY ({', '.join(map(_quoted, table.key))})")
-        for column, parent in table.parents.items():
-            parts.append(f"FOREIGN KEY ({_quoted(column)}) REFERENCES {self._qualified(parent)}")
-        return f"CREATE TABLE {self._qualified(table)} ({', '.join(parts)})"
+        parts += [self._foreign_key(column, parent) for column, parent in table.parents.items()]
+        return f"CREATE TABLE {self._qualified(table.name)} ({', '.join(parts)})"
+
+    def execute(self, sql: str) -> None:
+        """Have the database run a statement that returns no rows."""
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            statement.executeUpdate(sql)
 
     @property
-    def _text_is_clob(self) -> bool:
-        return self.url.startswith(("jdbc:derby:", "jdbc:db2:"))
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _column_definition(self, table: Table, column: StructField) -> str:
+        name, limit = _quoted(column.name), table.max_lengths.get(column.name) if self.checks_values else None
+        required = column.name in table.key or (self.checks_values and column.name in table.required)
+        not_null = " NOT NULL" if required else ""
+        if limit and self._is_derby:
+            units = f"{self._qualified(_REPLACE_ALL)}(CAST({name} AS VARCHAR({2 * limit})), '(?s).', 'x')"
+            return f"{name} CLOB({2 * limit}){not_null} CHECK (LENGTH({units}) <= {limit})"
+        text = f"VARCHAR({limit})" if limit else "CLOB" if self._is_derby else "TEXT"
+        return f"{name} {_SQL_TYPES.get(column.dataType.simpleString(), text)}{not_null}"
+
+    def _foreign_key(self, column: str, parent: Table) -> str:
+        return f"FOREIGN KEY ({_quoted(column)}) REFERENCES {self._qualified(parent.name)}"
+
+    def _create(self, table: Table) -> None:
+        if self._is_derby and self.checks_values and not self._catalog("getFunctions", (_REPLACE_ALL,)):
+            self.execute(f"CREATE FUNCTION {self._qualified(_REPLACE_ALL)}{_REPLACE_ALL_DEFINITION}")
+        self.execute(self.create_statement(table))
+
+    def _drop(self, table: Table) -> None:
+        if self.exists(table):
+            pointing = self._catalog("getExportedKeys", (table.name,), "FKTABLE_NAME", "FK_NAME")
+            for child, constraint in pointing:
+                self.execute(f"ALTER TABLE {self._qualified(child)} DROP CONSTRAINT {_quoted(constraint)}")
+            self.execute(f"DROP TABLE {self._qualified(table.name)}")
 
     def _is_sliced(self, table: Table) -> bool:
-        stored = self.spark.read.jdbc(self.url, self._qualified(table), properties=self._options())
-        return SLICE_COLUMN in stored.columns
+        return SLICE_COLUMN in self._unsplit(table.name).columns
+
+    def _unsplit(self, name: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, self._qualified(name), properties=self._options())
 
     def _options(self) -> dict[str, str]:
         return {
             "fetchsize": str(self.batch_rows),
             "batchsize": str(self.batch_rows),
-            # A database cannot compare CLOB values, so Spark has to filter them itself.
-            "pushDownPredicate": str(not self._text_is_clob).lower(),
+            # Derby cannot compare the CLOB values that hold text, so Spark has to filter them itself.
+            "pushDownPredicate": str(not self._is_derby).lower(),
             **self.properties,
         }
 
-    def _qualified(self, table: Table) -> str:
-        return ".".join(_quoted(name) for name in (self.schema_name, table.name) if name)
+    def _qualified(self, name: str) -> str:
+        return ".".join(_quoted(part) for part in (self.schema_name, name) if part)
 
     def _send(self, table: Table, rows: DataFrame, mode: str) -> None:
         """Write one partition per connection, behind a shuffle so that earlier steps keep their parallelism."""
-        rows.repartition(self.connections).write.jdbc(self.url, self._qualified(table), mode, self._options())
-
-    def _execute(self, sql: str) -> None:
-        with self._connection() as connection, closing(connection.createStatement()) as statement:
-            statement.executeUpdate(sql)
+        flat = rows.withColumns({column.name: F.to_json(column.name) for column in _array_columns(table)})
+        flat.repartition(self.connections).write.jdbc(self.url, self._qualified(table.name), mode, self._options())
 
     def _numbers(self, sql: str) -> list[int]:
         """The one row of an aggregate query that the database answers itself; null reads as 0."""
@@ -152,15 +221,32 @@ class DatabaseStore(TableStore):
             row.next()
             return [row.getLong(index + 1) for index in range(row.getMetaData().getColumnCount())]
 
+    def _catalog(self, method: str, arguments: tuple, *columns: str) -> set[tuple[str, ...]]:
+        """Some columns of what a method of JDBC's ``DatabaseMetaData`` tells about this schema."""
+        found = set()
+        with self._connection() as connection:
+            ask = getattr(connection.getMetaData(), method)
+            with closing(ask(None, self.schema_name or connection.getSchema(), *arguments)) as rows:
+                while rows.next():
+                    found.add(tuple(map(rows.getString, columns)))
+        return found
+
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(dict(self.properties))
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        jvm = self.spark._jvm
+        if "driver" in self.properties:
+            # Unlike Java's own lookup, Spark's also finds a class that came with ``--jars``.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+        properties = jvm.java.util.Properties()
+        properties.putAll({name: value for name, value in self.properties.items() if name != "driver"})
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             yield connection
 
 
+def _array_columns(table: Table) -> list[StructField]:
+    return [column for column in table.schema if isinstance(column.dataType, ArrayType)]
+
+
 def _with_slice(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SLICE_COLUMN, F.pmod(F.hash(*rows.columns), F.lit(_SLICES)))
 

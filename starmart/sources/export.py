@@ -49,6 +49,10 @@ class Export:
     def review_updates(self) -> DataFrame:
         return self._read("review_updates", raw.REVIEW_UPDATE)
 
+    @property
+    def deletions(self) -> DataFrame:
+        return self._read("deletions", raw.DELETION)
+
     @property
     def json_lines(self) -> DataFrame:
         return self._read("json_lines", raw.JSON_LINE)

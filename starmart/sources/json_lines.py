@@ -94,26 +94,34 @@ def _parse_object(line: Column, schema: StructType) -> Column:
     """The line as a struct; null unless it is exactly one object that fits ``schema``.
 
     ``from_json`` stops after the first value and ignores the rest. So the line is put in an array before an
-    end marker, which the parser reaches in second place only if the line holds nothing else.
+    end marker, which the parser reaches in second place only if the line holds nothing else. The marker is the
+    line's own digest, so no line can bring it along.
     """
-    element = StructType([*schema, StructField(_END, STRING)])
-    wrapped = F.concat(F.lit('{"values":['), line, F.lit(f',{{"{_END}":""}}]}}'))
+    layout = record(values=ArrayType(StructType([*schema, StructField(_END, STRING)])), error=STRING)
 
-    def only_value(document: Column) -> Column:
+    def only_value(document: Column, marker: Column) -> Column:
         values = document["values"]
-        is_whole = document["error"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
+        is_whole = document["error"].isNull() & (F.size(values) == 2) & (F.get(values, 1)[_END] == marker)
         return F.when(is_whole, F.get(values, 0))
 
-    return _with_value(F.from_json(wrapped, record(values=ArrayType(element), error=STRING), _STRICT), only_value)
+    def parse(marker: Column) -> Column:
+        wrapped = F.concat(F.lit('{"values":['), line, F.lit(f',{{"{_END}":"'), marker, F.lit('"}]}'))
+        return _with_value(F.from_json(wrapped, layout, _STRICT), lambda document: only_value(document, marker))
+
+    return _with_value(F.sha1(line), parse)
 
 
 def _quote_numbers_in_text(line: Column, schema: StructType) -> Column:
     """Quote bare numbers in text fields. Spark would otherwise respell them, ``1.50`` as ``1.5``."""
-    names = "|".join(_text_fields(schema))
-    number_follows = r'(?=\w++"\s*+:\s*+[-0-9])'
+    names = "|".join("".join(map(_plain_or_escaped, name)) for name in _text_fields(schema))
+    number_follows = r'(?=[\w\\]++"\s*+:\s*+[-0-9])'
     return F.regexp_replace(line, rf'("{number_follows}(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
 
 
+def _plain_or_escaped(character: str) -> str:
+    return rf"(?:{character}|\\u(?i:{ord(character):04x}))"
+
+
 def _text_fields(schema: StructType) -> Iterator[str]:
     for field in schema:
         if isinstance(field.dataType, StructType):

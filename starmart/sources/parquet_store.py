@@ -1,30 +1,36 @@
 """Tables as folders of Parquet files on any file system that Spark can reach.
 
-Every write goes to a new folder, ``<root>/<table>/write=<number>.<mode>.<label>``, and counts once Spark
-has left its ``_SUCCESS`` marker there. A table is its last complete full write plus the complete writes
-after it. So readers never see half a write, a job can read the table that it is changing, and nothing is
-ever deleted. Only one job at a time may write to a table.
+Every write goes to a new folder, ``<root>/<table>/write=<number>.<mode>.<label>``, and counts once it has a
+``_SUCCESS`` marker. A table is its last complete full write plus the complete writes after it. So readers never see
+half a write, and a job can read the table that it is changing. Only one job at a time may write to a table.
+
+Compacting a table that has a partitioning moves its loose writes into subfolders ``part=<number>``, and rewrites
+only the parts that they touch. A part is current in the last write that has it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.reshape import conform
+from starmart.operators.reshape import conform, empty_frame, union_all
 from starmart.schemas.table import BOOLEAN, STRING, Table, record
 from starmart.scratch import hadoop_path, scratch_folder
-from starmart.sources.store import TableStore
+from starmart.sources.store import Replacement, TableStore
 
-_REPLACE, _COMPACT, _APPEND, _UPSERT = "replace", "compact", "append", "upsert"
+_REPLACE, _COMPACT, _PARTS, _APPEND, _UPSERT = "replace", "compact", "parts", "append", "upsert"
 _LABEL = r"[A-Za-z0-9_-]+"
 _FOLDER_NAME = re.compile(rf"write=([0-9]+)\.([a-z]+)(?:\.{_LABEL})?")
+_PART = "part"
+
+_written_in_this_run: set[str] = set()
 
 
 class _Write(NamedTuple):
@@ -38,13 +44,15 @@ class ParquetStore(TableStore):
     """The tables under ``root``.
 
     A write is skipped if the table has had one with the same label since it was last replaced. A table is
-    compacted once it consists of more than ``max_upserts`` upserts or ``max_appends`` appends.
+    compacted once it has more than ``max_upserts`` loose upserts or ``max_appends`` loose appends, and before
+    ``read_touched`` would scan more than ``max_loose_bytes`` outside the parts that it wants.
     """
 
     spark: SparkSession
     root: str
     max_upserts: int = 32
     max_appends: int = 512
+    max_loose_bytes: int = 256 << 20
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> ParquetStore:
@@ -68,26 +76,32 @@ class ParquetStore(TableStore):
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes don't change the returned frame."""
-        writes = list(self._current_writes(table))
-        if not writes:
+        loose, parts = self._current(table)
+        if not loose and not parts and not self.exists(table):
             raise FileNotFoundError(f"No complete table {table.name} under {self.root}")
-        folders = [write.folder for write in writes]
-        upsert_folders = [write.folder for write in writes if write.mode == _UPSERT]
-        if not upsert_folders:
-            return self.spark.read.schema(table.schema).parquet(*folders)
+        return self._rows(table, loose, parts.values())
 
-        schema = StructType([*table.schema, *record(_removed=BOOLEAN, write=STRING)])
-        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}").schema(schema)
-        # As a struct the key matches nulls, and a caller's join on its columns gets a shuffle that can be split.
-        key = F.struct(*table.key).alias("_key")
-        last_upserts = reader.parquet(*upsert_folders).groupBy(key).agg(F.max("write").alias("_last_upsert"))
-        rows = reader.parquet(*folders).select("*", key).join(last_upserts, "_key", "left")
-        is_current = F.isnull("_last_upsert") | (F.col("write") >= F.col("_last_upsert"))
-        return rows.where(is_current & F.isnull("_removed")).select(*table.columns)
+    def read_touched(self, table: Table, changes: DataFrame) -> DataFrame:
+        """The rows in those parts of a partitioned table into which ``changes`` fall. The table need not exist."""
+        loose, parts = self._current(table)
+        if sum(self._size(write.folder) for write in loose) > self.max_loose_bytes:
+            self.compact(table)
+            loose, parts = self._current(table)
+        if not parts:
+            return self._rows(table, loose, [])
+        touched = [row[0] for row in changes.select(table.partitioning.part).distinct().collect()]
+        rows = self._rows(table, loose, [parts[number] for number in touched if number in parts])
+        return rows.where(table.partitioning.part.isin(touched))
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         self._write(table, conform(rows, table.schema), _REPLACE, label)
 
+    def prepare(self, table: Table, rows: DataFrame, label: str | None = None) -> Replacement:
+        """The rows go straight to their folder, and committing only marks it."""
+        folder = self._new_folder(table, _REPLACE, label)
+        self.save_files(table, conform(rows, table.schema), folder)
+        return Replacement(self.spark.read.schema(table.schema).parquet(folder), lambda: self.mark_complete(folder))
+
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         self._write(table, conform(rows, table.schema), _APPEND, label)
         self._compact_beyond(table, _APPEND, self.max_appends)
@@ -95,46 +109,140 @@ class ParquetStore(TableStore):
     def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None, label: str | None = None) -> None:
         """Drop the stored rows whose key is in ``rows`` or in ``removed``, and add ``rows``.
 
-        Only the changes are written; readers apply them until the table is compacted.
+        Only the changes are written; readers apply them until the table is compacted. For a partitioned table,
+        ``removed`` must also have the column that decides the part.
         """
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert by")
         changes = conform(rows, table.schema)
         if removed is not None:
-            markers = removed.select(*table.key, F.lit(True).alias("_removed"))
+            placing = {*table.key, table.partitioning.column} if table.partitioning else table.key
+            markers = removed.select(*placing, F.lit(True).alias("_removed"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._write(table, changes, _UPSERT, label)
         self._compact_beyond(table, _UPSERT, self.max_upserts)
 
+    def remove(self, table: Table, removed: DataFrame) -> None:
+        """Drop the stored rows whose key is in ``removed``."""
+        self.upsert(table, empty_frame(self.spark, table.schema), removed)
+
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder."""
-        self._write(table, self.read(table), _COMPACT, None)
+        """Merge the loose writes: into the parts that they touch, or without a partitioning into one folder."""
+        if table.partitioning is None:
+            return self.rewrite(table, self.read(table))
+        loose, parts = self._current(table)
+        part = table.partitioning.part.alias(_PART)
+        touched = [row[0] for row in self._files(table, loose).select(part).distinct().collect()]
+        rows = self._rows(table, loose, [parts[number] for number in touched if number in parts]).select("*", part)
+        # A marker row keeps the folder of a part that has lost all its rows, so that the older one stays superseded.
+        markers = self.spark.range(1).select(F.explode(F.lit(touched)).alias(_PART), F.lit(True).alias("_removed"))
+        self._write(table, union_all([rows, markers], fill_missing=True).hint("rebalance", _PART), _PARTS, None)
+
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Like ``replace``, but the table keeps its generation and its labels."""
+        self._write(table, conform(rows, table.schema), _COMPACT, None)
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders whose data files may be expired. Their ``_SUCCESS`` markers hold the labels and must stay."""
-        current = set(self._current_writes(table))
-        return [write.folder for write in self._newest_first(table) if write not in current]
+        loose, parts = self._current(table)
+        folders = []
+        for write in self._newest_first(table, unfinished_too=True):
+            folders += self._parts_of(write).values() if write.mode == _PARTS else [write.folder]
+        current = {*parts.values(), *(write.folder for write in loose)}
+        return [folder for folder in folders if folder not in current]
+
+    def purge(self, table: Table) -> list[str]:
+        """Delete the superseded data files that this run wrote. Returns the superseded folders that still have data.
+
+        Those come from other runs, whose files the library never deletes.
+        """
+        remaining = []
+        for folder in self.superseded_folders(table):
+            file_system, pattern = hadoop_path(self.spark, f"{folder}/part-*")
+            files = file_system.globStatus(pattern)
+            if re.sub(f"/{_PART}=[0-9]+$", "", folder) in _written_in_this_run:
+                for status in files:
+                    file_system.delete(status.getPath(), False)
+            elif len(files):
+                remaining.append(folder)
+        return remaining
 
     def save_files(self, table: Table, rows: DataFrame, folder: str) -> None:
-        """Write the files of one new folder. Override this to set compression or file sizes."""
-        (rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows).write.parquet(folder)
+        """Write the data files of one new folder. Override this to set compression or file sizes."""
+        parts = [_PART] if table.partitioning and _PART in rows.columns else []
+        writer = (rows.sortWithinPartitions(*parts, *table.sort_by) if table.sort_by else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(parts).parquet(folder)
+
+    def mark_complete(self, folder: str) -> None:
+        """Make a written folder count."""
+        file_system, marker = hadoop_path(self.spark, f"{folder}/_SUCCESS")
+        file_system.create(marker).close()
+
+    def _rows(self, table: Table, loose: list[_Write], part_folders: Collection[str]) -> DataFrame:
+        """The rows of some parts, with the loose writes applied."""
+        upserts = [write for write in loose if write.mode == _UPSERT]
+        if loose and not upserts and not part_folders:
+            return self.spark.read.schema(table.schema).parquet(*(write.folder for write in loose))
+        rows = self._files(table, loose)
+        if part_folders:
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*part_folders))
+        if upserts:
+            # As a struct the key matches nulls, and a caller's join on its columns gets a shuffle that can be split.
+            key = F.struct(*table.key).alias("_key")
+            last_upserts = self._files(table, upserts).groupBy(key).agg(F.max("write").alias("_last_upsert"))
+            is_current = F.isnull("_last_upsert") | (F.col("write") >= F.col("_last_upsert"))
+            rows = rows.select("*", key).join(last_upserts, "_key", "left").where(is_current)
+        return rows.where(F.isnull("_removed")).select(*table.columns)
+
+    def _files(self, table: Table, writes: list[_Write]) -> DataFrame:
+        """All rows and removal markers of loose writes, with the name of their ``write``."""
+        schema = StructType([*table.schema, *record(_removed=BOOLEAN, write=STRING)])
+        if not writes:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}").schema(schema)
+        return reader.parquet(*(write.folder for write in writes))
 
     def _write(self, table: Table, rows: DataFrame, mode: str, label: str | None) -> None:
         if not self.has_label(table, label):
-            number = next((write.number for write in self._newest_first(table, unfinished_too=True)), 0) + 1
-            name = f"write={number:010d}.{mode}" + ("" if label is None else f".{label}")
-            self.save_files(table, rows, f"{self.root}/{table.name}/{name}")
+            folder = self._new_folder(table, mode, label)
+            self.save_files(table, rows, folder)
+            self.mark_complete(folder)
+
+    def _new_folder(self, table: Table, mode: str, label: str | None) -> str:
+        number = next((write.number for write in self._newest_first(table, unfinished_too=True)), 0) + 1
+        folder = f"{self.root}/{table.name}/write={number:010d}.{mode}" + ("" if label is None else f".{label}")
+        _written_in_this_run.add(folder)
+        return folder
 
     def _compact_beyond(self, table: Table, mode: str, limit: int) -> None:
-        if sum(write.mode == mode for write in self._current_writes(table)) > limit:
+        if sum(write.mode == mode for write in self._loose_writes(table)) > limit:
             self.compact(table)
 
-    def _current_writes(self, table: Table) -> Iterator[_Write]:
-        for write in self._newest_first(table):
+    def _current(self, table: Table) -> tuple[list[_Write], dict[int, str]]:
+        """The loose writes, and the current folder of each part."""
+        loose, parts = list(self._loose_writes(table)), {}
+        if table.partitioning and not (loose and loose[-1].mode in (_REPLACE, _COMPACT)):
+            rewritten = next((write.number for write in self._newest_first(table, _COMPACT)), 0)
+            whole = max(self.generation(table), rewritten)
+            for write in takewhile(lambda write: write.number > whole, self._newest_first(table, _PARTS)):
+                parts = self._parts_of(write) | parts
+        return loose, parts
+
+    def _loose_writes(self, table: Table) -> Iterator[_Write]:
+        for write in takewhile(lambda write: write.mode != _PARTS, self._newest_first(table)):
             yield write
             if write.mode in (_REPLACE, _COMPACT):
                 return
 
+    def _parts_of(self, write: _Write) -> dict[int, str]:
+        file_system, pattern = hadoop_path(self.spark, f"{write.folder}/{_PART}=*")
+        names = [status.getPath().getName() for status in file_system.globStatus(pattern)]
+        return {int(name.partition("=")[2]): f"{write.folder}/{name}" for name in names}
+
+    def _size(self, folder: str) -> int:
+        file_system, path = hadoop_path(self.spark, folder)
+        return file_system.getContentSummary(path).getLength()
+
     def _newest_first(
         self, table: Table, mode: str = "", label: str | None = None, unfinished_too: bool = False
     ) -> Iterator[_Write]:

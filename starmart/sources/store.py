@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.joins import missing_from
 from starmart.operators.reshape import empty_frame
 from starmart.schemas.table import Table
+from starmart.scratch import materialize
+
+
+class Replacement(NamedTuple):
+    """A table's future ``rows``, computed and stored, and the call that makes them the table."""
+
+    rows: DataFrame
+    commit: Callable[[], None]
 
 
 class TableStore(ABC):
@@ -19,6 +29,7 @@ class TableStore(ABC):
     """
 
     spark: SparkSession
+    writes_children_at_once: ClassVar[bool] = True
 
     @abstractmethod
     def exists(self, table: Table) -> bool:
@@ -36,6 +47,18 @@ class TableStore(ABC):
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, creating the table if needed."""
 
+    def prepare(self, table: Table, rows: DataFrame, label: str | None = None) -> Replacement:
+        """``replace`` in two steps, so that the rows' parents can be derived from them and written in between."""
+        computed = materialize(rows)
+        return Replacement(computed, lambda: self.replace(table, computed, label))
+
+    def constrained(self) -> TableStore:
+        """The same store, which from now on declares required values and length limits if it can enforce them."""
+        return self
+
+    def relink(self, table: Table) -> None:
+        """If the store enforces foreign keys, declare those that the table lost when a parent was replaced."""
+
     def append_missing(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add the rows whose key the table lacks, which makes a repeated call harmless."""
         self.append(table, missing_from(rows, self.read_or_empty(table), *table.key), label)

@@ -231,3 +231,134 @@ delivered_visits AS (
     )
     WHERE trim(item, ' ') NOT IN ('', 'None')
 )
+
+-- The 39 attributes of each business, cleaned and typed.
+typed_attributes AS (
+    WITH cleaned AS (
+        SELECT business_id, attribute, value FROM attribute_values
+        UNION ALL BY NAME
+        SELECT business_id, attribute, coalesce(list(flag ORDER BY flag) FILTER (flag_value), []) AS keys
+        FROM whole_dictionaries LEFT JOIN dictionary_entries USING (business_id, attribute)
+        GROUP BY ALL
+    )
+    SELECT business_id,
+           any_value(value) FILTER (attribute = 'AcceptsInsurance')::BOOLEAN AS accepts_insurance,
+           any_value(value) FILTER (attribute = 'AgesAllowed') AS ages_allowed,
+           any_value(value) FILTER (attribute = 'Alcohol') AS alcohol,
+           any_value(keys) FILTER (attribute = 'Ambience') AS ambience,
+           any_value(value) FILTER (attribute = 'BYOB')::BOOLEAN AS byob,
+           any_value(value) FILTER (attribute = 'BYOBCorkage') AS byob_corkage,
+           any_value(keys) FILTER (attribute = 'BestNights') AS best_nights,
+           any_value(value) FILTER (attribute = 'BikeParking')::BOOLEAN AS bike_parking,
+           any_value(value) FILTER (attribute = 'BusinessAcceptsBitcoin')::BOOLEAN AS business_accepts_bitcoin,
+           any_value(value) FILTER (attribute = 'BusinessAcceptsCreditCards')::BOOLEAN AS business_accepts_credit_cards,
+           any_value(keys) FILTER (attribute = 'BusinessParking') AS business_parking,
+           any_value(value) FILTER (attribute = 'ByAppointmentOnly')::BOOLEAN AS by_appointment_only,
+           any_value(value) FILTER (attribute = 'Caters')::BOOLEAN AS caters,
+           any_value(value) FILTER (attribute = 'CoatCheck')::BOOLEAN AS coat_check,
+           any_value(value) FILTER (attribute = 'Corkage')::BOOLEAN AS corkage,
+           any_value(keys) FILTER (attribute = 'DietaryRestrictions') AS dietary_restrictions,
+           any_value(value) FILTER (attribute = 'DogsAllowed')::BOOLEAN AS dogs_allowed,
+           any_value(value) FILTER (attribute = 'DriveThru')::BOOLEAN AS drive_thru,
+           any_value(value) FILTER (attribute = 'GoodForDancing')::BOOLEAN AS good_for_dancing,
+           any_value(value) FILTER (attribute = 'GoodForKids')::BOOLEAN AS good_for_kids,
+           any_value(keys) FILTER (attribute = 'GoodForMeal') AS good_for_meal,
+           any_value(keys) FILTER (attribute = 'HairSpecializesIn') AS hair_specializes_in,
+           any_value(value) FILTER (attribute = 'HappyHour')::BOOLEAN AS happy_hour,
+           any_value(value) FILTER (attribute = 'HasTV')::BOOLEAN AS has_tv,
+           any_value(keys) FILTER (attribute = 'Music') AS music,
+           any_value(value) FILTER (attribute = 'NoiseLevel') AS noise_level,
+           any_value(value) FILTER (attribute = 'Open24Hours')::BOOLEAN AS open_24_hours,
+           any_value(value) FILTER (attribute = 'OutdoorSeating')::BOOLEAN AS outdoor_seating,
+           any_value(value) FILTER (attribute = 'RestaurantsAttire') AS restaurants_attire,
+           any_value(value) FILTER (attribute = 'RestaurantsCounterService')::BOOLEAN AS restaurants_counter_service,
+           any_value(value) FILTER (attribute = 'RestaurantsDelivery')::BOOLEAN AS restaurants_delivery,
+           any_value(value) FILTER (attribute = 'RestaurantsGoodForGroups')::BOOLEAN AS restaurants_good_for_groups,
+           any_value(value) FILTER (attribute = 'RestaurantsPriceRange2')::INTEGER AS restaurants_price_range2,
+           any_value(value) FILTER (attribute = 'RestaurantsReservations')::BOOLEAN AS restaurants_reservations,
+           any_value(value) FILTER (attribute = 'RestaurantsTableService')::BOOLEAN AS restaurants_table_service,
+           any_value(value) FILTER (attribute = 'RestaurantsTakeOut')::BOOLEAN AS restaurants_take_out,
+           any_value(value) FILTER (attribute = 'Smoking') AS smoking,
+           any_value(value) FILTER (attribute = 'WheelchairAccessible')::BOOLEAN AS wheelchair_accessible,
+           any_value(value) FILTER (attribute = 'WiFi') AS wifi
+    FROM cleaned
+    GROUP BY business_id
+)
+
+-- Every row of the five constrained tables, with the reason for which it is refused, if any.
+judged_rows AS (
+    WITH locations AS (
+        SELECT *,
+               CASE
+                   WHEN address IS NULL OR postal_code IS NULL OR city IS NULL OR state IS NULL THEN 'missing'
+                   WHEN length(address) > 200 OR length(postal_code) > 20 OR length(city) > 50
+                       OR length(state) > 70 THEN 'too_long'
+               END AS location_reason
+        FROM raw_business
+    ),
+    businesses AS (
+        SELECT business_id,
+               CASE
+                   WHEN stars IS NULL THEN 'missing'
+                   WHEN length(categories) > 128 THEN 'too_long'
+                   WHEN location_reason IS NOT NULL THEN 'parent_refused'
+               END AS business_reason
+        FROM locations
+    ),
+    users AS (
+        SELECT user_id,
+               CASE
+                   WHEN first_name IS NULL OR created_date IS NULL OR average_stars IS NULL
+                       OR follower_count IS NULL OR compliment_count IS NULL OR reaction_count IS NULL THEN 'missing'
+                   WHEN length(first_name) > 70 THEN 'too_long'
+               END AS user_reason
+        FROM user_profiles
+    ),
+    judged (table_name, source_id, date, reason) AS (
+        SELECT 'dim_location', business_id, NULL::DATE, location_reason FROM locations
+        UNION ALL
+        SELECT 'dim_business', business_id, NULL, business_reason FROM businesses
+        UNION ALL
+        SELECT 'dim_user', user_id, NULL, user_reason FROM users
+        UNION ALL
+        SELECT 'fact_review', review_id, NULL,
+               CASE
+                   WHEN stars IS NULL OR date IS NULL THEN 'missing'
+                   WHEN business_reason IS NOT NULL OR user_reason IS NOT NULL THEN 'parent_refused'
+               END
+        FROM known_reviews JOIN businesses USING (business_id) JOIN users USING (user_id)
+        UNION ALL
+        SELECT DISTINCT 'fact_checkin', b.business_id, date,
+               CASE
+                   WHEN b.business_id IS NULL OR date IS NULL THEN 'missing'
+                   WHEN business_reason IS NOT NULL THEN 'parent_refused'
+               END
+        FROM visit_items v LEFT JOIN businesses b ON b.business_id = v.business_id
+    )
+    SELECT * FROM judged
+)
+
+-- Businesses at one address whose names are at most two edits apart.
+duplicate_pairs AS (
+    WITH listings AS (
+        SELECT business_id,
+               nullif(lower(regexp_replace(trim(COLUMNS('^(name|address|city|state)$'), ' '), ' +', ' ', 'g')), '')
+                   AS "\1"
+        FROM raw_business
+    ),
+    pairs AS (
+        SELECT a.business_id AS business_a, b.business_id AS business_b,
+               string_split(a.name, '') AS letters_a, string_split(b.name, '') AS letters_b,
+               list_sort(list_distinct(letters_a || letters_b)) AS alphabet
+        FROM listings a JOIN listings b USING (address, city, state)
+        WHERE a.business_id < b.business_id
+    )
+    -- DuckDB counts edits in bytes, so each pair is first rewritten in a one-byte alphabet.
+    SELECT business_a, business_b,
+           levenshtein(
+               array_to_string([chr(list_position(alphabet, x)) FOR x IN letters_a], ''),
+               array_to_string([chr(list_position(alphabet, x)) FOR x IN letters_b], '')
+           )::INTEGER AS name_distance
+    FROM pairs
+    WHERE name_distance <= 2
+)

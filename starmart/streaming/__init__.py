@@ -2,7 +2,8 @@
 
 Reviews arrive weeks late and edits years late, and none may be dropped, so no watermark could ever release
 any state. The streams therefore keep their state in stored tables instead of on the executors. That also
-leaves adaptive execution on within each batch, where it splits hot keys.
+leaves adaptive execution on within each batch, where it splits hot keys. Those tables are partitioned by month or
+by a hash of the id, and a batch reads and compacts only the parts that it touches.
 
 Every write is labelled with its batch, so a batch that is replayed after a failure is applied only once.
 """

@@ -14,13 +14,15 @@ from starmart.schemas.table import Table
 from starmart.scratch import materialize, temporary_scratch
 from starmart.sources.parquet_store import ParquetStore
 
+FILES_PER_BATCH = 1000
+
 
 def read_arrivals(
     spark: SparkSession,
     folder: str,
     schema: StructType,
     file_format: str = "parquet",
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
     **options: str | bool,
 ) -> DataFrame:
     """A stream of the files that appear in ``folder``. ``options`` go to Spark's reader for the format."""
@@ -49,9 +51,19 @@ def start_batches(
     return writer.foreachBatch(apply).trigger(**trigger).start()
 
 
+def await_all(streams: list[StreamingQuery]) -> None:
+    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while streams:
+            streams = [stream for stream in streams if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def add_to_totals(table: Table, deltas: DataFrame, store: ParquetStore, label: str) -> None:
-    """Add ``deltas`` to a table whose other columns are sums over its key. Only touched rows are written."""
+    """Add ``deltas`` to a partitioned table whose other columns are sums over its key."""
     deltas = materialize(deltas)
-    touched = found_in(store.read_or_empty(table), deltas, *table.key)
+    touched = found_in(store.read_touched(table, deltas), deltas, *table.key)
     sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
     store.upsert(table, touched.unionByName(deltas).groupBy(*table.key).agg(*sums), label=label)

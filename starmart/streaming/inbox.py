@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from starmart.jobs.ingest import accepted_records
+from starmart.jobs.ingest import JSON_SOURCES, accepted_records, rejected_lines, rejected_records
 from starmart.schemas import raw
-from starmart.sources.csv_files import CsvDialect
-from starmart.streaming.batches import read_arrivals
+from starmart.schemas.staging import DELIVERED_TIP, quarantine_of
+from starmart.sources.csv_files import REJECTED_RECORD, read_csv_delivery
+from starmart.sources.parquet_store import ParquetStore
+from starmart.streaming.batches import FILES_PER_BATCH, read_arrivals, start_batches
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """Streams of raw records, one per subfolder. Bad records are passed over; ``ingest`` quarantines them."""
+    """Streams of the good raw records, one per subfolder. ``follow_rejects`` keeps the bad ones."""
 
     spark: SparkSession
     folder: str
@@ -22,23 +27,34 @@ class Inbox:
     @property
     def checkins(self) -> DataFrame:
         """JSON lines in ``checkin``."""
-        return self._json("checkin")
+        return accepted_records(self._lines("checkin"), "checkin")
 
     @property
     def reviews(self) -> DataFrame:
         """JSON lines in ``review``."""
-        return self._json("review")
+        return accepted_records(self._lines("review"), "review")
 
     @property
     def tips(self) -> DataFrame:
         """CSV files in ``tip``."""
-        options = {**CsvDialect().options(), "mode": "DROPMALFORMED", "columnPruning": False}
-        return read_arrivals(self.spark, f"{self.folder}/tip", raw.TIP, "csv", **options)
+        return self._tip_records().where(F.isnull(REJECTED_RECORD)).drop(REJECTED_RECORD)
 
     @property
     def review_updates(self) -> DataFrame:
         """Parquet files in ``review_updates``."""
         return read_arrivals(self.spark, f"{self.folder}/review_updates", raw.REVIEW_UPDATE)
 
-    def _json(self, source: str) -> DataFrame:
-        return accepted_records(read_arrivals(self.spark, f"{self.folder}/{source}", raw.TEXT_LINE, "text"), source)
+    def follow_rejects(self, source: str, store: ParquetStore, interval: str | None = None) -> StreamingQuery:
+        """Append the bad records of ``checkin``, ``review`` or ``tip`` to that source's quarantine, each once."""
+        if source == "tip":
+            table, rejects = quarantine_of(DELIVERED_TIP), rejected_records(self._tip_records())
+        else:
+            table, rejects = quarantine_of(JSON_SOURCES[source].table), rejected_lines(self._lines(source), source)
+        return start_batches(f"{source}_rejects", rejects, partial(store.append, table), store, interval)
+
+    def _lines(self, source: str) -> DataFrame:
+        return read_arrivals(self.spark, f"{self.folder}/{source}", raw.TEXT_LINE, "text")
+
+    def _tip_records(self) -> DataFrame:
+        reader = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+        return read_csv_delivery(reader, f"{self.folder}/tip", raw.TIP)

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import time_of
 from starmart.operators.joins import found_in, lookup, missing_from
 from starmart.operators.reshape import union_all
-from starmart.schemas.table import DATE, STRING, TIMESTAMP, Table, record
-from starmart.scratch import materialize, materialize_measured
+from starmart.schemas.table import DATE, STRING, TIMESTAMP, Partitioning, Table, record
+from starmart.scratch import materialize
 from starmart.sources.parquet_store import ParquetStore
 from starmart.streaming.batches import start_batches
 
@@ -27,7 +27,7 @@ TIP_REVIEW_MATCHES = Table(
 SEEN_POSTS = Table(
     "seen_posts",
     record(user_id=STRING, business_id=STRING, posted_at=TIMESTAMP, day=DATE, review_id=STRING),
-    sort_by=("day",),
+    partitioning=Partitioning("day", "year(day) * 100 + month(day)"),
 )
 
 _WRITER_AND_BUSINESS = ("user_id", "business_id")
@@ -39,14 +39,11 @@ def follow_tip_matches(
     """Append each review within a week after a tip to ``tip_review_matches``, once, whichever arrives first."""
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        arrived, span = materialize_measured(
-            batch.distinct(),
-            first=F.unix_date(F.min("day")) - MATCH_WITHIN.days,
-            last=F.unix_date(F.max("day")) + MATCH_WITHIN.days,
-        )
-        in_reach = F.col("day").between(*(F.date_from_unix_date(F.lit(span[end])) for end in ("first", "last")))
+        arrived = materialize(batch.distinct())
+        ends = F.array(F.date_sub("day", MATCH_WITHIN.days), F.date_add("day", MATCH_WITHIN.days))
+        in_reach = store.read_touched(SEEN_POSTS, arrived.select(F.explode(ends).alias("day")))
         pairs = arrived.select(*_WRITER_AND_BUSINESS).distinct()
-        seen = materialize(found_in(store.read_or_empty(SEEN_POSTS).where(in_reach), pairs, *_WRITER_AND_BUSINESS))
+        seen = materialize(found_in(in_reach, pairs, *_WRITER_AND_BUSINESS))
         new = missing_from(arrived, seen, *SEEN_POSTS.columns)
         matches = _matches(new, new.unionByName(seen)).unionByName(_matches(seen, new))
         # The matches go first: until the posts are written too, a replay still finds them new.

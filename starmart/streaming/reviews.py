@@ -13,7 +13,7 @@ from starmart.functions.ratings import mean_stars, summed_totals
 from starmart.operators.joins import found_in, lookup
 from starmart.plans.history import newer_than
 from starmart.plans.staging import staged_reviews
-from starmart.schemas.table import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, Table, record
+from starmart.schemas.table import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, Partitioning, Table, record
 from starmart.scratch import materialize
 from starmart.sources.parquet_store import ParquetStore
 from starmart.streaming.batches import add_to_totals, start_batches
@@ -33,12 +33,14 @@ CURRENT_REVIEWS = Table(
         city=STRING,
     ),
     key=("review_id",),
+    partitioning=Partitioning.by_hash("review_id"),
 )
 
 CITY_REVIEW_WINDOWS = Table(
     "city_review_windows",
     record(state=STRING, city=STRING, window_start=DATE, review_count=BIGINT, rated_count=BIGINT, star_sum=DOUBLE),
     key=("state", "city", "window_start"),
+    partitioning=Partitioning("window_start", "year(window_start) * 100 + month(window_start)"),
 )
 
 # The record by which each review currently counts towards a business's rating.
@@ -46,6 +48,7 @@ COUNTED_REVIEWS = Table(
     "counted_reviews",
     record(review_id=STRING, delivered_at=TIMESTAMP, update_id=BIGINT, business_id=STRING, stars=DOUBLE),
     key=("review_id",),
+    partitioning=Partitioning.by_hash("review_id"),
 )
 
 # Whole counts per star value, unlike a floating-point sum, can be taken back exactly when a review is edited.
@@ -53,6 +56,7 @@ STAR_COUNTS = Table(
     "business_star_counts",
     record(business_id=STRING, stars=DOUBLE, review_count=BIGINT),
     key=("business_id", "stars"),
+    partitioning=Partitioning.by_hash("business_id"),
 )
 
 # Spark aligns windows with 1 January 1970, a Thursday.
@@ -66,7 +70,7 @@ def follow_current_reviews(
     places = businesses.select("business_id", F.lit(True).alias("business_known"), *PLACE)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        fresh = newer_than(batch, store.read_or_empty(CURRENT_REVIEWS), "review_id")
+        fresh = newer_than(batch, store.read_touched(CURRENT_REVIEWS, batch), "review_id")
         placed = lookup(fresh, places, "business_id", "left").fillna({"business_known": False})
         store.upsert(CURRENT_REVIEWS, placed, label=label)
 
@@ -111,7 +115,7 @@ def follow_business_ratings(updates: DataFrame, store: ParquetStore, interval: s
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         ids = batch.select("review_id").distinct()
-        counted = materialize(found_in(store.read_or_empty(COUNTED_REVIEWS), ids, "review_id"))
+        counted = materialize(found_in(store.read_touched(COUNTED_REVIEWS, ids), ids, "review_id"))
         fresh = newer_than(batch, counted, "review_id")
         replaced = found_in(counted, fresh, "review_id")
         changes = fresh.withColumn("change", F.lit(1)).unionByName(replaced.withColumn("change", F.lit(-1)))

@@ -25,13 +25,14 @@ SCHEMAS = {
     "business_updates": raw.BUSINESS_UPDATE,
     "user_updates": raw.USER_UPDATE,
     "review_updates": raw.REVIEW_UPDATE,
+    "deletions": raw.DELETION,
     "json_lines": raw.JSON_LINE,
     "tip_csv": raw.CSV_RECORD,
 }
 
 
 def write_export(folder: Path, **tables: list[dict]) -> str:
-    """Write all ten tables; absent fields are null and absent tables empty."""
+    """Write all the tables; absent fields are null and absent tables empty."""
     assert set(tables) <= set(SCHEMAS)
     for name, schema in SCHEMAS.items():
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), folder / f"{name}.parquet")
@@ -87,7 +88,7 @@ _BAD_LINES = ["", "  ", "\t", "plain text", "{", "null", "[]", "5", "{}", "{} {}
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """All ten tables, drawn from small pools of awkward values so that keys, places and times collide."""
+    """All the tables, drawn from small pools of awkward values so that keys, places and times collide."""
     draw = _OddRecords(seed)
     reviews = [f"r{number}" for number in range(500)]
     tips = [draw.tip() for _ in range(150)]
@@ -102,6 +103,12 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "review_updates": draw.updates(draw.review, [*reviews[:60], "new 1", "new 2", "new 3"], 120),
         "json_lines": [{"line_id": number, **draw.json_line()} for number in range(240)],
         "tip_csv": [{"record_id": number, "record": draw.csv_record(tip)} for number, tip in enumerate(tips)],
+        "deletions": draw.deletions(
+            business=[*_BUSINESS_IDS[1:8], "new business", "u0"],
+            user=[*_USER_IDS[1:15:2], "new user", "nobody"],
+            review=[*reviews[40:80], "new 1", "R0"],
+            User=["u0"],
+        ),
     }
 
 
@@ -185,6 +192,10 @@ class _OddRecords(random.Random):
         versions = [make(record_id) for record_id in ids * 2]
         return self.with_repeats([update(n, self.randint(1, 9), **self.choice(versions)) for n in range(count)])
 
+    def deletions(self, **ids: list[str]) -> list[dict]:
+        named = [{"entity": entity, "entity_id": entity_id} for entity, own in ids.items() for entity_id in own]
+        return self.with_repeats([update(n, self.randint(5, 9), **notice) for n, notice in enumerate(named * 2)])
+
     def json_line(self) -> dict:
         record_id = self.choice(["x"] * 9 + [None])
         records = {

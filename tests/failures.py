@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from starmart.schemas.table import Table
 from starmart.sources.parquet_store import ParquetStore
 
 
@@ -20,12 +17,11 @@ class DyingStore(ParquetStore):
 
     dies_at: tuple[str, ...] = ()
 
-    def save_files(self, table: Table, rows: DataFrame, folder: str) -> None:
+    def mark_complete(self, folder: str) -> None:
         if all(part in folder for part in self.dies_at):
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
             raise Killed(folder)
-        super().save_files(table, rows, folder)
+        super().mark_complete(folder)
 
 
 def dying(store: ParquetStore, table_name: str, label: str = "") -> DyingStore:
-    return DyingStore(store.spark, store.root, dies_at=(f"/{table_name}/", label))
+    return DyingStore(**vars(store), dies_at=(f"/{table_name}/", label))

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from starmart.cli import main
+from starmart.schemas.staging import DELIVERED_VISIT, USER, quarantine_of
 from starmart.sources.csv_files import CsvDialect
+from starmart.sources.parquet_store import ParquetStore
 from starmart.streaming.matching import TIP_REVIEW_MATCHES
 from starmart.streaming.reviews import CITY_REVIEW_WINDOWS, CURRENT_REVIEWS, STAR_COUNTS
 from tests.comparison import assert_rows
@@ -50,11 +52,15 @@ def test_from_export_files_through_deliveries_to_sql(spark, export, run, tmp_pat
     run("stage", users="users", reviews="reviews", target="staging")
     run("load", businesses="businesses", checkins="checkins", staging="staging", target="warehouse")
     run("extend", businesses="businesses", tips="tips", staging="staging", target="warehouse")
-    run("merge", "--history", data=export.folder, staging="staging", target="warehouse")
+    run("merge", "--history", "--deletions", data=export.folder, staging="staging", target="warehouse")
+    run("merge-duplicates", target="warehouse")
+    run("erase", data=export.folder, staging="staging", target="warehouse")
     run("ingest", "checkin", files="inbox/checkin", target="staging")
     run("merge-visits", "--label=monday", files="inbox/checkin", target="warehouse")
     run("follow", "visits", inbox="inbox", data=export.folder, target="warehouse")
     run("verify", warehouse="warehouse")
+    quarantined = ParquetStore(spark, str(tmp_path / "warehouse")).read(quarantine_of(DELIVERED_VISIT))
+    assert_rows(quarantined, [("malformed", "{")] * 2)
     statement = """
         SELECT city, avg(stars) AS stars, (SELECT sum(visit_count) FROM fact_checkin) AS visits,
                (SELECT max(text) FROM fact_tip) AS tip, (SELECT count(*) FROM dim_category) AS categories
@@ -91,6 +97,13 @@ def test_staging_and_warehouse_in_a_database(export, run, database_url, capsys):
     assert "|Old Town|1 " in capsys.readouterr().out
 
 
+def test_a_layout_file_names_the_sources_fields(export, run, store, tmp_path):
+    (tmp_path / "members").write_text('{"user_id": "u", "joined": "2019-05-06"}')
+    (tmp_path / "layout").write_text(json.dumps({"fields": {"user": {"member_since": "joined"}}}))
+    run("stage", users="members", reviews="reviews", target=store.root, layout="layout")
+    assert str(store.read(USER).first().member_since) == "2019-05-06"
+
+
 def test_a_query_prints_its_result(export, run, capsys):
     run("query", "geo_visits", data=export.folder)
     assert "Old Town" in capsys.readouterr().out

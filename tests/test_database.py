@@ -7,16 +7,21 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from starmart.jobs.controls import monthly_totals, table_totals
+from starmart.jobs.controls import monthly_totals, refusal_totals, table_totals, user_totals
 from starmart.jobs.load import load_warehouse
 from starmart.jobs.staging import stage
+from starmart.jobs.tables import extend_warehouse
 from starmart.plans.dimensions import calendar
+from starmart.plans.staging import elite_years, staged_tips
 from starmart.plans.warehouse import WarehouseSources
+from starmart.schemas import raw
 from starmart.schemas.staging import ELITE, STAGING_TABLES
-from starmart.schemas.warehouse import DIM_DATE, FACT_CHECKIN
+from starmart.schemas.warehouse import DIM_DATE, DIM_LOCATION, DIM_USER, EXTENSION_TABLES, FACT_CHECKIN, LOAD_ORDER
 from starmart.sources.database import DatabaseStore
 from starmart.sources.export import Export
+from starmart.sources.foreign import SourceLayout
 from tests.comparison import assert_rows
 
 
@@ -71,3 +76,81 @@ def test_rows_of_a_task_that_ran_twice_are_stored_once(spark, database, monkeypa
     monkeypatch.setattr(DatabaseStore, "_send", send_twice)
     getattr(database, write)(table, spark.createDataFrame([row], table.schema))
     assert_rows(database.read(table), [row])
+
+
+@pytest.fixture
+def foreign_sources(database, tmp_path):
+    """Loads from tables made with plain DDL and from files, all under names of their own."""
+    counters = ", ".join(f'"{name}" BIGINT' for name in ("review_count", "fans", *raw.REACTIONS, *raw.COMPLIMENTS))
+    for statement in (
+        f"""CREATE TABLE "members" ("user_id" VARCHAR(22), "name" VARCHAR(70), "joined" DATE,
+            "average_stars" DOUBLE, {counters})""",
+        """INSERT INTO "members" ("user_id", "joined") VALUES ('0', '2019-05-06'), ('U', NULL), ('v', NULL)""",
+        """CREATE TABLE "friend" ("user_id" VARCHAR(22), "friend_id" VARCHAR(22), "chunk" INT)""",
+        """INSERT INTO "friend" VALUES ('0', 'v', NULL), ('0', 'v', -2147483648), ('0', 'U', 7), ('v', '0', 9)""",
+        """CREATE TABLE "elite" ("user_id" VARCHAR(22), "year" INT)""",
+        """INSERT INTO "elite" VALUES ('U', 2020), ('U', NULL), (NULL, 2020)""",
+        """CREATE TABLE "review" ("review_id" VARCHAR(22), "user_id" VARCHAR(22), "business_id" VARCHAR(22),
+            "stars" DOUBLE, "useful" BIGINT, "funny" BIGINT, "cool" INT, "text" CLOB, "date" DATE)""",
+        """INSERT INTO "review" VALUES ('r', '0', 'b', 4, 1, 2, 3, 'fine', '2020-01-02')""",
+    ):
+        database.execute(statement)
+    (tmp_path / "businesses").write_text('{"business_id": "a"}\n{"business_id": "b", "zip": "01000"}\n')
+    (tmp_path / "checkins").write_text("")
+
+    def sources(**fields):
+        fields = {"user": {"member_since": "joined"}, "business": {"postal_code": "zip"}, **fields}
+        layout = SourceLayout(fields, tables={"user": "members"}, split_columns={"friend": "chunk"})
+        return WarehouseSources.from_staging(f"{tmp_path}/businesses", f"{tmp_path}/checkins", database, layout)
+
+    return sources
+
+
+def test_another_tools_tables_are_loaded_in_parallel_under_their_own_names(foreign_sources, database, store):
+    load_warehouse(foreign_sources(), store)
+    writer = ("0", date(2019, 5, 6), 3, 0, 1, date(2020, 1, 2), 1)
+    assert_rows(user_totals(store), [writer, ("U", None, 0, 2, 0, None, 0), ("v", None, 1, 0, 0, None, 0)])
+    for name, column in (("members", "user_id"), ("friend", "chunk")):
+        assert database.read_foreign(name, column).select(F.spark_partition_id()).distinct().count() == 3
+
+
+def test_a_mapped_name_that_its_source_lacks_is_refused(foreign_sources):
+    for fields in ({"user": {"member_since": "absent"}}, {"business": {"city": "absent"}}, {"user": {"absent": "x"}}):
+        with pytest.raises(ValueError, match="absent"):
+            foreign_sources(**fields)
+
+
+def test_the_named_driver_class_is_loaded(database):
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException: no.such.Driver"):
+        replace(database, properties={"driver": "no.such.Driver"}).exists(DIM_DATE)
+
+
+def test_a_validated_load_leaves_constraints_that_outlast_reloads(spark, odd_dir, database, store):
+    sources = WarehouseSources.from_export(Export(spark, odd_dir))
+    for target, tables in ((store, LOAD_ORDER), (database, LOAD_ORDER), (database, LOAD_ORDER), (database, [DIM_USER])):
+        load_warehouse(sources, target, tables=tables, validate=True)
+    assert_rows(refusal_totals(database), refusal_totals(store).collect())
+    assert all(database.read_foreign(table.name, table.key[0]).columns == table.columns for table in LOAD_ORDER)
+
+    def add_location(key, city):
+        database.append(DIM_LOCATION, spark.createDataFrame([(key, "x", "", "", "", city)], DIM_LOCATION.schema))
+
+    add_location(-1, "🙂" * 50)
+    for city, complaint in (("x" * 51, "check constraint"), (None, "cannot accept a NULL")):
+        with pytest.raises(Py4JJavaError, match=complaint):
+            add_location(-2, city)
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.execute('DELETE FROM "dim_user"')
+
+
+def test_an_extension_in_a_database_equals_one_in_files(spark, odd_dir, database, store):
+    export = Export(spark, odd_dir)
+    for target in (database, store):
+        load_warehouse(WarehouseSources.from_export(export), target)
+    for target in (store, database, database):
+        sizes = extend_warehouse(export.businesses, elite_years(export.users), staged_tips(export.tips), target)
+    assert all(row.rows_before == row.rows_after for row in sizes.collect())
+    for table in (DIM_DATE, *EXTENSION_TABLES):
+        assert_rows(database.read(table), store.read(table).collect())
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.execute('UPDATE "fact_tip" SET "user_key" = -1')

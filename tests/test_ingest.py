@@ -7,13 +7,16 @@ from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from starmart.jobs.ingest import audit_lines, ingest_json, ingest_tips
 from starmart.schemas import raw
-from starmart.schemas.staging import REJECTED_LINES, quarantine_of
+from starmart.schemas.staging import DELIVERED_REVIEW, DELIVERED_TIP, REJECTED_LINES, quarantine_of
 from starmart.sources.csv_files import CsvDialect, read_csv
 from starmart.sources.export import Export
 from starmart.sources.json_lines import field_kinds, read_json
+from starmart.streaming.batches import await_all, start_batches
+from starmart.streaming.inbox import Inbox
 from tests.comparison import assert_rows
 
 BAD_BUSINESS_LINES = {
@@ -21,6 +24,7 @@ BAD_BUSINESS_LINES = {
     '{"business_id": "a"} trailing': "malformed",
     '{"business_id": "a"},{"business_id": "b"}': "malformed",
     '{"business_id": "a"},{}]}': "malformed",
+    '{"business_id": "a"},{"_end_of_line":""}]} junk': "malformed",
     '[{"business_id": "a"}]': "malformed",
     "{'business_id': 'a'}": "malformed",
     '{"business_id": "a",}': "malformed",
@@ -59,6 +63,11 @@ def test_numbers_and_booleans_in_text_fields_read_as_written(deliver, store):
     assert_rows(stored, [("1E3", "1.50", '"name": 2.0 é', "true")])
 
 
+def test_a_number_under_an_escaped_key_reads_as_written(deliver, store):
+    table = ingest_json(deliver(r'{"review_id": "r", "usefu\u006C": 1.50}'), "review", store)
+    assert_rows(store.read(table).select("useful"), [("1.50",)])
+
+
 def test_a_visit_list_of_several_megabytes_is_unpacked_whole(deliver, store):
     line = json.dumps({"business_id": "a", "date": ", ".join(["2021-12-31 23:59:59"] * 150_000 + ["soon"])})
     visits = store.read(ingest_json(deliver(line), "checkin", store))
@@ -95,6 +104,39 @@ def test_tip_text_survives_and_records_need_five_fields(deliver, store):
     assert_rows(store.read(quarantine_of(table)).select("line"), zip(bad))
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_both_line_ends_give_the_same_tips_to_every_reader(spark, store, tmp_path, ending):
+    (tmp_path / "tip").mkdir()
+    records = ['b,1,,"a\r\nb\nc\rd",u1', 'b,2,,plain,"u2"', "", 'b,3,,"ends\r",', ""]
+    (tmp_path / "tip/file").write_bytes(ending.join(records).encode())
+    expected = [("a\r\nb\nc\rd", "u1"), ("plain", "u2"), ("ends\r", None)]
+
+    streamed = []
+    stream = Inbox(spark, str(tmp_path)).tips.select("text", "user_id")
+    start_batches("tips", stream, lambda batch, _: streamed.extend(batch.collect()), store).awaitTermination()
+    table = ingest_tips(f"{tmp_path}/tip", store)
+    assert streamed == expected and store.read(quarantine_of(table)).isEmpty()
+    for tips in (read_csv(spark, f"{tmp_path}/tip", raw.TIP), store.read(table)):
+        assert tips.count() == len(expected)
+        assert_rows(tips.select("text", "user_id"), expected)
+
+
+def test_a_bad_record_in_a_csv_export_stops_the_job(spark, deliver):
+    with pytest.raises(SparkRuntimeException, match="Malformed CSV record: too,few"):
+        read_csv(spark, deliver("b,1,,fine,u", "too,few"), raw.TIP).select("text").collect()
+
+
+def test_an_inbox_quarantines_each_bad_record_once(spark, store, tmp_path):
+    files = {"tip": "b,1,,fine,u\r\ntoo,few\r\n", "review": '{"review_id": "r"}\n\n{\n'}
+    for source, content in files.items():
+        (tmp_path / source).mkdir()
+        (tmp_path / source / "file").write_bytes(content.encode())
+    for _ in range(2):
+        await_all([Inbox(spark, str(tmp_path)).follow_rejects(source, store) for source in files])
+    assert_rows(store.read(quarantine_of(DELIVERED_TIP)), [("malformed", "too,few")])
+    assert_rows(store.read(quarantine_of(DELIVERED_REVIEW)), [("malformed", "{")])
+
+
 def test_header_and_quoting_are_options(deliver, store):
     dialect = CsvDialect(header=True, separator=";", quote="'", escape="\\", line_separator="\r\n")
     path = deliver(";".join(raw.TIP.names), r"b;1;;'it\'s; fine';u", ending="\r\n")

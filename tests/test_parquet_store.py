@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
-from starmart.schemas.table import INT, STRING, Table, record
+from starmart.schemas.table import INT, STRING, Partitioning, Table, record
+from starmart.sources import parquet_store
 from tests.comparison import assert_rows
 from tests.failures import Killed, dying
 
@@ -67,3 +70,32 @@ def test_half_a_write_is_never_seen(store, scores):
 def test_a_label_cannot_leave_the_table_folder(store, scores):
     with pytest.raises(ValueError, match="label"):
         store.append(SCORES, scores(), "../elsewhere")
+
+
+def test_a_partitioned_table_behaves_like_a_dictionary(store, scores):
+    table, draw, expected = replace(SCORES, partitioning=Partitioning.by_hash("name", 4)), random.Random(1), {}
+    store = replace(store, max_upserts=1)
+    for step in range(14):
+        changed, removed = (draw.sample([None, *"abcde"], draw.randrange(4)) for _ in range(2))
+        rows = scores(*((name, step) for name in changed))
+        if step == 9:
+            store.replace(table, rows)
+            expected.clear()
+        store.upsert(table, rows, scores(*((name, 0) for name in removed)))
+        expected = {name: expected[name] for name in expected.keys() - removed} | dict.fromkeys(changed, step)
+        assert_rows(store.read(table), expected.items())
+    store.remove(table, store.read(table))
+    for _ in range(2):
+        store.compact(table)
+        assert_rows(store.read(table), [])
+
+
+def test_purging_spares_the_files_of_other_runs(store, scores, monkeypatch):
+    store.replace(SCORES, scores(("earlier run", 1)))
+    monkeypatch.setattr(parquet_store, "_written_in_this_run", set())
+    for name in ("superseded", "current"):
+        store.replace(SCORES, scores((name, 1)))
+    own, foreign = store.superseded_folders(SCORES)
+    assert store.purge(SCORES) == [foreign]
+    assert any(Path(foreign).glob("*.parquet")) and not any(Path(own).glob("*.parquet"))
+    assert_rows(store.read(SCORES), [("current", 1)])

@@ -14,7 +14,7 @@ from starmart.operators.reshape import empty_frame
 from starmart.plans.history import latest_updates
 from starmart.plans.warehouse import WarehouseSources, build_warehouse
 from starmart.quality import queries as quality
-from starmart.schemas.warehouse import DIM_BUSINESS, DIM_USER
+from starmart.schemas.warehouse import DIM_BUSINESS, DIM_USER, FACT_CHECKIN
 from starmart.sources.export import Export
 
 
@@ -78,3 +78,13 @@ def test_visits_are_counted_in_the_task_that_unpacks_them(cluster, sample_dir, p
     spreading_long_lists, counting = ["Generate", "Exchange", "Union"], ["Generate", "HashAggregate", "Exchange"]
     kept = {*spreading_long_lists, *counting}
     assert [step for step in steps if step in kept] == [*spreading_long_lists, *counting, "HashAggregate"]
+
+
+def test_visit_lists_meet_their_businesses_in_one_join(cluster, sample_dir, plan_of):
+    built = build_warehouse(WarehouseSources.from_export(Export(cluster, sample_dir)))
+    assert len(re.findall(r"^\(\d+\) \w+Join", plan_of(built[FACT_CHECKIN]), re.M)) == 1
+
+
+def test_the_review_mart_shuffles_the_fact_twice(cluster, sample_dir, plan_of):
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan_of(analytics.mart_reviews(cluster, sample_dir)), re.M)
+    assert sum("review_id" in columns for columns in shuffled) == 2

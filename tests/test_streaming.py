@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,10 +13,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from starmart.jobs.tables import load_businesses
+from starmart.jobs.merge import merge_visits
+from starmart.jobs.tables import load_businesses, load_checkins
 from starmart.plans.views import resolved_fact
 from starmart.schemas import raw
 from starmart.schemas.warehouse import FACT_CHECKIN
+from starmart.sources.parquet_store import ParquetStore
 from starmart.streaming import matching, reviews, visits
 from starmart.streaming.batches import read_arrivals
 from tests.comparison import assert_rows
@@ -22,6 +26,11 @@ from tests.exports import update
 from tests.failures import dying
 
 
+@pytest.fixture(params=[ParquetStore.max_loose_bytes, 0], ids=["small", "partitioned"])
+def store(request, spark, tmp_path):
+    return ParquetStore(spark, str(tmp_path / "store"), max_loose_bytes=request.param)
+
+
 @pytest.fixture
 def site(make_export):
     return make_export(raw_business=[{"business_id": "b", "state": "AA"}], raw_user=[{"user_id": "u"}])
@@ -114,3 +123,29 @@ def test_tips_and_reviews_match_once_whichever_comes_first(store, feed):
     first, second = datetime(2021, 1, 1, 12), datetime(2021, 1, 8, 12, 0, 1)
     matches = store.read(matching.TIP_REVIEW_MATCHES).select("review_id", "tip_at")
     assert_rows(matches, [("last", first), ("at once", first), ("late", second)])
+
+
+@pytest.mark.parametrize("store", [0], indirect=True)
+def test_a_batch_with_one_very_late_row_reads_and_compacts_only_its_own_months(spark, site, store):
+    def visits_on(*days):
+        return spark.createDataFrame([("b", ",".join(days))], raw.CHECKIN)
+
+    load_businesses(site.businesses, store)
+    load_checkins(visits_on(*(f"{year}-06-01" for year in range(2012, 2022))), store)
+    store.compact(FACT_CHECKIN)
+    files = Path(store.root, FACT_CHECKIN.name).rglob("*.parquet")
+    untouched = {path: path.read_bytes() for path in files if not re.search("part=20(12|21)06", str(path))}
+    # Reading any other month now fails.
+    for path in untouched:
+        path.write_bytes(b"spoiled on purpose for the test")
+
+    for label in ("first", "second"):
+        merge_visits(visits_on("2012-06-01", "2021-06-02"), store, label)
+    store.compact(FACT_CHECKIN)
+    latest = max(Path(store.root, FACT_CHECKIN.name).iterdir())
+    assert {path.name for path in latest.glob("part=*")} == {"part=201206", "part=202106"}
+
+    for path, content in untouched.items():
+        path.write_bytes(content)
+    counts = {year * 10_000 + 601: 1 for year in range(2012, 2022)} | {20120601: 3, 20210602: 2}
+    assert_rows(store.read(FACT_CHECKIN).select("date_key", "visit_count"), counts.items())

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,12 +48,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts with surrogates for their personal data.
 
-    The key is the session's ``spark.starmart.surrogates.secret``. A session without one gets a random key, so its
-    surrogates agree with each other but with those of no other session.
+    The key is the session's ``spark.starmart.surrogates.secret``. Without one it is a digest of the original texts,
+    which a reader of the result cannot compute. Set the key to get the same surrogates in several corpora.
     """
-    if not spark.conf.get(SURROGATE_KEY_SETTING, None):
-        spark.conf.set(SURROGATE_KEY_SETTING, os.urandom(32).hex())
-    return replace_personal_data(read_documents(spark, data_dir), spark.conf.get(SURROGATE_KEY_SETTING).encode())
+    documents = read_documents(spark, data_dir)
+    digests = (F.sum(F.xxhash64(F.lit(salt), "text").cast("decimal(20)")) for salt in range(4))
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None) or str(tuple(documents.agg(*digests).first()))
+    return replace_personal_data(documents, key.encode())
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import found_in, missing_from
-from starmart.operators.reshape import spread
-from starmart.scratch import materialize
+from starmart.scratch import hadoop_path, materialize
 
+_SMALL_TABLE_BYTES = 64 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -20,8 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``, in enough partitions for every core."""
-    return spread(read_table(spark, data_dir, "documents"))
+    """The table ``documents``. A few small files, which one task each would read, are dealt over all cores."""
+    documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    file_system, path = hadoop_path(spark, f"{data_dir}/documents.parquet")
+    if len(documents.inputFiles()) < cores and file_system.getContentSummary(path).getLength() < _SMALL_TABLE_BYTES:
+        return documents.repartition(cores)
+    return documents
 
 
 def one_per_id(documents: DataFrame, *others: str) -> DataFrame:

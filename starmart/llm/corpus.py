@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,13 @@ from starmart.operators.joins import found_in, missing_from
 from starmart.scratch import hadoop_path, materialize
 
 _SMALL_TABLE_BYTES = 64 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# By default Spark keeps shuffle files until a garbage collection, so a job's disk use would be the sum of its steps.
+# And it hands Python 64 MB at a time, of which each side holds several copies.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,17 +51,13 @@ def one_per_id(documents: DataFrame, *others: str) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``materialize`` the rows on shared storage, and free the shuffle files that made them at once.
-
-    Spark otherwise keeps those until a garbage collection, so a job's disk use would be the sum of its steps.
-    """
+    """``materialize`` the rows on shared storage, in small batches, and free their shuffle files at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as restoring:
+        for name, value in _STEP_SETTINGS.items():
+            restoring.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def text_bytes(documents: DataFrame) -> int:

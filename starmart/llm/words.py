@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _SPACE = ord(" ")
+# Hashing needs some twenty times the text's size, which at this size stays in the processor's cache.
+_BYTES_AT_ONCE = 1 << 18
 # The increment and the two multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _GAMMA, _FIRST_MIX, _SECOND_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -78,6 +80,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_words(texts: pa.Array | pa.ChunkedArray, reading: bytes = BY_WHITESPACE) -> Lists:
     """The hashes of each text's words, in order. A null text has none."""
+    stretches = bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_AT_ONCE)
+    parts = [_hash_words(texts[rows], reading) for rows in list(stretches) or [slice(0)]]
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Lists(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+
+def _hash_words(texts: pa.Array | pa.ChunkedArray, reading: bytes) -> Lists:
     encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
     data = b" ".join([b"", *encoded, b" " * 8]).translate(reading)
     in_word = np.frombuffer(data, np.uint8) != _SPACE

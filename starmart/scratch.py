@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -50,12 +50,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch folders that this thread made in the block. For jobs that never end."""
-    made: list[str] = []
+def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, remove the scratch folders that this thread made in the block.
+
+    Yields a function that exempts one of the block's results of ``materialize``, and returns it.
+    """
+    outer, made = _made_in_block.get(), []
+
+    def keep(step: DataFrame) -> DataFrame:
+        made.remove(_step_folders[step])
+        if outer is not None:
+            outer.append(_step_folders[step])
+        return step
+
     token = _made_in_block.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_block.reset(token)
         for folder in made:

@@ -42,3 +42,11 @@ def test_releasing_removes_only_what_was_materialized(spark, tmp_path):
     step_files = [Path(path.removeprefix("file:")) for path in step.inputFiles()]
     release(given, step)
     assert given.count() == 5 and not any(path.exists() for path in step_files)
+
+
+def test_a_kept_step_outlives_its_own_block_but_not_the_one_around_it(spark):
+    with temporary_scratch(spark):
+        with temporary_scratch(spark) as keep:
+            kept = keep(materialize(materialize(spark.range(5))))
+        assert kept.count() == 5
+    assert not any(Path(path.removeprefix("file:")).exists() for path in kept.inputFiles())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import one_per_id, share_count, stored
-from starmart.llm.parcels import as_cells, pack, shard_of, sum_by_key, unpack
+from starmart.llm.parcels import as_cells, group_positions, pack, shard_of, sum_by_key, unpack
 from starmart.llm.words import Lists, hash_words, ngram_hashes, owners_and_ranks, run_starts, text_slices
 from starmart.operators.reshape import union_all
 
@@ -108,7 +108,7 @@ def _count(chunks: _Chunks, order: int, least: int) -> NgramCounts:
     def add_up(parcels: pa.Table) -> pa.Table:
         keys, counts = sum_by_key(unpack(parcels["keys"], np.uint64), unpack(parcels["counts"], np.uint32))
         keys, counts = keys[counts >= least], counts[counts >= least]
-        return pa.table({"shard": parcels["shard"][:1], "keys": as_cells([keys]), "counts": as_cells([counts])})
+        return pa.table(pack(shard_of(keys, shards), keys=keys, counts=counts))
 
     shards = share_count(chunks.documents.sparkSession, chunks.n_words, _NGRAMS_PER_SHARD)
     by_length = (chunks.exploded(length, shards).groupBy("shard") for length in range(1, order + 1))
@@ -122,12 +122,11 @@ def _join(exploded: DataFrame, table: DataFrame) -> DataFrame:
     def look_up(parcels: pa.Table, shard: pa.Table) -> pa.Table:
         keys = np.append(unpack(shard["keys"], np.uint64), np.uint64(np.iinfo(np.uint64).max))
         counts = np.append(unpack(shard["counts"], np.int64), 0)
-        answers = []
-        for cell in parcels["keys"]:
-            asked = np.frombuffer(cell.as_buffer(), np.uint64)
-            places = np.searchsorted(keys, asked)
-            answers.append(np.where(keys[places] == asked, counts[places], 0))
-        return pa.table({"chunk": parcels["chunk"], "shard": parcels["shard"], "counts": as_cells(answers)})
+        asked = unpack(parcels["keys"], np.uint64)
+        places = np.searchsorted(keys, asked)
+        lengths = pc.binary_length(parcels["keys"]).to_numpy() // asked.itemsize
+        answers = as_cells(np.where(keys[places] == asked, counts[places], 0), lengths)
+        return pa.table({"chunk": parcels["chunk"], "shard": parcels["shard"], "counts": answers})
 
     both = exploded.groupBy("shard").cogroup(table.groupBy("shard"))
     return both.applyInArrow(look_up, "chunk long, shard long, counts binary")
@@ -170,17 +169,20 @@ def _score(chunks: _Chunks, model: NgramCounts, discount: float, leave_out: bool
 
 def _ngrams(words: Lists, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each n-gram inside a document, and the position of its last word."""
-    ends = np.flatnonzero(owners_and_ranks(words.lengths)[1] >= length - 1)
+    has_context = np.ones(len(words.values) + length, bool)
+    has_context[words.offsets[:, None] + np.arange(length - 1)] = False
+    ends = np.flatnonzero(has_context[: len(words.values)])
     return ngram_hashes(words.values, length)[ends - (length - 1)], ends
 
 
 def _counts_by_last_word(words: Lists, length: int, answered: np.ndarray, owners: np.ndarray | None) -> np.ndarray:
     """The count of the n-gram that each word ends. Given the words' ``owners``, their own documents don't count."""
     grams, ends = _ngrams(words, length)
-    numbers = np.unique(grams, return_inverse=True)[1]
-    counts = np.zeros(len(words.values), np.int64)
-    counts[ends] = answered[numbers]
+    order, is_first = group_positions(grams)
+    found, ends = answered[np.cumsum(is_first) - 1], ends[order]
     if owners is not None:
-        _, alike, own = np.unique(owners[ends] * len(answered) + numbers, return_inverse=True, return_counts=True)
-        counts[ends] -= own[alike]
+        own = np.diff(np.flatnonzero(is_first | run_starts(owners[ends])), append=len(ends))
+        found -= np.repeat(own, own)
+    counts = np.zeros(len(words.values), np.int64)
+    counts[ends] = found
     return counts

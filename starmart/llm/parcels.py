@@ -1,15 +1,18 @@
 """Shuffling billions of tiny records as a few rows.
 
 A Spark row costs several times the bytes and the time of the eight-byte hash in it. So a task packs all of its
-records for one shard into one row, a parcel, with a binary cell per column.
+records for one shard into one row, a parcel, with a binary cell per column. The more shards there are, the smaller
+the parcels get, down to a row per record, so nothing here works parcel by parcel.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
-from starmart.llm.words import run_starts
+from starmart.llm.words import offsets_of, run_starts
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -21,18 +24,25 @@ def pack(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One parcel for each ``shard`` that has records. Its records keep their order."""
     order = np.argsort(shard, kind="stable")
     starts = np.flatnonzero(run_starts(shard[order]))
-    cells = {name: as_cells(np.split(values[order], starts)[1:]) for name, values in columns.items()}
+    lengths = np.diff(starts, append=len(order))
+    cells = {name: as_cells(values[order], lengths) for name, values in columns.items()}
     return pa.record_batch({"shard": pa.array(shard[order[starts]], pa.int64()), **cells})
 
 
-def as_cells(arrays: list[np.ndarray]) -> pa.Array:
-    """A binary cell for each array."""
-    return pa.array([values.tobytes() for values in arrays], pa.binary())
+def as_cells(values: np.ndarray, lengths: Sequence[int]) -> pa.Array:
+    """The values cut into binary cells, with so many in each."""
+    offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(values)])
 
 
-def unpack(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
+def unpack(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The values in a column of parcels, end to end."""
-    return np.frombuffer(b"".join(cells.to_pylist()), dtype)
+    stretches = []
+    for chunk in filter(len, pa.chunked_array(cells, pa.binary()).chunks):
+        _, offsets, data = chunk.buffers()
+        start, end = np.frombuffer(offsets, np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
+        stretches.append(data[start:end])
+    return np.frombuffer(b"".join(stretches), dtype)
 
 
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,3 +50,13 @@ def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     order = np.argsort(keys)
     starts = np.flatnonzero(run_starts(keys[order]))
     return keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
+def group_positions(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the keys, ordered by key and then by position, and whether each is the first of its key.
+
+    These two vectorized sorts are faster than numpy's one stable sort.
+    """
+    order = np.argsort(keys)
+    is_first = run_starts(keys[order])
+    return np.sort((np.cumsum(is_first) << 32) + order) & 0xFFFFFFFF, is_first

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import one_per_id, stored
+from starmart.llm.parcels import group_positions
 from starmart.llm.postings import Segment
-from starmart.llm.words import BY_PUNCTUATION, Lists, hash_words, offsets_of, run_starts, text_slices
+from starmart.llm.words import BY_PUNCTUATION, Lists, hash_words, offsets_of, text_slices
 from starmart.operators.reshape import union_all
 
 _POSTINGS = "segment long, term long, positions array<int>, doc_ids array<long>"
@@ -107,10 +108,8 @@ class PhraseIndex:
 def _invert(documents: pa.RecordBatch) -> pa.RecordBatch:
     """The rows of one segment, which is named after its first document."""
     words = hash_words(documents["text"], BY_PUNCTUATION)
-    order = np.argsort(words.values)
-    is_first = run_starts(words.values[order])
-    terms = words.values[order[is_first]].view(np.int64)
-    positions = np.sort((np.cumsum(is_first) << 32) + order).astype(np.int32)
+    positions, is_first = group_positions(words.values)
+    terms = words.values[positions[is_first]].view(np.int64)
 
     offsets = np.append(np.flatnonzero(is_first), [len(positions), len(positions) + len(words.offsets)])
     doc_ids = pa.ListArray.from_arrays([0, len(documents)], documents["doc_id"])
@@ -118,7 +117,7 @@ def _invert(documents: pa.RecordBatch) -> pa.RecordBatch:
         {
             "segment": pa.repeat(documents["doc_id"][0], len(terms) + 1),
             "term": pa.concat_arrays([pa.array(terms), pa.nulls(1, pa.int64())]),
-            "positions": pa.ListArray.from_arrays(offsets, np.append(positions, words.offsets.astype(np.int32))),
+            "positions": pa.ListArray.from_arrays(offsets, np.append(positions, words.offsets).astype(np.int32)),
             "doc_ids": pa.concat_arrays([pa.nulls(len(terms), doc_ids.type), doc_ids]),
         }
     )

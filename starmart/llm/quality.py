@@ -98,7 +98,7 @@ def _train_round(model: SubwordModel, examples: DataFrame, training: Training, r
         ]
         rates = np.linspace(first_rate, last_rate, training.epochs_per_round * len(own), endpoint=False)
         weights = np.concatenate(model.trained(own, rates, training.seed + round_number), axis=None)
-        blocks = as_cells(np.array_split(weights, _MODEL_BLOCKS))
+        blocks = as_cells(weights, [len(block) for block in np.array_split(weights, _MODEL_BLOCKS)])
         return pa.table({"block": range(_MODEL_BLOCKS), "examples": [len(own)] * _MODEL_BLOCKS, "weights": blocks})
 
     def average(copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +107,8 @@ def _train_round(model: SubwordModel, examples: DataFrame, training: Training, r
             counts = batch["examples"].to_numpy()
             total += counts @ unpack(batch["weights"], np.float32).reshape(len(batch), -1)
             n_examples += counts.sum()
-        yield pa.record_batch({"block": batch["block"][:1], "weights": as_cells([np.float32(total / n_examples)])})
+        mean = np.float32(total / n_examples)
+        yield pa.record_batch({"block": batch["block"][:1], "weights": as_cells(mean, [len(mean)])})
 
     copies = examples.groupBy("shard").applyInArrow(train, "block long, examples long, weights binary")
     blocks = copies.groupBy("block").applyInArrow(average, "block long, weights binary").collect()

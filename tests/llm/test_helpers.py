@@ -39,6 +39,8 @@ def test_parcels_keep_the_order_within_a_shard():
     parcels = pack(np.array([3, 1, 3, 1]), values=np.array([10, 20, 30, 40]))
     assert parcels["shard"].to_pylist() == [1, 3]
     assert unpack(parcels["values"], np.int64).tolist() == [20, 40, 10, 30]
+    sliced = pa.chunked_array([parcels["values"][1:], parcels["values"][:0], parcels["values"][:1]])
+    assert unpack(sliced.cast(pa.large_binary()), np.int64).tolist() == [10, 30, 20, 40]
 
 
 def test_running_sums_of_every_length(spark):

@@ -69,9 +69,9 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     load.load_warehouse(sources, target, args.mode, chosen, args.label, args.period, args.validate)
     if isinstance(target, ParquetStore) and FACT_REVIEW in chosen:
         tables.hold_unlinked_reviews(sources.reviews, target, keep_waiting=args.mode == "append")
-    pools_all_unknown = FACT_CHECKIN in chosen and args.mode == "replace" and not (args.period or args.validate)
-    if isinstance(target, ParquetStore) and pools_all_unknown:
-        hold_unlinked_visits(sources.checkins, target)
+    if isinstance(target, ParquetStore) and FACT_CHECKIN in chosen and args.mode == "replace":
+        has_pool = not (args.period or args.validate)
+        hold_unlinked_visits(sources.checkins if has_pool else sources.checkins.limit(0), target)
     return controls.table_totals(target)
 
 

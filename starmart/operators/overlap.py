@@ -80,15 +80,19 @@ def best_overlaps(
 
 
 def _ordinary_pairs(members: DataFrame) -> DataFrame:
-    """Each pair once, with the ordinary groups that it has ``shared`` and its summed ``sizes``."""
+    """Each pair once, with the ordinary groups that it has ``shared``, the item's ``size`` and the summed ``sizes``."""
     meetings = tiled_join(members, members.withColumnsRenamed(_AS_OTHER), ["group"])
-    sizes = F.max(F.col("size") + F.col("other_size")).alias("sizes")
-    return meetings.where(F.col("item") < F.col("other")).groupBy(*_ENDS).agg(F.count("*").alias("shared"), sizes)
+    sizes = [F.max("size").alias("size"), F.max(F.col("size") + F.col("other_size")).alias("sizes")]
+    return meetings.where(F.col("item") < F.col("other")).groupBy(*_ENDS).agg(F.count("*").alias("shared"), *sizes)
 
 
 def _with_shared_hubs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The list that is joined first crosses a shuffle with every pair, so that is the smaller item's."""
+    is_smaller = 2 * F.col("size") <= F.col("sizes")
+    ends = {end: F.when(is_smaller, F.col(end)).otherwise(F.col(opposite)) for end, opposite in zip(_ENDS, _ENDS[::-1])}
     lists = profiles.where(F.size("hubs") > 0).drop("size")
-    listed = lookup(lookup(pairs, lists, "item", "left"), lists.withColumnsRenamed(_AS_OTHER), "other", "left")
+    listed = lookup(pairs.withColumns(ends), lists, "item", "left")
+    listed = lookup(listed, lists.withColumnsRenamed(_AS_OTHER), "other", "left")
     shared_hubs = count_or_zero(F.array_size(F.array_intersect("hubs", "other_hubs")))
     return listed.withColumn("shared", F.col("shared") + shared_hubs)
 

@@ -1,7 +1,7 @@
 """Packing documents into training sequences of fixed length, by best fit under conflicts.
 
-A sequence never holds two documents of one source or of one cluster of duplicates, since a model would learn to
-copy from its neighbours. Only documents longer than a sequence are cut.
+A sequence never holds two documents of one cluster of duplicates, nor by default two of one source, since a model
+would learn to copy from its neighbours. Only documents longer than a sequence are cut.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ _BATCH_BYTES = 1 << 20
 
 
 class _Bin(NamedTuple):
-    """An open sequence: its free tokens, and a bit for each source and each cluster in it."""
+    """An open sequence: its free tokens, and bitmaps of the sources and the clusters in it."""
 
     residual: int
     number: int
@@ -53,7 +53,9 @@ def measure_documents(documents: DataFrame, tokenizer: Tokenizer, shingle_words:
     return sourced.mapInArrow(measure, "doc_id long, source string, cluster_id long, n_tokens long")
 
 
-def pack_best_fit(sizes: DataFrame, capacity: int = 2048, pieces_per_shard: int = 4096) -> DataFrame:
+def pack_best_fit(
+    sizes: DataFrame, capacity: int = 2048, per_source: int = 1, pieces_per_shard: int = 4096
+) -> DataFrame:
     """Place documents, given as distinct ``doc_id`` with ``source``, ``cluster_id`` and ``n_tokens``, in sequences.
 
     A long document is cut into pieces of ``capacity`` tokens and a rest. The pieces are hashed into shards of about
@@ -61,6 +63,9 @@ def pack_best_fit(sizes: DataFrame, capacity: int = 2048, pieces_per_shard: int
     they are placed longest first, ties by id, each in the fullest sequence that has room and no conflict. A null
     source or cluster conflicts with nothing. Documents without tokens get no row, and no rows give no rows.
 
+    A sequence takes at most ``per_source`` pieces of one source. Raise that if one source has so many short documents
+    that the others cannot fill the room beside them.
+
     Returns a row per piece: ``doc_id``, ``source``, ``cluster_id``, its ``token_start`` in the document, its
     ``n_tokens``, and its ``sequence_id`` and ``offset`` in that sequence.
     """
@@ -74,7 +79,7 @@ def pack_best_fit(sizes: DataFrame, capacity: int = 2048, pieces_per_shard: int
     def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")]
         shard = shard.drop_columns("shard").sort_by(order)
-        sources, clusters = (_bits(shard[name].to_pylist()) for name in ("source", "cluster_id"))
+        sources, clusters = _bits(shard["source"].to_pylist(), per_source), _bits(shard["cluster_id"].to_pylist(), 1)
         numbers, offsets = zip(*_place(zip(shard["n_tokens"].to_pylist(), sources, clusters), capacity))
         sequence_ids = [number * shards + key[0].as_py() for number in numbers]
         return shard.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
@@ -116,17 +121,27 @@ def _place(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[tu
     opened = 0
     for size, source, cluster in pieces:
         for at in range(bisect_left(by_residual, (size,)), len(by_residual)):
-            if not (by_residual[at].sources & source or by_residual[at].clusters & cluster):
+            if _admits(by_residual[at].sources, source) and _admits(by_residual[at].clusters, cluster):
                 chosen = by_residual.pop(at)
                 break
         else:
             chosen, opened = _Bin(capacity, opened, 0, 0), opened + 1
         yield chosen.number, capacity - chosen.residual
         if residual := chosen.residual - size:
-            insort(by_residual, _Bin(residual, chosen.number, chosen.sources | source, chosen.clusters | cluster))
+            sources, clusters = _with_one_of(chosen.sources, source), _with_one_of(chosen.clusters, cluster)
+            insort(by_residual, _Bin(residual, chosen.number, sources, clusters))
+
+
+def _bits(values: list[Hashable], per_value: int) -> list[int]:
+    """Bits of its own for each distinct value, one for each time that a bin may hold it; none for null."""
+    bits = {value: (2**per_value - 1) << (at * per_value) for at, value in enumerate(dict.fromkeys(values))}
+    return [0 if value is None else bits[value] for value in values]
+
+
+def _admits(bitmap: int, bits: int) -> bool:
+    return bitmap & bits != bits or not bits
 
 
-def _bits(values: list[Hashable]) -> list[int]:
-    """A bit of its own for each distinct value, and none for null."""
-    bits = {value: 1 << at for at, value in enumerate(dict.fromkeys(values))} | {None: 0}
-    return [bits[value] for value in values]
+def _with_one_of(bitmap: int, bits: int) -> int:
+    free = bits & ~bitmap
+    return bitmap | (free & -free)

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import base64
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -29,7 +29,7 @@ def random_sizes(count):
     ]
 
 
-def brute_force(rows, capacity):
+def brute_force(rows, capacity, per_source=1):
     pieces = [
         (-min(total - start, capacity), doc_id, start, labels)
         for doc_id, *labels, total in rows
@@ -38,13 +38,14 @@ def brute_force(rows, capacity):
     filled, held = [], []
     for negative_size, doc_id, start, labels in sorted(pieces):
         own = {label for label in enumerate(labels) if label[1] is not None}
-        usable = [at for at in range(len(filled)) if filled[at] - negative_size <= capacity and not held[at] & own]
+        roomy = [at for at in range(len(filled)) if filled[at] - negative_size <= capacity]
+        usable = [at for at in roomy if all(held[at][label] < (per_source, 1)[label[0]] for label in own)]
         chosen = max(usable, key=filled.__getitem__, default=len(filled))
         if not usable:
-            filled, held = [*filled, 0], [*held, set()]
+            filled, held = [*filled, 0], [*held, Counter()]
         yield doc_id, start, -negative_size, chosen, filled[chosen]
         filled[chosen] -= negative_size
-        held[chosen] |= own
+        held[chosen].update(own)
 
 
 def assert_sound(placements, capacity):
@@ -59,10 +60,11 @@ def assert_sound(placements, capacity):
     return sum(piece.n_tokens for piece in placements) / len(sequences) / capacity
 
 
-def test_each_piece_gets_the_tightest_compatible_sequence(spark):
+@pytest.mark.parametrize(("capacity", "per_source"), [(100, 1), (400, 3)])
+def test_each_piece_gets_the_tightest_compatible_sequence(spark, capacity, per_source):
     rows = random_sizes(600)
-    packed = pack_best_fit(with_clashing_columns(sizes(spark, rows), "shard", "offset"), capacity=100)
-    assert_rows(packed.drop("source", "cluster_id"), brute_force(rows, 100))
+    packed = pack_best_fit(with_clashing_columns(sizes(spark, rows), "shard", "offset"), capacity, per_source)
+    assert_rows(packed.drop("source", "cluster_id"), brute_force(rows, capacity, per_source))
 
 
 def test_shards_keep_the_rules_and_ignore_the_input_partitioning(spark):

@@ -1,20 +1,21 @@
 """Document fingerprints: a Merkle tree over paragraphs and sections.
 
-A paragraph is a line with the line breaks after it, so the leaves add up to the whole text, and equal roots mean
-equal texts. A section ends at a blank line, and also after every paragraph whose digest starts with one of four
-digits. Content alone decides these cuts, so an insertion leaves the other sections as they were.
+A paragraph is a line with the line breaks after it. A section ends at a blank line, and also after every paragraph
+whose digest starts with one of four digits. Content alone decides these cuts, so an insertion leaves the other
+sections as they were. The leaves below a paragraph are its sentences, so that an edit is located even in a text
+without line breaks. They add up to the whole text, so equal roots mean equal texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import let, running, split_runs, struct_of
 
-_PARAGRAPH = r"[^\n]+\n*|\n+"
+_SENTENCE = r"(?!\z)[^.!?\n]*+[.!?]*+ *+\n*+"
 _SECTION_ENDING_DIGITS = ("0", "1", "2", "3")
 _OTHER_SIDE = -1
 
@@ -32,62 +33,64 @@ def compare_versions(documents: DataFrame, versions: Mapping[str, str]) -> DataF
     """``fingerprint_documents``, and compare each ``text`` with other text columns, given by a name for each.
 
     Adds for each name ``<name>_fingerprint``, the ``likeness`` as ``near_<name>``, and ``<name>_changes``, the
-    paragraphs of ``text`` that the other version lacks.
+    sentences of ``text`` that the other version lacks.
     """
     trees = {f"{name}_tree": merkle_tree(F.col(column)) for name, column in versions.items()}
     compared = fingerprint_documents(documents.withColumns(trees))
     for name in versions:
         own, other, changes = F.col("tree"), F.col(f"{name}_tree"), f"{name}_changes"
-        compared = compared.withColumn(changes, changed_paragraphs(own, other)).withColumns(
+        compared = compared.withColumn(changes, changed_spans(own, other)).withColumns(
             {f"{name}_fingerprint": other["root"], f"near_{name}": likeness(own, other, F.col(changes))}
         )
     return compared.drop(*trees)
 
 
 def merkle_tree(text: Column) -> Column:
-    """A struct of ``root``, ``n_chars`` and ``sections``, each with its ``digest`` and ``paragraphs``."""
-    whole = F.coalesce(text, F.lit(""))
+    """A struct of ``root``, ``n_chars`` and ``sections``, which hold ``paragraphs``, which hold ``sentences``.
 
-    def leaves(paragraphs: Column) -> Column:
-        return F.zip_with(
-            paragraphs,
-            running(F.transform(paragraphs, F.length)),
-            lambda own, end: struct_of(start=end - F.length(own), end=end, digest=_digest("paragraph", own)),
-        )
+    Every node has a ``digest``, and a sentence also its ``start``, its ``end`` and its last ``line_breaks``, up to 2.
+    """
+    whole = F.coalesce(text, F.lit(""))
 
-    def sections(paragraphs: Column, nodes: Column) -> Column:
-        def continues(at: Column) -> Column:
-            first_digit = F.substring(nodes[at - 1]["digest"], 1, 1)
-            return ~(paragraphs[at - 1].endswith("\n\n") | first_digit.isin(*_SECTION_ENDING_DIGITS))
+    def leaf(sentence: Column, end: Column) -> Column:
+        breaks = F.when(sentence.endswith("\n\n"), 2).when(sentence.endswith("\n"), 1).otherwise(0)
+        start = end - F.length(sentence)
+        return struct_of(start=start, end=end, digest=_digest("sentence", sentence), line_breaks=breaks)
 
-        runs = split_runs(nodes, continues)
-        return F.transform(runs, lambda run: struct_of(digest=_parent_digest("section", run), paragraphs=run))
+    def ends_section(paragraph: Column) -> Column:
+        before_blank_line = F.element_at(paragraph["sentences"], -1)["line_breaks"] == 2
+        return before_blank_line | F.substring(paragraph["digest"], 1, 1).isin(*_SECTION_ENDING_DIGITS)
 
-    branches = let(
-        F.regexp_extract_all(whole, F.lit(_PARAGRAPH), 0),
-        lambda paragraphs: let(leaves(paragraphs), lambda nodes: sections(paragraphs, nodes)),
+    sentences = let(
+        F.regexp_extract_all(whole, F.lit(_SENTENCE), 0),
+        lambda texts: F.zip_with(texts, running(F.transform(texts, F.length)), leaf),
     )
+    paragraphs = _parents(sentences, "paragraph", "sentences", lambda sentence: sentence["line_breaks"] > 0)
     return let(
-        branches, lambda nodes: struct_of(root=_parent_digest("root", nodes), n_chars=F.length(whole), sections=nodes)
+        _parents(paragraphs, "section", "paragraphs", ends_section),
+        lambda sections: struct_of(root=_parent_digest("root", sections), n_chars=F.length(whole), sections=sections),
     )
 
 
-def changed_paragraphs(tree: Column, other: Column) -> Column:
-    """``start`` and ``end`` of the paragraphs of ``tree`` that ``other`` lacks. Moved paragraphs are not changed.
+def changed_spans(tree: Column, other: Column) -> Column:
+    """``start`` and ``end`` of the sentences of ``tree`` that ``other`` lacks. Moved ones are not changed.
 
-    Only branches that differ are opened. Of a paragraph that repeats, the copies beyond those in ``other`` count.
+    Only branches that differ are opened. Of a sentence that repeats, the copies beyond those in ``other`` count.
     """
 
-    def opened(own: Column, opposite: Column) -> Column:
-        return F.flatten(_unmatched(own["sections"], opposite["sections"])["paragraphs"])
+    def descend(own: Column, opposite: Column, *levels: str) -> Column:
+        if not levels:
+            return _unmatched(own, opposite)
+        ours, theirs = (F.flatten(_unmatched(*sides)[levels[0]]) for sides in ((own, opposite), (opposite, own)))
+        return let(F.array(ours, theirs), lambda below: descend(below[0], below[1], *levels[1:]))
 
-    changed = let(opened(tree, other), lambda paragraphs: _unmatched(paragraphs, opened(other, tree)))
-    spans = F.transform(changed, lambda paragraph: struct_of(start=paragraph["start"], end=paragraph["end"]))
+    changed = descend(tree["sections"], other["sections"], "paragraphs", "sentences")
+    spans = F.transform(changed, lambda sentence: struct_of(start=sentence["start"], end=sentence["end"]))
     return F.when(tree["root"] != other["root"], spans).otherwise(F.array())
 
 
 def likeness(tree: Column, other: Column, changes: Column) -> Column:
-    """The share of both texts' characters that lie in common paragraphs; 1 for two empty texts."""
+    """The share of both texts' characters that lie in common sentences; 1 for two empty texts."""
     shared = F.aggregate(changes, tree["n_chars"], lambda rest, span: rest - (span["end"] - span["start"]))
     return F.coalesce(F.try_divide(2.0 * shared, tree["n_chars"].cast("long") + other["n_chars"]), F.lit(1.0))
 
@@ -108,6 +111,12 @@ def _unmatched(nodes: Column, others: Column) -> Column:
     return F.transform(F.sort_array(F.flatten(F.transform(runs, surplus))), lambda at: nodes[at])
 
 
+def _parents(children: Column, level: str, field: str, is_last: Callable[[Column], Column]) -> Column:
+    """The nodes of the next ``level``, each with a run of the children in ``field``."""
+    runs = let(children, lambda nodes: split_runs(nodes, lambda at: ~is_last(nodes[at - 1])))
+    return F.transform(runs, lambda run: struct_of(digest=_parent_digest(level, run), **{field: run}))
+
+
 def _parent_digest(level: str, children: Column) -> Column:
     return _digest(level, F.array_join(children["digest"], ""))
 

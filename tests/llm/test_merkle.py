@@ -15,12 +15,16 @@ def paragraphs(text):
     return re.findall(r"[^\n]+\n*|\n+", text or "")
 
 
+def sentences(text):
+    return list(filter(None, re.findall(r"[^.!?\n]*[.!?]* *\n*", text)))
+
+
 def root(text):
     sections = [""]
     for paragraph in paragraphs(text):
-        leaf = digest(f"paragraph:{paragraph}")
-        sections[-1] += leaf
-        if paragraph.endswith("\n\n") or leaf[0] in "0123":
+        node = digest("paragraph:" + "".join(digest(f"sentence:{sentence}") for sentence in sentences(paragraph)))
+        sections[-1] += node
+        if paragraph.endswith("\n\n") or node[0] in "0123":
             sections.append("")
     return digest("root:" + "".join(digest(f"section:{section}") for section in sections if section))
 
@@ -31,6 +35,7 @@ def compared(spark, pairs):
 
 def test_roots_equal_a_plain_computation_and_tell_all_texts_apart(spark):
     texts = [*ODD_TEXTS, "a\nb", "a\nb\n", "a\n\nb", "b\na", "\na\nb", "a\r\nb", "\n".join(map(str, range(50)))]
+    texts += ["One. Two?! \n Three", "One.  Two?!\n Three", "..."]
     rows = documents(spark, texts)
     result = fingerprint_documents(with_clashing_columns(rows.union(rows), "tree", "fingerprint"))
     assert_rows(result.select("doc_id", "fingerprint"), list(enumerate(map(root, texts))) * 2)
@@ -40,11 +45,11 @@ def test_roots_equal_a_plain_computation_and_tell_all_texts_apart(spark):
 
 def test_changes_and_likeness_equal_brute_force(spark):
     chance = random.Random(6)
-    lines = [f"{'é' * length}\n" for length in range(12)]
+    lines = ["é" * length + ending for length in range(6) for ending in (". ", "\n")]
     pairs = [tuple("".join(chance.choices(lines, k=chance.randrange(25))) for _ in "ab") for _ in range(150)]
     for row in compared(spark, [*pairs, (None, ""), ("a", None), (None, "a"), ("a\nb", "a\nb")]):
         text, other = row.text or "", row.other or ""
-        lacking = Counter(paragraphs(text)) - Counter(paragraphs(other))
+        lacking = Counter(sentences(text)) - Counter(sentences(other))
         assert Counter(text[start:end] for start, end in row.new_changes) == lacking
         shared = len(text) - len("".join(lacking.elements()))
         assert row.near_new == pytest.approx(2 * shared / len(text + other) if text + other else 1)

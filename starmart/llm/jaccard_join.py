@@ -1,14 +1,11 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by signature trees.
 
-One tree over a whole corpus would have every bit set in its upper nodes and prune nothing. So the sets are planted
-in a forest of small trees, related sets together, and only trees that could hold a similar pair are traversed
-together. Each step loses no pair:
+No step loses a pair:
 
 1. A document with too many shingles that no other has cannot be similar to any. Most documents end here.
 2. Equal sets become one, however many copies there are.
-3. Two similar sets share one of the rarest shingles of both (Chaudhuri, Ganti and Kaushik, 2006). Those are a set's
-   keys, and a tree is traversed with itself and with each tree that it shares a key with.
-4. A traversal returns link counts and a spanning forest, never its pairs.
+3. The distinct sets are planted in trees (``signature_forest``), which are traversed in pairs (``signature_tree``).
+4. The traversals return link counts and spanning forests, whose connected components are the groups.
 """
 
 from __future__ import annotations
@@ -25,15 +22,13 @@ from pyspark.sql import functions as F
 from starmart.graph.connectivity import least_reachable
 from starmart.llm.corpus import one_per_id, share_count, stored, text_bytes
 from starmart.llm.parcels import pack, shard_of, sum_by_key, unpack
-from starmart.llm.signature_tree import Level, leaf_bitmaps, merge_labels, similar_leaves
+from starmart.llm.signature_forest import forest_links
 from starmart.llm.words import mix, run_starts, shingle_sets, text_slices
 from starmart.operators.joins import lookup
-from starmart.operators.pairs import tiled_join
 from starmart.scratch import release
 
 _BATCH_BYTES = 8 << 20
 _TEXT_BYTES_PER_SHARD = 12 << 20
-_LEAST_LEAF_WEIGHT = 128
 
 
 def jaccard_join(
@@ -49,8 +44,7 @@ def jaccard_join(
     Returns for each document ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to, its own
     included) and ``n_links`` (how many other documents it is linked with).
 
-    ``tree_shingles`` is the size of a tree, and so of a unit of work. It does not affect the result. Texts that all
-    differ and are all similar cost time in proportion to their links, spread over as many tasks as pairs of trees.
+    ``tree_shingles`` is the size of a tree, and so of a unit of work. It does not affect the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, unlike {threshold}")
@@ -58,9 +52,7 @@ def jaccard_join(
     profiles = _profiles(one_per_id(documents), shingle_words, ratio)
     copies = [F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")]
     sets = stored(profiles.where(F.isnotnull("shingles")).groupBy("digest").agg(*copies))
-    planted = _plant(sets, ratio, tree_shingles)
-    links = stored(_traverse(sets, planted, _tree_pairs(planted), ratio))
-    release(planted)
+    links = forest_links(sets, ratio, tree_shingles)
 
     forest = links.where(F.col("node") != F.col("neighbour")).select("node", "neighbour")
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(least_reachable(forest), "node")
@@ -127,71 +119,3 @@ def _private_counts(documents: DataFrame, width: int) -> DataFrame:
     by_shingle = documents.mapInArrow(send, "shard long, shingles binary, owners binary").groupBy("shard")
     by_owner = by_shingle.applyInArrow(count, "shard long, owners binary, counts binary").groupBy("shard")
     return by_owner.applyInArrow(add_up, "doc_id long, n_private long")
-
-
-def _plant(sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
-    """The ``tree`` and the ``keys`` of each ``set_id`` that could be similar to another set.
-
-    Sets with the same anchor grow together. The anchor is the greatest shingle among those of about the set's
-    median frequency, which near copies nearly always agree on, and which boilerplate rarely decides.
-    """
-    postings = sets.select("set_id", F.size("shingles").cast("long").alias("size"), "shingles").withColumn(
-        "shingles", F.explode("shingles")
-    )
-    frequencies = postings.groupBy("shingles").count().where(F.col("count") > 1)
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", F.col("shingles").alias("shingle"))))
-    least_overlap = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
-    median = F.get("shared", F.shiftright(F.size("shared"), 1))["count"]
-    typical = F.filter("shared", lambda entry: entry["count"].between(median / 2, median * 2))
-    anchored = stored(
-        lookup(postings, frequencies, "shingles")
-        .groupBy("set_id", "size")
-        .agg(rarest_first.alias("shared"))
-        .where(F.size("shared") >= least_overlap)
-        .select(
-            "set_id",
-            F.greatest("size", F.lit(_LEAST_LEAF_WEIGHT)).alias("weight"),
-            F.array_max(typical["shingle"]).alias("anchor"),
-            F.slice("shared.shingle", 1, (F.size("shared") - least_overlap + 1).cast("int")).alias("keys"),
-        )
-    )
-    tree_counts = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / tree_shingles).alias("trees"))
-    tree = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("trees"))).alias("tree")
-    planted = stored(lookup(anchored, tree_counts, "anchor").select("set_id", tree, "keys"))
-    release(anchored)
-    return planted
-
-
-def _tree_pairs(planted: DataFrame) -> DataFrame:
-    """The trees that share a key, as ``left`` and ``right``. Every tree is paired with itself."""
-    roots = planted.select("tree", F.explode("keys").alias("key")).distinct()
-    pairs = tiled_join(roots.toDF("left", "key"), roots.toDF("right", "key"), ["key"])
-    return pairs.where(F.col("left") <= F.col("right")).select("left", "right").distinct()
-
-
-def _traverse(sets: DataFrame, planted: DataFrame, tree_pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each pair of trees and each set with links in it: ``node``, a ``neighbour`` it reaches, and ``n_links``.
-
-    A set is in one tree, so each link is met exactly once.
-    """
-
-    def traverse(key: tuple[pa.Scalar, pa.Scalar], members: pa.Table) -> pa.Table:
-        shingles = members["shingles"].to_numpy()
-        ids, copies, trees = (members[name].to_numpy() for name in ("set_id", "copies", "tree"))
-        sizes = np.array([len(own) for own in shingles])
-        bitmaps, by_size = leaf_bitmaps(shingles), np.argsort(sizes)
-        left, right = (tree.as_py() for tree in key)
-        rows = {tree: by_size[trees[by_size] == tree] for tree in (left, right)}
-        leaves = {tree: Level(bitmaps[own], sizes[own], sizes[own]) for tree, own in rows.items()}
-
-        labels, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for found in similar_leaves(leaves[left], leaves[right], threshold):
-            pairs = np.column_stack([rows[left][found[:, 0]], rows[right][found[:, 1]]])
-            np.add.at(n_links, pairs.ravel(), copies[pairs[:, ::-1].ravel()])
-            merge_labels(labels, pairs)
-        return pa.table({"node": ids, "neighbour": ids[labels], "n_links": n_links}).filter(n_links > 0)
-
-    members = sets.join(planted, "set_id").select("tree", "set_id", "copies", "shingles")
-    visits = tree_pairs.withColumn("tree", F.explode(F.array_distinct(F.array("left", "right"))))
-    gathered = lookup(visits, members, "tree").groupBy("left", "right")
-    return gathered.applyInArrow(traverse, "node long, neighbour long, n_links long")

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from starmart.llm import signature_tree
+from starmart.llm import signature_forest, signature_tree
 from starmart.llm.jaccard_join import jaccard_join
 from starmart.llm.queries import near_duplicate_groups
 from starmart.llm.signature_tree import Level, leaf_bitmaps, may_be_similar, similar_leaves
@@ -64,6 +64,22 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
     assert_rows(jaccard_join(odd), brute_force(texts))
 
 
+def test_a_huge_group_of_near_copies_needs_no_traversal_within_it(spark, monkeypatch):
+    chance, traverse, traversed = random.Random(3), signature_forest._traverse, []
+
+    def counting(sets, planted, tree_pairs, threshold):
+        traversed.append(tree_pairs.count())
+        return traverse(sets, planted, tree_pairs, threshold)
+
+    monkeypatch.setattr(signature_forest, "_traverse", counting)
+    original = prose(chance, 150)
+    texts = [*(edited(chance, original, 1) for _ in range(20_000)), f"{original} {prose(chance, 20)}"]
+    groups = jaccard_join(documents(spark, texts)).groupBy("component_id", "n_links").count()
+    assert_rows(groups, [(0, 20_000, 20_001)])
+    # Some ninety trees would make four thousand pairs. Only the one looser copy has to meet them.
+    assert traversed[0] < 100
+
+
 def test_no_documents(spark):
     assert_rows(jaccard_join(documents(spark, [])), [])
 

@@ -11,7 +11,7 @@ only the parts that they touch. A part is current in the last write that has it.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
@@ -44,8 +44,7 @@ class ParquetStore(TableStore):
     """The tables under ``root``.
 
     A write is skipped if the table has had one with the same label since it was last replaced. A table is
-    compacted once it has more than ``max_upserts`` loose upserts or ``max_appends`` loose appends, and before
-    ``read_touched`` would scan more than ``max_loose_bytes`` outside the parts that it wants.
+    compacted once it has more than ``max_upserts`` loose upserts or ``max_appends`` loose appends.
     """
 
     spark: SparkSession
@@ -82,16 +81,20 @@ class ParquetStore(TableStore):
         return self._rows(table, loose, parts.values())
 
     def read_touched(self, table: Table, changes: DataFrame) -> DataFrame:
-        """The rows in those parts of a partitioned table into which ``changes`` fall. The table need not exist."""
+        """The rows in the parts of a partitioned table into which ``changes`` fall, or all rows of a small one.
+
+        The table need not exist. It is compacted first if its loose writes outweigh both ``max_loose_bytes`` and the
+        wanted parts, so a batch never scans much more than it touches.
+        """
         loose, parts = self._current(table)
-        if sum(self._size(write.folder) for write in loose) > self.max_loose_bytes:
+        loose_bytes = self._size(write.folder for write in loose)
+        if not parts and loose_bytes <= self.max_loose_bytes:
+            return self._rows(table, loose, [])
+        touched = _parts_in(table, changes)
+        if loose_bytes > self.max_loose_bytes and loose_bytes > self._size(_folders(parts, touched)):
             self.compact(table)
             loose, parts = self._current(table)
-        if not parts:
-            return self._rows(table, loose, [])
-        touched = [row[0] for row in changes.select(table.partitioning.part).distinct().collect()]
-        rows = self._rows(table, loose, [parts[number] for number in touched if number in parts])
-        return rows.where(table.partitioning.part.isin(touched))
+        return self._rows(table, loose, _folders(parts, touched)).where(table.partitioning.part.isin(touched))
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         self._write(table, conform(rows, table.schema), _REPLACE, label)
@@ -131,9 +134,8 @@ class ParquetStore(TableStore):
         if table.partitioning is None:
             return self.rewrite(table, self.read(table))
         loose, parts = self._current(table)
-        part = table.partitioning.part.alias(_PART)
-        touched = [row[0] for row in self._files(table, loose).select(part).distinct().collect()]
-        rows = self._rows(table, loose, [parts[number] for number in touched if number in parts]).select("*", part)
+        touched = _parts_in(table, self._files(table, loose))
+        rows = self._rows(table, loose, _folders(parts, touched)).withColumn(_PART, table.partitioning.part)
         # A marker row keeps the folder of a part that has lost all its rows, so that the older one stays superseded.
         markers = self.spark.range(1).select(F.explode(F.lit(touched)).alias(_PART), F.lit(True).alias("_removed"))
         self._write(table, union_all([rows, markers], fill_missing=True).hint("rebalance", _PART), _PARTS, None)
@@ -239,9 +241,9 @@ class ParquetStore(TableStore):
         names = [status.getPath().getName() for status in file_system.globStatus(pattern)]
         return {int(name.partition("=")[2]): f"{write.folder}/{name}" for name in names}
 
-    def _size(self, folder: str) -> int:
-        file_system, path = hadoop_path(self.spark, folder)
-        return file_system.getContentSummary(path).getLength()
+    def _size(self, folders: Iterable[str]) -> int:
+        paths = (hadoop_path(self.spark, folder) for folder in folders)
+        return sum(file_system.getContentSummary(path).getLength() for file_system, path in paths)
 
     def _newest_first(
         self, table: Table, mode: str = "", label: str | None = None, unfinished_too: bool = False
@@ -254,3 +256,11 @@ class ParquetStore(TableStore):
             name = _FOLDER_NAME.fullmatch(path.getName())
             if name and (unfinished_too or file_system.exists(path.suffix("/_SUCCESS"))):
                 yield _Write(f"{self.root}/{table.name}/{name[0]}", int(name[1]), name[2])
+
+
+def _parts_in(table: Table, rows: DataFrame) -> list[int]:
+    return [row[0] for row in rows.select(table.partitioning.part).distinct().collect()]
+
+
+def _folders(parts: dict[int, str], wanted: list[int]) -> list[str]:
+    return [parts[number] for number in wanted if number in parts]

@@ -10,8 +10,10 @@ All subject words count. They stay in a table, and the model sees them hashed in
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,12 +47,16 @@ _MAX_STAR_SHIFT = 0.15
 # The largest standard deviation that ratings from 1 to 5 can have.
 _STAR_DEVIATION = 2.0
 
+# Fitting ends once doubling the passes lowers the logarithm of the perplexity by no more than this.
+_TOLERANCE = 0.02
+_FIRST_PASSES = 8
+
 _WORDS_PER_NAME = 6
 NO_TOPIC = "no topic"
 
 
 def business_topics(
-    businesses: DataFrame, reviews: DataFrame, topics: int = 10, k: int = 3, buckets: int = 1 << 17, passes: int = 15
+    businesses: DataFrame, reviews: DataFrame, topics: int = 10, k: int = 3, buckets: int = 1 << 17
 ) -> DataFrame:
     """Each business's ``k`` commonest topics, with their reviews' count, share of all its reviews and mean stars.
 
@@ -65,7 +71,7 @@ def business_topics(
     )
     bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("string")
     subjects = materialize(_subject_words(usage, found["mentions"] or 1).withColumn("bucket", bucket))
-    voters = materialize(subjects.join(F.broadcast(_bucket_votes(usage, subjects, topics, passes)), "bucket"))
+    voters = materialize(subjects.join(F.broadcast(_bucket_votes(usage, subjects, topics)), "bucket"))
 
     judged = reviews.join(_main_topics(mentions, voters, topics), "review_id", "left")
     by_business = Window.partitionBy("business_id")
@@ -111,7 +117,7 @@ def _repeats() -> Column:
     return F.ceil(F.log2(F.col("review_count") + 1)).cast("int")
 
 
-def _bucket_votes(usage: DataFrame, subjects: DataFrame, topics: int, passes: int) -> DataFrame:
+def _bucket_votes(usage: DataFrame, subjects: DataFrame, topics: int) -> DataFrame:
     """Latent Dirichlet allocation over the businesses. Returns each used ``bucket``'s ``votes`` for the topics."""
     used = sorted(row.bucket for row in subjects.select("bucket").distinct().collect())
     if not used:
@@ -119,12 +125,22 @@ def _bucket_votes(usage: DataFrame, subjects: DataFrame, topics: int, passes: in
     bag = F.flatten(F.collect_list(F.array_repeat("bucket", _repeats()))).alias("buckets")
     bags = materialize(lookup(usage, subjects, "word").groupBy("business_id").agg(bag))
     vectors = CountVectorizerModel.from_vocabulary(used, "buckets", "features").transform(bags)
-    model = LDA(k=topics, seed=1, subsamplingRate=1.0, learningOffset=1.0, maxIter=passes).fit(vectors)
-    weights = model.topicsMatrix().toArray()
+    weights = _converged_model(vectors, topics).topicsMatrix().toArray()
     votes = list(weights / weights.sum(axis=1, keepdims=True))
     return usage.sparkSession.createDataFrame(pa.table({"bucket": used, "votes": votes}))
 
 
+def _converged_model(vectors: DataFrame, topics: int) -> LDAModel:
+    """MLlib's LDA cannot stop by itself or resume, so it gets twice the passes until that no longer helps."""
+    passes, log_perplexity = _FIRST_PASSES, math.inf
+    while True:
+        model = LDA(k=topics, seed=1, subsamplingRate=1.0, learningOffset=1.0, maxIter=passes).fit(vectors)
+        before, log_perplexity = log_perplexity, model.logPerplexity(vectors)
+        if not before - log_perplexity > _TOLERANCE:
+            return model
+        passes *= 2
+
+
 def _topic_names(voters: DataFrame) -> DataFrame:
     """Each ``topic``'s heaviest words, leaving out any with under a tenth of the first one's weight."""
     spent = voters.select("word", "weight", F.posexplode("votes").alias("topic", "vote"))

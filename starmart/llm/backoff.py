@@ -179,6 +179,8 @@ def _counts_by_last_word(words: Lists, length: int, answered: np.ndarray, owners
     """The count of the n-gram that each word ends. Given the words' ``owners``, their own documents don't count."""
     grams, ends = _ngrams(words, length)
     order, is_first = group_positions(grams)
+    if np.count_nonzero(is_first) != len(answered):
+        raise RuntimeError("The documents changed between two readings; store them before scoring them")
     found, ends = answered[np.cumsum(is_first) - 1], ends[order]
     if owners is not None:
         own = np.diff(np.flatnonzero(is_first | run_starts(owners[ends])), append=len(ends))

@@ -20,7 +20,7 @@ from starmart.llm.phrase_index import PhraseIndex
 from starmart.llm.quality import fit_quality_model, score_quality
 from starmart.llm.secret_ledger import SecretLedger, redact
 from starmart.llm.tokens import Tokenizer
-from starmart.scratch import release
+from starmart.scratch import release, temporary_scratch
 from starmart.sources.parquet_store import ParquetStore
 
 METADATA = ("lang", "source", "n_chars")
@@ -36,14 +36,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of copies and near copies. Texts without words are copies of nothing."""
     docs = one_per_id(docs, *METADATA)
-    return docs.join(jaccard_join(docs).where(F.col("component_id") != F.col("doc_id")), "doc_id", "left_anti")
+    with temporary_scratch(spark) as keep:
+        copies = keep(stored(jaccard_join(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")))
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of whose words a twentieth or more lie in passages of the benchmark."""
     docs = one_per_id(docs, *METADATA)
-    report = contamination_report(PhraseIndex.build(docs), read_table(spark, sf_dir, "benchmark"))
-    return docs.join(report.where("contaminated"), "doc_id", "left_anti")
+    with temporary_scratch(spark) as keep:
+        report = contamination_report(PhraseIndex.build(docs), read_table(spark, sf_dir, "benchmark"))
+        contaminated = keep(stored(report.where("contaminated").select("doc_id")))
+    return docs.join(contaminated, "doc_id", "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

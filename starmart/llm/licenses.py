@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,8 @@ from starmart.llm.arrays import let, struct_of
 from starmart.llm.license_rules import DEFAULT_RULES, TOP_PRIORITY, LicenseRule
 from starmart.llm.spans import match_spans, overlapping_groups
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tries the ranges in order, so this is several times faster than naming what a word is not.
+_WORD = r"[a-z\x80-\x{10FFFF}0-9A-Z]+"
 _RULE_TABLE = "array<struct<label: string, keyword: string, pattern: string, priority: int, rule: int>>"
 
 
@@ -33,10 +33,10 @@ def scan_licenses(documents: DataFrame, rules: Sequence[LicenseRule] = DEFAULT_R
     Each row is scanned alone, whole and without a shuffle, so repeated rows and null ids stay as they are, and no
     rows give no rows. A null text is empty. Other columns are ignored.
     """
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    worded = documents.select("doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
-    matched = worded.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), _matches(F.col("words"), rules).alias("matches")
+    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
+    matches = _matches(F.col("text"), F.col("words"), rules)
+    matched = documents.select("doc_id", "text", words.alias("words")).select(
+        "doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches")
     )
     detections = F.flatten(F.transform(overlapping_groups(F.col("matches")), _survivors))
     return matched.withColumn("detections", detections).withColumns(
@@ -47,12 +47,18 @@ def scan_licenses(documents: DataFrame, rules: Sequence[LicenseRule] = DEFAULT_R
     )
 
 
-def _matches(words: Column, rules: Sequence[LicenseRule]) -> Column:
-    """The rules are data in the plan, so its size does not depend on their number."""
+def _matches(original: Column, words: Column, rules: Sequence[LicenseRule]) -> Column:
+    """The rules are data in the plan, so its size does not depend on their number.
+
+    Only the gate sees lower-cased ``words``. The patterns ignore case themselves, which in Java covers just A-Z.
+    """
     # Every word gets a space before it, so the number of spaces in a stretch is its number of words.
-    rows = [{**rule._asdict(), "pattern": f" (?:{rule.pattern})(?= )", "rule": at} for at, rule in enumerate(rules)]
+    rows = [
+        rule._asdict() | {"keyword": rule.keyword.lower(), "pattern": f"(?i) (?:{rule.pattern})(?= )", "rule": at}
+        for at, rule in enumerate(rules)
+    ]
     table = F.from_json(F.lit(json.dumps(rows)), _RULE_TABLE)
-    spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    spaced = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(original, F.lit(_WORD), 0), " "), F.lit(" "))
 
     def apply(rule: Column, text: Column) -> Column:
         named = {name: rule[name] for name in ("label", "priority", "rule")}
@@ -64,7 +70,7 @@ def _matches(words: Column, rules: Sequence[LicenseRule]) -> Column:
         found = let(spaced, lambda text: F.flatten(F.transform(gated, lambda rule: apply(rule, text))))
         return F.when(F.size(keywords) > 0, F.sort_array(found)).otherwise(F.array())
 
-    return let(F.array_intersect(words, F.array_distinct(table["keyword"])), apply_gated)
+    return let(F.array_intersect(words, table["keyword"]), apply_gated)
 
 
 def _survivors(group: Column) -> Column:

@@ -29,6 +29,7 @@ NOTICES = {
     "Apache License,\n * Version 2.0, or the 3-clause BSD license": ["apache-2.0", "bsd-3-clause"],
     "Copyright (c) 2020. ALL RIGHTS RESERVED. Tous droits réservés.": ["copyright", "reserved"],
     "acc by, cc byé, all rights reserveds": [],
+    "The Kelvin sign is no K: Blue Oa\u212a Model License": [],
 }
 
 

@@ -16,6 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,11 @@ from starmart.llm.corpus import stored
 from starmart.llm.signature_tree import Level, leaf_bitmaps, merge_labels, similar_leaves
 from starmart.operators.joins import count_by, lookup
 from starmart.operators.pairs import tiled_join
+from starmart.operators.ranking import top_per_group
 from starmart.scratch import release
 
 _LEAST_LEAF_WEIGHT = 128
+_VOTERS = 15
 
 
 def forest_links(sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
@@ -71,18 +74,19 @@ def _anchored(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _cliques(sets: DataFrame, anchored: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     """The ``set_id``, ``copies`` and ``clique`` of the sets that lie close to a centre.
 
-    An anchor with more than ``crowd`` sets has a centre: the shingles that most of them have. A set is tried
-    against the most popular centre that holds its anchor, so a copy that lost its group's anchor still joins it.
+    An anchor with more than ``crowd`` sets gets a centre. Any set would do as one and give the same links, but the
+    shingles that most of a few members have make a large clique. Every set is tried against the most popular centre
+    that holds its anchor, so a copy that lost its group's anchor still joins it.
     """
     members = anchored.select("set_id", "anchor")
     crowds = count_by(members, "anchor", "members").where(F.col("members") > crowd)
     centres = stored(
-        lookup(members, crowds, "anchor")
+        top_per_group(lookup(members, crowds, "anchor"), ["anchor"], [F.xxhash64("set_id")], _VOTERS)
         .join(sets, "set_id")
         .select(F.col("anchor").alias("clique"), "members", F.explode("shingles").alias("anchor"))
         .groupBy("clique", "members", "anchor")
         .count()
-        .where(2 * F.col("count") > F.col("members"))
+        .where(2 * F.col("count") > F.least("members", F.lit(_VOTERS)))
     )
     choices = centres.groupBy("anchor").agg(F.max(F.struct("members", "clique"))["clique"].alias("clique"))
     whole_centres = centres.groupBy("clique").agg(F.collect_list("anchor").alias("centre"))
@@ -124,23 +128,24 @@ def _tree_pairs(planted: DataFrame) -> DataFrame:
 def _traverse(sets: DataFrame, planted: DataFrame, tree_pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """The links within each pair of trees. A set is in one tree, so each link is met exactly once."""
 
-    def traverse(key: tuple[pa.Scalar, pa.Scalar], members: pa.Table) -> pa.Table:
-        shingles = members["shingles"].to_numpy()
-        ids, copies, trees = (members[name].to_numpy() for name in ("set_id", "copies", "tree"))
+    def traverse(trees: pa.Table) -> pa.Table:
+        members = pa.Table.from_struct_array(pc.list_flatten(trees["members"]))
+        ids, copies, shingles = (column.to_numpy() for column in members.columns)
         sizes = np.array([len(own) for own in shingles])
         bitmaps, by_size = leaf_bitmaps(shingles), np.argsort(sizes)
-        left, right = (tree.as_py() for tree in key)
-        rows = {tree: by_size[trees[by_size] == tree] for tree in (left, right)}
-        leaves = {tree: Level(bitmaps[own], sizes[own], sizes[own]) for tree, own in rows.items()}
+        owners = pc.list_parent_indices(trees["members"]).to_numpy()[by_size]
+        rows = [by_size[owners == tree] for tree in range(len(trees))]
+        leaves = [Level(bitmaps[own], sizes[own], sizes[own]) for own in rows]
 
         labels, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for found in similar_leaves(leaves[left], leaves[right], threshold):
-            pairs = np.column_stack([rows[left][found[:, 0]], rows[right][found[:, 1]]])
+        for found in similar_leaves(leaves[0], leaves[-1], threshold):
+            pairs = np.column_stack([rows[0][found[:, 0]], rows[-1][found[:, 1]]])
             np.add.at(n_links, pairs.ravel(), copies[pairs[:, ::-1].ravel()])
             merge_labels(labels, pairs)
         return pa.table({"node": ids, "neighbour": ids[labels], "n_links": n_links}).filter(n_links > 0)
 
-    members = sets.join(planted, "set_id").select("tree", "set_id", "copies", "shingles")
+    members = F.collect_list(F.struct("set_id", "copies", "shingles")).alias("members")
+    forest = sets.join(planted, "set_id").groupBy("tree").agg(members)
     visits = tree_pairs.withColumn("tree", F.explode(F.array_distinct(F.array("left", "right"))))
-    gathered = lookup(visits, members, "tree").groupBy("left", "right")
+    gathered = visits.join(forest, "tree").groupBy("left", "right")
     return gathered.applyInArrow(traverse, "node long, neighbour long, n_links long")

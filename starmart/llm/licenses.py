@@ -48,7 +48,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[LicenseRule] = DEFAULT_R
 
 
 def _matches(original: Column, words: Column, rules: Sequence[LicenseRule]) -> Column:
-    """The rules are data in the plan, so its size does not depend on their number.
+    """The rules are one constant in the plan, so more of them mean no more generated code.
 
     Only the gate sees lower-cased ``words``. The patterns ignore case themselves, which in Java covers just A-Z.
     """

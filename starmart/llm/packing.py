@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -59,9 +60,10 @@ def pack_best_fit(
     """Place documents, given as distinct ``doc_id`` with ``source``, ``cluster_id`` and ``n_tokens``, in sequences.
 
     A long document is cut into pieces of ``capacity`` tokens and a rest. The pieces are hashed into shards of about
-    ``pieces_per_shard``, so each shard has the corpus's mix of sources, however large one of them is. In a shard
-    they are placed longest first, ties by id, each in the fullest sequence that has room and no conflict. A null
-    source or cluster conflicts with nothing. Documents without tokens get no row, and no rows give no rows.
+    ``pieces_per_shard``, so each shard has the corpus's mix of sources, however large one of them is. In a shard each
+    goes to the fullest sequence that has room and no conflict. The commonest source goes first, as it is the hardest
+    to place, and otherwise the longest piece, then the least id. A null source or cluster conflicts with nothing.
+    Documents without tokens get no row, and no rows give no rows.
 
     A sequence takes at most ``per_source`` pieces of one source. Raise that if one source has so many short documents
     that the others cannot fill the room beside them.
@@ -77,8 +79,7 @@ def pack_best_fit(
     shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
 
     def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")]
-        shard = shard.drop_columns("shard").sort_by(order)
+        shard = _hardest_first(shard.drop_columns("shard"))
         sources, clusters = _bits(shard["source"].to_pylist(), per_source), _bits(shard["cluster_id"].to_pylist(), 1)
         numbers, offsets = zip(*_place(zip(shard["n_tokens"].to_pylist(), sources, clusters), capacity))
         sequence_ids = [number * shards + key[0].as_py() for number in numbers]
@@ -115,6 +116,13 @@ def assemble_sequences(documents: DataFrame, placements: DataFrame, tokenizer: T
     )
 
 
+def _hardest_first(pieces: pa.Table) -> pa.Table:
+    pieces = pieces.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")])
+    sources = pieces["source"].to_pylist()
+    commonest = dict(Counter(source for source in sources if source is not None).most_common(1))
+    return pieces.take(sorted(range(len(pieces)), key=lambda at: sources[at] not in commonest))
+
+
 def _place(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[tuple[int, int]]:
     """The bin number and offset for each piece, given as its size and the bits of its source and cluster."""
     by_residual: list[_Bin] = []

@@ -36,7 +36,7 @@ def brute_force(rows, capacity, per_source=1):
         for start in range(0, total, capacity)
     ]
     filled, held = [], []
-    for negative_size, doc_id, start, labels in sorted(pieces):
+    for negative_size, doc_id, start, labels in sorted(pieces, key=lambda piece: (piece[3][0] != "hot", piece)):
         own = {label for label in enumerate(labels) if label[1] is not None}
         roomy = [at for at in range(len(filled)) if filled[at] - negative_size <= capacity]
         usable = [at for at in roomy if all(held[at][label] < (per_source, 1)[label[0]] for label in own)]
@@ -89,6 +89,12 @@ def test_texts_survive_the_round_trip_through_sequences(spark, texts):
     assert decoded == {doc_id: f"{text or ''}<end>".encode() for doc_id, text in enumerate(texts)}
 
 
+def test_a_source_with_a_third_of_the_documents_wastes_little_room(spark):
+    chance = random.Random(14)
+    rows = [(at, f"source {at % 60 if at % 3 else 0}", None, chance.randint(1, 80)) for at in range(3000)]
+    assert assert_sound(pack_best_fit(sizes(spark, rows), 100).collect(), 100) > 0.97
+
+
 def test_cutting_a_long_text_into_stretches_changes_no_token():
     ids = TOKENIZER.encoder()("x" + " w" * 300_000)
     assert ids.tolist() == [ord("x"), *[TOKENS.index(b" w")] * 300_000, len(TOKENS)]

@@ -23,7 +23,7 @@ from starmart.llm.words import Lists, hash_words, ngram_hashes, owners_and_ranks
 from starmart.operators.reshape import union_all
 
 _WORDS_PER_CHUNK = 1 << 20
-_NGRAMS_PER_SHARD = 1 << 21
+_NGRAMS_PER_SHARD = 1 << 20
 _BATCH_BYTES = 1 << 20
 
 
@@ -120,12 +120,13 @@ def _join(exploded: DataFrame, table: DataFrame) -> DataFrame:
     """Each parcel's ``counts`` in the table, in the order of its keys, which therefore need not travel back."""
 
     def look_up(parcels: pa.Table, shard: pa.Table) -> pa.Table:
+        # One more entry, with a count of 0, answers for all the keys that the table lacks.
         keys = np.append(unpack(shard["keys"], np.uint64), np.uint64(np.iinfo(np.uint64).max))
         counts = np.append(unpack(shard["counts"], np.int64), 0)
         asked = unpack(parcels["keys"], np.uint64)
         places = np.searchsorted(keys, asked)
-        lengths = pc.binary_length(parcels["keys"]).to_numpy() // asked.itemsize
-        answers = as_cells(np.where(keys[places] == asked, counts[places], 0), lengths)
+        places[keys[places] != asked] = -1
+        answers = as_cells(counts[places], pc.binary_length(parcels["keys"]).to_numpy() // asked.itemsize)
         return pa.table({"chunk": parcels["chunk"], "shard": parcels["shard"], "counts": answers})
 
     both = exploded.groupBy("shard").cogroup(table.groupBy("shard"))

@@ -30,7 +30,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that a classifier, fitted on the labelled ones, rejects. Without labels all stay."""
     docs = one_per_id(docs, *METADATA)
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model).where(F.col("predicted") == 1).select(*docs.columns)
+    rejected = stored(score_quality(docs, model).where(F.col("predicted") == 0).select("doc_id"))
+    return docs.join(rejected, "doc_id", "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

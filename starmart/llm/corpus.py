@@ -17,7 +17,7 @@ _SMALL_TABLE_BYTES = 64 << 20
 # And it hands Python 64 MB at a time, of which each side holds several copies.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
 }
 
 

@@ -27,8 +27,8 @@ from starmart.llm.words import mix, run_starts, shingle_sets, text_slices
 from starmart.operators.joins import lookup
 from starmart.scratch import release
 
-_BATCH_BYTES = 8 << 20
-_TEXT_BYTES_PER_SHARD = 12 << 20
+_BATCH_BYTES = 4 << 20
+_TEXT_BYTES_PER_SHARD = 6 << 20
 
 
 def jaccard_join(

@@ -39,7 +39,7 @@ class PhraseIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, segment_bytes: int = 8 << 20) -> PhraseIndex:
+    def build(cls, documents: DataFrame, segment_bytes: int = 4 << 20) -> PhraseIndex:
         """Index every word on shared storage. A-Z are lower-cased, and ASCII other than letters and digits separates.
 
         A null text has no words, and a very long one is a segment of its own. Null and repeated ids are settled by

@@ -65,6 +65,14 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def in_own_tasks(documents: DataFrame, shards: int) -> DataFrame:
+    """Add a ``shard`` by a hash of the id, with a partition for each. Grouping by it then needs no further shuffle.
+
+    A plain grouping would hash the shard numbers again, and so put several of a few costly shards in one task.
+    """
+    return documents.withColumn("shard", F.pmod(F.hash("doc_id"), shards)).repartitionById(shards, "shard")
+
+
 def share_count(spark: SparkSession, total: int, per_share: int) -> int:
     """Into how many shares to hash ``total`` units so that one fits a task and no shuffle partition need idle."""
     return max(math.ceil(total / per_share), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import one_per_id, stored, text_bytes
+from starmart.llm.corpus import in_own_tasks, one_per_id, stored, text_bytes
 from starmart.llm.parcels import as_cells, unpack
 from starmart.llm.subwords import Example, SubwordModel, bags
 from starmart.llm.words import text_slices
@@ -60,8 +60,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Trainin
     examples = stored(documents.join(F.broadcast(sample), "doc_id"))
     model = SubwordModel.untrained(training.bucket_bits, training.dimensions, 2, training.seed)
     if not examples.isEmpty():
-        shards = max(math.ceil(text_bytes(examples) / training.shard_bytes), 1)
-        sharded = examples.withColumn("shard", F.pmod(F.hash("doc_id"), shards))
+        sharded = in_own_tasks(examples, max(math.ceil(text_bytes(examples) / training.shard_bytes), 1))
         for round_number in range(training.rounds):
             model = _train_round(model, sharded, training, round_number)
     release(examples)

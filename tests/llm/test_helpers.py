@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import running
-from starmart.llm.corpus import one_per_id
+from starmart.llm.corpus import in_own_tasks, one_per_id
 from starmart.llm.parcels import pack, unpack
 from starmart.llm.spans import match_spans, splice
 from starmart.llm.words import BY_PUNCTUATION, BY_WHITESPACE, bounded_slices, hash_words
@@ -62,3 +63,12 @@ def test_null_and_repeated_ids_are_settled(spark):
     rows = [(1, "a", "x"), (1, "a", "x"), (2, None, "y"), (2, "b", None), (3, None, None), (None, "c", "z")]
     settled = one_per_id(spark.createDataFrame(rows, "doc_id int, text string, count string"), "count")
     assert_rows(settled, [(1, "a", "x"), (2, "b", None), (3, None, None)])
+
+
+def test_each_shard_is_grouped_in_a_task_of_its_own(spark):
+    def task_of(shard: pa.Table) -> pa.Table:
+        return pa.table({"shard": shard["shard"][:1], "task": [TaskContext.get().partitionId()]})
+
+    sharded = in_own_tasks(spark.range(500).toDF("doc_id"), 11)
+    tasks = sharded.groupBy("shard").applyInArrow(task_of, "shard int, task long")
+    assert sorted(tasks.collect()) == [(shard, shard) for shard in range(11)]

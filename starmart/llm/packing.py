@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import one_per_id, stored
+from starmart.llm.jaccard_join import jaccard_join
 from starmart.llm.tokens import Tokenizer
-from starmart.llm.words import shingle_sets, text_slices
+from starmart.llm.words import text_slices
+from starmart.scratch import temporary_scratch
 
 _BATCH_BYTES = 1 << 20
 
@@ -35,23 +37,25 @@ class _Bin(NamedTuple):
 def measure_documents(documents: DataFrame, tokenizer: Tokenizer, shingle_words: int = 5) -> DataFrame:
     """What ``pack_best_fit`` needs to know: each ``doc_id`` with its ``source``, ``cluster_id`` and ``n_tokens``.
 
-    The cluster is the least hash among the text's shingles. Copies always share it, and other texts with a chance
-    equal to their Jaccard similarity. For exact clusters, replace it by the components of ``jaccard_join``.
+    The cluster is the ``component_id`` of ``jaccard_join``: two texts share it exactly if a chain of copies or near
+    copies, each with a similarity of 0.8 or more to the next, leads from one to the other.
 
-    A null or empty text is just the token that ends it, and has no cluster. Null and repeated ids are settled by
+    A null or empty text is just the token that ends it, and a cluster of its own. Null and repeated ids are settled by
     ``one_per_id``, and other columns are ignored.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
         for batch in text_slices(batches, _BATCH_BYTES):
-            least = [int(own[0]) >> 1 if len(own) else None for own in shingle_sets(batch["text"], shingle_words)]
             sizes = [len(encode(text)) for text in batch["text"].to_pylist()]
-            measured = batch.drop_columns("text").append_column("cluster_id", pa.array(least, pa.int64()))
-            yield measured.append_column("n_tokens", pa.array(sizes, pa.int64()))
+            yield batch.drop_columns("text").append_column("n_tokens", pa.array(sizes, pa.int64()))
 
     sourced = one_per_id(documents, "source").withColumn("source", F.col("source").cast("string"))
-    return sourced.mapInArrow(measure, "doc_id long, source string, cluster_id long, n_tokens long")
+    with temporary_scratch(documents.sparkSession) as keep:
+        groups = jaccard_join(sourced, shingle_words=shingle_words)
+        clusters = keep(stored(groups.select("doc_id", F.col("component_id").alias("cluster_id"))))
+    measured = sourced.mapInArrow(measure, "doc_id long, source string, n_tokens long")
+    return measured.join(clusters, "doc_id").select("doc_id", "source", "cluster_id", "n_tokens")
 
 
 def pack_best_fit(

@@ -10,7 +10,7 @@ from starmart.llm.packing import assemble_sequences, measure_documents, pack_bes
 from starmart.llm.queries import sequence_packing
 from starmart.llm.tokens import Tokenizer
 from tests.comparison import assert_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table_rows, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, table_rows, with_clashing_columns
 
 # A vocabulary of the 256 bytes and two merges. The id after them ends a text.
 TOKENS = [bytes([code]) for code in range(256)] + [b" w", b"yy"]
@@ -100,6 +100,28 @@ def test_cutting_a_long_text_into_stretches_changes_no_token():
     assert ids.tolist() == [ord("x"), *[TOKENS.index(b" w")] * 300_000, len(TOKENS)]
 
 
+def packed_from_own_sources(spark, folder, texts):
+    documents(spark, texts).selectExpr("*", "doc_id AS source").write.parquet(f"{folder}/documents.parquet")
+    return by_id(sequence_packing(spark, str(folder)))
+
+
+def test_no_two_of_a_large_group_of_near_copies_share_a_sequence(spark, tmp_path):
+    chance = random.Random(15)
+    original = prose(chance, 60)
+    # An edit changes at most 5 of the 56 shingles, which leaves a similarity above 0.8 with the original.
+    group = [original, *(edited(chance, original, 1) for _ in range(399))]
+    pieces = packed_from_own_sources(spark, tmp_path, group)
+    assert len({piece.sequence_id for piece in pieces.values()}) == len(group)
+    assert {piece.cluster_id for piece in pieces.values()} == {0}
+
+
+def test_texts_that_only_share_a_passage_may_share_a_sequence(spark, tmp_path):
+    chance = random.Random(16)
+    passage = prose(chance, 40)
+    pieces = packed_from_own_sources(spark, tmp_path, [f"{passage} {prose(chance, 10)}" for _ in range(10)])
+    assert {(piece.cluster_id, piece.sequence_id) for piece in pieces.values()} == {(at, 0) for at in range(10)}
+
+
 def test_the_sample_is_packed_tightly_with_copies_apart(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
     placements = sequence_packing(spark, sample_dir).collect()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.llm.corpus import one_per_id, read_documents, read_table, stored
 from starmart.llm.decontamination import contamination_report
 from starmart.llm.jaccard_join import jaccard_join
-from starmart.llm.packing import measure_documents, pack_best_fit
+from starmart.llm.packing import assemble_sequences, measure_documents, pack_best_fit
 from starmart.llm.phrase_index import PhraseIndex
 from starmart.llm.quality import fit_quality_model, score_quality
 from starmart.llm.secret_ledger import SecretLedger, redact
@@ -64,8 +64,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 2,048. Returns a row per piece, as ``pack_best_fit`` does."""
-    return pack_best_fit(measure_documents(docs, Tokenizer.load()))
+    """Pack the documents' tokens in sequences of up to 2,048. Returns a row for each, as ``assemble_sequences``."""
+    tokenizer = Tokenizer.load()
+    with temporary_scratch(spark) as keep:
+        placements = stored(pack_best_fit(measure_documents(docs, tokenizer)))
+        return keep(stored(assemble_sequences(docs, placements, tokenizer)))
 
 
 STAGES = [

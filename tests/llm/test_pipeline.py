@@ -6,6 +6,7 @@ import pytest
 
 from corpus_pipeline import STAGES, run
 from starmart.llm.corpus import stored
+from starmart.llm.tokens import Tokenizer
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, prose, with_clashing_columns
 
@@ -45,7 +46,15 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, planted):
 
 
 def test_the_whole_run_packs_what_is_left(spark, planted):
-    assert {piece.doc_id for piece in run(spark, planted[0]).collect()} == {*range(60), 203}
+    folder, texts = planted
+    encode = Tokenizer.load().encoder()
+    pieces = [
+        (doc_id, sequence.tokens[start:end])
+        for sequence in run(spark, folder).collect()
+        for doc_id, start, end in zip(sequence.doc_ids, sequence.offsets, [*sequence.offsets[1:], None])
+    ]
+    redacted = {doc_id: texts[doc_id].replace("madeup123", "[REDACTED]") for doc_id in [*range(60), 203]}
+    assert sorted(pieces) == [(doc_id, encode(text).tolist()) for doc_id, text in redacted.items()]
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []])
@@ -56,4 +65,5 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, texts):
     odd = with_clashing_columns(odd, "predicted", "component_id", "contaminated", "findings", "n_tokens")
     for _, stage in STAGES[:-1]:
         assert_rows(stage(spark, odd, folder), rows)
-    assert {piece.doc_id for piece in STAGES[-1][1](spark, odd, folder).collect()} == set(range(len(texts)))
+    sequences = STAGES[-1][1](spark, odd, folder).collect()
+    assert {doc_id for sequence in sequences for doc_id in sequence.doc_ids} == set(range(len(texts)))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import re
+import unicodedata
+from collections.abc import Iterable, Mapping
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import let, struct_of
-from starmart.llm.names import GIVEN_NAMES, TITLES
+from starmart.llm.names import GENDERS, GIVEN_NAMES, TITLES
 from starmart.llm.spans import match_spans
 
 NAME_KINDS = ("given-name", "family-name")
@@ -30,8 +34,7 @@ _PATTERNS = {
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _IDENTIFIER = "|".join(_PATTERNS.values())
 _CAPITALIZED = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)?"
-_TITLE, _GIVEN = ("|".join(chain(*lists.values())) for lists in (TITLES, GIVEN_NAMES))
-_PERSON = rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE})\.?|{_GIVEN})(?: (?!(?:{_TITLE}){_END}){_CAPITALIZED}){{1,2}}{_END}"
+_TITLE = "|".join(chain(*TITLES.values()))
 _GENDER_OF = {
     **{title: gender for gender, titles in TITLES.items() for title in titles},
     **{name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names},
@@ -39,12 +42,20 @@ _GENDER_OF = {
 _NATIONAL_DIGITS = 10
 
 
-def find_mentions(text: Column) -> Column:
+def find_mentions(text: Column, given_names: Mapping[str, str | None] | None = None) -> Column:
     """The disjoint mentions in a text, in order: ``start``, ``end``, ``value``, ``kind``, and a name's ``gender``.
 
     Card numbers and IBANs count only with a right checksum. A person is a title or a common given name followed by
     one or two capitalized words. Each word of such a name is then a mention wherever it stands in the same text.
+
+    ``given_names`` adds to the short list ``GIVEN_NAMES``, each name with its gender or ``None``. An entry that could
+    not be replaced raises ``ValueError``.
     """
+    added = dict(given_names or {})
+    for name, gender in added.items():
+        if not _is_capitalized(name) or gender not in (*GENDERS, None):
+            raise ValueError(f"Expected a capitalized word with one of {GENDERS} or None, unlike {name!r}: {gender!r}")
+    genders = F.from_json(F.lit(json.dumps(_GENDER_OF | added)), "map<string, string>")
 
     def classify(span: Column, names: Column) -> Column:
         value = span["value"]
@@ -58,8 +69,8 @@ def find_mentions(text: Column) -> Column:
         spans = F.when(F.size(names) > 0, match_spans(text, with_words)).otherwise(match_spans(text, without_words))
         return F.filter(F.transform(spans, lambda span: classify(span, names)), _is_genuine)
 
-    people = F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
-    return let(F.flatten(F.transform(people, _name_words)), find)
+    people = F.array_distinct(F.regexp_extract_all(text, F.lit(_person_pattern(added)), 0))
+    return let(F.flatten(F.transform(people, lambda person: _name_words(person, genders))), find)
 
 
 def identity(kind: Column, value: Column) -> Column:
@@ -85,10 +96,21 @@ def iban_remainder(iban: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda rest, term: (rest * F.when(term > 9, 100).otherwise(10) + term) % 97)
 
 
-def _name_words(person: Column) -> Column:
+def _is_capitalized(word: str) -> bool:
+    """Whether ``_CAPITALIZED`` matches the word. Python's patterns lack its classes, so letters stand in for them."""
+    categories = map(unicodedata.category, word)
+    shape = "".join("A" if kind == "Lu" else "a" if kind[0] in "LM" else sign for sign, kind in zip(word, categories))
+    return bool(re.fullmatch("(?:A['’])?A[Aa]+(?:-A[Aa]+)?", shape))
+
+
+def _person_pattern(added_names: Iterable[str]) -> str:
+    given = "|".join(chain(*GIVEN_NAMES.values(), added_names))
+    return rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE})\.?|{given})(?: (?!(?:{_TITLE}){_END}){_CAPITALIZED}){{1,2}}{_END}"
+
+
+def _name_words(person: Column, genders: Column) -> Column:
     """The ``word``, ``kind`` and ``gender`` of each part of a name. Its first word tells the gender."""
-    genders = F.create_map(*map(F.lit, chain(*_GENDER_OF.items())))
-    gender = genders[F.regexp_extract(person, r"^\p{L}+", 0)]
+    gender = genders[F.regexp_extract(person, "^[^ .]+", 0)]
     words = F.split(F.lower(F.regexp_replace(person, rf"^(?:{_TITLE})\.? ", "")), " ")
     given, family = NAME_KINDS
     kinds = F.array_append(F.array_repeat(F.lit(given), F.size(words) - 1), family)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from starmart.sources.parquet_store import ParquetStore
 
 # Spark hides settings with this word in their names from its logs.
 SURROGATE_KEY_SETTING = "spark.starmart.surrogates.secret"
+GIVEN_NAMES_SETTING = "spark.starmart.surrogates.givenNames"
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +53,14 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The key is the session's ``spark.starmart.surrogates.secret``. Without one it is a digest of the original texts,
     which a reader of the result cannot compute. Set the key to get the same surrogates in several corpora.
+
+    ``spark.starmart.surrogates.givenNames`` may hold ``given_names`` for ``replace_personal_data``, as a JSON object.
     """
     documents = read_documents(spark, data_dir)
     digests = (F.sum(F.xxhash64(F.lit(salt), "text").cast("decimal(20)")) for salt in range(4))
     key = spark.conf.get(SURROGATE_KEY_SETTING, None) or str(tuple(documents.agg(*digests).first()))
-    return replace_personal_data(documents, key.encode())
+    given_names = json.loads(spark.conf.get(GIVEN_NAMES_SETTING, "{}"))
+    return replace_personal_data(documents, key.encode(), given_names=given_names)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ _ROUNDS_IN_FORMAT = 2
 _HMAC_BLOCK, _HMAC_INNER, _HMAC_OUTER = 64, 0x36, 0x5C
 
 
-def replace_personal_data(documents: DataFrame, key: bytes, max_rounds: int = 16) -> DataFrame:
+def replace_personal_data(
+    documents: DataFrame, key: bytes, max_rounds: int = 16, given_names: Mapping[str, str | None] | None = None
+) -> DataFrame:
     """Each document's ``doc_id``, its ``text`` with surrogates, ``n_replaced``, and the ``replacements``.
 
     A replacement has the ``start`` and ``end`` in the original text, the ``kind`` and the new ``value``. Throughout
@@ -32,11 +34,14 @@ def replace_personal_data(documents: DataFrame, key: bytes, max_rounds: int = 16
     share one. Without ``key`` a surrogate says nothing about the original but its format. Whoever can read the
     job's query plans can compute surrogates too.
 
+    A person is found only by a title or a listed given name, and only in the texts that have one. The built-in list is
+    short, so pass the corpus's own as ``given_names``, such as ``{"Kevin": "male", "Noor": None}``.
+
     Texts of any length are handled whole. Null and empty texts, like all without personal data, stay as they are.
     Null and repeated ids are settled by ``one_per_id``, other columns are ignored, and no rows give no rows.
     """
     documents = one_per_id(documents)
-    found = documents.select("doc_id", F.inline(find_mentions(F.col("text"))))
+    found = documents.select("doc_id", F.inline(find_mentions(F.col("text"), given_names)))
     mentions = stored(found.withColumn("identity", identity(F.col("kind"), F.col("value"))))
     entities = mentions.groupBy(*_ENTITY).agg(F.min("gender").alias("gender"))
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm.names import GIVEN_NAMES
-from starmart.llm.queries import pseudonymized_documents
+from starmart.llm.pii import find_mentions
+from starmart.llm.queries import GIVEN_NAMES_SETTING, pseudonymized_documents
 from starmart.llm.surrogates import assign_surrogates, replace_personal_data
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, table_rows, with_clashing_columns
@@ -71,6 +75,28 @@ def test_names_keep_gender_and_script_in_every_mention(spark):
     assert greek.split()[0] in GIVEN_NAMES["Greek", "male"] and greek.endswith("ς")
 
 
+def test_a_long_list_of_given_names_adds_to_the_common_ones(spark, tmp_path):
+    given_names = dict.fromkeys("Q" + "".join(letters) for letters in product("abcdefghij", repeat=4))
+    given_names |= {"Kevin": "male", "Ahmed": "male", "Mei-Lin": "female", "Noor": None}
+    texts = ["Kevin Smith", "Ahmed Khan, or Khan", "Mei-Lin Vox", "Noor Zed", "Maria Quill"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.conf.set(GIVEN_NAMES_SETTING, json.dumps(given_names))
+    try:
+        rows = by_id(pseudonymized_documents(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset(GIVEN_NAMES_SETTING)
+    assert [rows[at].n_replaced for at in range(len(texts))] == [2, 3, 2, 2, 2]
+    assert all(set(text.split()) & set(rows[at].text.split()) <= {"or"} for at, text in enumerate(texts))
+    assert rows[0].text.split()[0] in GIVEN_NAMES["Latin", "male"]
+    assert rows[2].text.split()[0] in GIVEN_NAMES["Latin", "female"]
+
+
+@pytest.mark.parametrize("given_names", [{"kevin": None}, {"": None}, {"Mei Lin": None}, {"K.*": None}, {"Kevin": "m"}])
+def test_a_given_name_that_could_not_be_replaced_is_refused(spark, given_names):
+    with pytest.raises(ValueError, match="capitalized word"):
+        find_mentions(F.col("text"), given_names)
+
+
 def test_the_key_alone_decides_the_surrogates(spark):
     texts = [value for _, value in IDENTIFIERS]
     first = replaced(spark, texts)

@@ -6,6 +6,7 @@ short lists, building needs no shuffle, and each segment is searched by a task o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from starmart.operators.reshape import union_all
 
 _POSTINGS = "segment long, term long, positions array<int>, doc_ids array<long>"
 _PASSAGES = "doc_id long, item_id string, start long, end long, exact boolean"
+_BLOCKS = "block long, item_ids array<string>, words array<long>, offsets array<long>"
 _BYTES_PER_ITEM = 64
 
 
@@ -67,19 +69,20 @@ class PhraseIndex:
         ``doc_id``, ``item_id`` as text, ``start`` and ``end`` in words, and whether it is ``exact`` or a proximity
         match. Repeated items count once.
 
-        The items go to the tasks in blocks of at most ``block_bytes``, each of which takes one pass over the index.
+        Tasks hash the items in blocks of about ``block_bytes``, each of which takes one pass over the index.
         """
         distinct = items.select(F.col("item_id").cast("string"), "text").where(F.isnotnull("text")).distinct()
-        return union_all([stored(self._search_block(block, window, slop)) for block in _blocks(distinct, block_bytes)])
+        found = [stored(self._search_block(block, window, slop)) for block in _blocks(distinct, block_bytes)]
+        return union_all(found) if found else items.sparkSession.createDataFrame([], _PASSAGES)
 
     @property
     def _directories(self) -> DataFrame:
         return self.postings.where(F.isnull("term"))
 
-    def _search_block(self, block: pa.Table, window: int, slop: int) -> DataFrame:
-        item_ids, words = block["item_id"], hash_words(block["text"], BY_PUNCTUATION)
-
-        def search(rows: pa.Table) -> pa.Table:
+    def _search_block(self, block: DataFrame, window: int, slop: int) -> DataFrame:
+        def search(rows: pa.Table, items: pa.Table) -> pa.Table:
+            item_ids, hashes, offsets = (items[name][0].values for name in ("item_ids", "words", "offsets"))
+            words = Lists(hashes.to_numpy().view(np.uint64), offsets.to_numpy())
             rows = rows.take(np.argsort(rows["term"].fill_null(0).to_numpy().view(np.uint64)))
             directory, lists = rows.filter(rows["term"].is_null()), rows.filter(rows["term"].is_valid())
             lengths = pc.list_value_length(lists["positions"]).to_numpy()
@@ -100,9 +103,10 @@ class PhraseIndex:
                 }
             )
 
-        terms = self.postings.sparkSession.createDataFrame(pa.table({"term": np.unique(words.values).view(np.int64)}))
+        terms = block.select(F.explode(F.array_distinct("words")).alias("term"))
         needed = self.postings.join(F.broadcast(terms), "term", "left_semi").unionByName(self._directories)
-        return needed.groupBy("segment").applyInArrow(search, _PASSAGES)
+        dealt = self._directories.select(F.col("segment").alias("target")).crossJoin(block)
+        return needed.groupBy("segment").cogroup(dealt.groupBy("target")).applyInArrow(search, _PASSAGES)
 
 
 def _invert(documents: pa.RecordBatch) -> pa.RecordBatch:
@@ -123,15 +127,21 @@ def _invert(documents: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """At least one block. Only an item that is larger by itself makes one exceed ``block_bytes``."""
-    schema = pa.schema({"item_id": pa.string(), "text": pa.string()})
-    block, size = [], 0
-    for item in items.toLocalIterator(prefetchPartitions=True):
-        own_size = len(item.text.encode()) + _BYTES_PER_ITEM
-        if block and size + own_size > block_bytes:
-            yield pa.Table.from_pylist(block, schema)
-            block, size = [], 0
-        block.append(item.asDict())
-        size += own_size
-    yield pa.Table.from_pylist(block, schema)
+def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The items, dealt by hash. A block is one row: its ``item_ids``, their hashed ``words``, and their ``offsets``."""
+
+    def hash_block(block: pa.Table) -> pa.Table:
+        words = hash_words(block["text"], BY_PUNCTUATION)
+        return pa.table(
+            {
+                "block": block["block"][:1],
+                "item_ids": pa.array([block["item_id"].to_pylist()], pa.list_(pa.string())),
+                "words": pa.array([words.values.view(np.int64)], pa.list_(pa.int64())),
+                "offsets": pa.array([words.offsets], pa.list_(pa.int64())),
+            }
+        )
+
+    size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 1
+    numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), math.ceil(size / block_bytes)))
+    blocks = stored(numbered.groupBy("block").applyInArrow(hash_block, _BLOCKS))
+    return [blocks.where(F.col("block") == number) for (number,) in blocks.select("block").collect()]

@@ -59,6 +59,22 @@ def test_a_stored_index_tells_exact_from_proximity_matches(spark, tmp_path):
     assert_rows(found, [(0, "7", 1, 4, True), (1, "7", 0, 4, False)])
 
 
+def test_item_texts_are_read_only_by_tasks(spark, monkeypatch):
+    items = benchmark(spark, [(1, "one two"), (2, "three four"), (3, "five"), (4, "?!")])
+    index = PhraseIndex.build(documents(spark, ["so one two", "three four"]))
+
+    def without_texts(fetch):
+        def guarded(rows, *args, **kwargs):
+            assert "text" not in rows.columns
+            return fetch(rows, *args, **kwargs)
+
+        return guarded
+
+    for name in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(items), name, without_texts(getattr(type(items), name)))
+    assert_rows(index.search(items, block_bytes=1), [(0, "1", 1, 3, True), (1, "2", 0, 2, True)])
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     texts = [*ODD_TEXTS, "k " + "filler " * 19, "k " + "filler " * 20, "la " * 100_000, "nameless"]
     items = [(1, "k"), (1, "k"), (1, "x"), (2, None), (3, "?!"), (10, "la " * 50), (9, "la"), (None, "nameless")]

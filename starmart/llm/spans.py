@@ -14,19 +14,25 @@ _UTF32_BYTES = 4
 
 
 def match_spans(
-    text: Column, pattern: Column, group: int = 0, measure: Callable[[Column], Column] = F.length
+    text: Column, pattern: Column, group: int = 0, measure: Callable[[Column], Column] = F.length, whole: bool = False
 ) -> Column:
     """``start``, ``end`` and ``value`` of the leftmost, non-overlapping matches of a pattern that is never empty.
 
     Positions are the running total of ``measure`` over the matches and the gaps between them. With a
-    ``group``, which must end where the match ends, the spans are those of that group.
+    ``group``, which must end where the match ends, the spans are those of that group. With ``whole`` as well,
+    they still cover the whole match, and only their ``value`` is the group's.
     """
 
+    def ending_at(value: Column, end: Column) -> Column:
+        return struct_of(start=end - measure(value), end=end, value=value)
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running(F.zip_with(gaps, matches, lambda gap, match: measure(gap) + measure(match)))
         values = F.regexp_extract_all(text, pattern, group) if group else matches
-        spans = F.zip_with(values, ends, lambda value, end: struct_of(start=end - measure(value), end=end, value=value))
+        spans = F.zip_with(matches if whole else values, ends, ending_at)
+        if whole:
+            spans = F.zip_with(spans, values, lambda span, value: span.withField("value", value))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, pattern, 0), locate)

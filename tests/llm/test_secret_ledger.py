@@ -36,7 +36,7 @@ def base_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -62,6 +62,14 @@ def test_the_report_equals_brute_force(spark, tmp_path):
         assert report[doc_id][1:] == (*counts, digest(listed), listed)
 
 
+def test_the_report_places_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    texts = [f'😀 token = "{"a" * 24}"', "password = short", "token=token=abcdef"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = secret_report(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256")
+    expected = ["assign:2:35,hex:11:35", "", "assign:0:18"]
+    assert_rows(report, [(doc_id, spans, digest(spans)) for doc_id, spans in enumerate(expected)])
+
+
 def test_every_format_is_found(spark, store):
     assert list(EXAMPLES) == [rule.kind for rule in FORMAT_RULES]
     scanned = SecretLedger(store).scan(documents(spark, [f"see {example}, ok" for example in EXAMPLES.values()]))

@@ -1,26 +1,31 @@
 """Reviews written in the wake of friends.
 
 Joining reviews to friends and on to their reviews explodes as soon as a prolific user has many followers. So
-twice the work is done from the smaller side: a friendship is expanded from the end that has reviewed fewer
-businesses, and at each shared business from the end that has reviewed it on fewer days.
+twice the work is done from the smaller side: of two friends, the one who has reviewed fewer businesses sends their
+list to the other, and each shared business is expanded from the end that has reviewed it on fewer days.
+
+Users and businesses travel as numbers, which take a fraction of the room of their ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import count_or_zero
 from starmart.functions.ratings import mean_stars, rating_totals
-from starmart.operators.joins import count_by, lookup
+from starmart.operators.joins import count_by, lookup, translate
+from starmart.operators.keys import assign_keys
 from starmart.operators.ordered import as_of_join
 from starmart.operators.reshape import union_all
-from starmart.plans.facts import known_activity
+from starmart.plans.facts import with_keys
 from starmart.plans.staging import friend_edges
-from starmart.scratch import materialize
+from starmart.scratch import materialize, release
+
+BUSINESSES_PER_ROW = 256
 
-_WRITER = ("user_id", "business_id")
-_FRIEND = ("friend_id", "business_id")
+_WRITER = ("user_key", "business_key")
+_FRIEND = ("friend_key", "business_key")
 
 # ``writers`` is 1 on a user's first day at a business, so it adds up to the number of distinct users.
 _TOTALS = ("writers", "rated_count", "star_sum")
@@ -28,8 +33,9 @@ _TOTALS = ("writers", "rated_count", "star_sum")
 
 def friends_before(users: DataFrame, businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """For each review, how many of the writer's friends reviewed the business on an earlier day, and how."""
-    dated = reviews.select("review_id", *_WRITER, "date", "stars").where(F.isnotnull("date"))
-    taken = materialize(known_activity(dated, businesses, users))
+    user_keys, business_keys = _numbered(users, "user"), _numbered(businesses, "business")
+    dated = reviews.select("review_id", "user_id", "business_id", "date", "stars").where(F.isnotnull("date"))
+    taken = materialize(with_keys(dated, business_keys, user_keys).drop("user_id", "business_id"))
     days = Window.partitionBy(*_WRITER)
     daily = materialize(
         taken.groupBy(*_WRITER, "date")
@@ -37,7 +43,8 @@ def friends_before(users: DataFrame, businesses: DataFrame, reviews: DataFrame)
         .withColumn("writers", (F.row_number().over(days.orderBy("date")) == 1).cast("bigint"))
         .withColumn("days", F.count("*").over(days))
     )
-    shared = materialize(_businesses_in_common(friend_edges(users), daily.where(F.col("writers") == 1)))
+    shared = _businesses_in_common(_friendships(users, user_keys), daily.where(F.col("writers") == 1))
+    release(user_keys, business_keys)
 
     few_days = F.col("friend_days") <= F.col("user_days")
     parts = [_sent_by_friends(shared.where(few_days), daily), _asked_of_friends(shared.where(~few_days), daily)]
@@ -47,17 +54,65 @@ def friends_before(users: DataFrame, businesses: DataFrame, reviews: DataFrame)
     )
 
 
+def _numbered(rows: DataFrame, entity: str) -> DataFrame:
+    """Each distinct ``<entity>_id`` with an ``<entity>_key``."""
+    return materialize(assign_keys(rows.select(f"{entity}_id").distinct(), f"{entity}_id", f"{entity}_key"))
+
+
+def _friendships(users: DataFrame, user_keys: DataFrame) -> DataFrame:
+    """``user_key`` and ``friend_key`` for each listing of another known user. Lists are keyed while still packed."""
+    lists = translate(users.select("user_id", "friends").where(F.isnotnull("user_id")), ["user_id"], user_keys)
+    edges = translate(friend_edges(lists), ["friend_id"], user_keys).select("user_id", "friend_id")
+    return edges.where(F.col("user_id") != F.col("friend_id")).toDF("user_key", "friend_key")
+
+
 def _businesses_in_common(edges: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """Each friend edge with every business that both ends have reviewed, and on how many days each has."""
-    sizes = count_by(reviewed, "user_id", "user_size")
-    friendships = edges.where(F.col("user_id") != F.col("friend_id")).distinct()
-    sized = lookup(lookup(friendships, sizes, "user_id"), sizes.toDF("friend_id", "friend_size"), "friend_id")
-    sized = sized.withColumn("swap", F.col("user_size") > F.col("friend_size")).drop("user_size", "friend_size")
+    """Each distinct friend edge with every business that both ends have reviewed, and on how many days each has.
+
+    The two ends' lists are intersected, so a business that only one has reviewed never becomes a row. A long list is
+    hashed into pieces, and each piece is sent only the businesses that it could hold.
+    """
+    sizes = materialize(count_by(reviewed, "user_key", "size"))
+    lists = materialize(
+        lookup(reviewed, sizes, "user_key")
+        .groupBy("user_key", _piece(F.col("business_key")).alias("piece"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("business_key", "days"))).alias("user_days"))
+    )
+    sent = (
+        lookup(_pairs(edges, sizes), lists.drop("piece"), "user_key")
+        .withColumn("piece", F.explode(F.array_distinct(F.transform(F.map_keys("user_days"), _piece))))
+        .withColumn("user_days", F.map_filter("user_days", lambda business, _: _piece(business) == F.col("piece")))
+    )
+    shared = (
+        lookup(sent, lists.toDF("friend_key", "piece", "friend_days"), ["friend_key", "piece"])
+        .withColumn("business_key", F.explode(F.array_intersect(F.map_keys("friend_days"), F.map_keys("user_days"))))
+        .withColumns({name: F.col(name)[F.col("business_key")] for name in ("user_days", "friend_days")})
+        .select("user_key", *_FRIEND, "user_days", "friend_days", F.explode("swaps").alias("swap"))
+    )
+    common = materialize(_swapped(shared, "key", "days").drop("swap"))
+    release(sizes, lists)
+    return common
+
+
+def _pairs(edges: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each pair of friends once, with the longer list's owner as ``friend_key`` and its length as ``size``.
+
+    ``swaps`` has an item for each direction in which the pair is listed: whether its ends were exchanged.
+    """
+    for end in ("user", "friend"):
+        edges = lookup(edges, sizes.toDF(f"{end}_key", f"{end}_size"), f"{end}_key")
+    swap = F.array("user_size", "user_key") > F.array("friend_size", "friend_key")
+    return (
+        _swapped(edges.withColumn("swap", swap), "key")
+        .groupBy("user_key", "friend_key", F.greatest("user_size", "friend_size").alias("size"))
+        .agg(F.array_distinct(F.array(F.min("swap"), F.max("swap"))).alias("swaps"))
+    )
+
 
-    days = reviewed.select(*_WRITER, "days")
-    expanded = lookup(_swapped(sized, "id"), days.toDF(*_WRITER, "user_days"), "user_id")
-    shared = lookup(expanded, days.toDF(*_FRIEND, "friend_days"), _FRIEND)
-    return _swapped(shared, "id", "days").drop("swap")
+def _piece(business: Column) -> Column:
+    """Where a list of length ``size`` keeps a business. With pieces in powers of two, lists of like length line up."""
+    doublings = F.ceil(F.log2(F.ceil(F.col("size") / BUSINESSES_PER_ROW)))
+    return F.pmod(F.xxhash64(business), F.pow(F.lit(2), doublings).cast("bigint"))
 
 
 def _swapped(edges: DataFrame, *fields: str) -> DataFrame:
@@ -73,7 +128,7 @@ def _swapped(edges: DataFrame, *fields: str) -> DataFrame:
 
 def _sent_by_friends(shared: DataFrame, daily: DataFrame) -> DataFrame:
     """Merge the friends' days into the writer's own, and add up what came before each of the latter."""
-    sent = lookup(shared, daily.withColumnRenamed("user_id", "friend_id"), _FRIEND)
+    sent = lookup(shared, daily.withColumnRenamed("user_key", "friend_key"), _FRIEND)
     own = daily.select(*_WRITER, "date", F.lit(True).alias("is_own"))
     timeline = union_all([_daily_totals(sent), own], fill_missing=True)
     earlier = Window.partitionBy(*_WRITER).orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
@@ -87,8 +142,8 @@ def _asked_of_friends(shared: DataFrame, daily: DataFrame) -> DataFrame:
     running = daily.where(F.col("days") > 1).select(
         *_WRITER, "date", *(F.sum(name).over(so_far).alias(name) for name in _TOTALS)
     )
-    asked = lookup(shared, daily, _WRITER).select("user_id", *_FRIEND, "date", F.date_sub("date", 1).alias("eve"))
-    answered = as_of_join(asked, running.withColumnRenamed("user_id", "friend_id"), _FRIEND, "eve", "date", "known")
+    asked = lookup(shared, daily, _WRITER).select("user_key", *_FRIEND, "date", F.date_sub("date", 1).alias("eve"))
+    answered = as_of_join(asked, running.withColumnRenamed("user_key", "friend_key"), _FRIEND, "eve", "date", "known")
     return answered.select(*_WRITER, "date", *(f"known.{name}" for name in _TOTALS))
 
 

@@ -10,9 +10,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.analytics import competitors, geography, queries, sketches
+from starmart.analytics import competitors, geography, queries, sketches, word_of_mouth
 from starmart.expected import expected_sql, with_common_tables
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
+from tests.traffic import traffic
 
 
 def test_businesses_without_usable_stars_tie_for_last(spark, make_export):
@@ -62,6 +63,30 @@ def test_many_kinds_of_business_on_one_spot_are_all_counted(make_export):
     assert_rows(found.drop("business_id"), [(30, 0.0)] * 35)
 
 
+def test_businesses_that_friends_do_not_share_are_not_shuffled_per_friendship(spark, make_export, tmp_path):
+    users = [f"u{number}" for number in range(80)]
+    visited = [(user, business) for user in users for business in ("shared", *(f"{user}-{n}" for n in range(80)))]
+    export = make_export(
+        raw_user=[{"user_id": user, "friends": ",".join(users)} for user in users],
+        raw_business=[{"business_id": business} for business in {business for _, business in visited}],
+        raw_review=[
+            {"review_id": str(at), "user_id": user, "business_id": business, "date": f"2020-01-{at % 28 + 1:02}"}
+            for at, (user, business) in enumerate(visited)
+        ],
+    )
+    session, query = spark.newSession(), queries.friend_preceded_reviews
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with traffic(session, tmp_path) as moved:
+        assert_matches_sql(query(session, export.folder), expected_sql(query), export.folder)
+    assert len(visited) < moved["shuffled_rows"] < 15 * (len(visited) + len(users) ** 2)
+
+
+def test_friends_reviews_are_found_across_the_pieces_of_long_lists(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(word_of_mouth, "BUSINESSES_PER_ROW", 2)
+    query = queries.friend_preceded_reviews
+    assert_matches_sql(query(spark, odd_dir), expected_sql(query), odd_dir)
+
+
 def test_audience_estimates_are_within_five_percent(spark, sample_dir):
     sql = "SELECT state, city, year(date), user_id FROM known_reviews JOIN raw_business USING (business_id)"
     audiences = defaultdict(set)

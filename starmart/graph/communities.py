@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import count_or_zero
 from starmart.graph.network import FriendGraph, both_ways, compose, named_groups, relabelled, sender
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, shuffled
 from starmart.operators.reshape import union_all
 from starmart.scratch import materialize, materialize_measured, release
 
@@ -42,12 +42,12 @@ def find_communities(graph: FriendGraph, tolerance: float = 0.002) -> DataFrame:
         steps.append(nodes)
         if gain < tolerance:
             break
-        merged = relabelled(edges, nodes).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        merged = relabelled(edges, shuffled(nodes)).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
         finer, edges = edges, materialize(merged)
         release(finer)
     release(edges)
 
-    labels = reduce(lambda later, step: compose(step, later), reversed(steps))
+    labels = reduce(lambda later, step: compose(step, shuffled(later)), reversed(steps))
     return named_groups(graph.users, labels).select(
         "user_id", count_or_zero("degree").alias("degree"), F.col("group_id").alias("community_id")
     )
@@ -80,7 +80,7 @@ def _local_moves(edges: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
 
 def _assess(nodes: DataFrame, send: Callable[[DataFrame], DataFrame], total_strength: int) -> _Division:
     """The modularity leaves out the links inside a node, which no move changes."""
-    placed = lookup(nodes, nodes.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
+    placed = lookup(nodes, shuffled(nodes.groupBy("label").agg(F.sum("strength").alias("volume"))), "label")
     offers = send(placed.select("node", "degree", "label", "volume"))
     options = (
         union_all([offers, placed.select("node", "label", "volume", F.lit(0).alias("weight"))])
@@ -91,7 +91,7 @@ def _assess(nodes: DataFrame, send: Callable[[DataFrame], DataFrame], total_stre
     stays, pull = F.col("option") == F.col("label"), F.col("strength") / total_strength
     benefit = F.col("weight") - pull * (F.col("volume") - F.when(stays, F.col("strength")).otherwise(0))
     judged = (
-        lookup(options, nodes, "node")
+        lookup(options, shuffled(nodes), "node")
         .groupBy(*nodes.columns)
         .agg(
             F.min_by("option", F.struct(-benefit, "option")).alias("wish"),

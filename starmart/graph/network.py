@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import distinct_items
-from starmart.operators.joins import lookup, translate
+from starmart.operators.joins import lookup, shuffled, translate
 from starmart.operators.keys import assign_keys
 from starmart.scratch import materialize
 
@@ -70,9 +70,10 @@ def compose(labels: DataFrame, next_labels: DataFrame) -> DataFrame:
 
 def named_groups(users: DataFrame, labels: DataFrame) -> DataFrame:
     """Add to each user the least ``group_id`` and the ``group_size`` of the users with the same label."""
-    labelled = materialize(users.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    matched = users.join(shuffled(labels), "node", "left")
+    labelled = materialize(matched.withColumn("label", F.coalesce("label", "node")))
     groups = labelled.groupBy("label").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(labelled, groups, "label")
+    return lookup(labelled, shuffled(groups), "label")
 
 
 @contextmanager
@@ -86,18 +87,19 @@ def sender(edges: DataFrame, degrees: DataFrame) -> Iterator[Callable[[DataFrame
     partitions = max(edges.rdd.getNumPartitions(), edges.sparkSession.sparkContext.defaultParallelism)
     piece = F.pmod(F.xxhash64("neighbour"), _piece_count())
     lists = (
-        lookup(edges, degrees.select("node", "degree"), "node")
+        lookup(edges, shuffled(degrees.select("node", "degree")), "node")
         .withColumn("piece", piece)
         .repartition(partitions, "node", "piece")
         .groupBy("node", "piece")
         .agg(F.collect_list(F.struct(*(name for name in edges.columns if name != "node"))).alias("edges"))
+        .sortWithinPartitions("node", "piece")
         .persist()
     )
 
     def send(values: DataFrame) -> DataFrame:
         pieces = values.withColumn("piece", F.explode(F.sequence(F.lit(0), _piece_count() - 1)))
         carried = [name for name in values.columns if name not in ("node", "degree")]
-        delivered = lists.join(pieces, ["node", "piece"]).select(F.inline("edges"), *carried)
+        delivered = lists.join(shuffled(pieces), ["node", "piece"]).select(F.inline("edges"), *carried)
         return delivered.withColumnRenamed("neighbour", "node")
 
     try:

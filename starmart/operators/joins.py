@@ -23,6 +23,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a side of a join so that neither side is broadcast.
+
+    A broadcast passes through the driver, and Spark chooses it by the size on disk, where a million rows of numbers
+    look small. A loop would pay that in every iteration.
+    """
+    return table.hint("merge")
+
+
 def found_in(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
     """The rows whose key occurs in ``table``."""
     return lookup(rows, table.select(*on), on, "left_semi")

@@ -13,7 +13,9 @@ from starmart.graph.communities import find_communities
 from starmart.graph.connectivity import connected_components, distance_to
 from starmart.graph.influence import page_rank
 from starmart.graph.network import FriendGraph
+from starmart.scratch import materialize
 from tests.comparison import assert_rows, run_sql
+from tests.traffic import traffic
 
 
 def _graph(spark, arcs, loners=()):
@@ -71,6 +73,16 @@ def test_cliques_joined_by_single_links_are_the_communities(spark):
     assert_rows(communities, [("z", "z"), *((user, clique[0]) for clique in cliques for user in clique)])
 
 
+def test_finding_communities_broadcasts_no_table(spark, tmp_path):
+    graph = _graph(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("x", "y")])
+    graph = FriendGraph(graph.users, materialize(graph.arcs))
+    with traffic(spark, tmp_path) as moved:
+        communities = find_communities(graph).select("user_id", "community_id")
+        assert_rows(communities, zip("abcxy", "aaaxx"))
+    assert moved["shuffled_rows"] > 0
+    assert moved["broadcasts"] == 0
+
+
 @pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.6), ("sf0.1", 0.63)])
 def test_communities_of_the_sample_have_high_modularity(spark, sample_dir, scale, least):
     sample_dir = str(Path(sample_dir).with_name(scale))

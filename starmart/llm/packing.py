@@ -23,6 +23,7 @@ from starmart.llm.words import text_slices
 from starmart.scratch import temporary_scratch
 
 _BATCH_BYTES = 1 << 20
+_COUNTED_BATCH_BYTES = 4 << 20
 
 
 class _Bin(NamedTuple):
@@ -45,9 +46,9 @@ def measure_documents(documents: DataFrame, tokenizer: Tokenizer, shingle_words:
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.encoder()
-        for batch in text_slices(batches, _BATCH_BYTES):
-            sizes = [len(encode(text)) for text in batch["text"].to_pylist()]
+        count = tokenizer.counter()
+        for batch in text_slices(batches, _COUNTED_BATCH_BYTES):
+            sizes = count(batch["text"].to_pylist())
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(sizes, pa.int64()))
 
     sourced = one_per_id(documents, "source").withColumn("source", F.col("source").cast("string"))

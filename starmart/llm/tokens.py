@@ -5,13 +5,17 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
+from starmart.llm.words import bounded_slices, offsets_of
+
 # How the vocabulary's text was split before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _DEFAULT_FILE = "byte_bpe_50k.tiktoken"
@@ -19,6 +23,12 @@ _DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # with a word, which changes no token. Only a stretch without any word's end is cut where it has to be.
 _STRETCH = re.compile(r".{1,200000}(?:\Z|(?<=\S)(?=[ \n]))|.{200000}", re.DOTALL)
 
+# No token reaches from a character to a following one of a lower class, so texts are cut into words there.
+_BLANK, _SYMBOL, _ALPHANUMERIC = range(3)
+# It has such a cut inside, so no word contains it.
+_WORD_SEPARATOR = "x "
+_COUNTED_BYTES_AT_ONCE = 4 << 20
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -33,8 +43,7 @@ class Tokenizer:
 
     def encoder(self) -> Callable[[str | None], np.ndarray]:
         """A function from a text to its ids, the one that ends it included. Make it once per task."""
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ids(), special_tokens={})
         end_of_text = np.array([encoding.n_vocab], np.uint32)
 
         def encode(text: str | None) -> np.ndarray:
@@ -42,3 +51,66 @@ class Tokenizer:
             return np.concatenate([*stretches, end_of_text]).view(np.int32)
 
         return encode
+
+    def counter(self) -> Callable[[Sequence[str | None]], np.ndarray]:
+        """A function from texts to exactly the numbers of ids that ``encoder`` gives them. Make it once per task.
+
+        It encodes each distinct word only once, so it is fastest on a few megabytes of text at a time.
+        """
+        ids, ending, starting = self._ids(), _ending_classes(), _starting_classes()
+        separator = max(ids.values()) + 1
+        encoding = tiktoken.Encoding(
+            "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={_WORD_SEPARATOR: separator}
+        )
+
+        def count_stretches(stretches: list[bytes]) -> np.ndarray:
+            words, offsets = _words(stretches, ending, starting)
+            listed = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+            tokens = encoding.encode_to_numpy(pc.binary_join(listed, _WORD_SEPARATOR)[0].as_py(), allowed_special="all")
+            sizes = np.diff(np.flatnonzero(tokens == separator), prepend=-1, append=len(tokens)) - 1
+            return np.add.reduceat(sizes.astype(np.int32)[words.indices.to_numpy()], offsets, dtype=np.int32)
+
+        def count(texts: Sequence[str | None]) -> np.ndarray:
+            by_text = [_STRETCH.findall(text or "") for text in texts]
+            stretches = [stretch.encode() for own in by_text for stretch in own]
+            sizes = np.zeros(len(stretches), np.int64)
+            for some in bounded_slices([len(stretch) for stretch in stretches], _COUNTED_BYTES_AT_ONCE):
+                sizes[some] = count_stretches(stretches[some])
+            return np.diff(offsets_of(sizes)[offsets_of([len(own) for own in by_text])]) + 1
+
+        return count
+
+    def _ids(self) -> dict[bytes, int]:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
+
+
+def _words(stretches: list[bytes], ending: np.ndarray, starting: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Non-empty UTF-8 stretches as words, each with the blanks before it, and the number of each one's first word."""
+    data, starts = b"".join(stretches), offsets_of([len(stretch) for stretch in stretches]).astype(np.int32)
+    two_bytes_before = np.ndarray(len(data) + 1, "<u2", b"  " + data, strides=(1,))
+    is_cut = ending[two_bytes_before] > np.frombuffer((data + b" ").translate(starting), np.uint8)
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return pc.dictionary_encode(words, memory_pool=pa.system_memory_pool()), np.searchsorted(cuts, starts[:-1])
+
+
+def _class_of(character: str) -> int:
+    if character in " \t\n\v\f\r":
+        return _BLANK
+    return _ALPHANUMERIC if character.isalnum() else _SYMBOL
+
+
+def _starting_classes() -> bytes:
+    """A character's class by its first byte. Beyond ASCII it is taken for the highest, which cuts nothing."""
+    return bytes(_class_of(chr(code)) if code < 0x80 else _ALPHANUMERIC for code in range(256))
+
+
+def _ending_classes() -> np.ndarray:
+    """A character's class by the two bytes that end with it. If they don't tell, the lowest, which cuts nothing."""
+    classes = np.full((256, 256), _BLANK, np.uint8)
+    for code in range(0x80):
+        classes[code] = _class_of(chr(code))
+    for first, last in (letter.encode() for letter in map(chr, range(0x80, 0x800)) if letter.isalpha()):
+        classes[last, first] = _ALPHANUMERIC
+    return classes.ravel()

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+import tiktoken
 
 from starmart.llm.packing import assemble_sequences, measure_documents, pack_best_fit
 from starmart.llm.queries import sequence_packing
@@ -100,6 +101,31 @@ def test_cutting_a_long_text_into_stretches_changes_no_token():
     assert ids.tolist() == [ord("x"), *[TOKENS.index(b" w")] * 300_000, len(TOKENS)]
 
 
+def test_counting_gives_the_lengths_of_the_encoded_texts():
+    chance = random.Random(17)
+    pieces = [*map(chr, range(128)), *"x   \n\n'stdé×ж中😀٣²\x85\xa0\u0301\u2028\u3000" * 5, "'re", "'ll", " the"]
+    texts = [*ODD_TEXTS, " " * 500_000 + "x", "y" * 200_001, "x" + " w" * 2_200_000]
+    texts += ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(10_000)]
+    # Where any two bytes merge, a cut in a wrong place shows in the counts.
+    pairs = [*TOKENS[:256], *(first + second for first in TOKENS[:256] for second in TOKENS[:256])]
+    merging = Tokenizer(b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(pairs)))
+    for tokenizer in (merging, Tokenizer.load()):
+        encode = tokenizer.encoder()
+        assert tokenizer.counter()(texts).tolist() == [len(encode(text)) for text in texts]
+
+
+def test_counting_encodes_a_repeated_word_once(monkeypatch):
+    encoded, encode = [], tiktoken.Encoding.encode_to_numpy
+
+    def recorded(encoding, text, **options):
+        encoded.append(text)
+        return encode(encoding, text, **options)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_to_numpy", recorded)
+    assert TOKENIZER.counter()([" word" * 1000, None, " word, word."]).tolist() == [4001, 1, 11]
+    assert "".join(encoded).count("word") == 1
+
+
 def packed_from_own_sources(spark, folder, texts):
     documents(spark, texts).selectExpr("*", "doc_id AS source").write.parquet(f"{folder}/documents.parquet")
     return by_id(sequence_packing(spark, str(folder)))

@@ -9,6 +9,9 @@ are handled whole, further columns are dropped, and no rows give no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +24,26 @@ from starmart.llm.quality import fit_quality_model, score_quality
 from starmart.llm.secret_ledger import SecretLedger, redact
 from starmart.llm.tokens import Tokenizer
 from starmart.scratch import release, temporary_scratch
+from starmart.session import small_broadcast_blocks
 from starmart.sources.parquet_store import ParquetStore
 
 METADATA = ("lang", "source", "n_chars")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _sparing_memory(stage: Stage) -> Stage:
+    """Run all of a stage's Spark jobs, of which there are dozens, with ``small_broadcast_blocks``."""
+
+    @wraps(stage)
+    def sparing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with small_broadcast_blocks(spark):
+            return stage(spark, docs, sf_dir)
+
+    return sparing
+
 
+@_sparing_memory
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the labelled ones, rejects. Without labels all stay."""
     docs = one_per_id(docs, *METADATA)
@@ -34,6 +52,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(rejected, "doc_id", "left_anti")
 
 
+@_sparing_memory
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of copies and near copies. Texts without words are copies of nothing."""
     docs = one_per_id(docs, *METADATA)
@@ -42,6 +61,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(copies, "doc_id", "left_anti")
 
 
+@_sparing_memory
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of whose words a twentieth or more lie in passages of the benchmark."""
     docs = one_per_id(docs, *METADATA)
@@ -51,6 +71,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(contaminated, "doc_id", "left_anti")
 
 
+@_sparing_memory
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder, and correct ``n_chars`` where the text has changed."""
     docs = one_per_id(docs, *METADATA)
@@ -63,6 +84,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     )
 
 
+@_sparing_memory
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens in sequences of up to 2,048. Returns a row for each, as ``assemble_sequences``."""
     tokenizer = Tokenizer.load()

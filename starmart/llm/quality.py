@@ -110,7 +110,8 @@ def _train_round(model: SubwordModel, examples: DataFrame, training: Training, r
         yield pa.record_batch({"block": batch["block"][:1], "weights": as_cells(mean, [len(mean)])})
 
     copies = examples.groupBy("shard").applyInArrow(train, "block long, examples long, weights binary")
-    blocks = copies.groupBy("block").applyInArrow(average, "block long, weights binary").collect()
-    weights = np.frombuffer(b"".join(block.weights for block in sorted(blocks)), np.float32)
+    # As rows, the weights would be pickled, for which the JVM copies them many times.
+    blocks = copies.groupBy("block").applyInArrow(average, "block long, weights binary").toArrow()
+    weights = np.frombuffer(b"".join(blocks.sort_by("block")["weights"].to_pylist()), np.float32)
     embeddings, output = np.split(weights, [model.embeddings.size])
     return SubwordModel(embeddings.reshape(model.embeddings.shape), output.reshape(model.output.shape))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from corpus_pipeline import STAGES, run
 from starmart.llm.corpus import stored
@@ -57,6 +58,22 @@ def test_the_whole_run_packs_what_is_left(spark, planted):
     assert sorted(pieces) == [(doc_id, encode(text).tolist()) for doc_id, text in redacted.items()]
 
 
+def test_a_run_on_a_mounted_store_writes_every_step_with_small_broadcast_blocks(spark, planted, monkeypatch):
+    folder, _ = planted
+    write, block_sizes = DataFrameWriter.parquet, set()
+
+    def recording(writer, *arguments, **options):
+        block_sizes.add(spark.sparkContext.getConf().get("spark.broadcast.blockSize"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.corpus.link./tables", f"file://{folder}")
+    sequences = run(spark, "viewfs://corpus/tables").collect()
+    assert sorted(doc_id for sequence in sequences for doc_id in sequence.doc_ids) == [*range(60), 203]
+    assert block_sizes == {"128k"}
+    assert not spark.sparkContext.getConf().contains("spark.broadcast.blockSize")
+
+
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []])
 def test_every_stage_takes_odd_rows(spark, tmp_path, texts):
     folder = write_tables(spark, tmp_path, {}, [], [])

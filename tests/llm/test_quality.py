@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pickle
 import random
 import zlib
 
@@ -62,6 +63,20 @@ def test_odd_rows_get_scores(spark):
     assert len({row.score for row in scored if not row.text}) == 1
 
 
+def test_the_weights_do_not_reach_python_as_pickled_rows(spark, monkeypatch):
+    rows = documents(spark, suffixed_texts(20))
+    collect, sizes = type(rows).collect, []
+
+    def measuring(frame):
+        collected = collect(frame)
+        sizes.append(len(pickle.dumps(collected)))
+        return collected
+
+    monkeypatch.setattr(type(rows), "collect", measuring)
+    model = fit_quality_model(rows, labels(spark, ((at, at % 2) for at in range(20))))
+    assert model.embeddings.any() and sum(sizes) < 10_000
+
+
 def test_without_examples_everything_scores_a_half(spark):
     model = fit_quality_model(documents(spark, []), labels(spark, []))
     assert_rows(score_quality(documents(spark, ["a", None]), model).select("score", "predicted"), [(0.5, 1)] * 2)

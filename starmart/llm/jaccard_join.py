@@ -13,9 +13,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,14 @@ from starmart.graph.connectivity import least_reachable
 from starmart.llm.corpus import one_per_id, share_count, stored, text_bytes
 from starmart.llm.parcels import pack, shard_of, sum_by_key, unpack
 from starmart.llm.signature_forest import forest_links
-from starmart.llm.words import mix, run_starts, shingle_sets, text_slices
-from starmart.operators.joins import lookup
+from starmart.llm.words import Lists, mix, run_starts, shingle_sets, text_slices
+from starmart.operators.joins import lookup, shuffled
 from starmart.scratch import release
 
 _BATCH_BYTES = 4 << 20
 _TEXT_BYTES_PER_SHARD = 6 << 20
+_ROW_BITS = 16
+_BATCH_ROWS = 1 << _ROW_BITS
 
 
 def jaccard_join(
@@ -49,15 +53,19 @@ def jaccard_join(
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, unlike {threshold}")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    profiles = _profiles(one_per_id(documents), shingle_words, ratio)
+    documents = one_per_id(documents)
+    counts = stored(_shingle_counts(documents, shingle_words))
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.col("n_private")
+    could_link = counts.where((size > 0) & (shared * ratio.denominator >= size * ratio.numerator))
+    profiles = stored(_profiles(documents.join(shuffled(could_link), "doc_id", "left_semi"), shingle_words))
     copies = [F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")]
-    sets = stored(profiles.where(F.isnotnull("shingles")).groupBy("digest").agg(*copies))
+    sets = stored(profiles.groupBy("digest").agg(*copies))
     links = forest_links(sets, ratio, tree_shingles)
 
     forest = links.where(F.col("node") != F.col("neighbour")).select("node", "neighbour")
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(least_reachable(forest), "node")
     outcomes = sets.drop("shingles").join(linked, F.col("set_id") == F.col("node"), "left")
-    return lookup(profiles, outcomes, "digest", "left").select(
+    return counts.join(lookup(profiles, outcomes, "digest"), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("label", "set_id", "doc_id").alias("component_id"),
@@ -65,57 +73,80 @@ def jaccard_join(
     )
 
 
-def _profiles(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each document's ``n_shingles``, the ``digest`` of its set, and its ``shingles`` if it could have a link."""
+def _profiles(documents: DataFrame, width: int) -> DataFrame:
+    """Each document's set of ``shingles``, and the ``digest`` of that set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _BATCH_BYTES):
-            sets = [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], width)]
-            sizes = np.array([len(shingles) for shingles in sets])
-            shared = sizes - batch["n_private"].fill_null(0).to_numpy()
-            could_link = (sizes > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
-            kept = pa.array([own if could else None for own, could in zip(sets, could_link)], pa.list_(pa.int64()))
-            digests = [hashlib.sha256(shingles).digest()[:16] for shingles in sets]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "shingles": kept})
-
-    private = stored(_private_counts(documents, width))
-    counted = documents.join(private, "doc_id", "left")
-    profiles = stored(counted.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, shingles array<long>"))
-    release(private)
-    return profiles
-
-
-def _private_counts(documents: DataFrame, width: int) -> DataFrame:
-    """``n_private``, a lower bound on how many of a document's shingles no other document has.
-
-    Within its shard a shingle is known by 32 bits, as a collision can only make it look shared. Two owners prove
-    that as well as a million, so a batch sends no more, and no shingle is hot.
+            shingles, offsets = shingle_sets(batch["text"], width)
+            digests = [hashlib.sha256(shingles[start:end]).digest()[:16] for start, end in pairwise(offsets.tolist())]
+            sets = pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "digest": digests, "shingles": sets})
+
+    return documents.mapInArrow(profile, "doc_id long, digest binary, shingles array<long>")
+
+
+def _shingle_counts(documents: DataFrame, width: int) -> DataFrame:
+    """Each document's ``n_shingles``, and ``n_private``, a lower bound on how many of them no other document has.
+
+    Within its shard a shingle is known by 32 bits, as a collision can only make it look shared. The sizes of the sets
+    travel along in parcels of their own, marked ``is_size``, so that both counts come from one pass over the texts.
     """
     shards = share_count(documents.sparkSession, text_bytes(documents), _TEXT_BYTES_PER_SHARD)
 
+    def parcelled(hashes: np.ndarray, owners: np.ndarray, values: np.ndarray, is_size: bool) -> pa.RecordBatch:
+        parcels = pack(shard_of(hashes, shards), owners=owners, values=values.astype(np.uint32))
+        return parcels.append_column("is_size", pa.repeat(is_size, len(parcels)))
+
+    def to_owners(owners: np.ndarray, counts: np.ndarray, is_size: bool) -> pa.RecordBatch:
+        return parcelled(mix(owners.view(np.uint64)), owners, counts, is_size)
+
+    def opened(parcels: pa.Table, is_size: bool) -> tuple[np.ndarray, np.ndarray]:
+        chosen = parcels.filter(pc.equal(parcels["is_size"], is_size))
+        return unpack(chosen["owners"], np.int64), unpack(chosen["values"], np.uint32)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _BATCH_BYTES):
-            sets = shingle_sets(batch["text"], width)
-            shingles = np.concatenate(sets)
-            owners = np.repeat(batch["doc_id"].to_numpy(), [len(own) for own in sets])
-            order = np.argsort(shingles)
-            sent = np.ones(len(order), bool)
-            sent[order[2:]] = shingles[order[2:]] != shingles[order[:-2]]
-            yield pack(shard_of(shingles[sent], shards), shingles=shingles[sent].astype(np.uint32), owners=owners[sent])
+        bounded = (batch.slice(at, _BATCH_ROWS) for batch in batches for at in range(0, len(batch), _BATCH_ROWS))
+        for batch in text_slices(bounded, _BATCH_BYTES):
+            ids, sets = batch["doc_id"].to_numpy(), shingle_sets(batch["text"], width)
+            entries = _first_two_owners(sets)
+            yield parcelled(entries, ids[entries.astype(np.uint16)], entries >> _ROW_BITS, is_size=False)
+            yield to_owners(ids, sets.lengths, is_size=True)
 
     def count(parcels: pa.Table) -> pa.Table:
-        shingles = unpack(parcels["shingles"], np.uint32)
-        order = np.argsort(shingles)
-        starts = run_starts(shingles[order])
-        alone = order[starts & np.append(starts[1:], True)]
-        owners, counts = np.unique(unpack(parcels["owners"], np.int64)[alone], return_counts=True)
-        home = shard_of(mix(owners.view(np.uint64)), shards)
-        return pa.table(pack(home, owners=owners, counts=counts.astype(np.int32)))
+        owners, shingles = opened(parcels, is_size=False)
+        private = to_owners(*np.unique(owners[_occurring_once(shingles)], return_counts=True), is_size=False)
+        return pa.Table.from_batches([private, to_owners(*opened(parcels, is_size=True), is_size=True)])
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        owners, counts = sum_by_key(unpack(parcels["owners"], np.int64), unpack(parcels["counts"], np.int32))
-        return pa.table({"doc_id": owners, "n_private": counts})
+        ids, sizes = sum_by_key(*opened(parcels, is_size=True))
+        owners, counts = sum_by_key(*opened(parcels, is_size=False))
+        private = np.zeros_like(sizes)
+        private[np.searchsorted(ids, owners)] = counts
+        return pa.table({"doc_id": ids, "n_shingles": sizes, "n_private": private})
+
+    parcel = "shard long, owners binary, values binary, is_size boolean"
+    by_owner = documents.mapInArrow(send, parcel).groupBy("shard").applyInArrow(count, parcel).groupBy("shard")
+    return by_owner.applyInArrow(add_up, "doc_id long, n_shingles long, n_private long")
 
-    by_shingle = documents.mapInArrow(send, "shard long, shingles binary, owners binary").groupBy("shard")
-    by_owner = by_shingle.applyInArrow(count, "shard long, owners binary, counts binary").groupBy("shard")
-    return by_owner.applyInArrow(add_up, "doc_id long, n_private long")
+
+def _first_two_owners(sets: Lists) -> np.ndarray:
+    """The shingles of one set after another, each with its set's row in place of its lowest bits.
+
+    Two owners prove that a shingle is shared as well as a million, so it is listed no more often, and none is hot.
+    """
+    rows = np.repeat(np.arange(len(sets.lengths), dtype=np.uint16), sets.lengths)
+    entries = (sets.values >> _ROW_BITS << _ROW_BITS) | rows
+    entries.sort()
+    listed = np.ones(len(entries), bool)
+    listed[2:] = (entries[2:] ^ entries[:-2]) >= _BATCH_ROWS
+    entries = entries[listed]
+    return entries[np.argsort(entries.astype(np.uint16), kind="stable")]
+
+
+def _occurring_once(values: np.ndarray) -> np.ndarray:
+    """The positions of the 32-bit values that no other equals. Sorting both as one number beats an ``argsort``."""
+    entries = (values.astype(np.uint64) << 32) | np.arange(len(values), dtype=np.uint32)
+    entries.sort()
+    starts = run_starts(entries >> 32)
+    return entries[starts & np.append(starts[1:], True)].astype(np.uint32)

@@ -10,6 +10,8 @@ import math
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -129,20 +131,29 @@ def _hardest_first(pieces: pa.Table) -> pa.Table:
 
 
 def _place(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[tuple[int, int]]:
-    """The bin number and offset for each piece, given as its size and the bits of its source and cluster."""
+    """The bin number and offset for each piece, given as its size and the bits of its source and cluster.
+
+    While pieces of one source follow each other, the bins that take no more of it are set aside. Otherwise each piece
+    of a common source would try the bins of all before it.
+    """
     by_residual: list[_Bin] = []
     opened = 0
-    for size, source, cluster in pieces:
-        for at in range(bisect_left(by_residual, (size,)), len(by_residual)):
-            if _admits(by_residual[at].sources, source) and _admits(by_residual[at].clusters, cluster):
-                chosen = by_residual.pop(at)
-                break
-        else:
-            chosen, opened = _Bin(capacity, opened, 0, 0), opened + 1
-        yield chosen.number, capacity - chosen.residual
-        if residual := chosen.residual - size:
-            sources, clusters = _with_one_of(chosen.sources, source), _with_one_of(chosen.clusters, cluster)
-            insort(by_residual, _Bin(residual, chosen.number, sources, clusters))
+    for source, run in groupby(pieces, itemgetter(1)):
+        aside: list[_Bin] = []
+        for size, _, cluster in run:
+            for at in range(bisect_left(by_residual, (size,)), len(by_residual)):
+                if _admits(by_residual[at].sources, source) and _admits(by_residual[at].clusters, cluster):
+                    chosen = by_residual.pop(at)
+                    break
+            else:
+                chosen, opened = _Bin(capacity, opened, 0, 0), opened + 1
+            yield chosen.number, capacity - chosen.residual
+            if residual := chosen.residual - size:
+                sources, clusters = _with_one_of(chosen.sources, source), _with_one_of(chosen.clusters, cluster)
+                filled = _Bin(residual, chosen.number, sources, clusters)
+                insort(by_residual if _admits(sources, source) else aside, filled)
+        for filled in aside:
+            insort(by_residual, filled)
 
 
 def _bits(values: list[Hashable], per_value: int) -> list[int]:

@@ -20,15 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import stored
+from starmart.llm.corpus import share_count, stored
+from starmart.llm.parcels import as_cells, pack, shard_of, unpack
 from starmart.llm.signature_tree import Level, leaf_bitmaps, merge_labels, similar_leaves
-from starmart.operators.joins import count_by, lookup
+from starmart.llm.words import offsets_of, owners_and_ranks
+from starmart.operators.joins import count_by, found_in, lookup
 from starmart.operators.pairs import tiled_join
 from starmart.operators.ranking import top_per_group
 from starmart.scratch import release
 
 _LEAST_LEAF_WEIGHT = 128
 _VOTERS = 15
+_SHINGLES_PER_CHUNK = 1 << 19
 
 
 def forest_links(sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
@@ -51,24 +54,67 @@ def _anchored(sets: DataFrame, threshold: Fraction) -> DataFrame:
     The anchor is the greatest shingle among those of about the set's median frequency, which near copies nearly
     always agree on, and which boilerplate rarely decides.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    postings = sets.select("set_id", size, "shingles").withColumn("shingle", F.explode("shingles"))
-    frequencies = count_by(postings, "shingle", "frequency").where(F.col("frequency") > 1)
-    least_overlap = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
-    median = F.get("shared", F.shiftright(F.size("shared"), 1))["frequency"]
-    typical = F.filter("shared", lambda entry: entry["frequency"].between(median / 2, median * 2))
-    return (
-        lookup(postings, frequencies, "shingle")
-        .groupBy("set_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("shared"))
-        .where(F.size("shared") >= least_overlap)
-        .select(
-            "set_id",
-            F.greatest("size", F.lit(_LEAST_LEAF_WEIGHT)).alias("weight"),
-            F.array_max(typical["shingle"]).alias("anchor"),
-            F.slice("shared.shingle", 1, (F.size("shared") - least_overlap + 1).cast("int")).alias("keys"),
-        )
-    )
+
+    def anchor(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        sizes = pc.list_value_length(chunk["shingles"]).to_numpy().astype(np.int64)
+        (owners, ranks), starts = owners_and_ranks(sizes), offsets_of(sizes)[:-1]
+        answered = unpack(answers.sort_by("shard")["frequencies"], np.int64)
+        shingles, frequencies = _rarest_first(_all_shingles(chunk), owners, answered)
+        is_shared = frequencies > 1
+
+        may_miss = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
+        is_key = is_shared & (ranks <= may_miss[owners])
+        n_shared, n_keys = (np.add.reduceat(chosen, starts, dtype=np.int64) for chosen in (is_shared, is_key))
+        median = frequencies[starts + sizes - np.maximum((n_shared + 1) // 2, 1)][owners]
+        is_typical = is_shared & (2 * frequencies >= median) & (frequencies <= 2 * median)
+        return pa.table(
+            {
+                "set_id": chunk["set_id"],
+                "weight": np.maximum(sizes, _LEAST_LEAF_WEIGHT),
+                "anchor": np.maximum.reduceat(np.where(is_typical, shingles, np.iinfo(np.int64).min), starts),
+                "keys": pa.ListArray.from_arrays(offsets_of(n_keys), shingles[is_key]),
+            }
+        ).filter(n_keys > 0)
+
+    shares = share_count(sets.sparkSession, sets.agg(F.sum(F.size("shingles"))).first()[0] or 0, _SHINGLES_PER_CHUNK)
+    chunks = sets.select("set_id", "shingles", F.pmod(F.xxhash64("set_id"), shares).alias("chunk"))
+    both = chunks.groupBy("chunk").cogroup(_frequencies(chunks, shares).groupBy("chunk"))
+    return both.applyInArrow(anchor, "set_id long, weight long, anchor long, keys array<long>")
+
+
+def _frequencies(chunks: DataFrame, shards: int) -> DataFrame:
+    """For each ``chunk`` and ``shard``, how many sets of all chunks have each of its distinct shingles, in order.
+
+    A chunk asks for a shingle once, however many of its sets have it, so no shingle is hot.
+    """
+
+    def ask(chunk: pa.Table) -> pa.Table:
+        shingles, counts = np.unique(_all_shingles(chunk), return_counts=True)
+        parcels = pa.table(pack(shard_of(shingles, shards), shingles=shingles, counts=counts.astype(np.uint32)))
+        return parcels.append_column("chunk", pa.repeat(chunk["chunk"][0], len(parcels)))
+
+    def answer(parcels: pa.Table) -> pa.Table:
+        shingles, places = np.unique(unpack(parcels["shingles"], np.uint64), return_inverse=True)
+        totals = np.bincount(places, unpack(parcels["counts"], np.uint32)).astype(np.int64)
+        answers = as_cells(totals[places], pc.binary_length(parcels["shingles"]).to_numpy() // shingles.itemsize)
+        return pa.table({"chunk": parcels["chunk"], "shard": parcels["shard"], "frequencies": answers})
+
+    asked = chunks.groupBy("chunk").applyInArrow(ask, "shard long, shingles binary, counts binary, chunk long")
+    return asked.groupBy("shard").applyInArrow(answer, "chunk long, shard long, frequencies binary")
+
+
+def _all_shingles(sets: pa.Table) -> np.ndarray:
+    return pc.list_flatten(sets["shingles"]).to_numpy().view(np.uint64)
+
+
+def _rarest_first(shingles: np.ndarray, owners: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles and their frequencies by owner, frequency and shingle, given those of the distinct shingles in order."""
+    distinct, places = np.unique(shingles, return_inverse=True)
+    by_rarity = np.argsort(frequencies, kind="stable")
+    ranks = np.empty_like(by_rarity)
+    ranks[by_rarity] = np.arange(len(ranks))
+    order = by_rarity[np.sort((owners << 32) + ranks[places]) & 0xFFFFFFFF]
+    return distinct[order].view(np.int64), frequencies[order]
 
 
 def _cliques(sets: DataFrame, anchored: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
@@ -115,7 +161,9 @@ def _planted(anchored: DataFrame, cliques: DataFrame, tree_shingles: int) -> Dat
 
 def _tree_pairs(planted: DataFrame) -> DataFrame:
     """The ``left`` and ``right`` trees of the groves that share a key, but for a clique's trees among themselves."""
-    roots = planted.select("grove", F.explode("keys").alias("key")).distinct()
+    keys = planted.select("grove", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg((F.min("grove") < F.max("grove")).alias("is_shared")).where("is_shared")
+    roots = stored(found_in(keys, shared, "key").distinct())
     met = tiled_join(roots.toDF("left_grove", "key"), roots.toDF("right_grove", "key"), ["key"]).drop("key")
     groves = met.where(F.col("left_grove") < F.col("right_grove")).distinct()
     trees = planted.select("grove", "tree").distinct()

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import base64
 import os
 import re
+from binascii import a2b_base64
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from starmart.llm.words import bounded_slices, offsets_of
+from starmart.llm.words import bounded_slices, mix, offsets_of
 
 # How the vocabulary's text was split before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,7 +27,18 @@ _STRETCH = re.compile(r".{1,200000}(?:\Z|(?<=\S)(?=[ \n]))|.{200000}", re.DOTALL
 _BLANK, _SYMBOL, _ALPHANUMERIC = range(3)
 # It has such a cut inside, so no word contains it.
 _WORD_SEPARATOR = "x "
-_COUNTED_BYTES_AT_ONCE = 4 << 20
+_COUNTED_BYTES_AT_ONCE = 1 << 20
+
+# The pattern's look-ahead doubles the time that encoding takes. All it does is to part a run of white space from its
+# last character if more text follows, so for counting a separator is put in those places instead.
+_PLAIN_SPLIT_PATTERN = _SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
+_RUN_END = r"([\t-\r\x85\p{Z}])([\t-\r\x85\p{Z}][^\t-\r\x85\p{Z}])"
+_RUN_SEPARATOR = "y "
+
+_SLOT_BITS, _SLOT_BYTES = 20, 16
+_SLOT = np.dtype((np.void, _SLOT_BYTES))
+# What fills a slot after a word of each length. UTF-8 has no such byte.
+_PADDING = np.array([bytes(length).ljust(_SLOT_BYTES, b"\xff") for length in range(_SLOT_BYTES + 1)], _SLOT)
 
 
 @dataclass(frozen=True)
@@ -55,20 +66,30 @@ class Tokenizer:
     def counter(self) -> Callable[[Sequence[str | None]], np.ndarray]:
         """A function from texts to exactly the numbers of ids that ``encoder`` gives them. Make it once per task.
 
-        It encodes each distinct word only once, so it is fastest on a few megabytes of text at a time.
+        It remembers the counts of the words that it has met, in 20 MB, and encodes only the others.
         """
         ids, ending, starting = self._ids(), _ending_classes(), _starting_classes()
-        separator = max(ids.values()) + 1
+        word_end = max(ids.values()) + 1
+        separators = {_WORD_SEPARATOR: word_end, _RUN_SEPARATOR: word_end + 1}
         encoding = tiktoken.Encoding(
-            "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={_WORD_SEPARATOR: separator}
+            "ranks", pat_str=_PLAIN_SPLIT_PATTERN, mergeable_ranks=ids, special_tokens=separators
         )
 
-        def count_stretches(stretches: list[bytes]) -> np.ndarray:
-            words, offsets = _words(stretches, ending, starting)
-            listed = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+        def count_words(words: pa.Array) -> np.ndarray:
+            distinct = pc.dictionary_encode(words, memory_pool=pa.system_memory_pool())
+            parted = pc.replace_substring_regex(distinct.dictionary, _RUN_END, rf"\1{_RUN_SEPARATOR}\2")
+            listed = pa.ListArray.from_arrays([0, len(parted)], parted)
             tokens = encoding.encode_to_numpy(pc.binary_join(listed, _WORD_SEPARATOR)[0].as_py(), allowed_special="all")
-            sizes = np.diff(np.flatnonzero(tokens == separator), prepend=-1, append=len(tokens)) - 1
-            return np.add.reduceat(sizes.astype(np.int32)[words.indices.to_numpy()], offsets, dtype=np.int32)
+            tokens = tokens[tokens != separators[_RUN_SEPARATOR]]
+            sizes = np.diff(np.flatnonzero(tokens == word_end), prepend=-1, append=len(tokens)) - 1
+            return sizes[distinct.indices.to_numpy()]
+
+        known = _KnownWords(count_words)
+
+        def count_stretches(stretches: list[bytes]) -> np.ndarray:
+            data, starts = b"".join(stretches), offsets_of([len(stretch) for stretch in stretches])
+            cuts = _cuts(data, starts, ending, starting)
+            return np.add.reduceat(known.sizes(data, cuts), np.searchsorted(cuts, starts[:-1]), dtype=np.int32)
 
         def count(texts: Sequence[str | None]) -> np.ndarray:
             by_text = [_STRETCH.findall(text or "") for text in texts]
@@ -81,18 +102,40 @@ class Tokenizer:
         return count
 
     def _ids(self) -> dict[bytes, int]:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
+        return {a2b_base64(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
+
+
+class _KnownWords:
+    """The token counts of short words. Each is held whole in the slot of its hash, until another word takes it."""
+
+    def __init__(self, count_words: Callable[[pa.Array], np.ndarray]):
+        self._count_words = count_words
+        self._words, self._sizes = np.repeat(_PADDING[:1], 1 << _SLOT_BITS), np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def sizes(self, data: bytes, cuts: np.ndarray) -> np.ndarray:
+        """The number of tokens between each two cuts. Only the words that are not held go to ``count_words``."""
+        lengths = np.diff(cuts)
+        padded = np.ndarray(len(data), _SLOT, data + bytes(_SLOT_BYTES), strides=(1,))[cuts[:-1]]
+        halves = padded.view(np.uint64)
+        halves |= _PADDING.take(lengths, mode="clip").view(np.uint64)
+        slots = (mix(halves[::2] + 3 * halves[1::2]) >> (64 - _SLOT_BITS)).view(np.int64)
+        differs = self._words.take(slots).view(np.uint64) != halves
+        sizes, new = self._sizes.take(slots), np.flatnonzero(differs[::2] | differs[1::2] | (lengths > _SLOT_BYTES))
+
+        words = pa.StringArray.from_buffers(len(lengths), pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+        sizes[new] = self._count_words(words.take(new))
+        short = new[lengths[new] <= _SLOT_BYTES]
+        taken, firsts = np.unique(slots[short], return_index=True)
+        self._words[taken], self._sizes[taken] = padded[short[firsts]], sizes[short[firsts]]
+        return sizes
 
 
-def _words(stretches: list[bytes], ending: np.ndarray, starting: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Non-empty UTF-8 stretches as words, each with the blanks before it, and the number of each one's first word."""
-    data, starts = b"".join(stretches), offsets_of([len(stretch) for stretch in stretches]).astype(np.int32)
+def _cuts(data: bytes, starts: np.ndarray, ending: np.ndarray, starting: bytes) -> np.ndarray:
+    """Where the words of UTF-8 stretches start, each with the blanks before it, and then where the last one ends."""
     two_bytes_before = np.ndarray(len(data) + 1, "<u2", b"  " + data, strides=(1,))
-    is_cut = ending[two_bytes_before] > np.frombuffer((data + b" ").translate(starting), np.uint8)
+    is_cut = ending.take(two_bytes_before) > np.frombuffer((data + b" ").translate(starting), np.uint8)
     is_cut[starts] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return pc.dictionary_encode(words, memory_pool=pa.system_memory_pool()), np.searchsorted(cuts, starts[:-1])
+    return np.flatnonzero(is_cut)
 
 
 def _class_of(character: str) -> int:

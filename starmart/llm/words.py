@@ -112,15 +112,17 @@ def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return grams
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int) -> Lists:
     """Each text's distinct shingles of ``width`` words, sorted. Fewer words make one shingle, and no words none."""
     words = hash_words(texts)
     grams = ngram_hashes(words.values, width)
-    sets = []
-    for start, end in pairwise(words.offsets.tolist()):
-        if end - start < width:
-            sets.append(ngram_hashes(words.values[start:end], end - start))
-        else:
-            shingles = np.sort(grams[start : end - width + 1])
-            sets.append(shingles[run_starts(shingles)])
-    return sets
+    by_text = [
+        grams[start : end - width + 1] if end - start >= width else ngram_hashes(words.values[start:end], end - start)
+        for start, end in pairwise(words.offsets.tolist())
+    ]
+    for own in by_text:
+        own.sort()
+    shingles, offsets = np.concatenate([grams[:0], *by_text]), offsets_of([len(own) for own in by_text])
+    is_new = run_starts(shingles)
+    is_new[offsets[offsets < len(shingles)]] = True
+    return Lists(shingles[is_new], offsets - np.searchsorted(np.flatnonzero(~is_new), offsets))

@@ -12,6 +12,7 @@ from starmart.llm.queries import near_duplicate_groups
 from starmart.llm.signature_tree import Level, leaf_bitmaps, may_be_similar, similar_leaves
 from tests.comparison import assert_rows, check_query
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
+from tests.traffic import traffic
 
 
 def brute_force(texts, threshold=Fraction(4, 5), width=5):
@@ -80,6 +81,15 @@ def test_a_huge_group_of_near_copies_needs_no_traversal_within_it(spark, monkeyp
     assert traversed[0] < 100
 
 
+def test_near_copies_are_joined_without_shuffling_a_row_per_shingle(spark, tmp_path):
+    chance = random.Random(4)
+    originals = [prose(chance, 2000) for _ in range(20)]
+    texts = [*originals, *(edited(chance, text, 10) for text in originals)]
+    with traffic(spark, tmp_path) as moved:
+        assert_rows(jaccard_join(documents(spark, texts)), brute_force(texts))
+    assert moved["shuffled_rows"] < 2000 * len(texts) / 2
+
+
 def test_no_documents(spark):
     assert_rows(jaccard_join(documents(spark, [])), [])
 

@@ -3,10 +3,12 @@ from __future__ import annotations
 import base64
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 import tiktoken
 
+from starmart.llm import packing
 from starmart.llm.packing import assemble_sequences, measure_documents, pack_best_fit
 from starmart.llm.queries import sequence_packing
 from starmart.llm.tokens import Tokenizer
@@ -96,6 +98,19 @@ def test_a_source_with_a_third_of_the_documents_wastes_little_room(spark):
     assert assert_sound(pack_best_fit(sizes(spark, rows), 100).collect(), 100) > 0.97
 
 
+def test_pieces_of_one_source_do_not_try_each_others_sequences(monkeypatch):
+    tried, admits = [], packing._admits
+
+    def recorded(bitmap, bits):
+        tried.append(bits)
+        return admits(bitmap, bits)
+
+    monkeypatch.setattr(packing, "_admits", recorded)
+    placed = list(packing._place([(10, 0b01, 0)] * 1000 + [(10, 0b10, 0)], 100))
+    assert placed == [*((number, 0) for number in range(1000)), (0, 10)]
+    assert len(tried) < 5 * len(placed)
+
+
 def test_cutting_a_long_text_into_stretches_changes_no_token():
     ids = TOKENIZER.encoder()("x" + " w" * 300_000)
     assert ids.tolist() == [ord("x"), *[TOKENS.index(b" w")] * 300_000, len(TOKENS)]
@@ -126,6 +141,30 @@ def test_counting_encodes_a_repeated_word_once(monkeypatch):
     assert "".join(encoded).count("word") == 1
 
 
+def test_counting_remembers_words_from_one_call_to_the_next(monkeypatch):
+    encoded, encode, count = [], tiktoken.Encoding.encode_to_numpy, TOKENIZER.counter()
+
+    def recorded(encoding, text, **options):
+        encoded.append(text)
+        return encode(encoding, text, **options)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_to_numpy", recorded)
+    assert [count([text])[0] for text in (" word", " word word", " word\x00")] == [5, 9, 6]
+    assert encoded[0] == " word" and "word" not in encoded[1]
+
+
+@pytest.mark.parametrize("slot_bits", [1, 20])
+def test_counting_tells_apart_like_words_and_runs_of_white_space(monkeypatch, slot_bits):
+    monkeypatch.setattr("starmart.llm.tokens._SLOT_BITS", slot_bits)
+    blanks = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e", "\u200b", "\ufeff"]
+    texts = [f"y{first}{second}{end}" for first, second, end in product(blanks, blanks, ["", "y", " x", "\n'll", "."])]
+    texts += [" internationalization"[:length] + end for length in range(22) for end in ("", "s", "qz", "é", "\x00")]
+    tokenizer = Tokenizer.load()
+    encode, count = tokenizer.encoder(), tokenizer.counter()
+    for some in (texts[::2], texts[::-1], texts):
+        assert count(some).tolist() == [len(encode(text)) for text in some]
+
+
 def packed_from_own_sources(spark, folder, texts):
     documents(spark, texts).selectExpr("*", "doc_id AS source").write.parquet(f"{folder}/documents.parquet")
     return by_id(sequence_packing(spark, str(folder)))
